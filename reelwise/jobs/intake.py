@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from reelwise.sources.personal_files import parse_personal_lines, read_personal_lines
 from reelwise.sources.rating_files import RATING_FIELDS, parse_rating_lines, read_rating_lines
 from reelwise.sources.sinks import write_output
-from reelwise.workspace import materialize_measuring, new_folder
+from reelwise.workspace import materialize_measuring, new_folder, run_side_by_side
 
 logger = logging.getLogger(__name__)
 
+INPUT_NAMES = ("ratings", "train", "test", "personal")
+
 _IS_MALFORMED = "status NOT IN ('ok', 'rated', 'unrated')"
 
 
@@ -23,7 +25,7 @@ class InputError(ValueError):
 
 @dataclass(frozen=True)
 class Intake:
-    """What a job demands of its inputs, which go by names such as 'train' or 'personal'.
+    """What a job demands of its inputs, which go by the ``INPUT_NAMES``.
 
     Malformed lines are written to ``<quarantine_dir>/<name>`` and skipped, or fail the job if it
     is ``strict``. An input that is named in ``expected_lines`` must have exactly that many lines.
@@ -42,7 +44,9 @@ class Intake:
         self, spark: SparkSession, train_path: str, test_path: str
     ) -> tuple[DataFrame, DataFrame]:
         """The ratings of the inputs 'train' and 'test'."""
-        return self.ratings(spark, train_path, "train"), self.ratings(spark, test_path, "test")
+        inputs = [(train_path, "train"), (test_path, "test")]
+        train, test = run_side_by_side(spark, lambda source: self.ratings(spark, *source), inputs)
+        return train, test
 
     def personal(self, spark: SparkSession, path: str, owner: Column | None = None) -> DataFrame:
         """All parsed lines of the input 'personal'."""

@@ -20,6 +20,7 @@ from reelwise.sources.versioned import VersionedTable
 from reelwise.workspace import materialize
 
 RATING_SET_SCHEMA = "user_id bigint, movie_id bigint, rating double, source string"
+STORED = "stored"
 
 
 def _quarantining_in(output_dir: str, intake: Intake) -> Intake:
@@ -80,7 +81,7 @@ def rating_set(spark: SparkSession, stored_path: str, output_dir: str) -> Versio
     table = VersionedTable(spark, f"{output_dir}/rating_set", RATING_SET_SCHEMA)
     if not table.labels():
         stored = read_as(spark, stored_path, "ratings").where(is_valid_rating())
-        table.replace(stored.withColumn("source", F.lit("stored")), "stored")
+        table.replace(stored.withColumn("source", F.lit(STORED)), STORED)
     return table
 
 
@@ -122,7 +123,7 @@ def merge_rating_events(
     table = current_ratings_table(spark, output_dir)
     if not table.labels():
         stored = versions.stored_versions(read_as(spark, stored_path, "ratings"))
-        table.replace(versions.winning_versions(stored), "stored")
+        table.replace(versions.winning_versions(stored), STORED)
 
     events, delivery = read_as(spark, events_path, "rating_events"), fingerprint(spark, events_path)
     quarantine = VersionedTable(

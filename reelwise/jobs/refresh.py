@@ -1,9 +1,11 @@
 """Recurring jobs that bring stored models and lists up to date.
 
-Each stage labels its table with the delivery that it has taken in. A run that was stopped is
-simply started again, and goes on with the first stage whose table lacks the label.
+Each stage labels its table with the deliveries that it has taken in. After a stop, the next run
+does what the tables still lack and nothing else.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,22 +15,21 @@ from reelwise.jobs.intake import Intake
 from reelwise.models.baseline import BaselineModel
 from reelwise.models.neighbours import SERVING_K, NeighbourModel
 from reelwise.operators.deviations import Tastes
+from reelwise.operators.shortlists import LISTS_SCHEMA
 from reelwise.sources.storage import fingerprint
 from reelwise.sources.tables import read_as
 from reelwise.sources.versioned import VersionedTable
 from reelwise.workspace import materialize
 
-LISTS_SCHEMA = "user_id bigint, rank bigint, movie_id bigint, prediction double"
-
 
-def _take_in_personal_files(
-    spark: SparkSession, stored_path: str, personal_path: str, output_dir: str, intake: Intake
-) -> tuple[DataFrame, DataFrame, str]:
-    """The rating set as it was before this delivery, the ratings that it added, and its label."""
-    loading.add_personal_ratings(spark, stored_path, personal_path, output_dir, intake)
-    table = loading.rating_set(spark, stored_path, output_dir)
-    delivery = fingerprint(spark, personal_path)
-    return table.read(before=delivery), table.written_as(delivery), delivery
+def _pending(
+    ratings: VersionedTable, model: VersionedTable
+) -> Iterator[tuple[DataFrame, DataFrame, str]]:
+    """For each delivery that the model lacks: the ratings before it, its own, and its label."""
+    taken = model.labels()
+    for delivery in ratings.labels()[1:]:
+        if delivery not in taken:
+            yield ratings.read(before=delivery), ratings.written_as(delivery), delivery
 
 
 def refresh_baseline_model(
@@ -40,20 +41,22 @@ def refresh_baseline_model(
 ) -> DataFrame:
     """Upsert new personal ratings into the baseline model, which is built if there is none.
 
-    Returns ``movie_id, n_added, old_deviation, new_deviation`` for every movie of the model.
+    Returns ``movie_id, n_added, old_deviation, new_deviation``: every movie before and after the
+    newest delivery.
     """
-    known, added, delivery = _take_in_personal_files(
-        spark, stored_path, personal_path, output_dir, intake
-    )
+    loading.add_personal_ratings(spark, stored_path, personal_path, output_dir, intake)
+    ratings = loading.rating_set(spark, stored_path, output_dir)
     _, movies = BaselineModel.tables(spark, output_dir)
     if not movies.labels():
-        BaselineModel.fit(known, output_dir)
-    if delivery not in movies.labels():
-        BaselineModel.load(spark, output_dir).updated(known, added, delivery)
-    old = movies.read(before=delivery).selectExpr(
+        BaselineModel.fit(ratings.written_as(loading.STORED), output_dir)
+    for known, added, delivery in _pending(ratings, movies):
+        BaselineModel.load(spark, output_dir).take_in(known, added, delivery)
+
+    old = movies.read(before=ratings.last_label()).selectExpr(
         "movie_id", "movie_ratings AS old_ratings", "movie_deviation AS old_deviation"
     )
-    return movies.read().join(old, "movie_id", "left").select(
+    both = movies.read().join(old, "movie_id", "left")
+    return both.select(
         "movie_id",
         F.expr("movie_ratings - zeroifnull(old_ratings) AS n_added"),
         rounded("old_deviation", SIMILARITY_DECIMALS).alias("old_deviation"),
@@ -70,20 +73,21 @@ def refresh_neighbours(
 ) -> DataFrame:
     """Merge new personal ratings into the neighbour model, which is built if there is none.
 
-    Returns ``user_id, neighbour_id, change, sim`` for every neighbour 'added' or 'dropped'.
+    Returns ``user_id, neighbour_id, change, sim`` for every neighbour that the newest delivery
+    has 'added' or 'dropped'.
     """
-    known, added, delivery = _take_in_personal_files(
-        spark, stored_path, personal_path, output_dir, intake
-    )
+    loading.add_personal_ratings(spark, stored_path, personal_path, output_dir, intake)
+    ratings = loading.rating_set(spark, stored_path, output_dir)
     table = NeighbourModel.table(spark, output_dir)
     if not table.labels():
-        NeighbourModel.fit(Tastes.fit(known), SERVING_K, folder=output_dir)
-    if delivery not in table.labels():
+        tastes = Tastes.fit(ratings.written_as(loading.STORED))
+        NeighbourModel.fit(tastes, SERVING_K, folder=output_dir)
+    for known, added, delivery in _pending(ratings, table):
         model = NeighbourModel(Tastes.fit(known.union(added)), table.read(), SERVING_K)
         table.add(model.revised_lists(added), delivery)
 
-    new = table.written_as(delivery)
-    old = table.read(before=delivery).join(new, "user_id", "left_semi")
+    new = table.written_as(ratings.last_label())
+    old = table.read(before=ratings.last_label()).join(new, "user_id", "left_semi")
     return (
         new.withColumn("change", F.lit("added"))
         .unionByName(old.withColumn("change", F.lit("dropped")))

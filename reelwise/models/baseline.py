@@ -20,13 +20,13 @@ from reelwise.operators.mean_predictors import baseline_prediction, mean_predict
 from reelwise.operators.ranking import top_n
 from reelwise.operators.shortlists import LIST_LENGTH, best_of_catalogue
 from reelwise.sources.versioned import VersionedTable
-from reelwise.workspace import materialize, new_folder
+from reelwise.workspace import materialize, new_folder, shuffle_partitions
 
 USERS_SCHEMA = "user_id bigint, user_ratings bigint, user_mean double"
 MOVIES_SCHEMA = "movie_id bigint, movie_ratings bigint, movie_mean double, movie_deviation double"
 
 CHART_LENGTH = 100
-MEAN_BANDS_PER_STAR = 8
+MEAN_BANDS_PER_STAR = 4
 
 _FLOAT_NOISE = 1e-12
 
@@ -67,8 +67,8 @@ class BaselineModel:
             raise FileNotFoundError(f"{folder} holds no baseline model")
         return cls(folder, users.read(), movies.read())
 
-    def updated(self, known: DataFrame, added: DataFrame, label: str) -> "BaselineModel":
-        """Upsert what ``added`` ratings change in a model that was learned from ``known``.
+    def take_in(self, known: DataFrame, added: DataFrame, label: str) -> None:
+        """Upsert what ``added`` ratings change in the stored tables that were learned from ``known``.
 
         Only the adding users' ratings are worked through: their deviations leave the movies'
         sums under the old mean and return under the new one. Repeating a ``label`` does nothing.
@@ -108,7 +108,6 @@ class BaselineModel:
         users, movies = self.tables(spark, self.folder)
         users.add(means, label)
         movies.add(movie_rows, label)
-        return self.load(spark, self.folder)
 
     def describe(self, requests: DataFrame) -> DataFrame:
         """``requests`` with what the model knows of their user and movie, null where nothing."""
@@ -159,6 +158,7 @@ class BaselineModel:
         bounds = (
             catalogue.join(self.movies, "movie_id", "left")
             .select("movie_id", "movie_deviation", self.adjustment().alias("adjustment"))
+            .repartition(shuffle_partitions(catalogue.sparkSession), "movie_id")
             .withColumn("band", F.expr(f"explode(sequence(0L, {last_band}))"))
             .withColumns({"low": bound(band, -_FLOAT_NOISE), "high": bound(band + 1, _FLOAT_NOISE)})
         )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelwise.functions.scale import PREDICTION_DECIMALS, clamped
 from reelwise.models.factors import FactorModel, dot_product
 from reelwise.operators.ranking import top_n
-from reelwise.operators.shortlists import LIST_LENGTH, best_of_catalogue
+from reelwise.operators.shortlists import LIST_LENGTH, LISTS_SCHEMA, best_of_catalogue
 from reelwise.workspace import materialize, materialize_measuring
 
 N_CELLS = 32
@@ -30,8 +30,7 @@ def recommend(
     Movies rank by their score before it is clamped to the scale. An unrated one has no bias.
     """
     if model.mean is None:
-        schema = "user_id bigint, rank bigint, movie_id bigint, prediction double"
-        return catalogue.sparkSession.createDataFrame([], schema)
+        return catalogue.sparkSession.createDataFrame([], LISTS_SCHEMA)
     n_factors = model.settings.n_factors
     movies = catalogue.join(model.movies, "movie_id", "left").selectExpr(
         "movie_id",

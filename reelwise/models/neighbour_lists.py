@@ -21,9 +21,9 @@ from reelwise.operators.shortlists import (
     best_per_user,
     offer_catalogue,
 )
-from reelwise.operators.tiles import TiledJoin, unpack
+from reelwise.operators.tiles import TiledJoin
 from reelwise.operators.votes import as_voters, mean_vote
-from reelwise.workspace import materialize
+from reelwise.workspace import materialize, run_side_by_side
 
 CATCH_ALL_MIN_MOVIES = 5_000
 CATCH_ALL_MIN_CATALOGUE_SHARE = 0.02
@@ -45,11 +45,11 @@ def recommend(
     own_links = askers.selectExpr("user_id", "user_id AS neighbour_id", "0D AS sim")
     expanded = askers.join(links.union(own_links), "user_id").where("NOT neighbour_id <=> anchor_id")
     join = TiledJoin(expanded, voters, "neighbour_id")
-    voted = materialize(_best_voted(join.packed(), voters, n), "voted-lists")
+    voted = materialize(_best_voted(join, voters, n), "voted-lists")
 
     above_mean = rounded("prediction", PREDICTION_DECIMALS) > rounded("user_mean", PREDICTION_DECIMALS)
     complete = voted.where(f"rank = {n} AND anchor_id IS NULL").where(above_mean).select("user_id")
-    tallied = unpack(join.packed(expanded.join(complete, "user_id", "left_anti")))
+    tallied = join.rows(expanded.join(complete, "user_id", "left_anti"))
     rest = _best_of_the_rest(
         materialize(askers.join(complete, "user_id", "left_anti"), "askers"),
         materialize(tallied.select("user_id", "movie_id"), "tallied"),
@@ -82,7 +82,7 @@ def _with_anchors(
     )
 
 
-def _best_voted(packed: DataFrame, voters: DataFrame, n: int) -> DataFrame:
+def _best_voted(join: TiledJoin, voters: DataFrame, n: int) -> DataFrame:
     """Each user's ``n`` best among the unrated movies that an expanded neighbour rated."""
 
     def tally(votes: DataFrame) -> DataFrame:
@@ -99,17 +99,17 @@ def _best_voted(packed: DataFrame, voters: DataFrame, n: int) -> DataFrame:
         prediction = predicted_rating("user_mean", shift).alias("prediction")
         return best_per_user(sums.select("user_id", "user_mean", "anchor_id", "movie_id", prediction), n)
 
-    # An ordinary user's votes move to one task while packed, and are tallied and ranked there.
+    # An ordinary user's votes arise in one task, and are tallied and ranked there.
     is_ordinary = F.expr("is_small AND anchor_id IS NULL")
-    gathered = packed.where(is_ordinary).repartition("user_id").sortWithinPartitions("user_id")
+    gathered = join.rows(join.left.where(is_ordinary), gather_by="user_id")
     anchor_votes = voters.withColumnRenamed("neighbour_id", "anchor_id")
     anchored = (
-        tally(unpack(packed.where(~is_ordinary)))
+        tally(join.rows(join.left.where(~is_ordinary)))
         .join(anchor_votes, ["anchor_id", "movie_id"], "left")
         .withColumn("weighted", F.expr("weighted + zeroifnull(anchor_sim * deviation)"))
         .withColumn("weight", F.expr("weight + IF(deviation IS NULL, 0, abs(anchor_sim))"))
     )
-    return best(tally(unpack(gathered))).union(best(anchored))
+    return best(tally(gathered)).union(best(anchored))
 
 
 def _best_of_the_rest(
@@ -148,10 +148,11 @@ def compare_sizes(
     model: NeighbourModel, catalogue: DataFrame, users: DataFrame, ks: Sequence[int]
 ) -> DataFrame:
     """Per user, their list ``top_k<k>`` for each size and the number of movies on all of them."""
-    lists = reduce(
-        DataFrame.union,
-        [recommend(model.narrowed(k), catalogue, users).withColumn("k", F.lit(k)) for k in ks],
-    )
+
+    def lists_for(k: int) -> DataFrame:
+        return recommend(model.narrowed(k), catalogue, users).withColumn("k", F.lit(k))
+
+    lists = reduce(DataFrame.union, run_side_by_side(users.sparkSession, lists_for, ks))
     names = {k: f"top_k{k}" for k in ks}
     in_order = "sort_array(collect_list(struct(rank, movie_id)) FILTER (WHERE k = {})).movie_id"
     return (

@@ -109,12 +109,13 @@ class NeighbourModel:
         """A row per distinct requested user and movie and per neighbour who rated the movie.
 
         It has the neighbour's columns and ``deviation``. A request walks through the movie's
-        raters or the user's neighbours, whichever are fewer, so it never costs more than k rows.
+        raters, or through the user's neighbours if those raters are many, so its cost is bounded.
         """
         voters = as_voters(self.tastes.ratings)
-        much_rated = voters.groupBy("movie_id").count().where(f"count > {self.k}")
         pairs = requests.select("user_id", "movie_id").distinct()
-        pairs = materialize(attach(pairs, movie_id=much_rated), "requests")
+        if self.tastes.much_rated_movies is None:
+            return votes_through_raters(pairs, voters, self.neighbours)
+        pairs = materialize(attach(pairs, movie_id=self.tastes.much_rated_movies), "requests")
         few, many = (pairs.where(f"count IS {test}").drop("count") for test in ("NULL", "NOT NULL"))
         return votes_through_raters(few, voters, self.neighbours).unionByName(
             votes_through_links(many, voters, self.neighbours)

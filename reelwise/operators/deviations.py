@@ -1,16 +1,21 @@
 """From ratings to deviations from each user's habits, and on to unit vectors of them."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.scale import deviation
-from reelwise.operators.joins import attach
+from reelwise.operators.joins import AddTotals, attach, within_groups
 from reelwise.workspace import materialize
 
+MANY_RATERS = 1_000
 
-def bounded_mean(mean: Column, lowest: Column, highest: Column) -> Column:
+_UNIT_WEIGHT = "IF(squares > 0, deviation / sqrt(squares), 0)"
+
+
+def bounded_mean(mean: Column | str, lowest: Column | str, highest: Column | str) -> Column:
     """A mean kept between the extremes that it was taken from.
 
     Summing can put the mean of equal ratings such as 3.3 a hair beside them, and scaling to unit
@@ -41,26 +46,29 @@ def highest_ratings(ratings: DataFrame) -> DataFrame:
 class Tastes:
     """Each user's ratings as a vector of deviations, the input of every similarity.
 
-    ``users`` has ``user_id, n_movies, user_mean, user_norm``. ``ratings`` has one row per user
-    and movie, with the user's columns and ``movie_id, rating, deviation, score``. A score is a
-    deviation divided by the user's norm, or 0 if all of their ratings are equal.
+    ``ratings`` has one row per user and movie: ``user_id, movie_id, rating, deviation, score`` and
+    the user's ``n_movies, user_mean, user_norm``. A score is a deviation divided by the norm, or
+    0 if all of the user's ratings are equal. ``is_first`` marks one row of each user.
     """
 
-    users: DataFrame
     ratings: DataFrame
 
     @classmethod
     def fit(cls, ratings: DataFrame) -> "Tastes":
         """The tastes in valid ratings, of which each pair's highest counts."""
-        return cls.of_pairs(materialize(highest_ratings(ratings), "pairs"))
+        ratings = ratings.select("user_id", "movie_id", "rating")
+        return cls(materialize(within_groups(ratings, "user_id", _scored), "scores"))
 
-    @classmethod
-    def of_pairs(cls, pairs: DataFrame) -> "Tastes":
-        """The tastes in a table that already has one rating per user and movie."""
-        users = materialize(_means_and_norms(pairs), "user-norms")
-        score = F.expr("coalesce(try_divide(deviation, user_norm), 0)")
-        scored = with_deviations(pairs, users).withColumn("score", score)
-        return cls(users, materialize(scored, "scores"))
+    @property
+    def users(self) -> DataFrame:
+        """``user_id, n_movies, user_mean``."""
+        return self.ratings.where("is_first").select("user_id", "n_movies", "user_mean")
+
+    @cached_property
+    def much_rated_movies(self) -> DataFrame | None:
+        """``movie_id, count`` of the movies with over ``MANY_RATERS`` raters, if there are any."""
+        movies = self.ratings.groupBy("movie_id").count().where(f"count > {MANY_RATERS}")
+        return None if movies.isEmpty() else movies
 
     def user_vectors(self, users: DataFrame | None = None) -> DataFrame:
         """The entries of all users' unit vectors, or of those with a ``user_id`` in ``users``."""
@@ -73,36 +81,34 @@ class Tastes:
 
     def movie_vectors(self) -> DataFrame:
         """The entries of each movie's unit vector of its raters' deviations."""
-        norms = self.ratings.groupBy("movie_id").agg(
-            F.expr("sqrt(sum(deviation * deviation)) AS movie_norm"), F.expr("count(*) AS size")
-        )
-        entries = attach(self.ratings, movie_id=materialize(norms, "movie-norms")).selectExpr(
-            "movie_id AS id",
-            "user_id AS feature",
-            "coalesce(try_divide(deviation, movie_norm), 0) AS weight",
-            "size",
-        )
-        return materialize(entries, "movie-vectors")
-
-
-def _means_and_norms(pairs: DataFrame) -> DataFrame:
-    """Both from how often a user gave each rating value, which saves a pass over the ratings."""
-    user = Window.partitionBy("user_id")
-    times = F.col("count")
-    mean = bounded_mean(
-        F.sum(times * F.col("rating")).over(user) / F.sum(times).over(user),
-        F.min("rating").over(user),
-        F.max("rating").over(user),
+        entries = self.ratings.selectExpr("movie_id AS id", "user_id AS feature", "deviation")
+        return materialize(within_groups(entries, "id", _unit_entries), "movie-vectors")
+
+
+def _scored(ratings: DataFrame, add_totals: AddTotals) -> DataFrame:
+    described = add_totals(
+        highest_ratings(ratings),
+        n_movies=F.count("*"),
+        mean=F.avg("rating"),
+        lowest=F.min("rating"),
+        highest=F.max("rating"),
+        first_movie=F.min("movie_id"),
     )
-    return (
-        pairs.groupBy("user_id", "rating")
-        .count()
-        .withColumn("user_mean", mean)
-        .withColumn("deviation", deviation("rating", "user_mean"))
-        .groupBy("user_id")
-        .agg(
-            F.expr("sum(count) AS n_movies"),
-            F.expr("max(user_mean) AS user_mean"),
-            F.expr("sqrt(sum(count * deviation * deviation)) AS user_norm"),
-        )
+    deviations = described.withColumn("user_mean", bounded_mean("mean", "lowest", "highest"))
+    deviations = deviations.withColumn("deviation", deviation("rating", "user_mean"))
+    return add_totals(deviations, squares=F.expr("sum(deviation * deviation)")).selectExpr(
+        "user_id",
+        "movie_id",
+        "rating",
+        "deviation",
+        f"{_UNIT_WEIGHT} AS score",
+        "n_movies",
+        "user_mean",
+        "sqrt(squares) AS user_norm",
+        "movie_id = first_movie AS is_first",
     )
+
+
+def _unit_entries(entries: DataFrame, add_totals: AddTotals) -> DataFrame:
+    sized = add_totals(entries, size=F.count("*"), squares=F.expr("sum(deviation * deviation)"))
+    return sized.selectExpr("id", "feature", f"{_UNIT_WEIGHT} AS weight", "size")

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.operators.joins import attach
-from reelwise.operators.tiles import TiledJoin
 from reelwise.workspace import materialize
 
 MAX_HUBS = 16
@@ -26,21 +25,24 @@ class Hubs:
     features: tuple[int, ...] = ()
 
     @classmethod
-    def find(cls, join: TiledJoin) -> "Hubs":
+    def find(cls, probes: DataFrame, index: DataFrame) -> "Hubs":
         """The costliest features, down to the last that is a large share of the remaining cost."""
-        if join.large_keys is None:
+        counts = index.groupBy("feature").agg(F.expr("count(*) AS n_indexed"))
+        if counts.where(f"n_indexed >= {MIN_HUB_VECTORS}").isEmpty():
             return cls()
+        probed = probes.groupBy("feature").agg(F.expr("count(*) AS n_probes"))
+        costs = counts.join(probed, "feature").selectExpr("*", "1D * n_probes * n_indexed AS cost")
         costliest = (
-            join.large_keys.where(f"least(n_left, n_right) >= {MIN_HUB_VECTORS}")
-            .selectExpr("feature", "double(n_left) * n_right AS cost")
+            costs.where(f"least(n_probes, n_indexed) >= {MIN_HUB_VECTORS}")
+            .withColumn("share", F.col("cost") / costs.select(F.sum("cost")).scalar())
             .orderBy(F.desc("cost"), "feature")
             .take(MAX_HUBS)
         )
-        n_hubs, remaining = 0, join.n_rows
+        n_hubs, remaining = 0, 1.0
         for place, row in enumerate(costliest, start=1):
-            if row.cost >= MIN_HUB_COST_SHARE * remaining:
+            if row.share >= MIN_HUB_COST_SHARE * remaining:
                 n_hubs = place
-            remaining -= row.cost
+            remaining -= row.share
         return cls(tuple(row.feature for row in costliest[:n_hubs]))
 
     def __len__(self) -> int:
@@ -67,7 +69,7 @@ class Hubs:
         return "bit_count(hub_mask & other_hub_mask)" if self else "0"
 
     def profiles(self, entries: DataFrame) -> DataFrame:
-        """``id`` and the profile of every vector that has a hub."""
+        """``id, size`` and the profile of every vector that has a hub."""
         bits = " ".join(f"WHEN {hub} THEN {1 << place}" for place, hub in enumerate(self.features))
         weights = [
             F.expr(f"sum(IF(feature = {hub}, weight, 0)) AS {name}")
@@ -75,11 +77,11 @@ class Hubs:
         ]
         on_hubs = entries.where(F.col("feature").isin(*self.features))
         mask = F.expr(f"bit_or(CASE feature {bits} END) AS hub_mask")
-        return materialize(on_hubs.groupBy("id").agg(mask, *weights), "hub-profiles")
+        return materialize(on_hubs.groupBy("id", "size").agg(mask, *weights), "hub-profiles")
 
     def carry(self, rows: DataFrame, profiles: DataFrame) -> DataFrame:
         """``rows`` with the profile of their ``id``, all zeros for a vector without hubs."""
-        return attach(rows, id=profiles).fillna(0, self.columns)
+        return attach(rows, id=profiles.drop("size")).fillna(0, self.columns)
 
     def remove_from(self, entries: DataFrame) -> DataFrame:
         """The entries of all other features."""

@@ -1,17 +1,40 @@
-"""Lookups into tables with one row per key, balanced even if a key holds most of the facts."""
+"""Adding per-key values to rows, balanced even if one key holds a large share of them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import lru_cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.workspace import shuffle_partitions
 
 MAX_HOT_KEYS = 1_000
 HOT_KEY_SAMPLE_FRACTION = 0.01
+MIN_HOT_KEY_SAMPLES = 50
 STORED_BYTES_PER_HASH_TABLE = 8 * 2**20
 
+AddTotals = Callable[..., DataFrame]
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's size estimate: true to the files for a stored table, and too high after a join."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+
+
+@lru_cache(maxsize=8)
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The keys with over 1/MAX_HOT_KEYS of a sample's rows. They steer plans, never results."""
+    sample = rows.select(key).dropna().sample(HOT_KEY_SAMPLE_FRACTION, seed=0)
+    counts = sample.groupBy(key).count()
+    threshold = counts.selectExpr(f"greatest(sum(count) / {MAX_HOT_KEYS}, {MIN_HOT_KEY_SAMPLES})")
+    return [row[key] for row in counts.where(F.col("count") > threshold.scalar()).collect()]
+
 
 def attach(facts: DataFrame, **tables: DataFrame) -> DataFrame:
     """Left-join tables with one or few rows per key: ``attach(ratings, user_id=user_means)``.
@@ -21,18 +44,43 @@ def attach(facts: DataFrame, **tables: DataFrame) -> DataFrame:
     """
     joined = facts
     for key, table in tables.items():
-        hot_keys = [] if _fits_broadcast(table) else _hot_keys(facts, key)
-        if not hot_keys:
+        hot = [] if fits_broadcast(table) else hot_keys(facts, key)
+        if not hot:
             joined = joined.join(table, key, "left")
             continue
         n_tasks = shuffle_partitions(facts.sparkSession)
-        n_salts = F.when(F.col(key).isin(hot_keys), 2 * n_tasks).otherwise(1)
+        n_salts = F.when(F.col(key).isin(hot), 2 * n_tasks).otherwise(1)
         salted = joined.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), n_salts))
         copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
         joined = salted.join(copies, [key, "_salt"], "left").drop("_salt")
     return joined
 
 
+def within_groups(
+    rows: DataFrame, key: str, work: Callable[[DataFrame, AddTotals], DataFrame]
+) -> DataFrame:
+    """Run ``work(rows, add_totals)``, which needs aggregates of each row's group along the way.
+
+    ``add_totals(rows, name=aggregate, ...)`` adds them as columns. Ordinary groups are shuffled
+    once and use windows from there on. The hot groups of a large input are never brought into one
+    task: they are aggregated in parts, and their few totals are broadcast.
+    """
+
+    def by_window(part: DataFrame, **totals: Column) -> DataFrame:
+        group = Window.partitionBy(key)
+        return part.withColumns({name: total.over(group) for name, total in totals.items()})
+
+    def by_broadcast(part: DataFrame, **totals: Column) -> DataFrame:
+        sums = part.groupBy(key).agg(*[total.alias(name) for name, total in totals.items()])
+        return part.join(F.broadcast(sums), key)
+
+    hot = [] if fits_broadcast(rows) else hot_keys(rows, key)
+    is_hot = F.col(key).isin(hot)
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    result = work(rows.where(~is_hot).repartition(n_tasks, key), by_window)
+    return result.unionByName(work(rows.where(is_hot), by_broadcast)) if hot else result
+
+
 def hash_join(facts: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join with a stored table that has one row per key, without sorting either side.
 
@@ -40,25 +88,7 @@ def hash_join(facts: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataF
     """
     n_tasks = max(
         shuffle_partitions(facts.sparkSession),
-        _estimated_bytes(stored) // STORED_BYTES_PER_HASH_TABLE + 1,
+        estimated_bytes(stored) // STORED_BYTES_PER_HASH_TABLE + 1,
     )
     pieces = stored.repartition(n_tasks, *keys).hint("shuffle_hash")
     return facts.repartition(n_tasks, *keys).join(pieces, list(keys))
-
-
-def _estimated_bytes(table: DataFrame) -> int:
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def _fits_broadcast(table: DataFrame) -> bool:
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return _estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
-
-
-@lru_cache(maxsize=8)
-def _hot_keys(facts: DataFrame, key: str) -> list:
-    """The keys with over 1/MAX_HOT_KEYS of a sample's rows. They steer the plan, not the result."""
-    sample = facts.select(key).dropna().sample(HOT_KEY_SAMPLE_FRACTION, seed=0)
-    counts = sample.groupBy(key).count()
-    threshold = counts.select(F.greatest(F.sum("count") / MAX_HOT_KEYS, F.lit(10))).scalar()
-    return [row[key] for row in counts.where(F.col("count") > threshold).collect()]

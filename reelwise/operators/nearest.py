@@ -12,6 +12,7 @@ lines its vectors up in three queues, one for each sign that a probe can have th
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +21,8 @@ from reelwise.functions.scale import SIMILARITY_DECIMALS, rounded
 from reelwise.operators.joins import attach
 from reelwise.operators.products import VectorJoin, as_other
 from reelwise.operators.ranking import top_n
-from reelwise.operators.tiles import pack, tiled_join, unpack
-from reelwise.workspace import materialize
+from reelwise.operators.tiles import TiledJoin, tiled_join
+from reelwise.workspace import materialize, materialize_measuring
 
 N_POTENTIAL_BANDS = 64
 
@@ -54,26 +55,20 @@ def nearest(probes: DataFrame, index: DataFrame, wanted: Wanted) -> DataFrame:
     Vectors must not be longer than 1. Matches rank by ``sim``, the rounded product, then by id.
     """
     join = VectorJoin(probes, index)
+    best = partial(_best, join, wanted)
     if len(join.hubs) < wanted.min_common:
-        return _best_of_packed(join, join.packed_terms(), wanted)
+        return join.per_probe(best)
     queues = _HubQueues(join, wanted)
-    packed = join.packed_terms().unionByName(queues.packed_heads(), allowMissingColumns=True)
-    first = materialize(_best_of_packed(join, packed, wanted), "nearest")
-    unsettled = materialize(queues.unsettled_probes(first), "unsettled")
-    if unsettled.isEmpty():
+    first = materialize(join.per_probe(best, queues.with_heads()), "nearest")
+    unsettled, found = materialize_measuring(queues.unsettled(first), "unsettled", n="count(*)")
+    if not found["n"]:
         return first
-    terms = unpack(join.packed_terms(unsettled)).unionByName(
-        queues.contenders(unsettled), allowMissingColumns=True
-    )
-    return first.join(unsettled, "id", "left_anti").unionByName(_best(join, terms, wanted))
-
-
-def _best_of_packed(join: VectorJoin, packed: DataFrame, wanted: Wanted) -> DataFrame:
-    short, long = join.terms_by_length(packed)
-    return _best(join, short, wanted).union(_best(join, long, wanted))
+    contenders = queues.contenders(unsettled)
+    second = best(join.terms_of(unsettled).unionByName(contenders, allowMissingColumns=True))
+    return first.join(unsettled, "id", "left_anti").unionByName(second)
 
 
-def _best(join: VectorJoin, terms: DataFrame, wanted: Wanted) -> DataFrame:
+def _best(join: VectorJoin, wanted: Wanted, terms: DataFrame) -> DataFrame:
     pairs = (
         join.sum_terms(terms.where("id <> other_id"))
         .select("id", "other_id", "dot", "n_common")
@@ -94,7 +89,7 @@ class _HubQueues:
         self._hubs, self._wanted = join.hubs, wanted
         self._profile = ["id", *join.hubs.columns]
         self._readers = self._per_hub(join.probe_profiles).selectExpr(
-            *self._profile, "hub_norm", "3 * hub + sign AS queue"
+            *self._profile, "size", "hub_norm", "3 * hub + sign AS queue"
         )
         self._members = (
             self._per_hub(join.index_profiles)
@@ -110,12 +105,12 @@ class _HubQueues:
             top_n(self._members, ["queue"], in_line, wanted.head_length), "queue-heads"
         )
 
-    def packed_heads(self) -> DataFrame:
-        """Each probe with the heads of its queues, as packed terms without weights."""
+    def with_heads(self) -> TiledJoin:
+        """Each probe with the heads of its queues, as terms without weights."""
         heads = as_other(self._heads.select("queue", *self._profile), "queue")
-        return attach(self._readers, queue=pack(heads, "queue"))
+        return TiledJoin(self._readers, heads, "queue")
 
-    def unsettled_probes(self, found: DataFrame) -> DataFrame:
+    def unsettled(self, found: DataFrame) -> DataFrame:
         """``id, floor``: probes for which an unread vector may reach their k-th best similarity."""
         last_read = self._heads.where(f"rank = {self._wanted.head_length}").selectExpr(
             "queue", "potential", "id AS last_read_id"

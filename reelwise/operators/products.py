@@ -5,13 +5,15 @@ feature, where ``size`` counts the vector's entries. For user similarity a vecto
 feature is a movie; for movie similarity the two swap places.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.operators.hubs import Hubs
-from reelwise.operators.tiles import TiledJoin, unpack
+from reelwise.operators.tiles import TiledJoin
 
-MAX_ENTRIES_IN_ONE_TASK = 1_000
+MAX_ENTRIES_IN_ONE_TASK = 5_000
 
 
 def as_other(rows: DataFrame, *kept: str) -> DataFrame:
@@ -28,39 +30,41 @@ class VectorJoin:
     """
 
     def __init__(self, probes: DataFrame, index: DataFrame, set_hubs_aside: bool = True):
-        self._probes = probes
-        self._tiles = TiledJoin(probes, as_other(index, "feature"), "feature")
-        self.hubs = Hubs.find(self._tiles) if set_hubs_aside else Hubs()
+        self.hubs = hubs = Hubs.find(probes, index) if set_hubs_aside else Hubs()
         self.probe_profiles = self.index_profiles = None
-        if self.hubs:
-            hubs = self.hubs
+        if hubs:
             self.index_profiles = hubs.profiles(index)
             self.probe_profiles = self.index_profiles if probes is index else hubs.profiles(probes)
-            self._probes = hubs.carry(hubs.remove_from(probes), self.probe_profiles)
-            ordinary = hubs.carry(hubs.remove_from(index), self.index_profiles)
-            self._tiles = TiledJoin(self._probes, as_other(ordinary, "feature"), "feature")
-
-    def packed_terms(self, ids: DataFrame | None = None) -> DataFrame:
-        """Each probe entry, or each of the vectors ``ids``, with its feature's index entries."""
-        probes = self._probes if ids is None else self._probes.join(ids, "id", "left_semi")
-        return self._tiles.packed(probes)
+            probes = hubs.carry(hubs.remove_from(probes), self.probe_profiles)
+            index = hubs.carry(hubs.remove_from(index), self.index_profiles)
+        self._tiles = TiledJoin(probes, as_other(index, "feature"), "feature")
 
     def products(self, keep: str = "true") -> DataFrame:
         """``sum_terms`` for the overlapping pairs whose ``id`` and ``other_id`` meet ``keep``."""
-        short, long = self.terms_by_length(self.packed_terms())
-        return self.sum_terms(short.where(keep)).union(self.sum_terms(long.where(keep)))
+        return self.per_probe(lambda terms: self.sum_terms(terms.where(keep)))
 
-    @staticmethod
-    def terms_by_length(packed: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The unpacked terms of the short probe vectors, and those of the long ones.
+    def per_probe(self, work: Callable[[DataFrame], DataFrame], *more: TiledJoin) -> DataFrame:
+        """Apply ``work`` to the *terms*: each probe entry with each index entry of its feature.
 
-        A short vector's terms are moved into one task while still packed. They far outnumber the
-        ratings, and are then summed and ranked there and never enter a shuffle. A long
-        vector would swamp that task, so its terms stay spread out and are shuffled pair by pair.
+        Terms far outnumber ratings. Those of a short probe arise in one task, where ``work`` can
+        sum and rank them without a shuffle. A long probe would swamp a task, so its terms stay
+        spread out. ``more`` joins of ``id, size`` rows add their rows to the terms.
         """
-        is_short = F.expr(f"coalesce(size, 0) <= {MAX_ENTRIES_IN_ONE_TASK}")
-        short = packed.where(is_short).repartition("id").sortWithinPartitions("id")
-        return unpack(short), unpack(packed.where(~is_short))
+
+        def terms(lengths: str, gather_by: str | None) -> DataFrame:
+            rows = self._tiles.rows(self._tiles.left.where(lengths), gather_by)
+            for join in more:
+                added = join.rows(join.left.where(lengths), gather_by)
+                rows = rows.unionByName(added, allowMissingColumns=True)
+            return rows
+
+        short = terms(f"size <= {MAX_ENTRIES_IN_ONE_TASK}", gather_by="id")
+        long = terms(f"size > {MAX_ENTRIES_IN_ONE_TASK}", gather_by=None)
+        return work(short).union(work(long))
+
+    def terms_of(self, ids: DataFrame) -> DataFrame:
+        """The terms of some probes, spread out."""
+        return self._tiles.rows(self._tiles.left.join(ids, "id", "left_semi"))
 
     def sum_terms(self, terms: DataFrame) -> DataFrame:
         """``id, other_id, dot, n_common, n_either, hub_dot, hub_common`` for each pair of terms.

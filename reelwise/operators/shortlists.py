@@ -13,9 +13,10 @@ from reelwise.functions.scale import best_prediction_first
 from reelwise.operators.joins import attach
 from reelwise.operators.ranking import top_n
 from reelwise.operators.tiles import tiled_join
-from reelwise.workspace import materialize
+from reelwise.workspace import materialize, shuffle_partitions
 
 LIST_LENGTH = 5
+LISTS_SCHEMA = "user_id bigint, rank bigint, movie_id bigint, prediction double"
 
 # How many chart places beyond the list's length are tried. A user who has seen more movies of
 # the chart than the last step allows for is scored against the whole catalogue.
@@ -83,9 +84,11 @@ def _with_depth(
 
 
 def offer_catalogue(readers: DataFrame, movies: DataFrame) -> DataFrame:
-    """Each of a few bands or chosen users with every movie, tile by tile."""
-    readers, movies = (side.withColumn("_catalogue", F.lit(0)) for side in (readers, movies))
-    return tiled_join(readers, movies, "_catalogue").drop("_catalogue")
+    """Each of a few bands or chosen users with every movie, one shelf of the catalogue per task."""
+    n_shelves = shuffle_partitions(movies.sparkSession)
+    shelved = movies.withColumn("_shelf", F.expr(f"pmod(xxhash64(movie_id), {n_shelves})"))
+    visits = readers.withColumn("_shelf", F.expr(f"explode(sequence(0L, {n_shelves - 1}))"))
+    return tiled_join(visits, shelved, "_shelf").drop("_shelf")
 
 
 def unrated_movies(users: DataFrame, movies: DataFrame, ratings: DataFrame) -> DataFrame:

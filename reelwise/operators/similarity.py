@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.scale import SIMILARITY_DECIMALS, rounded
 from reelwise.operators.deviations import Tastes
-from reelwise.operators.joins import attach
+from reelwise.operators.joins import AddTotals, within_groups
 from reelwise.operators.nearest import Wanted, nearest
 from reelwise.operators.products import VectorJoin
 from reelwise.operators.ranking import rank_all
@@ -14,10 +14,13 @@ from reelwise.workspace import materialize
 
 def movie_sets(ratings: DataFrame) -> DataFrame:
     """Each user's distinct movies, as the entries of a vector of ones."""
-    pairs = ratings.selectExpr("user_id AS id", "movie_id AS feature").distinct()
-    pairs = materialize(pairs, "pairs")
-    sizes = pairs.groupBy("id").agg(F.count("*").alias("size"))
-    return materialize(attach(pairs, id=sizes), "movie-sets").withColumn("weight", F.lit(1.0))
+
+    def sized(pairs: DataFrame, add_totals: AddTotals) -> DataFrame:
+        return add_totals(pairs.distinct(), size=F.count("*"))
+
+    pairs = ratings.selectExpr("user_id AS id", "movie_id AS feature")
+    sets = materialize(within_groups(pairs, "id", sized), "movie-sets")
+    return sets.withColumn("weight", F.lit(1.0))
 
 
 def cosine_pairs(tastes: Tastes) -> DataFrame:

@@ -1,10 +1,12 @@
 """Many-to-many joins cut into tiles of bounded size."""
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.operators.joins import attach
-from reelwise.workspace import materialize, shuffle_partitions
+from reelwise.operators.joins import attach, fits_broadcast
+from reelwise.workspace import materialize_measuring, shuffle_partitions
 
 TILE_ROWS = 1_024
 
@@ -14,67 +16,87 @@ _PACKED = "_packed_"
 class TiledJoin:
     """An inner join in which a key of any size spreads over the cluster.
 
-    The rows of a large key are hashed into strips of about ``TILE_ROWS`` on either side, and each
-    pairing of a left and a right strip is a join key of its own. Right strips are packed into
-    arrays, which are several times cheaper to shuffle than the joined rows would be.
+    A right side within the broadcast threshold goes to every task. Otherwise the rows of a large
+    key are hashed into strips of about ``TILE_ROWS`` on either side, and each pairing of a left
+    and a right strip is a join key of its own. Right strips travel packed into arrays, which are
+    several times cheaper to shuffle than the joined rows would be.
 
     Rows must be distinct on both sides. Both are read more than once, so they should be cheap.
     """
 
     def __init__(self, left: DataFrame, right: DataFrame, on: str):
-        self._left, self._right, self._on = left, right, on
-        sides = left.selectExpr(on, "true AS is_left").union(right.selectExpr(on, "false"))
-        sizes = sides.groupBy(on).agg(
+        self.left, self._right, self._on = left, right, on
+        self._is_broadcast = fits_broadcast(right)
+        # A fixed task count, since Spark would size the tasks by the join's input, not its output.
+        self._n_tasks = shuffle_partitions(left.sparkSession)
+
+    def rows(self, left: DataFrame | None = None, gather_by: str | None = None) -> DataFrame:
+        """The joined rows of the whole left side, or of its subset ``left``.
+
+        With ``gather_by``, all rows with the same value of that left column arise in one task and
+        can be grouped and ranked without a shuffle. No value should stand for too many of them.
+        """
+        left = self.left if left is None else left
+
+        def gathered(rows: DataFrame) -> DataFrame:
+            return rows.repartition(self._n_tasks, gather_by).sortWithinPartitions(gather_by)
+
+        if self._is_broadcast:
+            left = gathered(left) if gather_by else left.repartition(self._n_tasks, *left.columns)
+            return left.join(F.broadcast(self._right), self._on)
+        packed = self._with_strips(left)
+        return _unpack(gathered(packed) if gather_by else packed)
+
+    @cached_property
+    def _large_keys(self) -> DataFrame | None:
+        """``n_left, n_right`` of the keys that need more than one tile, if there are any."""
+        sides = self.left.selectExpr(self._on, "true AS is_left").union(
+            self._right.selectExpr(self._on, "false")
+        )
+        sizes = sides.groupBy(self._on).agg(
             F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right")
         )
-        is_large = f"greatest(n_left, n_right) > {TILE_ROWS}"
-        n_large, self.n_rows = sizes.selectExpr(
-            f"count_if({is_large})", "coalesce(sum(double(n_left) * n_right), 0)"
-        ).first()
-        self.large_keys = materialize(sizes.where(is_large), "large-keys") if n_large else None
-
-    def packed(self, left: DataFrame | None = None) -> DataFrame:
-        """Each left row, or each of the subset ``left``, with each right strip of its key."""
-        left = self._left if left is None else left
-        # A fixed task count, since Spark would size the tasks by the join's input, not its output.
-        n_tasks = shuffle_partitions(left.sparkSession)
-        if self.large_keys is None:
-            strips = pack(self._right.repartition(n_tasks, self._on), self._on)
-            return left.repartition(n_tasks, self._on).join(strips.hint("merge"), self._on)
+        large = sizes.where(f"greatest(n_left, n_right) > {TILE_ROWS}")
+        large, found = materialize_measuring(large, "large-keys", n_keys="count(*)")
+        return large if found["n_keys"] else None
+
+    def _with_strips(self, left: DataFrame) -> DataFrame:
+        """Each left row with each packed right strip of its key."""
+        if self._large_keys is None:
+            strips = _pack(self._right.repartition(self._n_tasks, self._on), self._on)
+            return left.repartition(self._n_tasks, self._on).join(strips.hint("merge"), self._on)
 
         tile = [self._on, "_left_strip", "_right_strip"]
-        left_tiles = self._in_strips(left, "left", "right").withColumn(tile[2], _every_strip())
-        strips = pack(self._in_strips(self._right, "right", "left"), self._on, tile[2], "_facing")
-        right_tiles = strips.withColumn(tile[1], _every_strip()).drop("_facing")
+        left_tiles = self._in_strips(left, "left", "right").withColumn("_right_strip", _all_faced())
+        right_rows = self._in_strips(self._right, "right", "left")
+        strips = _pack(right_rows, self._on, "_right_strip", "_facing")
+        right_tiles = strips.withColumn("_left_strip", _all_faced()).drop("_facing")
         return (
-            left_tiles.repartition(n_tasks, *tile)
-            .join(right_tiles.repartition(n_tasks, *tile).hint("merge"), tile)
-            .drop("_facing", *tile[1:])
+            left_tiles.repartition(self._n_tasks, *tile)
+            .join(right_tiles.repartition(self._n_tasks, *tile).hint("merge"), tile)
+            .drop("_facing", "_left_strip", "_right_strip")
         )
 
     def _in_strips(self, rows: DataFrame, side: str, other_side: str) -> DataFrame:
         """``rows`` with their own strip and the number of strips that they are ``_facing``."""
-        own, facing = (
-            f"greatest(ceil(n_{name} / {TILE_ROWS}), 1)" for name in (side, other_side)
-        )
-        return attach(rows, **{self._on: self.large_keys}).selectExpr(
+        own, facing = (f"greatest(ceil(n_{name} / {TILE_ROWS}), 1)" for name in (side, other_side))
+        return attach(rows, **{self._on: self._large_keys}).selectExpr(
             *rows.columns,
             f"pmod(xxhash64({', '.join(rows.columns)}), {own}) AS _{side}_strip",
             f"{facing} AS _facing",
         )
 
 
-def _every_strip() -> Column:
-    return F.expr("explode(sequence(0, _facing - 1))")
+def tiled_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+    """All rows of a ``TiledJoin``."""
+    return TiledJoin(left, right, on).rows()
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
-    """The rows of a ``TiledJoin``."""
-    return unpack(TiledJoin(left, right, on).packed())
+def _all_faced() -> Column:
+    return F.expr("explode(sequence(0, _facing - 1))")
 
 
-def pack(rows: DataFrame, *keys: str) -> DataFrame:
-    """One row per key, with its rows' other columns as arrays. No key may have many rows."""
+def _pack(rows: DataFrame, *keys: str) -> DataFrame:
     payload = [name for name in rows.columns if name not in keys]
     return (
         rows.groupBy(*keys)
@@ -83,8 +105,7 @@ def pack(rows: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def unpack(packed: DataFrame) -> DataFrame:
-    """The reverse of ``pack``, repeating whatever columns have been joined to the arrays."""
+def _unpack(packed: DataFrame) -> DataFrame:
     plain = [name for name in packed.columns if not name.startswith(_PACKED)]
     first, *others = [name.removeprefix(_PACKED) for name in packed.columns if name not in plain]
     exploded = packed.selectExpr("*", f"posexplode({_PACKED}{first}) AS (_place, {first})")

@@ -119,6 +119,12 @@ def census_summary(census: DataFrame) -> DataFrame:
     )
 
 
+def similarity_sizes(vectors: DataFrame) -> DataFrame:
+    """The ``census_summary`` of a set of vectors, without storing any pair."""
+    join = VectorJoin(vectors, vectors)
+    return census_summary(pair_census(vectors, join, join.products("id < other_id")))
+
+
 def neighbour_storage(
     neighbours: DataFrame, ks: Sequence[int], ram_bytes: int = RAM_BYTES
 ) -> DataFrame:

@@ -4,10 +4,11 @@ The SQL states each result in the most direct way, pairing everything with every
 is simplest. It is a second opinion on small tables, and shares no code with the Spark queries.
 """
 
-VALID = "user_id IS NOT NULL AND movie_id IS NOT NULL AND rating BETWEEN 1 AND 5"
-USABLE_EVENT = (
-    "user_id IS NOT NULL AND movie_id IS NOT NULL AND (withdrawn OR rating BETWEEN 1 AND 5)"
-)
+# DuckDB drops a bound that Parquet statistics seem to prove, but those statistics ignore NaN.
+_ON_SCALE = "isfinite(rating) AND rating BETWEEN 1 AND 5"
+
+VALID = f"user_id IS NOT NULL AND movie_id IS NOT NULL AND {_ON_SCALE}"
+USABLE_EVENT = f"user_id IS NOT NULL AND movie_id IS NOT NULL AND (withdrawn OR {_ON_SCALE})"
 BEST_FIRST = "ORDER BY round(prediction, 9) DESC, movie_id"
 SWEEP_KS = "10, 30, 50, 100, 200, 300, 400, 800, 943"
 FOLD = "((user_id::HUGEINT + 2 * movie_id::HUGEINT) % 5 + 5) % 5"

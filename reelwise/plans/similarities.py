@@ -2,7 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwise.models.neighbours import PREDICTION_K, SERVING_K, NeighbourModel, nearest_users
+from reelwise.models.neighbours import (
+    PREDICTION_K,
+    SERVING_K,
+    SWEEP_KS,
+    NeighbourModel,
+    nearest_users,
+)
 from reelwise.operators import graph, similarity, workload
 from reelwise.operators.deviations import Tastes
 from reelwise.operators.nearest import Wanted
@@ -60,6 +66,18 @@ def similarity_cost_by_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     return workload.cost_by_movie(read_ratings(spark, data_dir, "train_ratings"))
 
 
+def similarity_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of training user pairs, their multiplications each, and the bytes to store."""
+    tastes = Tastes.fit(read_ratings(spark, data_dir, "train_ratings"))
+    return workload.similarity_sizes(tastes.user_vectors())
+
+
+def knn_storage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bytes that each neighbourhood size takes, and how many users would fit into memory."""
+    model = NeighbourModel.fit(Tastes.fit(read_ratings(spark, data_dir)), max(SWEEP_KS))
+    return workload.neighbour_storage(model.neighbours, SWEEP_KS)
+
+
 def neighbour_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users each user sways as one of their 30 neighbours, and how strongly."""
     model = NeighbourModel.fit(Tastes.fit(read_ratings(spark, data_dir)), SERVING_K)

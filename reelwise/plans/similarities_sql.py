@@ -42,6 +42,10 @@ SIMILARITY_COST_BY_MOVIE = f"""{_OF_TRAIN}
                AS running_share
     FROM items"""
 
+SIMILARITY_WORKLOAD = f"{_OF_TRAIN} SELECT * FROM {sql.PAIR_SIZES}"
+
+KNN_STORAGE = f"{_OF_ALL} SELECT * FROM {sql.NEIGHBOUR_SIZES}"
+
 NEIGHBOUR_INFLUENCE = f"""{_OF_ALL}, links AS (SELECT * FROM neighbours WHERE rank <= 30)
     SELECT user_id,
            (SELECT count(*) FROM links l WHERE l.user_id = u.user_id) AS n_neighbours,

@@ -2,15 +2,22 @@
 
 import importlib.util
 import math
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
+from reelwise.models import neighbour_lists
+from reelwise.operators import deviations, hubs, joins, products, random_walk, tiles
 from reelwise.plans.index import all_queries
 from reelwise.sources.tables import SCHEMAS
+from reelwise.sources.versioned import VersionedTable
 
 QUERIES = all_queries()
 TOLERANCE = 1e-8
@@ -32,13 +39,77 @@ def sql_of(name: str) -> str | None:
     return getattr(importlib.import_module(module), name.upper(), None)
 
 
+def start_all(work: Callable, inputs: Iterable) -> dict[object, Future]:
+    """The outcome of ``work`` for each input. Tiny Spark jobs run much faster side by side."""
+    with ThreadPoolExecutor(6) as pool:
+        return {item: pool.submit(work, item) for item in inputs}
+
+
+def run_queries(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, Future]:
+    """The outcome of each named query, as an Arrow table."""
+    return start_all(lambda name: QUERIES[name](spark, data_dir).toArrow(), names)
+
+
+@contextmanager
+def as_if_huge(spark: SparkSession) -> Iterator[None]:
+    """Make small tables take the routes meant for huge ones: no broadcasts, and all is hot."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "HOT_KEY_SAMPLE_FRACTION", 1.0)
+        patch.setattr(tiles, "TILE_ROWS", 16)
+        patch.setattr(hubs, "MIN_HUB_VECTORS", 40)
+        patch.setattr(products, "MAX_ENTRIES_IN_ONE_TASK", 20)
+        patch.setattr(deviations, "MANY_RATERS", 20)
+        patch.setattr(neighbour_lists, "CATCH_ALL_MIN_MOVIES", 20)
+        patch.setattr(random_walk, "WALKS_PER_ROW", 2)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        try:
+            yield
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at(*table_paths: str) -> Iterator[None]:
+    """Stop any job in the middle of a write to a table whose path ends in one of these."""
+    write = VersionedTable._write
+
+    def write_or_stop(table: VersionedTable, *arguments) -> None:
+        write(table, *arguments)
+        if table.path.endswith(table_paths):
+            max(Path(table.path).glob("*/_SUCCESS")).unlink()
+            raise Stopped(table.path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(VersionedTable, "_write", write_or_stop)
+        yield
+
+
+def _arrow_table(rows: list[tuple], ddl: str) -> pa.Table:
+    fields = [field.split() for field in ddl.split(",")]
+    schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields])
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+
+
+def small_table(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
+    """A DataFrame of these rows that needs no Python worker."""
+    return spark.createDataFrame(_arrow_table(rows, ddl))
+
+
+def write_rows(path: Path, table: str, rows: list[tuple]) -> str:
+    """A Parquet file with the schema of ``table``. Short rows are padded with nulls."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow_table(rows, SCHEMAS[table]), path)
+    return str(path)
+
+
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
-    """A data folder with these rows, short ones padded with nulls, and all other tables empty."""
-    for name, ddl in SCHEMAS.items():
-        fields = [field.split() for field in ddl.split(",")]
-        schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields])
-        rows = [dict(zip(schema.names, row)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+    """A data folder with these rows, and all other tables empty."""
+    for name in SCHEMAS:
+        write_rows(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
 
 
@@ -67,10 +138,10 @@ def assert_same_rows(actual, expected, tolerance: float = TOLERANCE) -> None:
         assert _is_close(got, wanted, tolerance), f"{got} instead of {wanted}"
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, name: str, data_dir: str) -> None:
     """``result`` has the columns and the rows of the named query's SQL."""
     expected = run_sql(data_dir, sql_of(name))
-    assert result.columns == expected.column_names
+    assert result.schema.names == expected.schema.names
     assert_same_rows(result, expected)
 
 
