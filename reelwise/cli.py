@@ -69,13 +69,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def run_query(
-    spark: SparkSession, name: str, data: str, output: str | None, state: str | None
+    spark: SparkSession, name: str, data: str, output: str | None, folder: str | None
 ) -> DataFrame:
     """Run a ready-made query on a folder of tables."""
     query = all_queries()[name]
-    if state and "folder" not in inspect.signature(query).parameters:
-        raise InputError(f"{name} is not a streaming query and keeps no state")
-    result = query(spark, data, state) if state else query(spark, data)
+    if folder and "folder" not in inspect.signature(query).parameters:
+        raise InputError(f"The query {name} takes no --folder")
+    result = query(spark, data, folder) if folder else query(spark, data)
     return write_output(result, output) if output else result
 
 
@@ -84,7 +84,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     for job in JOBS:
         name = job.__name__.replace("_", "-")
-        _add_job_options(commands.add_parser(name, help=_summary(job), description=job.__doc__), job)
+        command = commands.add_parser(name, help=_summary(job), description=job.__doc__)
+        _add_job_options(command, job)
 
     queries = all_queries()
     query = commands.add_parser(
@@ -96,7 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
     query.add_argument("--data", required=True, help="folder that holds the Parquet tables")
     query.add_argument("--output", help="where to write the result as Parquet")
-    query.add_argument("--state", help="folder from which a streaming query resumes")
+    query.add_argument("--folder", help="where the query keeps its model, tables or stream state")
     query.set_defaults(command=run_query)
     return parser
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelwise.sources.personal_files import parse_personal_lines, read_personal_lines
 from reelwise.sources.rating_files import RATING_FIELDS, parse_rating_lines, read_rating_lines
 from reelwise.sources.sinks import write_output
-from reelwise.workspace import materialize_measuring, new_folder, run_side_by_side
+from reelwise.workspace import materialize_measuring, output_path, run_side_by_side
 
 logger = logging.getLogger(__name__)
 
@@ -60,7 +60,7 @@ class Intake:
             all="count(*)",
             malformed=f"count_if({_IS_MALFORMED})",
         )
-        quarantine = f"{self.quarantine_dir or new_folder(parsed.sparkSession, 'quarantine')}/{name}"
+        quarantine = output_path(parsed.sparkSession, self.quarantine_dir, name)
         as_delivered = parsed.columns[: parsed.columns.index("status") + 1]
         write_output(lines.where(_IS_MALFORMED).select(*as_delivered), quarantine)
 

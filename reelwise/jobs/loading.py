@@ -65,7 +65,7 @@ def load_personal_files(
 
 
 def split_ratings(spark: SparkSession, stored_path: str, output_dir: str) -> DataFrame:
-    """Write a repeatable 80/20 fold as the rating files ``train`` and ``test``, and read it back."""
+    """Write a repeatable 80/20 fold as ``train`` and ``test`` rating files, and read it back."""
     stored = read_as(spark, stored_path, "ratings").where(is_valid_rating())
     pairs = materialize(highest_ratings(stored), "pairs")
     is_test = fold_number() == 0
@@ -77,7 +77,7 @@ def split_ratings(spark: SparkSession, stored_path: str, output_dir: str) -> Dat
 
 
 def rating_set(spark: SparkSession, stored_path: str, output_dir: str) -> VersionedTable:
-    """The table ``rating_set``, which starts as the valid stored ratings and takes personal ones."""
+    """The table ``rating_set``: the valid stored ratings, and personal ones as they are added."""
     table = VersionedTable(spark, f"{output_dir}/rating_set", RATING_SET_SCHEMA)
     if not table.labels():
         stored = read_as(spark, stored_path, "ratings").where(is_valid_rating())
@@ -133,4 +133,5 @@ def merge_rating_events(
     incoming = versions.event_versions(events)
     standing = table.rows_of(incoming.select(*versions.PAIR))
     table.add(versions.winning_versions(incoming.unionByName(standing)), delivery)
-    return table.read().where("NOT withdrawn").select(*versions.PAIR, "rating", "rated_at", "event_id")
+    current = table.read().where("NOT withdrawn")
+    return current.select(*versions.PAIR, "rating", "rated_at", "event_id")

@@ -85,6 +85,7 @@ def _lists(
     if report_path is None:
         return lists
     lists = materialize(lists, "lists")
-    entries = F.expr("sort_array(collect_list(struct(rank, movie_id, title, prediction))) AS movies")
+    entry = F.struct("rank", "movie_id", "title", "prediction")
+    entries = F.sort_array(F.collect_list(entry)).alias("movies")
     write_output(lists.groupBy("user_id", label).agg(entries), report_path, "json")
     return lists

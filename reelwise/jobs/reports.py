@@ -28,12 +28,16 @@ DEFAULT_BASELINE_MAE = 0.7669
 
 
 def rating_statistics(
-    spark: SparkSession, ratings_path: str, report_path: str | None = None, intake: Intake = Intake()
+    spark: SparkSession,
+    ratings_path: str,
+    report_path: str | None = None,
+    intake: Intake = Intake(),
 ) -> DataFrame:
     """The global mean, and how closely the users' means and the movies' means follow it."""
 
     def nested(rows: list[dict]) -> dict:
-        return {"global_mean": rows[0]["global_mean"], "means": _keyed(rows, "subject", "global_mean")}
+        means = _keyed(rows, "subject", "global_mean")
+        return {"global_mean": rows[0]["global_mean"], "means": means}
 
     return _reported(spread_of_means(intake.ratings(spark, ratings_path)), nested, report_path)
 

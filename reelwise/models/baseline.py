@@ -19,8 +19,9 @@ from reelwise.operators.joins import attach
 from reelwise.operators.mean_predictors import baseline_prediction, mean_predictions, movie_means
 from reelwise.operators.ranking import top_n
 from reelwise.operators.shortlists import LIST_LENGTH, best_of_catalogue
+from reelwise.sizing import task_count
 from reelwise.sources.versioned import VersionedTable
-from reelwise.workspace import materialize, new_folder, shuffle_partitions
+from reelwise.workspace import materialize, new_folder
 
 USERS_SCHEMA = "user_id bigint, user_ratings bigint, user_mean double"
 MOVIES_SCHEMA = "movie_id bigint, movie_ratings bigint, movie_mean double, movie_deviation double"
@@ -68,7 +69,7 @@ class BaselineModel:
         return cls(folder, users.read(), movies.read())
 
     def take_in(self, known: DataFrame, added: DataFrame, label: str) -> None:
-        """Upsert what ``added`` ratings change in the stored tables that were learned from ``known``.
+        """Upsert what ``added`` ratings change in tables that were learned from ``known`` ones.
 
         Only the adding users' ratings are worked through: their deviations leave the movies'
         sums under the old mean and return under the new one. Repeating a ``label`` does nothing.
@@ -77,7 +78,9 @@ class BaselineModel:
         columns = ["user_id", "movie_id", "rating"]
         earlier = known.join(added.select("user_id").distinct(), "user_id", "left_semi")
         affected = materialize(
-            earlier.selectExpr(*columns, "false AS is_new").union(added.selectExpr(*columns, "true")),
+            earlier.selectExpr(*columns, "false AS is_new").union(
+                added.selectExpr(*columns, "true AS is_new")
+            ),
             "affected-ratings",
         )
         old_means = user_means(affected.where("NOT is_new")).selectExpr(
@@ -158,7 +161,7 @@ class BaselineModel:
         bounds = (
             catalogue.join(self.movies, "movie_id", "left")
             .select("movie_id", "movie_deviation", self.adjustment().alias("adjustment"))
-            .repartition(shuffle_partitions(catalogue.sparkSession), "movie_id")
+            .repartition(task_count(catalogue), "movie_id")
             .withColumn("band", F.expr(f"explode(sequence(0L, {last_band}))"))
             .withColumns({"low": bound(band, -_FLOAT_NOISE), "high": bound(band + 1, _FLOAT_NOISE)})
         )
@@ -180,5 +183,6 @@ class BaselineModel:
         return (
             top_n(scored, [], order, n)
             .where("score IS NOT NULL")
-            .selectExpr("rank", "movie_id", "title", "zeroifnull(movie_ratings) AS n_ratings", "score")
+            .withColumn("n_ratings", F.zeroifnull("movie_ratings"))
+            .select("rank", "movie_id", "title", "n_ratings", "score")
         )

@@ -60,7 +60,8 @@ def _banded_users(model: FactorModel) -> tuple[DataFrame, list[list[float]]]:
     A band is a ring of a cell, so that a few outliers don't widen the bounds for everyone.
     """
     points = model.users.withColumn("features", array_to_vector("user_factors"))
-    cells = KMeans(k=N_CELLS, maxIter=5, initMode="random", predictionCol="cell", seed=0).fit(points)
+    clustering = KMeans(k=N_CELLS, maxIter=5, initMode="random", predictionCol="cell", seed=0)
+    cells = clustering.fit(points)
     centres = [centre.tolist() for centre in cells.clusterCenters()]
     distance = _distance("user_factors", "centre", model.settings.n_factors)
     placed, typical = materialize_measuring(
@@ -91,7 +92,8 @@ def _bounds(
     means = ", ".join(f"avg(movie_factors[{place}])" for place in range(n_factors))
     favourites = top_n(scored, ["cell"], [F.desc("score"), "movie_id"], N_PIVOT_MOVIES)
     pivots = favourites.groupBy("cell").agg(F.expr(f"array({means}) AS pivot"))
-    bands = users.groupBy("cell", "band").agg(F.max("distance").alias("radius")).join(pivots, "cell")
+    radii = users.groupBy("cell", "band").agg(F.max("distance").alias("radius"))
+    bands = radii.join(pivots, "cell")
     slack = f"radius * {_distance('movie_factors', 'pivot', n_factors)} + 1e-{PREDICTION_DECIMALS}"
     # There are at most N_CELLS * N_RINGS bands.
     return scored.join(F.broadcast(materialize(bands, "bands")), "cell").selectExpr(

@@ -36,7 +36,10 @@ def like_probabilities(train: DataFrame, requests: DataFrame) -> DataFrame:
         return requests.withColumn("probability", F.lit(overall["likes"]))
 
     pairs = pairs.withColumns(
-        {"extra_stars": F.col("rating") - overall["stars"], "extra_likes": F.col("label") - overall["likes"]}
+        {
+            "extra_stars": F.col("rating") - overall["stars"],
+            "extra_likes": F.col("label") - overall["likes"],
+        }
     )
     records = {f"{side}_id": _track_records(pairs, side) for side in SUBJECTS}
     features = array_to_vector(F.array(*_features(leave_out_own=True))).alias("features")
@@ -45,7 +48,8 @@ def like_probabilities(train: DataFrame, requests: DataFrame) -> DataFrame:
     terms = zip(model.coefficients.tolist(), _features(leave_out_own=False))
     log_odds = sum((weight * feature for weight, feature in terms), model.intercept)
     probability = 1 / (1 + F.exp(-log_odds))
-    return attach(requests, **records).select("user_id", "movie_id", probability.alias("probability"))
+    described = attach(requests, **records)
+    return described.select("user_id", "movie_id", probability.alias("probability"))
 
 
 def _track_records(pairs: DataFrame, side: str) -> DataFrame:

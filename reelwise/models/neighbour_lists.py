@@ -43,12 +43,13 @@ def recommend(
 
     # A link to oneself brings one's own movies into the tally, where they are struck out.
     own_links = askers.selectExpr("user_id", "user_id AS neighbour_id", "0D AS sim")
-    expanded = askers.join(links.union(own_links), "user_id").where("NOT neighbour_id <=> anchor_id")
+    expanded = askers.join(links.union(own_links), "user_id")
+    expanded = expanded.where("neighbour_id IS DISTINCT FROM anchor_id")
     join = TiledJoin(expanded, voters, "neighbour_id")
     voted = materialize(_best_voted(join, voters, n), "voted-lists")
 
-    above_mean = rounded("prediction", PREDICTION_DECIMALS) > rounded("user_mean", PREDICTION_DECIMALS)
-    complete = voted.where(f"rank = {n} AND anchor_id IS NULL").where(above_mean).select("user_id")
+    last, mean = (rounded(name, PREDICTION_DECIMALS) for name in ("prediction", "user_mean"))
+    complete = voted.where(f"rank = {n} AND anchor_id IS NULL").where(last > mean).select("user_id")
     tallied = join.rows(expanded.join(complete, "user_id", "left_anti"))
     rest = _best_of_the_rest(
         materialize(askers.join(complete, "user_id", "left_anti"), "askers"),
@@ -97,7 +98,8 @@ def _best_voted(join: TiledJoin, voters: DataFrame, n: int) -> DataFrame:
     def best(sums: DataFrame) -> DataFrame:
         shift = mean_vote(F.col("weighted"), F.col("weight"))
         prediction = predicted_rating("user_mean", shift).alias("prediction")
-        return best_per_user(sums.select("user_id", "user_mean", "anchor_id", "movie_id", prediction), n)
+        scored = sums.select("user_id", "user_mean", "anchor_id", "movie_id", prediction)
+        return best_per_user(scored, n)
 
     # An ordinary user's votes arise in one task, and are tallied and ranked there.
     is_ordinary = F.expr("is_small AND anchor_id IS NULL")
@@ -140,7 +142,8 @@ def explain(model: NeighbourModel, lists: DataFrame) -> DataFrame:
     return (
         lists.join(model.neighbours.drop("rank"), "user_id")
         .join(ratings, ["neighbour_id", "movie_id"])
-        .select(*lists.columns, "neighbour_id", "sim", "neighbour_rating", contribution.alias("contribution"))
+        .withColumn("contribution", contribution)
+        .select(*lists.columns, "neighbour_id", "sim", "neighbour_rating", "contribution")
     )
 
 

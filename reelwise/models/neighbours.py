@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.scale import predicted_rating
 from reelwise.operators.deviations import Tastes
-from reelwise.operators.joins import attach
+from reelwise.operators.joins import attach, look_up
 from reelwise.operators.nearest import Wanted, nearest
 from reelwise.operators.ranking import top_n
 from reelwise.operators.votes import (
@@ -86,15 +86,14 @@ class NeighbourModel:
         tastes. Only similarities to them have moved, so they and their followers are searched
         anew, and everyone else is only compared with them.
         """
-        tastes = self.tastes
         changed = changed_users.select("user_id").distinct()
         followers = self.neighbours.join(changed.toDF("neighbour_id"), "neighbour_id", "left_semi")
         stale = materialize(followers.select("user_id").union(changed).distinct(), "stale-users")
-        everyone = tastes.user_vectors()
-        searched = nearest_users(tastes.user_vectors(stale), everyone, Wanted(self.k))
+        everyone = self.tastes.user_vectors()
+        searched = nearest_users(self.tastes.user_vectors(stale), everyone, Wanted(self.k))
 
         others = everyone.join(stale.toDF("id"), "id", "left_anti")
-        offers = nearest_users(others, tastes.user_vectors(changed), Wanted(self.k))
+        offers = nearest_users(others, self.tastes.user_vectors(changed), Wanted(self.k))
         last_places = self.neighbours.where(f"rank = {self.k}").selectExpr("user_id", "sim AS bar")
         challengers = materialize(
             offers.join(last_places, "user_id", "left").where("bar IS NULL OR sim >= bar"),
@@ -149,7 +148,7 @@ class NeighbourModel:
     def _joined(self, requests: DataFrame, tallies: DataFrame) -> DataFrame:
         means = self.tastes.users.select("user_id", "user_mean")
         known = attach(requests.drop("user_mean"), user_id=means)
-        return known.join(tallies, ["user_id", "movie_id"], "left")
+        return look_up(known, tallies, "user_id", "movie_id", distributed_like=requests)
 
 
 def _shift(k: int) -> Column:

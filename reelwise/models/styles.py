@@ -29,7 +29,8 @@ def cluster_styles(ratings: DataFrame, n_styles: int = N_STYLES) -> DataFrame:
     optimum, so the best of a few starts is taken.
     """
     users = materialize(rating_profiles(ratings), "rating-profiles")
-    profiles, found = materialize_measuring(users.groupBy("profile").count(), "profiles", n="count(*)")
+    profiles = users.groupBy("profile").count()
+    profiles, found = materialize_measuring(profiles, "profiles", n="count(*)")
     if found["n"] <= n_styles:
         number = F.row_number().over(Window.orderBy("profile")).cast("bigint") - 1
         own_clusters = F.broadcast(profiles.select("profile", number.alias("cluster_id")))

@@ -72,12 +72,13 @@ class Tastes:
 
     def user_vectors(self, users: DataFrame | None = None) -> DataFrame:
         """The entries of all users' unit vectors, or of those with a ``user_id`` in ``users``."""
-        ratings = self.ratings
-        if users is not None:
-            ratings = ratings.join(users.select("user_id").distinct(), "user_id", "left_semi")
-        return ratings.selectExpr(
+        entries = self.ratings.selectExpr(
             "user_id AS id", "movie_id AS feature", "score AS weight", "n_movies AS size"
         )
+        if users is None:
+            return entries
+        ids = users.selectExpr("user_id AS id").distinct()
+        return materialize(entries.join(ids, "id", "left_semi"), "user-vectors")
 
     def movie_vectors(self) -> DataFrame:
         """The entries of each movie's unit vector of its raters' deviations."""

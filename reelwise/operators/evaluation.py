@@ -111,6 +111,25 @@ def ranking_quality(predicted: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     )
 
 
+def hit_rates(lists: DataFrame, test: DataFrame) -> DataFrame:
+    """One row on how well recommendation lists foresee the movies that users like in ``test``.
+
+    ``n_users`` counts the users with a list and such a movie, and ``n_hits`` the listed movies
+    that they liked. ``hit_rate`` is the share of these users with a hit, and ``n_movies`` the
+    number of different movies on their lists.
+    """
+    liked = test.where(f"rating >= {LIKED_RATING}").select("user_id", "movie_id").distinct()
+    judged = lists.join(liked.select("user_id").distinct(), "user_id", "left_semi").join(
+        liked.withColumn("is_hit", F.lit(True)), ["user_id", "movie_id"], "left"
+    )
+    return judged.selectExpr(
+        "count(DISTINCT user_id) AS n_users",
+        "count(is_hit) AS n_hits",
+        "try_divide(count(DISTINCT IF(is_hit, user_id, NULL)), n_users) AS hit_rate",
+        "count(DISTINCT movie_id) AS n_movies",
+    )
+
+
 def least_squares_blend(predicted: DataFrame, first: str, second: str) -> DataFrame:
     """``n_test, intercept, w_<first>, w_<second>, rmse`` of the best linear mix of two predictions.
 

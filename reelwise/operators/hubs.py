@@ -68,21 +68,19 @@ class Hubs:
         """SQL for the number of hubs that a profile and an ``other_`` profile share."""
         return "bit_count(hub_mask & other_hub_mask)" if self else "0"
 
-    def profiles(self, entries: DataFrame) -> DataFrame:
-        """``id, size`` and the profile of every vector that has a hub."""
+    def split(self, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The profiles by ``id, size``, and the entries outside the hubs, which carry theirs."""
         bits = " ".join(f"WHEN {hub} THEN {1 << place}" for place, hub in enumerate(self.features))
         weights = [
             F.expr(f"sum(IF(feature = {hub}, weight, 0)) AS {name}")
             for hub, name in zip(self.features, self.weights)
         ]
-        on_hubs = entries.where(F.col("feature").isin(*self.features))
         mask = F.expr(f"bit_or(CASE feature {bits} END) AS hub_mask")
-        return materialize(on_hubs.groupBy("id", "size").agg(mask, *weights), "hub-profiles")
+        is_hub = F.col("feature").isin(*self.features)
+        profiles = entries.where(is_hub).groupBy("id", "size").agg(mask, *weights)
+        profiles = materialize(profiles, "hub-profiles")
+        return profiles, materialize(self.carry(entries.where(~is_hub), profiles), "entries")
 
     def carry(self, rows: DataFrame, profiles: DataFrame) -> DataFrame:
         """``rows`` with the profile of their ``id``, all zeros for a vector without hubs."""
         return attach(rows, id=profiles.drop("size")).fillna(0, self.columns)
-
-    def remove_from(self, entries: DataFrame) -> DataFrame:
-        """The entries of all other features."""
-        return entries.where(~F.col("feature").isin(*self.features))

@@ -6,7 +6,7 @@ from functools import lru_cache
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelwise.workspace import shuffle_partitions
+from reelwise.sizing import estimated_bytes, fits_broadcast, shuffle_partitions, task_count
 
 MAX_HOT_KEYS = 1_000
 HOT_KEY_SAMPLE_FRACTION = 0.01
@@ -16,46 +16,62 @@ STORED_BYTES_PER_HASH_TABLE = 8 * 2**20
 AddTotals = Callable[..., DataFrame]
 
 
-def estimated_bytes(table: DataFrame) -> int:
-    """Spark's size estimate: true to the files for a stored table, and too high after a join."""
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
-
-
 @lru_cache(maxsize=8)
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys with over 1/MAX_HOT_KEYS of a sample's rows. They steer plans, never results."""
-    sample = rows.select(key).dropna().sample(HOT_KEY_SAMPLE_FRACTION, seed=0)
-    counts = sample.groupBy(key).count()
-    threshold = counts.selectExpr(f"greatest(sum(count) / {MAX_HOT_KEYS}, {MIN_HOT_KEY_SAMPLES})")
-    return [row[key] for row in counts.where(F.col("count") > threshold.scalar()).collect()]
+def _hot_key_test(rows: DataFrame, *keys: str) -> Column | None:
+    """Whether a row's key has over 1/MAX_HOT_KEYS of a sample of ``rows``; None if no key has.
 
-
-def attach(facts: DataFrame, **tables: DataFrame) -> DataFrame:
-    """Left-join tables with one or few rows per key: ``attach(ratings, user_id=user_means)``.
+    The sample steers plans, never results. A table that could be broadcast has no hot keys.
+    """
+    if fits_broadcast(rows):
+        return None
+    digest = F.xxhash64(*keys)
+    sample = rows.select(digest.alias("digest")).sample(HOT_KEY_SAMPLE_FRACTION, seed=0)
+    counts = sample.rollup("digest").count().where(f"count > {MIN_HOT_KEY_SAMPLES}")
+    largest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    n_sampled = largest.pop(None, 0)
+    hot = [value for value, count in largest.items() if count * MAX_HOT_KEYS > n_sampled]
+    return digest.isin(hot) if hot else None
+
+
+def look_up(
+    facts: DataFrame, table: DataFrame, *keys: str, distributed_like: DataFrame | None = None
+) -> DataFrame:
+    """Left-join a table with one or few rows per key.
 
     Spark broadcasts a table that is below its broadcast threshold, and hot keys then do no harm.
-    A larger table is shuffled, with the hot keys of ``facts`` salted over all tasks.
+    A larger table is shuffled, with the hot keys of the facts salted over all tasks. They are
+    found in ``distributed_like`` if that is given, as a cheaper source of the same keys.
     """
+    is_hot = None if fits_broadcast(table) else _hot_key_test(distributed_like or facts, *keys)
+    if is_hot is None:
+        return facts.join(table, list(keys), "left")
+    n_salts = F.when(is_hot, 2 * shuffle_partitions(facts.sparkSession)).otherwise(1)
+    # The partition number parts exact copies of a row, and is the same when a task is retried.
+    salt = F.pmod(F.xxhash64(*id_columns(facts), F.spark_partition_id()), n_salts)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return facts.withColumn("_salt", salt).join(copies, [*keys, "_salt"], "left").drop("_salt")
+
+
+def attach(facts: DataFrame, **tables: DataFrame) -> DataFrame:
+    """``look_up`` in several tables, each under its key: ``attach(ratings, user_id=means)``."""
     joined = facts
     for key, table in tables.items():
-        hot = [] if fits_broadcast(table) else hot_keys(facts, key)
-        if not hot:
-            joined = joined.join(table, key, "left")
-            continue
-        n_tasks = shuffle_partitions(facts.sparkSession)
-        n_salts = F.when(F.col(key).isin(hot), 2 * n_tasks).otherwise(1)
-        salted = joined.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), n_salts))
-        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-        joined = salted.join(copies, [key, "_salt"], "left").drop("_salt")
+        joined = look_up(joined, table, key, distributed_like=facts)
     return joined
 
 
+def id_columns(rows: DataFrame) -> list[str]:
+    """The bigint columns. Unlike sums of doubles, they hash alike when rows are recomputed."""
+    return [name for name, kind in rows.dtypes if kind == "bigint"]
+
+
+def pruned_for(requests: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A large table without the keys that a few requests don't need; any other table as it is."""
+    if fits_broadcast(table) or not fits_broadcast(requests):
+        return table
+    return table.join(F.broadcast(requests.select(key)), key, "left_semi").select(*table.columns)
+
+
 def within_groups(
     rows: DataFrame, key: str, work: Callable[[DataFrame, AddTotals], DataFrame]
 ) -> DataFrame:
@@ -74,11 +90,10 @@ def within_groups(
         sums = part.groupBy(key).agg(*[total.alias(name) for name, total in totals.items()])
         return part.join(F.broadcast(sums), key)
 
-    hot = [] if fits_broadcast(rows) else hot_keys(rows, key)
-    is_hot = F.col(key).isin(hot)
-    n_tasks = shuffle_partitions(rows.sparkSession)
-    result = work(rows.where(~is_hot).repartition(n_tasks, key), by_window)
-    return result.unionByName(work(rows.where(is_hot), by_broadcast)) if hot else result
+    is_hot = _hot_key_test(rows, key)
+    ordinary = rows if is_hot is None else rows.where(~is_hot)
+    result = work(ordinary.repartition(task_count(rows), key), by_window)
+    return result if is_hot is None else result.unionByName(work(rows.where(is_hot), by_broadcast))
 
 
 def hash_join(facts: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -86,9 +101,6 @@ def hash_join(facts: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataF
 
     A hash table can't spill, so the number of tasks follows the table's size on disk.
     """
-    n_tasks = max(
-        shuffle_partitions(facts.sparkSession),
-        estimated_bytes(stored) // STORED_BYTES_PER_HASH_TABLE + 1,
-    )
+    n_tasks = max(task_count(facts), estimated_bytes(stored) // STORED_BYTES_PER_HASH_TABLE)
     pieces = stored.repartition(n_tasks, *keys).hint("shuffle_hash")
     return facts.repartition(n_tasks, *keys).join(pieces, list(keys))

@@ -34,20 +34,26 @@ def near_duplicate_users(ratings: DataFrame) -> DataFrame:
     buckets = materialize(_shared_buckets(sets), "buckets")
     candidates = (
         tiled_join(buckets, as_other(buckets, "bucket"), "bucket")
-        .where(f"id < other_id AND least(size, other_size) >= {MIN_JACCARD} * greatest(size, other_size)")
+        .where("id < other_id")
+        .where(f"least(size, other_size) >= {MIN_JACCARD}D * greatest(size, other_size)")
         .select("id", "other_id", F.expr("size + other_size AS n_entries"))
         .distinct()
     )
     candidates = materialize(candidates, "candidate-pairs")
     own_movies = sets.join(candidates.select("id").distinct(), "id", "left_semi")
     shared = hash_join(
-        tiled_join(candidates, own_movies, "id"), as_other(sets, "movie_id"), ["other_id", "movie_id"]
+        tiled_join(candidates, own_movies, "id"),
+        as_other(sets, "movie_id"),
+        ["other_id", "movie_id"],
     )
     return (
         shared.groupBy("id", "other_id", "n_entries")
         .count()
         .selectExpr(
-            "id AS user_a", "other_id AS user_b", "count AS n_common", "count / (n_entries - count) AS sim"
+            "id AS user_a",
+            "other_id AS user_b",
+            "count AS n_common",
+            "count / (n_entries - count) AS sim",
         )
         .where(f"sim >= {MIN_JACCARD}")
     )
@@ -61,7 +67,8 @@ def _shared_buckets(sets: DataFrame) -> DataFrame:
     signatures = sets.groupBy("id").agg(
         F.expr("count(*) AS size"), F.expr(f"array({', '.join(bands)}) AS buckets")
     )
-    buckets = materialize(signatures, "signatures").selectExpr("explode(buckets) AS bucket", "id", "size")
+    signatures = materialize(signatures, "signatures")
+    buckets = signatures.selectExpr("explode(buckets) AS bucket", "id", "size")
     shared = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
     return buckets.join(materialize(shared, "buckets"), "bucket", "left_semi")
 
@@ -74,7 +81,7 @@ def probable_nearest(vectors: DataFrame, k: int, min_recall: float = 0.95) -> Da
     against an exact search for a sample, and the index deepens until it reaches ``min_recall``.
     """
     wanted = Wanted(k, positive_only=True)
-    most_raters = vectors.groupBy("feature").count().agg(F.expr("zeroifnull(max(count))")).first()[0]
+    (most_raters,) = vectors.groupBy("feature").count().selectExpr("zeroifnull(max(count))").first()
     depth, audited = FIRST_RATERS_PER_MOVIE, None
     while depth < most_raters:
         audited = audited or _exact_for_sample(vectors, wanted)

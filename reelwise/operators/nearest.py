@@ -64,7 +64,7 @@ def nearest(probes: DataFrame, index: DataFrame, wanted: Wanted) -> DataFrame:
     if not found["n"]:
         return first
     contenders = queues.contenders(unsettled)
-    second = best(join.terms_of(unsettled).unionByName(contenders, allowMissingColumns=True))
+    second = best(join.spread_terms(unsettled).unionByName(contenders, allowMissingColumns=True))
     return first.join(unsettled, "id", "left_anti").unionByName(second)
 
 

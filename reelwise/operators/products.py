@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.operators.hubs import Hubs
+from reelwise.operators.joins import pruned_for
 from reelwise.operators.tiles import TiledJoin
 
 MAX_ENTRIES_IN_ONE_TASK = 5_000
@@ -33,10 +34,13 @@ class VectorJoin:
         self.hubs = hubs = Hubs.find(probes, index) if set_hubs_aside else Hubs()
         self.probe_profiles = self.index_profiles = None
         if hubs:
-            self.index_profiles = hubs.profiles(index)
-            self.probe_profiles = self.index_profiles if probes is index else hubs.profiles(probes)
-            probes = hubs.carry(hubs.remove_from(probes), self.probe_profiles)
-            index = hubs.carry(hubs.remove_from(index), self.index_profiles)
+            is_self_join = probes is index
+            self.index_profiles, index = hubs.split(index)
+            self.probe_profiles, probes = (
+                (self.index_profiles, index) if is_self_join else hubs.split(probes)
+            )
+        if probes is not index:
+            index = pruned_for(probes, index, "feature")
         self._tiles = TiledJoin(probes, as_other(index, "feature"), "feature")
 
     def products(self, keep: str = "true") -> DataFrame:
@@ -62,9 +66,10 @@ class VectorJoin:
         long = terms(f"size > {MAX_ENTRIES_IN_ONE_TASK}", gather_by=None)
         return work(short).union(work(long))
 
-    def terms_of(self, ids: DataFrame) -> DataFrame:
-        """The terms of some probes, spread out."""
-        return self._tiles.rows(self._tiles.left.join(ids, "id", "left_semi"))
+    def spread_terms(self, ids: DataFrame | None = None) -> DataFrame:
+        """The terms of all probes or of those in ``ids``, for probes too few to fill the tasks."""
+        probes = self._tiles.left
+        return self._tiles.rows(probes if ids is None else probes.join(ids, "id", "left_semi"))
 
     def sum_terms(self, terms: DataFrame) -> DataFrame:
         """``id, other_id, dot, n_common, n_either, hub_dot, hub_common`` for each pair of terms.

@@ -29,7 +29,9 @@ def recommend_by_walks(
     """
     likes = _likes(ratings)
     owners = rank_all(users.join(likes, "user_id", "left_semi"), [], ["user_id"]).selectExpr(
-        "user_id", f"(rank - 1) DIV {WALKS_PER_ROW} AS team", f"(rank - 1) % {WALKS_PER_ROW} AS seat"
+        "user_id",
+        f"(rank - 1) DIV {WALKS_PER_ROW} AS team",
+        f"(rank - 1) % {WALKS_PER_ROW} AS seat",
     )
     owners, taken = materialize_measuring(owners, "walk-owners", last_seat="zeroifnull(max(seat))")
     seats = [f"mass_{seat}" for seat in range(taken["last_seat"] + 1)]
@@ -54,7 +56,7 @@ def recommend_by_walks(
         at_movies = summed(passed_on(at_users, "user_id", "movie_id", "user_share"))
 
     candidates = (
-        at_movies.selectExpr("movie_id", "team", f"posexplode(array({', '.join(seats)})) AS (seat, mass)")
+        at_movies.select("movie_id", "team", F.posexplode(F.array(*seats)).alias("seat", "mass"))
         .join(owners, ["team", "seat"])
         .select("user_id", "movie_id", rounded("mass", SCORE_DECIMALS).alias("score"))
         .where("score > 0")

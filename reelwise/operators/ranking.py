@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelwise.workspace import materialize, shuffle_partitions
+from reelwise.operators.joins import id_columns
+from reelwise.sizing import shuffle_partitions
+from reelwise.workspace import materialize
 
 Order = Sequence[Column | str]
 
@@ -18,8 +20,7 @@ def top_n(rows: DataFrame, by: Sequence[str], order: Order, n: int) -> DataFrame
     """
     spark = rows.sparkSession
     if n > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        exact = [name for name, kind in rows.dtypes if kind == "bigint"]
-        salt = F.pmod(F.xxhash64(*by, *exact), F.lit(shuffle_partitions(spark)))
+        salt = F.pmod(F.xxhash64(*by, *id_columns(rows)), F.lit(shuffle_partitions(spark)))
         rows = _first_rows(rows, [*by, salt], order, n).drop("rank")
     return _first_rows(rows, by, order, n).withColumn("rank", F.expr("bigint(rank)"))
 

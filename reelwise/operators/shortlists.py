@@ -13,7 +13,8 @@ from reelwise.functions.scale import best_prediction_first
 from reelwise.operators.joins import attach
 from reelwise.operators.ranking import top_n
 from reelwise.operators.tiles import tiled_join
-from reelwise.workspace import materialize, shuffle_partitions
+from reelwise.sizing import task_count
+from reelwise.workspace import materialize
 
 LIST_LENGTH = 5
 LISTS_SCHEMA = "user_id bigint, rank bigint, movie_id bigint, prediction double"
@@ -45,19 +46,16 @@ def best_of_catalogue(
     readers = materialize(_with_depth(users, chart, excluded, depths), "chart-depths")
 
     places = chart.selectExpr("band", "rank AS depth", "low AS bar", "movie_id AS bar_id")
-    bars = readers.select("band", "depth").distinct().join(places, ["band", "depth"], "left")
-    shortlist = F.expr("concat_ws(':', band, depth)")
+    readers = readers.withColumn("shortlist", F.expr("concat_ws(':', band, depth)"))
+    wanted = readers.select("band", "depth", "shortlist").distinct()
+    bars = materialize(wanted.join(places, ["band", "depth"], "left"), "bars")
     contenders = (
-        bounds.join(bars, "band")
+        attach(bounds, band=bars)
+        .where("shortlist IS NOT NULL")
         .where("bar IS NULL OR high > bar OR (high = bar AND movie_id <= bar_id)")
-        .withColumn("shortlist", shortlist)
         .drop("band", "depth", "bar", "bar_id", "low", "high")
     )
-    candidates = tiled_join(
-        readers.withColumn("shortlist", shortlist),
-        materialize(contenders, "shortlists"),
-        "shortlist",
-    )
+    candidates = tiled_join(readers, materialize(contenders, "shortlists"), "shortlist")
     scored = candidates.select("user_id", "movie_id", prediction.alias("prediction"))
     eligible = scored.join(excluded, ["user_id", "movie_id"], "left_anti")
     return best_per_user(eligible, n).select("user_id", "rank", "movie_id", "prediction")
@@ -85,7 +83,7 @@ def _with_depth(
 
 def offer_catalogue(readers: DataFrame, movies: DataFrame) -> DataFrame:
     """Each of a few bands or chosen users with every movie, one shelf of the catalogue per task."""
-    n_shelves = shuffle_partitions(movies.sparkSession)
+    n_shelves = task_count(movies)
     shelved = movies.withColumn("_shelf", F.expr(f"pmod(xxhash64(movie_id), {n_shelves})"))
     visits = readers.withColumn("_shelf", F.expr(f"explode(sequence(0L, {n_shelves - 1}))"))
     return tiled_join(visits, shelved, "_shelf").drop("_shelf")
@@ -110,6 +108,5 @@ def exposure(lists: DataFrame, movies: DataFrame, pairs: DataFrame) -> DataFrame
 
 def with_titles(lists: DataFrame, movies: DataFrame) -> DataFrame:
     """Ranked lists as ``user_id, rank, movie_id, title, prediction``."""
-    return lists.join(movies, "movie_id").select(
-        "user_id", "rank", "movie_id", "title", "prediction"
-    )
+    titled = attach(lists, movie_id=movies)
+    return titled.select("user_id", "rank", "movie_id", "title", "prediction")

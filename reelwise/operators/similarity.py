@@ -51,7 +51,7 @@ def jaccard_pairs(ratings: DataFrame) -> DataFrame:
 def similarities_of(tastes: Tastes, users: DataFrame) -> DataFrame:
     """Each of ``users`` with everyone who shares a movie, by both measures, ranked by cosine."""
     join = VectorJoin(tastes.user_vectors(users), tastes.user_vectors(), set_hubs_aside=False)
-    pairs = join.products("id <> other_id").select(
+    pairs = join.sum_terms(join.spread_terms().where("id <> other_id")).select(
         F.col("id").alias("user_id"),
         "other_id",
         rounded("dot", SIMILARITY_DECIMALS).alias("sim"),

@@ -16,6 +16,8 @@ LOG2_HLL_REGISTERS = 14
 QUANTILE_ACCURACY = 10_000
 # A frequent-items count is off by at most 3.5 / counters of all rows: an eighth of the threshold.
 COUNTERS_PER_HEAVY_USER = 28
+# The tasks' sketches are merged in this many groups first, so that no task reads them all.
+N_MERGE_GROUPS = 256
 
 
 def monthly_reach(ratings: DataFrame) -> DataFrame:
@@ -59,10 +61,15 @@ def heavy_raters(ratings: DataFrame, min_share: float = 0.001) -> DataFrame:
     """
     cut = 0.75 * min_share
     most_users, n_counters = int(2 / min_share), int(COUNTERS_PER_HEAVY_USER / min_share)
-    sketched = ratings.selectExpr(
-        "count(*) AS n_total", f"approx_top_k(user_id, {most_users}, {n_counters}) AS leaders"
+    grouped = ratings.withColumn("merge_group", F.spark_partition_id() % N_MERGE_GROUPS)
+    sketches = grouped.groupBy("merge_group").agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr(f"approx_top_k_accumulate(user_id, {n_counters}) AS sketch"),
     )
+    leaders = f"approx_top_k_estimate(approx_top_k_combine(sketch, {n_counters}), {most_users})"
     return (
-        sketched.selectExpr("inline(leaders) AS (user_id, n_ratings)", "n_total")
+        sketches.groupBy(F.lit(True))
+        .agg(F.expr("sum(n_rows) AS n_total"), F.expr(f"{leaders} AS leaders"))
+        .selectExpr("inline(leaders) AS (user_id, n_ratings)", "n_total")
         .where(f"n_ratings >= {cut}D * n_total")
     )

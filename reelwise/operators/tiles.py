@@ -5,8 +5,9 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.operators.joins import attach, fits_broadcast
-from reelwise.workspace import materialize_measuring, shuffle_partitions
+from reelwise.operators.joins import attach
+from reelwise.sizing import fits_broadcast, task_count
+from reelwise.workspace import materialize_measuring
 
 TILE_ROWS = 1_024
 
@@ -27,8 +28,7 @@ class TiledJoin:
     def __init__(self, left: DataFrame, right: DataFrame, on: str):
         self.left, self._right, self._on = left, right, on
         self._is_broadcast = fits_broadcast(right)
-        # A fixed task count, since Spark would size the tasks by the join's input, not its output.
-        self._n_tasks = shuffle_partitions(left.sparkSession)
+        self._n_tasks = task_count(left, right)
 
     def rows(self, left: DataFrame | None = None, gather_by: str | None = None) -> DataFrame:
         """The joined rows of the whole left side, or of its subset ``left``.

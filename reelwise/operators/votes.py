@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.scale import SIMILARITY_DECIMALS
-from reelwise.operators.joins import hash_join
+from reelwise.operators.joins import hash_join, pruned_for
 from reelwise.operators.tiles import tiled_join
 
 
@@ -19,12 +19,13 @@ def votes_through_raters(requests: DataFrame, voters: DataFrame, links: DataFram
     ``requests`` has distinct ``user_id, movie_id`` rows, and ``links`` is a stored table with one
     row per ``user_id, neighbour_id``. The result has the columns of all three inputs.
     """
-    return hash_join(tiled_join(requests, voters, "movie_id"), links, ["user_id", "neighbour_id"])
+    asked = tiled_join(requests, pruned_for(requests, voters, "movie_id"), "movie_id")
+    return hash_join(asked, pruned_for(requests, links, "user_id"), ["user_id", "neighbour_id"])
 
 
 def votes_through_links(requests: DataFrame, voters: DataFrame, links: DataFrame) -> DataFrame:
     """The same rows, found by walking through each user's links. Suits much-rated movies."""
-    asking = links.join(requests.select("user_id"), "user_id", "left_semi")
+    asking = links.join(requests.select("user_id").distinct(), "user_id", "left_semi")
     asked = voters.join(requests.select("movie_id").distinct(), "movie_id", "left_semi")
     return hash_join(tiled_join(requests, asking, "user_id"), asked, ["neighbour_id", "movie_id"])
 

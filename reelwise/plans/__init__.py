@@ -1,6 +1,7 @@
 """Ready-made queries over a folder that holds the service's Parquet tables.
 
 Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. Queries that store
-tables do so in a new folder under ``spark.checkpoint.dir``; call the underlying job to choose
-the place. Beside each module, a ``*_sql`` module states the same results in plain DuckDB SQL.
+tables do so in a new folder under ``spark.checkpoint.dir``; to choose the place, pass ``folder``
+or call the underlying job. Beside each module, a ``*_sql`` module states the same results in
+plain DuckDB SQL.
 """

@@ -94,6 +94,24 @@ KNN_RANKING_QUALITY = f"""{_SIMILARITIES},
                / sum(rating / log2(ideal + 1)) FILTER (ideal <= 5) AS ndcg
     FROM ranked GROUP BY user_id"""
 
+_LISTS = {
+    "baseline": sql.catalogue_lists(sql.highest(sql.TRAIN), sql.BASELINE),
+    "popularity": sql.catalogue_lists(sql.highest(sql.TRAIN), sql.POPULARITY),
+    "knn": f"{_SIMILARITIES} FROM {sql.top_five(sql.by_neighbours(sql.unrated(), '30'))}",
+}
+
+RECOMMENDATION_HIT_RATES = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS recommender, count(DISTINCT user_id) AS n_users,
+           count(*) FILTER (movie_id IN liked) AS n_hits,
+           count(DISTINCT user_id) FILTER (movie_id IN liked) / nullif(n_users, 0) AS hit_rate,
+           count(DISTINCT movie_id) AS n_movies
+    FROM ({lists})
+    JOIN (SELECT user_id, list(movie_id) AS liked FROM {sql.TEST} WHERE rating >= 4 GROUP BY ALL)
+    USING (user_id)"""
+    for name, lists in _LISTS.items()
+)
+
 BLEND_PREDICTORS = f"""{_SIMILARITIES},
     scored AS (SELECT rating AS y, prediction AS a, {sql.BASELINE} AS b FROM {_KNN}),
     slopes AS (SELECT regr_slope(a, b) AS a_on_b, regr_slope(b, a) AS b_on_a FROM scored),

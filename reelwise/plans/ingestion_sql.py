@@ -48,7 +48,8 @@ CHECK_FOLD = f"""
            count(*) / nullif(count(*) + (SELECT count(*) FROM learned), 0) AS test_share,
            (SELECT count(*) FROM users) AS n_train_users,
            (SELECT count(*) FROM items) AS n_train_movies,
-           (SELECT count(*) FROM {sql.TEST} SEMI JOIN learned USING (user_id, movie_id)) AS n_leaked,
+           (SELECT count(*) FROM {sql.TEST} SEMI JOIN learned USING (user_id, movie_id))
+               AS n_leaked,
            count(*) FILTER (m IS NULL) AS n_cold_user, count(*) FILTER (n IS NULL) AS n_cold_movie,
            count(*) FILTER (m IS NULL AND n IS NULL) AS n_cold_both
     FROM {sql.described(sql.TEST)}"""

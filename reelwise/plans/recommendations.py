@@ -10,16 +10,16 @@ from reelwise.operators.deviations import Tastes
 from reelwise.operators.random_walk import recommend_by_walks
 from reelwise.sources.sinks import write_output
 from reelwise.sources.tables import read_ratings, read_table, read_targets
-from reelwise.workspace import new_folder
+from reelwise.workspace import output_path
 
 
 def _ratings_and_movies(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_ratings(spark, data_dir).drop("rated_at"), read_table(spark, data_dir, "movies")
 
 
-def _published(lists: DataFrame, movies: DataFrame) -> DataFrame:
-    folder = new_folder(lists.sparkSession, "recommendations")
-    return write_output(shortlists.with_titles(lists, movies), folder)
+def _published(lists: DataFrame, movies: DataFrame, folder: str | None) -> DataFrame:
+    path = output_path(lists.sparkSession, folder, "recommendations")
+    return write_output(shortlists.with_titles(lists, movies), path)
 
 
 def unrated_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,24 +28,28 @@ def unrated_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return shortlists.unrated_movies(read_targets(spark, data_dir), movies, ratings)
 
 
-def recommend_all_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_all_baseline(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The stored table of every user's five best unrated movies by the baseline."""
     ratings, movies = _ratings_and_movies(spark, data_dir)
-    return _published(BaselineModel.fit(ratings).recommend(movies, ratings), movies)
+    return _published(BaselineModel.fit(ratings).recommend(movies, ratings), movies, folder)
 
 
-def recommend_all_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same by the baseline adjusted for popularity."""
+def recommend_all_popularity(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """The stored table of every user's top five by the baseline adjusted for popularity."""
     ratings, movies = _ratings_and_movies(spark, data_dir)
     lists = BaselineModel.fit(ratings).recommend(movies, ratings, by_popularity=True)
-    return _published(lists, movies)
+    return _published(lists, movies, folder)
 
 
-def recommend_all_knn(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_all_knn(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The stored table of every user's five best unrated movies by their 30 neighbours."""
     ratings, movies = _ratings_and_movies(spark, data_dir)
     model = NeighbourModel.fit(Tastes.fit(ratings), SERVING_K)
-    return _published(neighbour_lists.recommend(model, movies), movies)
+    return _published(neighbour_lists.recommend(model, movies), movies, folder)
 
 
 def cold_start_chart(spark: SparkSession, data_dir: str) -> DataFrame:

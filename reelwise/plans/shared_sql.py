@@ -128,7 +128,7 @@ MEAN_PREDICTION = f"""
 
 def described(rows: str) -> str:
     """Rows with the columns of their user and their movie, where these are known."""
-    return f"(SELECT * FROM {rows} LEFT JOIN users USING (user_id) LEFT JOIN items USING (movie_id))"
+    return f"(FROM {rows} LEFT JOIN users USING (user_id) LEFT JOIN items USING (movie_id))"
 
 
 def similarities(rows: str) -> str:
@@ -181,7 +181,8 @@ def by_neighbours(requests: str, ks: str) -> str:
 def by_all_raters(requests: str) -> str:
     """Requests with the predictions ``cosine`` and ``jaccard``."""
     return f"""(
-        WITH weights AS (SELECT *, if(user_id = neighbour_id, 0, n_common / n_union) AS j FROM pairs),
+        WITH weights AS (
+            SELECT *, if(user_id = neighbour_id, 0, n_common / n_union) AS j FROM pairs),
         votes AS (
             SELECT l.user_id, movie_id, sum(sim * d) / nullif(sum(abs(sim)), 0) AS by_cosine,
                    sum(j * d) / nullif(sum(j), 0) AS by_jaccard

@@ -14,7 +14,7 @@ from reelwise.operators.deviations import Tastes
 from reelwise.operators.nearest import Wanted
 from reelwise.sources.sinks import write_output
 from reelwise.sources.tables import read_ratings, read_targets
-from reelwise.workspace import new_folder
+from reelwise.workspace import output_path
 
 CLOSEST_FOR_COMMUNITIES = Wanted(k=3, positive_only=True)
 
@@ -25,29 +25,29 @@ def cosine_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return tastes.ratings.select("user_id", "movie_id", "deviation", "user_norm", "score")
 
 
-def cosine_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def cosine_pairs(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The stored table of all non-zero adjusted cosine similarities between training users."""
     tastes = Tastes.fit(read_ratings(spark, data_dir, "train_ratings"))
-    return write_output(similarity.cosine_pairs(tastes), new_folder(spark, "cosine-pairs"))
+    return write_output(similarity.cosine_pairs(tastes), output_path(spark, folder, "cosine_pairs"))
 
 
-def jaccard_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def jaccard_pairs(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The stored table of all overlaps and Jaccard similarities between training users."""
     pairs = similarity.jaccard_pairs(read_ratings(spark, data_dir, "train_ratings"))
-    return write_output(pairs, new_folder(spark, "jaccard-pairs"))
+    return write_output(pairs, output_path(spark, folder, "jaccard_pairs"))
 
 
-def top_k_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_k_neighbours(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The stored neighbour model: each training user's 100 most similar users, ranked."""
     tastes = Tastes.fit(read_ratings(spark, data_dir, "train_ratings"))
-    return NeighbourModel.fit(tastes, PREDICTION_K).neighbours
+    return NeighbourModel.fit(tastes, PREDICTION_K, folder=folder).neighbours
 
 
-def neighbour_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def neighbour_lists(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """One exported JSON record per user with their 30 nearest neighbours, for serving."""
     model = NeighbourModel.fit(Tastes.fit(read_ratings(spark, data_dir)), SERVING_K)
     records = graph.neighbour_records(model.tastes.users, model.neighbours)
-    return write_output(records, new_folder(spark, "neighbour-lists"), "json")
+    return write_output(records, output_path(spark, folder, "neighbour_lists"), "json")
 
 
 def target_user_similarities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,8 @@ SIMILAR_MOVIES = f"""{_OF_ALL},
                round(sum(a.d * b.d) / nullif(max(a.norm * b.norm), 0), 10) AS sim
         FROM columns_of a JOIN columns_of b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id
         GROUP BY 1, 2)
-    SELECT movie_id, row_number() OVER (PARTITION BY movie_id ORDER BY sim DESC, similar_id) AS rank,
+    SELECT movie_id,
+           row_number() OVER (PARTITION BY movie_id ORDER BY sim DESC, similar_id) AS rank,
            similar_id, sim, n_common
     FROM movie_pairs WHERE n_common >= 3 AND sim > 0 QUALIFY rank <= 10"""
 

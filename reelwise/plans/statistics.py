@@ -31,9 +31,9 @@ def normalized_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
     return deviations.with_deviations(ratings, deviations.user_means(ratings)).drop("user_ratings")
 
 
-def movie_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
+def movie_deviations(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The stored baseline model's movies: how far each is rated from its raters' habits."""
-    return BaselineModel.fit(read_ratings(spark, data_dir)).movies.select(
+    return BaselineModel.fit(read_ratings(spark, data_dir), folder).movies.select(
         "movie_id",
         F.col("movie_ratings").alias("n_ratings"),
         rounded("movie_deviation", SIMILARITY_DECIMALS).alias("deviation"),

@@ -19,7 +19,8 @@ STREAM_CURRENT_RATINGS = f"""
 
 STREAM_RUNNING_MEANS = f"""
     WITH {sql.means(f"({STREAM_CURRENT_RATINGS}) WHERE NOT withdrawn")}
-    SELECT 'user' AS subject, user_id AS subject_id, n_user AS n_ratings, m AS mean_rating FROM users
+    SELECT 'user' AS subject, user_id AS subject_id, n_user AS n_ratings, m AS mean_rating
+    FROM users
     UNION ALL SELECT 'movie', movie_id, n, movie_mean FROM items"""
 
 STREAM_HOURLY_RATINGS = f"""
@@ -43,7 +44,8 @@ STREAM_RATING_SESSIONS = f"""
                              + INTERVAL 30 MINUTES AS is_start
         FROM {_GIVEN} WHERE rated_at IS NOT NULL),
     numbered AS (
-        SELECT *, count(*) FILTER (is_start) OVER (PARTITION BY user_id ORDER BY rated_at) AS sitting
+        SELECT *, count(*) FILTER (is_start) OVER (PARTITION BY user_id ORDER BY rated_at)
+                      AS sitting
         FROM marked)
     SELECT user_id, min(rated_at) AS started_at, max(rated_at) AS ended_at, count(*) AS n_ratings,
            avg(rating) AS mean_rating
@@ -58,7 +60,8 @@ STREAM_NEW_USERS_READY = f"""
 
 STREAM_SCORE_KNN = f"""
     WITH {sql.similarities(sql.RATINGS)}
-    SELECT event_id, user_id, movie_id, rating, prediction FROM {sql.by_neighbours(_GIVEN, "100")}"""
+    SELECT event_id, user_id, movie_id, rating, prediction
+    FROM {sql.by_neighbours(_GIVEN, "100")}"""
 
 STREAM_BASELINE_ERROR = f"""
     WITH {sql.means(sql.RATINGS)}

@@ -4,6 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording a Python call site for every column expression costs milliseconds each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job has more distinct stages than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 # Applied only where the cluster or the caller hasn't chosen a value.
 SQL_DEFAULTS = {
     # Split a skewed join partition even when a later step then needs another shuffle.
@@ -18,8 +26,8 @@ SQL_DEFAULTS = {
 
 def build_session(settings: Mapping[str, str | int] | None = None) -> SparkSession:
     """The running session, or a new one with ``settings`` on top of the cluster's."""
-    builder = SparkSession.builder.appName("reelwise").config("spark.ui.enabled", "false")
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName("reelwise")
+    spark = builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
     for key, value in SQL_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

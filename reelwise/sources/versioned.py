@@ -95,5 +95,5 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         number = max((int(version.number) + 1 for version in self._versions()), default=0)
-        typed = rows.to(StructType.fromDDL(self.schema)).withColumn("_version", F.expr(f"{number}L"))
+        typed = rows.to(StructType.fromDDL(self.schema)).selectExpr("*", f"{number}L AS _version")
         typed.write.parquet(self._folder(_Version(f"{number:010d}", kind, label)), mode="overwrite")

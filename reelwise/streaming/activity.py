@@ -19,20 +19,23 @@ _MICROS_PER_SECOND = 1_000_000
 
 
 class HourlyRatings(StreamJob):
-    """Counts ratings and users per UTC hour. Untimed and much delayed events go to ``set_aside``."""
+    """Counts ratings and users per UTC hour. Untimed and very late events go to ``set_aside``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.set_aside = self.table("set_aside", SCHEMAS["rating_events"])
         self.hours = self.table(
-            "hours", "hour_start timestamp, n_ratings bigint, n_users bigint, stars double", "hour_start"
+            "hours",
+            "hour_start timestamp, n_ratings bigint, n_users bigint, stars double",
+            "hour_start",
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """Each event once, and a row without an event for a user's first rating in an hour."""
         delay = F.unix_micros("received_at") - F.unix_micros("rated_at")
         is_timely = delay <= MAX_DELAY_HOURS * 3_600 * _MICROS_PER_SECOND
-        events = given_ratings(stream).withColumn("hour_start", F.when(is_timely, utc_hour("rated_at")))
+        hour = F.when(is_timely, utc_hour("rated_at"))
+        events = given_ratings(stream).withColumn("hour_start", hour)
         visits = events.select("hour_start", "user_id").dropna().dropDuplicates()
         return once_each(events).unionByName(visits, allowMissingColumns=True)
 
@@ -69,7 +72,8 @@ class TrendingMovies(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         """The movies' totals per window. Raters are counted as rows of their own, each once."""
         day = utc_date("received_at")
-        window = F.explode(F.sequence(F.date_sub(day, TRENDING_DAYS - 1), day)).alias("window_start")
+        first_days = F.sequence(F.date_sub(day, TRENDING_DAYS - 1), day)
+        window = F.explode(first_days).alias("window_start")
         events = given_ratings(stream)
         ratings = once_each(events).select(window, "movie_id", "rating")
         raters = events.select(window, "movie_id", "user_id").dropDuplicates()
@@ -100,7 +104,8 @@ class RatingSessions(StreamJob):
         super().__init__(spark, folder)
         self.sessions = self.table(
             "sessions",
-            "user_id bigint, started_at timestamp, ended_at timestamp, n_ratings bigint, stars double",
+            "user_id bigint, started_at timestamp, ended_at timestamp,"
+            " n_ratings bigint, stars double",
             "user_id",
         )
 
@@ -109,7 +114,11 @@ class RatingSessions(StreamJob):
 
     def store(self, batch: DataFrame, label: str) -> None:
         instants = batch.selectExpr(
-            "user_id", "rated_at AS started_at", "rated_at AS ended_at", "1 AS n_ratings", "rating AS stars"
+            "user_id",
+            "rated_at AS started_at",
+            "rated_at AS ended_at",
+            "1 AS n_ratings",
+            "rating AS stars",
         )
         # Events within one gap-long slot of the clock always share a session. Folding them first
         # bounds a user's rows in the window below by the calendar, however much they rate.
@@ -123,7 +132,8 @@ class RatingSessions(StreamJob):
         self.sessions.add(_merged_spans(marked, F.count_if("is_start").over(in_order)), label)
 
     def result(self) -> DataFrame:
-        return self.sessions.read().selectExpr("* EXCEPT (stars)", "stars / n_ratings AS mean_rating")
+        sessions = self.sessions.read()
+        return sessions.selectExpr("* EXCEPT (stars)", "stars / n_ratings AS mean_rating")
 
 
 def _merged_spans(spans: DataFrame, group: Column) -> DataFrame:
@@ -149,10 +159,15 @@ class NewUsersReady(StreamJob):
         super().__init__(spark, folder)
         self._known_users = materialize(known_ratings.select("user_id").distinct(), "known-users")
         self.first_ratings = self.table(
-            "first_ratings", "user_id bigint, movie_id bigint, first_at timestamp", "user_id", "movie_id"
+            "first_ratings",
+            "user_id bigint, movie_id bigint, first_at timestamp",
+            "user_id",
+            "movie_id",
         )
         self.ready = self.table(
-            "ready", "user_id bigint, first_at timestamp, ready_at timestamp, n_movies bigint", "user_id"
+            "ready",
+            "user_id bigint, first_at timestamp, ready_at timestamp, n_movies bigint",
+            "user_id",
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:

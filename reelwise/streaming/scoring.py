@@ -35,14 +35,15 @@ class NeighbourScores(StreamJob):
 
 
 class BaselineError(StreamJob):
-    """Keeps the baseline model's error and coverage per UTC day, to show when it needs retraining."""
+    """Keeps the baseline model's error and coverage per UTC day, to show when to retrain it."""
 
     def __init__(self, spark: SparkSession, folder: str, model: BaselineModel):
         super().__init__(spark, folder)
         self._model = model
         self.days = self.table(
             "days",
-            "received_on date, n_ratings bigint, n_cold_user bigint, n_cold_movie bigint, error double",
+            "received_on date, n_ratings bigint,"
+            " n_cold_user bigint, n_cold_movie bigint, error double",
             "received_on",
         )
 

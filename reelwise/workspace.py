@@ -38,6 +38,11 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/reelwise/{name}-{uuid.uuid4().hex}"
 
 
+def output_path(spark: SparkSession, folder: str | None, name: str) -> str:
+    """The place of the output ``name`` within ``folder``, or within a new one if none is given."""
+    return f"{folder or new_folder(spark, 'output')}/{name}"
+
+
 def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder and return that table.
 
@@ -76,8 +81,3 @@ def run_side_by_side(spark: SparkSession, work: Callable, inputs: Iterable) -> l
     with ThreadPoolExecutor(MAX_SIDE_BY_SIDE) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(work), item) for item in inputs]
         return [run.result() for run in runs]
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -13,10 +13,10 @@ from tests.support import write_tables
 SETTINGS = {
     "spark.master": "local[*]",
     "spark.driver.memory": "4g",
-    # Tiny inputs finish before the optimising compiler would pay off.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": 5_000,
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    # Compiling a stage takes far longer than running it on the tests' few rows.
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
     "spark.sql.crossJoin.enabled": "false",
     "spark.sql.shuffle.partitions": 3,
     # Far from UTC and off the full hour, so that any use of local time shows.

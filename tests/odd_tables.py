@@ -56,7 +56,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         "rating_files": [(0, "a.tsv", 300), (1, "b.tsv", 299), (2, "c.tsv", 301), (3, "d.tsv")]
         + [(90, "never-came.tsv", 5), (91, "empty.tsv", 0)],
         "personal_lines": _personal_lines(chance),
-        "movies": [(movie, None if movie % 9 == 0 else f"Film {movie % 50}") for movie in MOVIES[2:]]
+        "movies": [(movie, f"Film {movie % 50}" if movie % 9 else None) for movie in MOVIES[2:]]
         + [(95, "Never Rated")],
         "rating_events": _events(ratings, chance),
         "target_users": [(user,) for user in (42, 100, 100, 300, 320, 340, 404, LARGEST_ID)],
@@ -73,13 +73,15 @@ def _ratings(chance: random.Random) -> list[tuple]:
         others = chance.sample(MOVIES[:70] + MOVIES[-2:], chance.randint(1, 6))
         rows += [(user, movie, stars()) for movie in hits + others]
     always_the_same = {300: 5.0, 301: 1.0, 302: 3.3}
-    rows += [(user, movie, same) for user, same in always_the_same.items() for movie in range(1, 13)]
+    for user, same in always_the_same.items():
+        rows += [(user, movie, same) for movie in range(1, 13)]
     rows += [(user, movie, stars()) for user in range(320, 335) for movie in BLOCKBUSTERS]
     only_with_guests = zip(range(340, 345), range(71, 91, 4))
     rows += [(user, first + step, stars()) for user, first in only_with_guests for step in range(4)]
     rows += [(350, 500, 2.0), (350, 501, 5.0)]
     rows += [(360, movie, rating) for user, movie, rating in rows if user == 100]
-    rows += [(None, 7, 4.0), (100, None, 4.0), (101, 1, None), (101, 2, float("nan")), (101, 3, 0.5)]
+    rows += [(None, 7, 4.0), (100, None, 4.0)]
+    rows += [(101, 1, None), (101, 2, float("nan")), (101, 3, 0.5)]
     timed = [(*row, FEED_START - timedelta(hours=chance.randint(1, 12_000))) for row in rows]
     return timed + timed[:20] + rows[200:210]
 

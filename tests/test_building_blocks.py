@@ -56,7 +56,8 @@ def test_the_search_around_hubs_is_exact(spark, n_hubs, wanted):
         eligible = (common[row] >= wanted.min_common) & (sims[row] >= wanted.min_sim)
         others = [other for other in np.flatnonzero(eligible).tolist() if other != row]
         best = sorted(others, key=lambda other: -sims[row, other])[: wanted.k]
-        expected += [(row, rank, other, float(sims[row, other])) for rank, other in enumerate(best, 1)]
+        for rank, other in enumerate(best, 1):
+            expected.append((row, rank, other, float(sims[row, other])))
 
     entries = entries_of(spark, present, weights)
     with as_if_huge(spark):
@@ -116,7 +117,9 @@ def test_top_n_beyond_the_group_limit_threshold(spark):
 
 
 def test_a_user_who_has_seen_the_whole_chart_still_gets_the_best_of_the_rest(spark):
-    bounds = spark.range(700).selectExpr("id % 1 AS band", "id AS movie_id", "-id AS low", "-id AS high")
+    bounds = spark.range(700).selectExpr(
+        "id % 1 AS band", "id AS movie_id", "-id AS low", "-id AS high"
+    )
     n_seen = (0, 3, 4, 100, 600, 698, 700)
     users = small_table(spark, [(seen, 0) for seen in n_seen], "user_id bigint, band bigint")
     seen = [(user, movie) for user in n_seen for movie in range(user)]
@@ -136,5 +139,6 @@ def test_long_chains_collapse_onto_their_smallest_id(spark):
 
 def test_collinear_predictions_leave_the_blend_weights_open(spark):
     rows = [(1.0, 2.0, 1.0), (1.0, 2.0, 3.0), (2.0, 4.0, 3.0), (2.0, 4.0, 5.0)]
-    blend = least_squares_blend(small_table(spark, rows, "a double, b double, rating double"), "a", "b")
+    predicted = small_table(spark, rows, "a double, b double, rating double")
+    blend = least_squares_blend(predicted, "a", "b")
     assert_same_rows(blend, [(4, None, None, None, 1.0)])

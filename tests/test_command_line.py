@@ -9,7 +9,10 @@ from reelwise.cli import main
 from tests.support import assert_matches_sql, assert_same_rows
 
 # The titles and the broken lines are made up for these tests.
-TRAIN = "1\t1\t5\t881250949\n1\t2\t1\n 2 \t1\t 4 \r\n2\t2\t2\n2\t3\t3\n3\t1\t3\n3\t3\t3\n4\t4\t2\n4\t1\t4\n"
+TRAIN = (
+    "1\t1\t5\t881250949\n1\t2\t1\n 2 \t1\t 4 \r\n2\t2\t2\n2\t3\t3\n"
+    "3\t1\t3\n3\t3\t3\n4\t4\t2\n4\t1\t4\n"
+)
 TEST = "1\t3\t4\n1\t4\t2\n3\t2\t1\n2\t9\t5\n8\t1\t4\nx\t1\t1\n"
 PERSONAL = "1,Lantern (1995),5\n2,Harbour, The (1996),1\n3,Quarry, A,\n4,Meadow\n3,Retitled,\n"
 
@@ -81,7 +84,8 @@ def test_neighbourhood_report_takes_other_sizes_and_another_baseline(files):
 
 
 def test_a_personal_file_without_an_owner_gets_the_next_free_id(files):
-    run(files, "baseline-recommendations --ratings @train.tsv --personal @personal.csv --report @out")
+    command = "baseline-recommendations --ratings @train.tsv --personal @personal.csv"
+    run(files, f"{command} --report @out")
     (plain,) = [record for record in json_lines(files / "out") if record["variant"] == "baseline"]
     assert plain["user_id"] == 5
     assert plain["movies"] == [
@@ -94,7 +98,8 @@ def test_a_personal_file_is_named_after_its_owner(files):
     (files / "1207.csv").write_text(PERSONAL)
     command = "knn-recommendations --ratings @train.tsv --personal @1207.csv --report @out"
     run(files, f"{command} --top 1")
-    lists = [(record["user_id"], record["k"], len(record["movies"])) for record in json_lines(files / "out")]
+    records = json_lines(files / "out")
+    lists = [(record["user_id"], record["k"], len(record["movies"])) for record in records]
     assert sorted(lists) == [(1207, 30, 1), (1207, 300, 1)]
 
 

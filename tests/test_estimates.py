@@ -27,7 +27,8 @@ def test_monthly_reach(spark, data_dir):
         WITH dated AS (SELECT *, {sql.utc_start("month", "rated_at")} AS month_start
                        FROM {sql.RATINGS} WHERE rated_at IS NOT NULL)
         SELECT month_start, count(*), count(DISTINCT user_id), count(DISTINCT movie_id),
-               (SELECT count(DISTINCT user_id) FROM dated d WHERE d.month_start <= dated.month_start)
+               (SELECT count(DISTINCT user_id) FROM dated past
+                WHERE past.month_start <= dated.month_start)
         FROM dated GROUP BY 1 ORDER BY 1"""
     found = sorted(rows_of(estimates.approx_monthly_reach(spark, data_dir)))
     for got, true in zip(found, rows_of(run_sql(data_dir, exact)), strict=True):
@@ -47,9 +48,10 @@ def test_error_quantiles(spark, data_dir):
 
 
 def test_heavy_raters_among_more_users_than_the_sketch_has_counters(spark):
-    # Of 400,000 rows, user -1 has a third, users -2 to -11 a thousandth each, and -12 a fifth of that.
+    # User -1 has a third of the rows, users -2 to -11 a thousandth each, and user -12 only 80.
     user = "CASE WHEN id < 4080 THEN -2 - id DIV 400 WHEN id % 3 = 0 THEN -1 ELSE id END AS user_id"
-    found = {row.user_id: row for row in heavy_raters(spark.range(400_000).selectExpr(user)).collect()}
+    ratings = spark.range(400_000).selectExpr(user)
+    found = {row.user_id: row for row in heavy_raters(ratings).collect()}
     assert set(found) == set(range(-11, 0))
     assert all(abs(found[user].n_ratings - 400) <= 200 for user in range(-11, -1))
     assert found[-1].n_total == 400_000
@@ -68,15 +70,18 @@ def test_probable_neighbours_from_a_cut_index(spark, data_dir, monkeypatch):
     monkeypatch.setattr(lookalikes, "FIRST_RATERS_PER_MOVIE", 60)
     exact = f"{SIMILARITIES} SELECT user_id, neighbour_id, sim, rank FROM neighbours WHERE sim > 0"
     true = {row[:2]: row[2:] for row in rows_of(run_sql(data_dir, exact))}
-    found = {row[:2]: row[2:] for row in rows_of(estimates.approx_top_k_neighbours(spark, data_dir))}
-    assert all(abs(sim - true[pair][0]) < 1e-9 and rank <= 10 for pair, (sim, rank) in found.items())
+    reported = rows_of(estimates.approx_top_k_neighbours(spark, data_dir))
+    found = {row[:2]: row[2:] for row in reported}
+    for pair, (sim, rank) in found.items():
+        assert abs(sim - true[pair][0]) < 1e-9 and rank <= 10
     best = {pair for pair, (_, rank) in true.items() if rank <= 10}
     assert len(best & set(found)) >= 0.9 * len(best)
 
 
 def test_cosine_error_is_exact_while_the_sample_holds_every_row(spark, odd_dir):
     with as_if_huge(spark):
-        assert_same_rows(estimates.approx_cosine_mae(spark, odd_dir), run_sql(odd_dir, COSINE_ERROR))
+        estimate = estimates.approx_cosine_mae(spark, odd_dir)
+        assert_same_rows(estimate, run_sql(odd_dir, COSINE_ERROR))
 
 
 def test_cosine_error_from_a_sample(spark, medium_dir):

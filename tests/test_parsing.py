@@ -41,7 +41,8 @@ PERSONAL_LINES = {
 
 def assert_parsed(spark, parse, cases: dict[str, tuple]) -> None:
     parsed = parse(small_table(spark, [(line,) for line in cases], "line string"))
-    assert_same_rows(parsed, [(line, *values, None, None, None)[:5] for line, values in cases.items()])
+    padded = [(line, *values, None, None, None)[:5] for line, values in cases.items()]
+    assert_same_rows(parsed, padded)
 
 
 def test_rating_lines(spark):

@@ -75,7 +75,9 @@ def test_events_merge_alike_in_any_order_and_overlap(spark, odd_dir, stored, tmp
     assert_matches_sql(merged, "merge_rating_events", odd_dir)
 
 
-def test_a_refreshed_baseline_equals_a_rebuild(spark, odd_dir, stored, personal_deliveries, tmp_path):
+def test_a_refreshed_baseline_equals_a_rebuild(
+    spark, odd_dir, stored, personal_deliveries, tmp_path
+):
     some, everyone = personal_deliveries
     output = f"{tmp_path}/out"
     refresh.refresh_baseline_model(spark, stored, some, output)

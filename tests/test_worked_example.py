@@ -39,7 +39,10 @@ def tastes(train):
 def test_spread_of_means(train):
     assert_same_rows(
         statistics.spread_of_means(train),
-        [("user", 4, 3.0, 3.0, 3.0, 3.0, 1.0, True), ("movie", 4, 3.0, 1.5, 4.0, 2.625, 0.25, False)],
+        [
+            ("user", 4, 3.0, 3.0, 3.0, 3.0, 1.0, True),
+            ("movie", 4, 3.0, 1.5, 4.0, 2.625, 0.25, False),
+        ],
     )
 
 
@@ -83,7 +86,13 @@ def test_no_neighbours_predict_the_mean_and_all_neighbours_predict_as_all_raters
     rows, predictions = NeighbourModel.fit(tastes, 2_000).sweep(held_out, [0, 2_000])
     assert_same_rows(
         rows.select("user_id", "movie_id", *predictions.values()),
-        [(1, 3, 3.0, 3.0), (1, 4, 3.0, 2.0), (2, 9, 3.0, 3.0), (3, 2, 3.0, 3.0), (8, 1, None, None)],
+        [
+            (1, 3, 3.0, 3.0),
+            (1, 4, 3.0, 2.0),
+            (2, 9, 3.0, 3.0),
+            (3, 2, 3.0, 3.0),
+            (8, 1, None, None),
+        ],
     )
 
 
@@ -95,7 +104,7 @@ def test_predictions_from_all_raters(tastes, held_out):
 
 
 def test_errors_of_all_methods(train, held_out):
-    errors = compare_methods(train, held_out).select("method", "n_predicted", "mae", "mae_over_test")
+    errors = compare_methods(train, held_out).drop("n_test", "rmse")
     expected = [
         ("global", 5, 1.4, 1.4),
         ("user", 4, 1.5, 1.2),
