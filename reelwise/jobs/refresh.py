@@ -4,8 +4,6 @@ Each stage labels its table with the deliveries that it has taken in. After a st
 does what the tables still lack and nothing else.
 """
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,14 +20,10 @@ from reelwise.sources.versioned import VersionedTable
 from reelwise.workspace import materialize
 
 
-def _pending(
-    ratings: VersionedTable, model: VersionedTable
-) -> Iterator[tuple[DataFrame, DataFrame, str]]:
-    """For each delivery that the model lacks: the ratings before it, its own, and its label."""
-    taken = model.labels()
-    for delivery in ratings.labels()[1:]:
-        if delivery not in taken:
-            yield ratings.read(before=delivery), ratings.written_as(delivery), delivery
+def _pending(ratings: VersionedTable, model: VersionedTable) -> list[str]:
+    """The labels of the deliveries that the rating set has and the model lacks, oldest first."""
+    taken = {loading.STORED, *model.labels()}
+    return [delivery for delivery in ratings.labels() if delivery not in taken]
 
 
 def refresh_baseline_model(
@@ -49,8 +43,9 @@ def refresh_baseline_model(
     _, movies = BaselineModel.tables(spark, output_dir)
     if not movies.labels():
         BaselineModel.fit(ratings.written_as(loading.STORED), output_dir)
-    for known, added, delivery in _pending(ratings, movies):
-        BaselineModel.load(spark, output_dir).take_in(known, added, delivery)
+    for delivery in _pending(ratings, movies):
+        known, added = ratings.read(before=delivery), ratings.written_as(delivery)
+        BaselineModel.take_in(output_dir, known, added, delivery)
 
     old = movies.read(before=ratings.last_label()).selectExpr(
         "movie_id", "movie_ratings AS old_ratings", "movie_deviation AS old_deviation"
@@ -78,13 +73,12 @@ def refresh_neighbours(
     """
     loading.add_personal_ratings(spark, stored_path, personal_path, output_dir, intake)
     ratings = loading.rating_set(spark, stored_path, output_dir)
-    table = NeighbourModel.table(spark, output_dir)
+    _, table = NeighbourModel.tables(spark, output_dir)
     if not table.labels():
         tastes = Tastes.fit(ratings.written_as(loading.STORED))
         NeighbourModel.fit(tastes, SERVING_K, folder=output_dir)
-    for known, added, delivery in _pending(ratings, table):
-        model = NeighbourModel(Tastes.fit(known.union(added)), table.read(), SERVING_K)
-        table.add(model.revised_lists(added), delivery)
+    for delivery in _pending(ratings, table):
+        NeighbourModel.take_in(output_dir, ratings.written_as(delivery), delivery)
 
     new = table.written_as(ratings.last_label())
     old = table.read(before=ratings.last_label()).join(new, "user_id", "left_semi")

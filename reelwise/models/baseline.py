@@ -21,7 +21,7 @@ from reelwise.operators.ranking import top_n
 from reelwise.operators.shortlists import LIST_LENGTH, best_of_catalogue
 from reelwise.sizing import task_count
 from reelwise.sources.versioned import VersionedTable
-from reelwise.workspace import materialize, new_folder
+from reelwise.workspace import materialize, scratch_folder
 
 USERS_SCHEMA = "user_id bigint, user_ratings bigint, user_mean double"
 MOVIES_SCHEMA = "movie_id bigint, movie_ratings bigint, movie_mean double, movie_deviation double"
@@ -36,7 +36,6 @@ _FLOAT_NOISE = 1e-12
 class BaselineModel:
     """Two stored tables, with ``USERS_SCHEMA`` and ``MOVIES_SCHEMA``."""
 
-    folder: str
     users: DataFrame
     movies: DataFrame
 
@@ -54,7 +53,7 @@ class BaselineModel:
     ) -> "BaselineModel":
         """Learn from valid ratings, repeats counting, and replace the model in ``folder``."""
         spark = ratings.sparkSession
-        folder = folder or new_folder(spark, "baseline")
+        folder = folder or scratch_folder(spark, "baseline")
         users, movies = cls.tables(spark, folder)
         users.replace(user_means(ratings), label)
         movies.replace(movie_means(with_deviations(ratings, users.read())), label)
@@ -66,15 +65,16 @@ class BaselineModel:
         users, movies = cls.tables(spark, folder)
         if not movies.labels():
             raise FileNotFoundError(f"{folder} holds no baseline model")
-        return cls(folder, users.read(), movies.read())
+        return cls(users.read(), movies.read())
 
-    def take_in(self, known: DataFrame, added: DataFrame, label: str) -> None:
-        """Upsert what ``added`` ratings change in tables that were learned from ``known`` ones.
+    @classmethod
+    def take_in(cls, folder: str, known: DataFrame, added: DataFrame, label: str) -> None:
+        """Upsert what ``added`` ratings change in a stored model of the ``known`` ones.
 
         Only the adding users' ratings are worked through: their deviations leave the movies'
         sums under the old mean and return under the new one. Repeating a ``label`` does nothing.
         """
-        spark = added.sparkSession
+        users, movies = cls.tables(added.sparkSession, folder)
         columns = ["user_id", "movie_id", "rating"]
         earlier = known.join(added.select("user_id").distinct(), "user_id", "left_semi")
         affected = materialize(
@@ -99,7 +99,7 @@ class BaselineModel:
         )
         total = "(movie_ratings + more_ratings)"
         movie_rows = (
-            changes.join(self.movies, "movie_id", "left")
+            changes.join(movies.read(), "movie_id", "left")
             .fillna(0)
             .selectExpr(
                 "movie_id",
@@ -108,7 +108,6 @@ class BaselineModel:
                 f"{total} AS movie_ratings",
             )
         )
-        users, movies = self.tables(spark, self.folder)
         users.add(means, label)
         movies.add(movie_rows, label)
 

@@ -1,25 +1,36 @@
 """Exact recommendation lists from the factor model, without scoring all movies for all users.
 
-Users are clustered by their factors. Take a user within ``radius`` of a centre c, and any fixed
-pivot z. Up to a term that is the same for all movies, their score for a movie with factors q is
-within radius * |q - z| of the centre's score. With the centre's favourite movies as the pivot,
-these bounds are tight just where the list is decided.
+Users are clustered into cells by their factors. Each first scores the favourite movies of their
+cell's centre, which gives a *floor*: a prediction that their list is sure to reach. For a user p
+in the cell of c, a movie q and any pivot z,
+
+    p.q = c.q + (p - c).z + (p - c).(q - z),  where the last term is at most |p - c| |q - z|.
+
+With the favourites' mean as the pivot, this rules out nearly all movies for whole groups of users
+at once. Only the rest is scored.
 """
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.scale import PREDICTION_DECIMALS, clamped
 from reelwise.models.factors import FactorModel, dot_product
+from reelwise.operators.joins import attach
 from reelwise.operators.ranking import top_n
-from reelwise.operators.shortlists import LIST_LENGTH, LISTS_SCHEMA, best_of_catalogue
-from reelwise.workspace import materialize, materialize_measuring
+from reelwise.operators.shortlists import LIST_LENGTH, LISTS_SCHEMA, best_per_user
+from reelwise.operators.tiles import tiled_join
+from reelwise.sizing import task_count
+from reelwise.workspace import materialize
 
 N_CELLS = 32
-N_RINGS = 3
-N_PIVOT_MOVIES = 8
+SPARE_FAVOURITES = 27
+# Users of a cell share a shortlist if their distances and their floors agree to this step.
+GROUPING_STEP = 0.1
+
+_ROUNDING = 2 * 10.0**-PREDICTION_DECIMALS
+_MOVIE = ("movie_id", "movie_bias", "movie_factors")
 
 
 def recommend(
@@ -32,70 +43,86 @@ def recommend(
     if model.mean is None:
         return catalogue.sparkSession.createDataFrame([], LISTS_SCHEMA)
     n_factors = model.settings.n_factors
-    movies = catalogue.join(model.movies, "movie_id", "left").selectExpr(
-        "movie_id",
-        "zeroifnull(movie_bias) AS movie_bias",
-        f"coalesce(movie_factors, array_repeat(0D, {n_factors})) AS movie_factors",
-    )
-    users, centres = _banded_users(model)
     affinity = dot_product("user_factors", "movie_factors", n_factors)
-    lists = best_of_catalogue(
-        users.select(*model.users.columns, "band"),
-        _bounds(users, centres, movies, n_factors),
-        rated,
-        F.expr(f"{model.mean}D + user_bias + movie_bias + {affinity}"),
-        n,
-    )
-    return lists.withColumn("prediction", clamped("prediction"))
+    prediction = F.expr(f"{model.mean}D + user_bias + movie_bias + {affinity}")
 
+    def best_of(candidates: DataFrame) -> DataFrame:
+        scored = candidates.select("user_id", "movie_id", prediction.alias("prediction"))
+        return best_per_user(scored.join(rated, ["user_id", "movie_id"], "left_anti"), n)
 
-def _distance(left: str, right: str, n_factors: int) -> str:
-    squares = [f"pow({left}[{place}] - {right}[{place}], 2)" for place in range(n_factors)]
-    return f"sqrt({' + '.join(squares)})"
+    users, centres = _users_in_cells(model)
+    by_centres = _scored_by_centres(model, catalogue, centres)
+    favourites = top_n(by_centres, ["cell"], [F.desc("score"), "movie_id"], n + SPARE_FAVOURITES)
+    favourites = materialize(favourites.select("cell", *_MOVIE), "favourites")
+    floors = best_of(tiled_join(users.drop("centre"), favourites, "cell")).where(f"rank = {n}")
 
+    means = ", ".join(f"avg(movie_factors[{place}])" for place in range(n_factors))
+    pivots = favourites.groupBy("cell").agg(F.expr(f"array({means}) AS pivot"))
+    readers = materialize(_in_groups(model, attach(users, cell=pivots), floors), "user-groups")
+    shortlists = _shortlists(readers, attach(by_centres, cell=pivots), n_factors)
+    candidates = tiled_join(readers, materialize(shortlists, "shortlists"), "shortlist")
+    lists = best_of(candidates.where(prediction >= F.col("floor")))
+    return lists.select("user_id", "rank", "movie_id", clamped("prediction").alias("prediction"))
 
-def _banded_users(model: FactorModel) -> tuple[DataFrame, list[list[float]]]:
-    """Users with their ``cell``, ``distance`` from its centre and ``band``; and the centres.
 
-    A band is a ring of a cell, so that a few outliers don't widen the bounds for everyone.
-    """
+def _distance(left: str, right: str, n_factors: int) -> str:
+    gaps = [f"({left}[{place}] - {right}[{place}])" for place in range(n_factors)]
+    return f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)})"
+
+
+def _users_in_cells(model: FactorModel) -> tuple[DataFrame, Column]:
+    """The model's users with their ``cell`` and its ``centre``, and the array of all centres."""
     points = model.users.withColumn("features", array_to_vector("user_factors"))
     clustering = KMeans(k=N_CELLS, maxIter=5, initMode="random", predictionCol="cell", seed=0)
     cells = clustering.fit(points)
-    centres = [centre.tolist() for centre in cells.clusterCenters()]
-    distance = _distance("user_factors", "centre", model.settings.n_factors)
-    placed, typical = materialize_measuring(
-        cells.transform(points)
-        .withColumn("centre", F.expr(f"{_matrix(centres)}[cell]"))
-        .selectExpr(*model.users.columns, "cell", f"{distance} AS distance"),
-        "user-cells",
-        distance="avg(distance)",
-    )
-    half_steps_out = f"ceil(2 * try_divide(distance, {typical['distance']}D)) - 2"
-    ring = f"least(greatest({half_steps_out}, 0), {N_RINGS - 1})"
-    return placed.withColumn("band", F.expr(f"cell * {N_RINGS} + {ring}")), centres
+    arrays = [f"array({', '.join(f'{x}D' for x in centre)})" for centre in cells.clusterCenters()]
+    centres = F.expr(f"array({', '.join(arrays)})")
+    users = materialize(cells.transform(points).drop("features"), "user-cells")
+    return users.withColumn("centre", centres[F.col("cell")]), centres
 
 
-def _matrix(rows: list[list[float]]) -> str:
-    arrays = [f"array({', '.join(f'{value}D' for value in row)})" for row in rows]
-    return f"array({', '.join(arrays)})"
+def _scored_by_centres(model: FactorModel, catalogue: DataFrame, centres: Column) -> DataFrame:
+    """Each catalogue movie with its ``score`` for the centre of each ``cell``."""
+    n_factors = model.settings.n_factors
+    movies = catalogue.join(model.movies, "movie_id", "left").selectExpr(
+        "movie_id",
+        "zeroifnull(movie_bias) AS movie_bias",
+        f"coalesce(movie_factors, array_repeat(0D, {n_factors})) AS movie_factors",
+    )
+    score = f"movie_bias + {dot_product('centre', 'movie_factors', n_factors)} AS score"
+    return (
+        movies.repartition(task_count(catalogue), "movie_id")
+        .select("*", F.posexplode(centres).alias("cell", "centre"))
+        .selectExpr("cell", *_MOVIE, score)
+    )
 
 
-def _bounds(
-    users: DataFrame, centres: list[list[float]], movies: DataFrame, n_factors: int
-) -> DataFrame:
-    scored = movies.selectExpr("*", f"posexplode({_matrix(centres)}) AS (cell, centre)").selectExpr(
-        *movies.columns,
+def _in_groups(model: FactorModel, users: DataFrame, floors: DataFrame) -> DataFrame:
+    """Users with their ``floor``, the ``bar`` that it sets for c.q plus the bound, and their group.
+
+    Who has rated nearly all favourites has no floor, and is scored against the whole catalogue.
+    """
+    n_factors = model.settings.n_factors
+    at_pivot = [dot_product(vector, "pivot", n_factors) for vector in ("user_factors", "centre")]
+    return users.join(floors, "user_id", "left").selectExpr(
+        *model.users.columns,
         "cell",
-        f"movie_bias + {dot_product('centre', 'movie_factors', n_factors)} AS score",
+        f"coalesce(prediction - {_ROUNDING}, double('-inf')) AS floor",
+        f"floor - {model.mean}D - user_bias - ({at_pivot[0]}) + {at_pivot[1]} AS bar",
+        f"{_distance('user_factors', 'centre', n_factors)} AS radius",
+        f"concat_ws(':', cell, rint(radius / {GROUPING_STEP}), rint(bar / {GROUPING_STEP}))"
+        " AS shortlist",
     )
-    means = ", ".join(f"avg(movie_factors[{place}])" for place in range(n_factors))
-    favourites = top_n(scored, ["cell"], [F.desc("score"), "movie_id"], N_PIVOT_MOVIES)
-    pivots = favourites.groupBy("cell").agg(F.expr(f"array({means}) AS pivot"))
-    radii = users.groupBy("cell", "band").agg(F.max("distance").alias("radius"))
-    bands = radii.join(pivots, "cell")
-    slack = f"radius * {_distance('movie_factors', 'pivot', n_factors)} + 1e-{PREDICTION_DECIMALS}"
-    # There are at most N_CELLS * N_RINGS bands.
-    return scored.join(F.broadcast(materialize(bands, "bands")), "cell").selectExpr(
-        "band", *movies.columns, f"score - ({slack}) AS low", f"score + {slack} AS high"
+
+
+def _shortlists(readers: DataFrame, by_centres: DataFrame, n_factors: int) -> DataFrame:
+    """For each group of users, the movies that may reach the floor of one of them."""
+    groups = readers.groupBy("cell", "shortlist").agg(
+        F.min("bar").alias("bar"), F.max("radius").alias("radius")
+    )
+    reach = F.expr(_distance("movie_factors", "pivot", n_factors))
+    return (
+        attach(by_centres.withColumn("reach", reach), cell=materialize(groups, "groups"))
+        .where("score + radius * reach >= bar")
+        .select("shortlist", *_MOVIE)
     )

@@ -1,13 +1,13 @@
 """The neighbour model: each user's most similar users, whose deviations predict theirs."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.functions.scale import predicted_rating
-from reelwise.operators.deviations import Tastes
+from reelwise.operators.deviations import TASTES_SCHEMA, Tastes
 from reelwise.operators.joins import attach, look_up
 from reelwise.operators.nearest import Wanted, nearest
 from reelwise.operators.ranking import top_n
@@ -18,7 +18,7 @@ from reelwise.operators.votes import (
     votes_through_raters,
 )
 from reelwise.sources.versioned import VersionedTable
-from reelwise.workspace import materialize, new_folder
+from reelwise.workspace import materialize
 
 NEIGHBOURS_SCHEMA = "user_id bigint, rank bigint, neighbour_id bigint, sim double, n_common bigint"
 
@@ -28,6 +28,8 @@ SERVING_K = 30
 LIST_KS = (30, 300)
 SWEEP_KS = (10, 30, 50, 100, 200, 300, 400, 800, 943)
 
+_SIZE_LABEL = "nearest"
+
 
 def nearest_users(probes: DataFrame, index: DataFrame, wanted: Wanted) -> DataFrame:
     """``nearest`` over user vectors, with the columns of ``NEIGHBOURS_SCHEMA``."""
@@ -49,29 +51,50 @@ class NeighbourModel:
     k: int
 
     @staticmethod
-    def table(spark: SparkSession, folder: str) -> VersionedTable:
-        """The neighbour table in ``folder``. An upsert replaces a user's whole list."""
-        return VersionedTable(spark, f"{folder}/neighbours", NEIGHBOURS_SCHEMA, ["user_id"])
+    def tables(spark: SparkSession, folder: str) -> tuple[VersionedTable, VersionedTable]:
+        """The taste and neighbour tables in ``folder``. An upsert replaces all of a user's rows."""
+        return (
+            VersionedTable(spark, f"{folder}/tastes", TASTES_SCHEMA, ["user_id"]),
+            VersionedTable(spark, f"{folder}/neighbours", NEIGHBOURS_SCHEMA, ["user_id"]),
+        )
 
     @classmethod
     def fit(
         cls, tastes: Tastes, k: int, users: DataFrame | None = None, folder: str | None = None
     ) -> "NeighbourModel":
-        """Find and store the neighbours of everyone, or only of the ``user_id``s in ``users``."""
-        spark = tastes.users.sparkSession
+        """Find the neighbours of everyone, or only of the ``user_id``s in ``users``.
+
+        Given a ``folder``, the model replaces the one that is stored there.
+        """
         index = tastes.user_vectors()
         probes = index if users is None else tastes.user_vectors(users)
-        table = cls.table(spark, folder or new_folder(spark, "neighbours"))
-        table.replace(nearest_users(probes, index, Wanted(k)))
-        return cls(tastes, table.read(), k)
+        neighbours = nearest_users(probes, index, Wanted(k))
+        if folder is None:
+            return cls(tastes, materialize(neighbours, "neighbours"), k)
+        taste_table, neighbour_table = cls.tables(index.sparkSession, folder)
+        taste_table.replace(tastes.ratings)
+        neighbour_table.replace(neighbours, f"{_SIZE_LABEL}{k}")
+        return cls.load(index.sparkSession, folder)
 
     @classmethod
-    def load(cls, tastes: Tastes, k: int, folder: str) -> "NeighbourModel":
-        """The first ``k`` ranks of the neighbours that were stored for these tastes."""
-        table = cls.table(tastes.users.sparkSession, folder)
-        if not table.labels():
+    def load(cls, spark: SparkSession, folder: str) -> "NeighbourModel":
+        """The model that was stored in ``folder``."""
+        tastes, neighbours = cls.tables(spark, folder)
+        builds = [label for label in neighbours.labels() if label.startswith(_SIZE_LABEL)]
+        if not builds:
             raise FileNotFoundError(f"{folder} holds no neighbour model")
-        return cls(tastes, table.read(), k).narrowed(k)
+        k = int(builds[-1].removeprefix(_SIZE_LABEL))
+        return cls(Tastes(tastes.read()), neighbours.read(), k)
+
+    @classmethod
+    def take_in(cls, folder: str, added: DataFrame, label: str) -> None:
+        """Upsert what ``added`` ratings change in a stored model. A repeated label does nothing."""
+        tastes, neighbours = cls.tables(added.sparkSession, folder)
+        earlier = tastes.rows_of(added.select("user_id"))
+        tastes.add(Tastes.fit(earlier.unionByName(added, allowMissingColumns=True)).ratings, label)
+        model = cls.load(added.sparkSession, folder)
+        model = replace(model, tastes=Tastes(materialize(model.tastes.ratings, "scores")))
+        neighbours.add(model._revised_lists(added), label)
 
     def narrowed(self, k: int) -> "NeighbourModel":
         """The model for a smaller neighbourhood."""
@@ -79,7 +102,7 @@ class NeighbourModel:
             raise ValueError(f"The model holds {self.k} neighbours per user, not {k}")
         return NeighbourModel(self.tastes, self.neighbours.where(f"rank <= {k}"), k)
 
-    def revised_lists(self, changed_users: DataFrame) -> DataFrame:
+    def _revised_lists(self, changed_users: DataFrame) -> DataFrame:
         """The whole new list of each user whose list may be out of date.
 
         That is for neighbours that were found before ``changed_users`` came to their present

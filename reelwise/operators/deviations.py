@@ -11,6 +11,10 @@ from reelwise.operators.joins import AddTotals, attach, within_groups
 from reelwise.workspace import materialize
 
 MANY_RATERS = 1_000
+TASTES_SCHEMA = (
+    "user_id bigint, movie_id bigint, rating double, deviation double, score double,"
+    " n_movies bigint, user_mean double, user_norm double, is_first boolean"
+)
 
 _UNIT_WEIGHT = "IF(squares > 0, deviation / sqrt(squares), 0)"
 
@@ -46,9 +50,8 @@ def highest_ratings(ratings: DataFrame) -> DataFrame:
 class Tastes:
     """Each user's ratings as a vector of deviations, the input of every similarity.
 
-    ``ratings`` has one row per user and movie: ``user_id, movie_id, rating, deviation, score`` and
-    the user's ``n_movies, user_mean, user_norm``. A score is a deviation divided by the norm, or
-    0 if all of the user's ratings are equal. ``is_first`` marks one row of each user.
+    ``ratings`` has one row of ``TASTES_SCHEMA`` per user and movie. A score is a deviation divided
+    by the user's norm, or 0 if all their ratings are equal. ``is_first`` marks one row per user.
     """
 
     ratings: DataFrame

@@ -7,7 +7,7 @@ weights along as a few columns, its *profile*, from which their part of a produc
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.operators.joins import attach
@@ -48,6 +48,10 @@ class Hubs:
     def __len__(self) -> int:
         return len(self.features)
 
+    def contain(self, feature: str) -> Column:
+        """Whether the value of that column is a hub."""
+        return F.col(feature).isin(list(self.features))
+
     @property
     def weights(self) -> list[str]:
         """The profile's weight columns."""
@@ -58,6 +62,11 @@ class Hubs:
         """All of the profile's columns; none without hubs."""
         return ["hub_mask", *self.weights] if self else []
 
+    @property
+    def norm(self) -> str:
+        """SQL for the length of a profile's weights."""
+        return f"sqrt({' + '.join(f'{name} * {name}' for name in self.weights)})"
+
     @property
     def dot(self) -> str:
         """SQL for the hubs' part of a dot product, given a profile and an ``other_`` profile."""
@@ -76,7 +85,7 @@ class Hubs:
             for hub, name in zip(self.features, self.weights)
         ]
         mask = F.expr(f"bit_or(CASE feature {bits} END) AS hub_mask")
-        is_hub = F.col("feature").isin(*self.features)
+        is_hub = self.contain("feature")
         profiles = entries.where(is_hub).groupBy("id", "size").agg(mask, *weights)
         profiles = materialize(profiles, "hub-profiles")
         return profiles, materialize(self.carry(entries.where(~is_hub), profiles), "entries")

@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.scale import SIMILARITY_DECIMALS, rounded
+from reelwise.operators.hubs import Hubs
 from reelwise.operators.joins import hash_join
 from reelwise.operators.nearest import Wanted, nearest
 from reelwise.operators.products import as_other
 from reelwise.operators.ranking import top_n
+from reelwise.operators.similarity import movie_sets
 from reelwise.operators.tiles import tiled_join
+from reelwise.sizing import task_count
 from reelwise.workspace import materialize
 
 # Users with Jaccard similarity J meet in a band with probability 1 - (1 - J^3)^32,
@@ -21,6 +24,7 @@ HASHES_PER_BAND = 3
 MIN_JACCARD = 0.5
 
 FIRST_RATERS_PER_MOVIE = 500
+MIN_SAVING = 3
 CANDIDATES_PER_NEIGHBOUR = 4
 N_AUDITED_USERS = 500
 
@@ -30,7 +34,7 @@ def near_duplicate_users(ratings: DataFrame) -> DataFrame:
 
     MinHash signatures bring such users into common buckets, and only those are compared.
     """
-    sets = materialize(ratings.selectExpr("user_id AS id", "movie_id").distinct(), "movie-sets")
+    sets = movie_sets(ratings).selectExpr("id", "feature AS movie_id")
     buckets = materialize(_shared_buckets(sets), "buckets")
     candidates = (
         tiled_join(buckets, as_other(buckets, "bucket"), "bucket")
@@ -67,7 +71,7 @@ def _shared_buckets(sets: DataFrame) -> DataFrame:
     signatures = sets.groupBy("id").agg(
         F.expr("count(*) AS size"), F.expr(f"array({', '.join(bands)}) AS buckets")
     )
-    signatures = materialize(signatures, "signatures")
+    signatures = materialize(signatures.repartition(task_count(sets), "id"), "signatures")
     buckets = signatures.selectExpr("explode(buckets) AS bucket", "id", "size")
     shared = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
     return buckets.join(materialize(shared, "buckets"), "bucket", "left_semi")
@@ -79,11 +83,11 @@ def probable_nearest(vectors: DataFrame, k: int, min_recall: float = 0.95) -> Da
     Only a movie's strongest opinions are indexed, since they make the large similarities. The
     work is then linear in the ratings, however popular the movies are. Recall is measured
     against an exact search for a sample, and the index deepens until it reaches ``min_recall``.
+    Where cutting the index would save little, the exact search is run instead.
     """
     wanted = Wanted(k, positive_only=True)
-    (most_raters,) = vectors.groupBy("feature").count().selectExpr("zeroifnull(max(count))").first()
     depth, audited = FIRST_RATERS_PER_MOVIE, None
-    while depth < most_raters:
+    while _saving(vectors, depth) >= MIN_SAVING:
         audited = audited or _exact_for_sample(vectors, wanted)
         found = materialize(_nearest_by_strongest(vectors, k, depth), "probable-nearest")
         n_found = found.join(audited, ["id", "other_id"], "left_semi").count()
@@ -93,11 +97,17 @@ def probable_nearest(vectors: DataFrame, k: int, min_recall: float = 0.95) -> Da
     return nearest(vectors, vectors, wanted).select("id", "other_id", "sim", "rank")
 
 
+def _saving(vectors: DataFrame, depth: int) -> float:
+    """How many times fewer terms the cut index gives than the exact search, which skips hubs."""
+    counts = vectors.groupBy("feature").agg(F.expr("double(count(*)) AS n"))
+    ordinary = counts.where(~Hubs.find(vectors, vectors).contain("feature"))
+    return ordinary.selectExpr(f"zeroifnull(sum(n * n) / sum(n * least(n, {depth})))").first()[0]
+
+
 def _exact_for_sample(vectors: DataFrame, wanted: Wanted) -> DataFrame:
     sample = vectors.select("id").distinct().orderBy(F.xxhash64("id")).limit(N_AUDITED_USERS)
     probes = materialize(vectors.join(F.broadcast(sample), "id", "left_semi"), "audit-sample")
-    index = vectors.join(probes.select("feature").distinct(), "feature", "left_semi")
-    return materialize(nearest(probes, index, wanted), "audit")
+    return materialize(nearest(probes, vectors, wanted), "audit")
 
 
 def _nearest_by_strongest(vectors: DataFrame, k: int, depth: int) -> DataFrame:

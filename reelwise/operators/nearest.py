@@ -25,6 +25,7 @@ from reelwise.operators.tiles import TiledJoin, tiled_join
 from reelwise.workspace import materialize, materialize_measuring
 
 N_POTENTIAL_BANDS = 64
+MANY_COPIES = 1_000
 
 _SIM_STEP = 10.0**-SIMILARITY_DECIMALS
 _BELOW_ANY_SIM = -2.0
@@ -55,6 +56,11 @@ def nearest(probes: DataFrame, index: DataFrame, wanted: Wanted) -> DataFrame:
     Vectors must not be longer than 1. Matches rank by ``sim``, the rounded product, then by id.
     """
     join = VectorJoin(probes, index)
+    if join.hubs:
+        copies = _surplus_copies(index, wanted.k)
+        copies, found = materialize_measuring(copies, "surplus-copies", n="count(*)")
+        if found["n"] >= MANY_COPIES:
+            join = VectorJoin(probes, materialize(index.join(copies, "id", "left_anti"), "entries"))
     best = partial(_best, join, wanted)
     if len(join.hubs) < wanted.min_common:
         return join.per_probe(best)
@@ -68,6 +74,14 @@ def nearest(probes: DataFrame, index: DataFrame, wanted: Wanted) -> DataFrame:
     return first.join(unsettled, "id", "left_anti").unionByName(second)
 
 
+def _surplus_copies(index: DataFrame, k: int) -> DataFrame:
+    """The ids of vectors that can be nobody's match, since k + 1 equal ones have smaller ids."""
+    digests = ", ".join(f"bit_xor(xxhash64({seed}, feature, weight))" for seed in (0, 1))
+    vectors = index.groupBy("id").agg(F.expr(f"struct({digests}) AS digest"))
+    eligible = top_n(vectors, ["digest"], ["id"], k + 1)
+    return vectors.select("id").join(eligible, "id", "left_anti")
+
+
 def _best(join: VectorJoin, wanted: Wanted, terms: DataFrame) -> DataFrame:
     pairs = (
         join.sum_terms(terms.where("id <> other_id"))
@@ -150,7 +164,7 @@ class _HubQueues:
             profiles.where(f"bit_count(hub_mask) >= {self._wanted.min_common}")
             .selectExpr(
                 "*",
-                f"sqrt({' + '.join(f'{name} * {name}' for name in weights)}) AS hub_norm",
+                f"{self._hubs.norm} AS hub_norm",
                 f"posexplode(array({', '.join(weights)})) AS (hub, hub_weight)",
             )
             .where("getbit(hub_mask, hub) = 1")

@@ -81,7 +81,8 @@ def _hub_moves(join: VectorJoin) -> DataFrame:
     """The pairs of different vectors that share a hub, counted by groups of equal profile."""
     hubs = join.hubs
     groups = materialize(
-        join.index_profiles.groupBy(*hubs.columns)
+        _coarse_profiles(join)
+        .groupBy(*hubs.columns)
         .agg(F.expr("count(*) AS n"), F.expr("min(id) AS id"))
         .selectExpr("*", f"explode(sequence(0, {len(hubs) - 1})) AS hub")
         .where("getbit(hub_mask, hub) = 1"),
@@ -94,6 +95,23 @@ def _hub_moves(join: VectorJoin) -> DataFrame:
     return _moves(met, hubs.n_common, hubs.dot, n_pairs)
 
 
+def _coarse_profiles(join: VectorJoin) -> DataFrame:
+    """The profiles, with a lone hub weight set to 1 where that can't change what rounds to 0."""
+    profiles, step = join.index_profiles, 10.0**-SIMILARITY_DECIMALS
+    weights = profiles.select(F.explode(F.array(*join.hubs.weights)).alias("weight"))
+    nonzero = weights.where(rounded("weight", SIMILARITY_DECIMALS) != 0)
+    faintest = nonzero.select(F.min(F.abs("weight")))
+    is_clear = F.expr(join.hubs.norm) * faintest.scalar() >= step
+    return profiles.withColumn("is_clear", is_clear).selectExpr(
+        "id",
+        "hub_mask",
+        *[
+            f"IF(is_clear AND hub_mask = {1 << place}, 1, {name}) AS {name}"
+            for place, name in enumerate(join.hubs.weights)
+        ],
+    )
+
+
 def overlap_histogram(ratings: DataFrame) -> DataFrame:
     """How many user pairs share each number of movies, and which share of all pairs they are."""
     sets = movie_sets(ratings)

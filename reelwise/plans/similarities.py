@@ -14,7 +14,7 @@ from reelwise.operators.deviations import Tastes
 from reelwise.operators.nearest import Wanted
 from reelwise.sources.sinks import write_output
 from reelwise.sources.tables import read_ratings, read_targets
-from reelwise.workspace import output_path
+from reelwise.workspace import new_folder, output_path
 
 CLOSEST_FOR_COMMUNITIES = Wanted(k=3, positive_only=True)
 
@@ -40,6 +40,7 @@ def jaccard_pairs(spark: SparkSession, data_dir: str, folder: str | None = None)
 def top_k_neighbours(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The stored neighbour model: each training user's 100 most similar users, ranked."""
     tastes = Tastes.fit(read_ratings(spark, data_dir, "train_ratings"))
+    folder = folder or new_folder(spark, "neighbours")
     return NeighbourModel.fit(tastes, PREDICTION_K, folder=folder).neighbours
 
 

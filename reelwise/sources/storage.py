@@ -42,14 +42,17 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def discard_at_exit(spark: SparkSession, own_folder: str) -> None:
-    """Have a working folder that this application has just made removed when it ends."""
-    file_system, location = _resolve(spark, own_folder)
+def make_disposable_folder(spark: SparkSession, path: str) -> None:
+    """Make a new folder that is removed when the application ends."""
+    file_system, location = _resolve(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    file_system.mkdirs(location)
     file_system.deleteOnExit(location)
 
 
 def discard(spark: SparkSession, own_folder: str) -> None:
-    """Remove such a folder now. Any folder that wasn't marked to be discarded is left alone."""
+    """Remove such a folder now. Any folder that wasn't made that way is left alone."""
     file_system, location = _resolve(spark, own_folder)
     if file_system.cancelDeleteOnExit(location):
         file_system.delete(location, True)

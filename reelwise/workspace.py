@@ -38,21 +38,26 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/reelwise/{name}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A new folder that lasts until the application or an enclosing ``short_lived_tables`` ends."""
+    path = new_folder(spark, name)
+    storage.make_disposable_folder(spark, path)
+    _made_in_scope.get([]).append(path)
+    return path
+
+
 def output_path(spark: SparkSession, folder: str | None, name: str) -> str:
     """The place of the output ``name`` within ``folder``, or within a new one if none is given."""
     return f"{folder or new_folder(spark, 'output')}/{name}"
 
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table in the shared folder and return that table.
+    """Compute ``rows`` once into a Parquet table in a scratch folder and return that table.
 
     Unlike a cache it outlives lost executors, ends the lineage, and tells Spark its true size.
-    The table is removed when the application or an enclosing ``short_lived_tables`` ends.
     """
-    path = new_folder(rows.sparkSession, name)
-    rows.write.parquet(path)
-    storage.discard_at_exit(rows.sparkSession, path)
-    _made_in_scope.get([]).append(path)
+    path = scratch_folder(rows.sparkSession, name)
+    rows.write.parquet(path, mode="append")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -65,7 +70,7 @@ def materialize_measuring(rows: DataFrame, name: str, **aggregates: str) -> tupl
 
 @contextmanager
 def short_lived_tables(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that ``materialize`` makes within the block as soon as it ends."""
+    """Remove the scratch folders that are made within the block as soon as it ends."""
     made: list[str] = []
     token = _made_in_scope.set(made)
     try:

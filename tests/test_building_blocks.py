@@ -16,6 +16,7 @@ from reelwise.operators.nearest import Wanted, nearest
 from reelwise.operators.products import VectorJoin
 from reelwise.operators.ranking import rank_all, top_n
 from reelwise.operators.tiles import tiled_join
+from reelwise.operators.workload import similarity_sizes
 from tests.support import as_if_huge, assert_same_rows, small_table
 
 ENTRIES = "id bigint, feature bigint, weight double, size bigint"
@@ -74,6 +75,22 @@ def test_the_raters_of_a_blockbuster_are_not_paired_up(spark):
     assert_same_rows(pairs.groupBy("dot", "n_common").count(), [(0.5, 2, 25_000)])
 
 
+def test_a_crowd_of_equal_vectors_is_not_paired_up(spark):
+    entries = spark.range(20_000).selectExpr(
+        "id", "explode(array(1L, 2L, 3L, 4L)) AS feature", "0.5D AS weight", "4L AS size"
+    )
+    followers = nearest(entries, entries, Wanted(2)).groupBy("other_id", "sim").count()
+    assert_same_rows(followers, [(0, 1.0, 19_999), (1, 1.0, 19_999), (2, 1.0, 2)])
+
+
+def test_faint_hub_weights_are_counted_as_zero_exactly_where_they_round_to_it(spark):
+    weights = np.array([0.9, -0.5, 0.0, 1e-17, 1e-9, -0.02, 1e-5, 3e-6] * 6)[:, None]
+    entries = entries_of(spark, np.ones_like(weights, bool), weights)
+    with as_if_huge(spark):
+        sizes = similarity_sizes(entries).first()
+    assert sizes.nonzero_bytes == 8 * np.count_nonzero(np.triu(weights @ weights.T).round(10))
+
+
 def test_a_tiled_join_spreads_one_key_over_all_tasks(spark):
     left = spark.range(200).selectExpr("IF(id < 190, 0, id) AS key", "id AS a")
     right = spark.range(195).selectExpr("IF(id < 150, 0, id) AS key", "id AS b")

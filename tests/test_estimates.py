@@ -68,6 +68,7 @@ def test_near_duplicate_users(spark, data_dir):
 
 def test_probable_neighbours_from_a_cut_index(spark, data_dir, monkeypatch):
     monkeypatch.setattr(lookalikes, "FIRST_RATERS_PER_MOVIE", 60)
+    monkeypatch.setattr(lookalikes, "MIN_SAVING", 1.01)
     exact = f"{SIMILARITIES} SELECT user_id, neighbour_id, sim, rank FROM neighbours WHERE sim > 0"
     true = {row[:2]: row[2:] for row in rows_of(run_sql(data_dir, exact))}
     reported = rows_of(estimates.approx_top_k_neighbours(spark, data_dir))

@@ -106,7 +106,7 @@ def test_refreshed_neighbours_catch_up_with_a_delivery_whose_run_was_stopped(
 
     rebuilt = f"""WITH {sql.similarities(sql.with_personal(sql.RATINGS))}
         SELECT user_id, rank, neighbour_id, sim, n_common FROM neighbours WHERE rank <= 30"""
-    assert_same_rows(NeighbourModel.table(spark, output).read(), run_sql(odd_dir, rebuilt))
+    assert_same_rows(NeighbourModel.load(spark, output).neighbours, run_sql(odd_dir, rebuilt))
 
 
 def test_the_recurring_run_resumes_without_redoing_stages(spark, odd_dir, stored, tmp_path):

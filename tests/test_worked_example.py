@@ -74,11 +74,11 @@ def test_work_and_storage(tastes):
     assert_same_rows(sizes, [(10, 1, 3, 1.7, 0.640312, 48)], 1e-6)
 
 
-def test_stored_neighbours_break_ties_by_the_smaller_id(tastes, tmp_path):
+def test_stored_neighbours_break_ties_by_the_smaller_id(spark, tastes, tmp_path):
     everyone = NeighbourModel.fit(tastes, 100, folder=str(tmp_path)).neighbours
     storage = workload.neighbour_storage(everyone, [1, 100])
     assert_same_rows(storage, [(1, 32, 357_913_941), (100, 96, 3_579_139)])
-    nearest = NeighbourModel.load(tastes, 1, str(tmp_path)).neighbours
+    nearest = NeighbourModel.load(spark, str(tmp_path)).narrowed(1).neighbours
     assert_same_rows(nearest.select("user_id", "neighbour_id"), [(1, 2), (2, 1), (3, 1), (4, 1)])
 
 
@@ -116,8 +116,8 @@ def test_errors_of_all_methods(train, held_out):
     assert_same_rows(errors, expected)
 
 
-def test_loading_from_a_folder_without_a_model_fails(spark, tastes, tmp_path):
+def test_loading_from_a_folder_without_a_model_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         BaselineModel.load(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
-        NeighbourModel.load(tastes, 30, str(tmp_path))
+        NeighbourModel.load(spark, str(tmp_path))
