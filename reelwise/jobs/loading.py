@@ -10,6 +10,7 @@ from reelwise.functions.scale import is_valid_rating
 from reelwise.jobs.intake import InputError, Intake
 from reelwise.operators import versions
 from reelwise.operators.deviations import highest_ratings
+from reelwise.operators.joins import rows_not_matching
 from reelwise.operators.quality import file_deliveries
 from reelwise.sources.personal_files import personal_ratings
 from reelwise.sources.rating_files import parse_rating_lines, read_rating_lines, write_rating_files
@@ -87,8 +88,8 @@ def rating_set(spark: SparkSession, stored_path: str, output_dir: str) -> Versio
 
 def new_personal_ratings(table: VersionedTable, personal: DataFrame) -> DataFrame:
     """The ratings of those parsed personal files that the rating set doesn't hold yet."""
-    owners = table.read().where("source = 'personal'").select("user_id").distinct()
-    fresh = personal_ratings(personal).join(owners, "user_id", "left_anti")
+    owners = table.read().where("source = 'personal'").select("user_id")
+    fresh = rows_not_matching(personal_ratings(personal), owners)
     return fresh.withColumn("source", F.lit("personal"))
 
 

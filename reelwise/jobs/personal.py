@@ -14,6 +14,7 @@ from reelwise.models.baseline import BaselineModel
 from reelwise.models.neighbours import LIST_KS, NeighbourModel
 from reelwise.operators.deviations import Tastes
 from reelwise.operators.evaluation import label_value
+from reelwise.operators.joins import rows_matching
 from reelwise.operators.mean_predictors import baseline_prediction
 from reelwise.operators.shortlists import LIST_LENGTH, best_per_user
 from reelwise.sources.personal_files import listed_movies, personal_ratings
@@ -60,7 +61,7 @@ def _read_inputs(
     next_free_id = stored.selectExpr("zeroifnull(max(user_id)) + 1").scalar()
     personal = intake.personal(spark, personal_path, next_free_id)
     ratings = stored.union(personal_ratings(personal))
-    of_owners = ratings.join(personal.select("user_id").distinct(), "user_id", "left_semi")
+    of_owners = rows_matching(ratings, personal.select("user_id"))
     candidates = listed_movies(personal).join(of_owners, ["user_id", "movie_id"], "left_anti")
     return ratings, materialize(candidates, "candidates")
 

@@ -15,7 +15,7 @@ from reelwise.functions.scale import (
     rounded,
 )
 from reelwise.operators.deviations import user_means, with_deviations
-from reelwise.operators.joins import attach
+from reelwise.operators.joins import attach, rows_matching
 from reelwise.operators.mean_predictors import baseline_prediction, mean_predictions, movie_means
 from reelwise.operators.ranking import top_n
 from reelwise.operators.shortlists import LIST_LENGTH, best_of_catalogue
@@ -76,7 +76,7 @@ class BaselineModel:
         """
         users, movies = cls.tables(added.sparkSession, folder)
         columns = ["user_id", "movie_id", "rating"]
-        earlier = known.join(added.select("user_id").distinct(), "user_id", "left_semi")
+        earlier = rows_matching(known, added.select("user_id"))
         affected = materialize(
             earlier.selectExpr(*columns, "false AS is_new").union(
                 added.selectExpr(*columns, "true AS is_new")

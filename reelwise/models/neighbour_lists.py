@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.scale import PREDICTION_DECIMALS, predicted_rating, rounded
 from reelwise.models.neighbours import NeighbourModel
+from reelwise.operators.joins import look_up, rows_matching
 from reelwise.operators.ranking import top_n
 from reelwise.operators.shortlists import (
     LIST_LENGTH,
@@ -37,7 +38,7 @@ def recommend(
 ) -> DataFrame:
     """``user_id, rank, movie_id, prediction``: the best unrated movies of all or some users."""
     catalogue = catalogue.select("movie_id")
-    voters = as_voters(model.tastes.ratings).join(catalogue, "movie_id", "left_semi")
+    voters = materialize(rows_matching(as_voters(model.tastes.ratings), catalogue), "voters")
     links = model.neighbours.where("sim <> 0").select("user_id", "neighbour_id", "sim")
     askers = materialize(_with_anchors(model, links, catalogue, users), "askers")
 
@@ -72,7 +73,8 @@ def _with_anchors(
     everyone = model.tastes.users
     catch_alls = everyone.where(is_catch_all).selectExpr("user_id AS neighbour_id", "n_movies")
     largest_first = [F.desc("n_movies"), "neighbour_id"]
-    anchors = top_n(links.join(catch_alls, "neighbour_id"), ["user_id"], largest_first, 1)
+    to_catch_alls = look_up(links, catch_alls, "neighbour_id", how="inner")
+    anchors = top_n(to_catch_alls, ["user_id"], largest_first, 1)
     askers = everyone if users is None else everyone.join(users, "user_id", "left_semi")
     return askers.join(anchors.drop("n_movies"), "user_id", "left").selectExpr(
         "user_id",

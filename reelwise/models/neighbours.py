@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.scale import predicted_rating
 from reelwise.operators.deviations import TASTES_SCHEMA, Tastes
-from reelwise.operators.joins import attach, look_up
+from reelwise.operators.joins import attach, look_up, rows_matching, rows_not_matching
 from reelwise.operators.nearest import Wanted, nearest
 from reelwise.operators.ranking import top_n
 from reelwise.operators.votes import (
@@ -110,12 +110,12 @@ class NeighbourModel:
         anew, and everyone else is only compared with them.
         """
         changed = changed_users.select("user_id").distinct()
-        followers = self.neighbours.join(changed.toDF("neighbour_id"), "neighbour_id", "left_semi")
+        followers = rows_matching(self.neighbours, changed.toDF("neighbour_id"))
         stale = materialize(followers.select("user_id").union(changed).distinct(), "stale-users")
         everyone = self.tastes.user_vectors()
         searched = nearest_users(self.tastes.user_vectors(stale), everyone, Wanted(self.k))
 
-        others = everyone.join(stale.toDF("id"), "id", "left_anti")
+        others = rows_not_matching(everyone, stale.toDF("id"))
         offers = nearest_users(others, self.tastes.user_vectors(changed), Wanted(self.k))
         last_places = self.neighbours.where(f"rank = {self.k}").selectExpr("user_id", "sim AS bar")
         challengers = materialize(

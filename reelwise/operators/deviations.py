@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.scale import deviation
-from reelwise.operators.joins import AddTotals, attach, within_groups
+from reelwise.operators.joins import AddTotals, attach, rows_matching, within_groups
 from reelwise.workspace import materialize
 
 MANY_RATERS = 1_000
@@ -80,8 +80,8 @@ class Tastes:
         )
         if users is None:
             return entries
-        ids = users.selectExpr("user_id AS id").distinct()
-        return materialize(entries.join(ids, "id", "left_semi"), "user-vectors")
+        ids = users.selectExpr("user_id AS id")
+        return materialize(rows_matching(entries, ids), "user-vectors")
 
     def movie_vectors(self) -> DataFrame:
         """The entries of each movie's unit vector of its raters' deviations."""

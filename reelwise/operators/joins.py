@@ -34,9 +34,13 @@ def _hot_key_test(rows: DataFrame, *keys: str) -> Column | None:
 
 
 def look_up(
-    facts: DataFrame, table: DataFrame, *keys: str, distributed_like: DataFrame | None = None
+    facts: DataFrame,
+    table: DataFrame,
+    *keys: str,
+    how: str = "left",
+    distributed_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Left-join a table with one or few rows per key.
+    """Join facts with a table that has one or few rows per key.
 
     Spark broadcasts a table that is below its broadcast threshold, and hot keys then do no harm.
     A larger table is shuffled, with the hot keys of the facts salted over all tasks. They are
@@ -44,12 +48,12 @@ def look_up(
     """
     is_hot = None if fits_broadcast(table) else _hot_key_test(distributed_like or facts, *keys)
     if is_hot is None:
-        return facts.join(table, list(keys), "left")
+        return facts.join(table, list(keys), how)
     n_salts = F.when(is_hot, 2 * shuffle_partitions(facts.sparkSession)).otherwise(1)
     # The partition number parts exact copies of a row, and is the same when a task is retried.
     salt = F.pmod(F.xxhash64(*id_columns(facts), F.spark_partition_id()), n_salts)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return facts.withColumn("_salt", salt).join(copies, [*keys, "_salt"], "left").drop("_salt")
+    return facts.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def attach(facts: DataFrame, **tables: DataFrame) -> DataFrame:
@@ -60,6 +64,16 @@ def attach(facts: DataFrame, **tables: DataFrame) -> DataFrame:
     return joined
 
 
+def rows_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with a row of ``keys`` in all of its columns, found by ``look_up``."""
+    return look_up(rows, keys.distinct(), *keys.columns, how="left_semi").select(*rows.columns)
+
+
+def rows_not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that ``rows_matching`` leaves out."""
+    return look_up(rows, keys.distinct(), *keys.columns, how="left_anti").select(*rows.columns)
+
+
 def id_columns(rows: DataFrame) -> list[str]:
     """The bigint columns. Unlike sums of doubles, they hash alike when rows are recomputed."""
     return [name for name, kind in rows.dtypes if kind == "bigint"]

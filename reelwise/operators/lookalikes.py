@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.scale import SIMILARITY_DECIMALS, rounded
 from reelwise.operators.hubs import Hubs
-from reelwise.operators.joins import hash_join
+from reelwise.operators.joins import hash_join, rows_matching
 from reelwise.operators.nearest import Wanted, nearest
 from reelwise.operators.products import as_other
 from reelwise.operators.ranking import top_n
@@ -44,7 +44,7 @@ def near_duplicate_users(ratings: DataFrame) -> DataFrame:
         .distinct()
     )
     candidates = materialize(candidates, "candidate-pairs")
-    own_movies = sets.join(candidates.select("id").distinct(), "id", "left_semi")
+    own_movies = rows_matching(sets, candidates.select("id"))
     shared = hash_join(
         tiled_join(candidates, own_movies, "id"),
         as_other(sets, "movie_id"),
@@ -74,7 +74,7 @@ def _shared_buckets(sets: DataFrame) -> DataFrame:
     signatures = materialize(signatures.repartition(task_count(sets), "id"), "signatures")
     buckets = signatures.selectExpr("explode(buckets) AS bucket", "id", "size")
     shared = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
-    return buckets.join(materialize(shared, "buckets"), "bucket", "left_semi")
+    return rows_matching(buckets, materialize(shared, "buckets"))
 
 
 def probable_nearest(vectors: DataFrame, k: int, min_recall: float = 0.95) -> DataFrame:
@@ -115,7 +115,7 @@ def _nearest_by_strongest(vectors: DataFrame, k: int, depth: int) -> DataFrame:
     strongest_first = [F.abs("weight").desc(), "id"]
     index = materialize(top_n(vectors, ["feature"], strongest_first, depth), "strongest")
     cut_features = index.where(f"rank = {depth}").select("feature")
-    on_cut_features = vectors.join(cut_features, "feature", "left_semi")
+    on_cut_features = rows_matching(vectors, cut_features)
     left_out = materialize(on_cut_features.join(index, ["id", "feature"], "left_anti"), "weakest")
 
     candidates = nearest(vectors, index.drop("rank"), Wanted(CANDIDATES_PER_NEIGHBOUR * k))

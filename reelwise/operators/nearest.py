@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.scale import SIMILARITY_DECIMALS, rounded
-from reelwise.operators.joins import attach
+from reelwise.operators.joins import attach, rows_not_matching
 from reelwise.operators.products import VectorJoin, as_other
 from reelwise.operators.ranking import top_n
 from reelwise.operators.tiles import TiledJoin, tiled_join
@@ -60,7 +60,7 @@ def nearest(probes: DataFrame, index: DataFrame, wanted: Wanted) -> DataFrame:
         copies = _surplus_copies(index, wanted.k)
         copies, found = materialize_measuring(copies, "surplus-copies", n="count(*)")
         if found["n"] >= MANY_COPIES:
-            join = VectorJoin(probes, materialize(index.join(copies, "id", "left_anti"), "entries"))
+            join = VectorJoin(probes, materialize(rows_not_matching(index, copies), "entries"))
     best = partial(_best, join, wanted)
     if len(join.hubs) < wanted.min_common:
         return join.per_probe(best)

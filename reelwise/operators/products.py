@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.operators.hubs import Hubs
-from reelwise.operators.joins import pruned_for
+from reelwise.operators.joins import pruned_for, rows_matching
 from reelwise.operators.tiles import TiledJoin
 
 MAX_ENTRIES_IN_ONE_TASK = 5_000
@@ -69,7 +69,7 @@ class VectorJoin:
     def spread_terms(self, ids: DataFrame | None = None) -> DataFrame:
         """The terms of all probes or of those in ``ids``, for probes too few to fill the tasks."""
         probes = self._tiles.left
-        return self._tiles.rows(probes if ids is None else probes.join(ids, "id", "left_semi"))
+        return self._tiles.rows(probes if ids is None else rows_matching(probes, ids.select("id")))
 
     def sum_terms(self, terms: DataFrame) -> DataFrame:
         """``id, other_id, dot, n_common, n_either, hub_dot, hub_common`` for each pair of terms.

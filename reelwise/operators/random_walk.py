@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.scale import LIKED_RATING, rounded
-from reelwise.operators.joins import attach
+from reelwise.operators.joins import attach, rows_matching
 from reelwise.operators.ranking import rank_all, top_n
 from reelwise.operators.shortlists import LIST_LENGTH
 from reelwise.workspace import materialize, materialize_measuring
@@ -28,7 +28,7 @@ def recommend_by_walks(
     a step joins each like once per team and not once per walk.
     """
     likes = _likes(ratings)
-    owners = rank_all(users.join(likes, "user_id", "left_semi"), [], ["user_id"]).selectExpr(
+    owners = rank_all(users, [], ["user_id"]).selectExpr(
         "user_id",
         f"(rank - 1) DIV {WALKS_PER_ROW} AS team",
         f"(rank - 1) % {WALKS_PER_ROW} AS seat",
@@ -60,7 +60,7 @@ def recommend_by_walks(
         .join(owners, ["team", "seat"])
         .select("user_id", "movie_id", rounded("mass", SCORE_DECIMALS).alias("score"))
         .where("score > 0")
-        .join(ratings.join(owners, "user_id", "left_semi"), ["user_id", "movie_id"], "left_anti")
+        .join(rows_matching(ratings, users.select("user_id")), ["user_id", "movie_id"], "left_anti")
     )
     best = top_n(candidates, ["user_id"], [F.desc("score"), "movie_id"], n)
     return best.select("user_id", "rank", "movie_id", "score")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.scale import best_prediction_first
-from reelwise.operators.joins import attach
+from reelwise.operators.joins import attach, look_up, rows_matching
 from reelwise.operators.ranking import top_n
 from reelwise.operators.tiles import tiled_join
 from reelwise.sizing import task_count
@@ -65,14 +65,14 @@ def _with_depth(
     users: DataFrame, chart: DataFrame, excluded: DataFrame, depths: list[int]
 ) -> DataFrame:
     """``users`` with the first ``depth`` that leaves them enough eligible movies, else null."""
-    charted = excluded.join(chart.select("movie_id"), "movie_id", "left_semi").distinct()
+    charted = rows_matching(excluded, chart.select("movie_id")).distinct()
+    banded = look_up(charted, users.select("user_id", "band"), "user_id", distributed_like=excluded)
     enough = " ".join(
         f"WHEN count_if(rank <= {depth}) <= {spare} THEN {depth}"
         for depth, spare in zip(depths, SPARE_PLACES)
     )
     needs = (
-        attach(charted, user_id=users.select("user_id", "band"))
-        .join(chart, ["band", "movie_id"])
+        look_up(banded, chart, "band", "movie_id", how="inner")
         .groupBy("user_id")
         .agg(F.expr(f"CASE {enough} END AS needed"), F.expr("true AS has_charted"))
     )
@@ -91,7 +91,7 @@ def offer_catalogue(readers: DataFrame, movies: DataFrame) -> DataFrame:
 
 def unrated_movies(users: DataFrame, movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Each of ``users`` with each row of ``movies`` that they haven't rated."""
-    rated = ratings.join(users, "user_id", "left_semi")
+    rated = rows_matching(ratings, users.select("user_id"))
     return offer_catalogue(users, movies).join(rated, ["user_id", "movie_id"], "left_anti")
 
 
@@ -108,5 +108,5 @@ def exposure(lists: DataFrame, movies: DataFrame, pairs: DataFrame) -> DataFrame
 
 def with_titles(lists: DataFrame, movies: DataFrame) -> DataFrame:
     """Ranked lists as ``user_id, rank, movie_id, title, prediction``."""
-    titled = attach(lists, movie_id=movies)
+    titled = attach(materialize(lists, "lists"), movie_id=movies)
     return titled.select("user_id", "rank", "movie_id", "title", "prediction")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.scale import SIMILARITY_DECIMALS
-from reelwise.operators.joins import hash_join, pruned_for
+from reelwise.operators.joins import hash_join, pruned_for, rows_matching
 from reelwise.operators.tiles import tiled_join
 
 
@@ -25,8 +25,8 @@ def votes_through_raters(requests: DataFrame, voters: DataFrame, links: DataFram
 
 def votes_through_links(requests: DataFrame, voters: DataFrame, links: DataFrame) -> DataFrame:
     """The same rows, found by walking through each user's links. Suits much-rated movies."""
-    asking = links.join(requests.select("user_id").distinct(), "user_id", "left_semi")
-    asked = voters.join(requests.select("movie_id").distinct(), "movie_id", "left_semi")
+    asking = rows_matching(links, requests.select("user_id"))
+    asked = rows_matching(voters, requests.select("movie_id"))
     return hash_join(tiled_join(requests, asking, "user_id"), asked, ["neighbour_id", "movie_id"])
 
 

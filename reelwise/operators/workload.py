@@ -96,7 +96,7 @@ def _hub_moves(join: VectorJoin) -> DataFrame:
 
 
 def _coarse_profiles(join: VectorJoin) -> DataFrame:
-    """The profiles, with a lone hub weight set to 1 where that can't change what rounds to 0."""
+    """The profiles, with a lone hub weight set to 1 where no product's being 0 depends on it."""
     profiles, step = join.index_profiles, 10.0**-SIMILARITY_DECIMALS
     weights = profiles.select(F.explode(F.array(*join.hubs.weights)).alias("weight"))
     nonzero = weights.where(rounded("weight", SIMILARITY_DECIMALS) != 0)

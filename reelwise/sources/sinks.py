@@ -1,6 +1,7 @@
 """Outputs that a rerun replaces whole: tables, exports and reports."""
 
 import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,15 +20,23 @@ def write_output(
 ) -> DataFrame:
     """Write ``rows`` in place of an earlier run's output and return them as read back.
 
-    A path that holds anything but Spark's own part files is refused, so that a mistyped
-    argument can't cost anyone their data.
+    The earlier output stays until the new one is complete, and is then kept beside it under a
+    hidden name. A path that holds anything but Spark's own part files is refused.
     """
     spark = rows.sparkSession
     own_prefixes = (*_SPARK_OUTPUT_PREFIXES, *[f"{column}=" for column in partition_by])
-    for name in storage.list_names(spark, path):
+    earlier = storage.list_names(spark, path)
+    for name in earlier:
         if not name.startswith(own_prefixes):
             raise FileExistsError(f"{path} holds {name}, which is not the output of a job")
-    rows.write.save(path, file_format, "overwrite", list(partition_by) or None, **options)
+
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    hidden = f"{parent}{slash}.{name}-{uuid.uuid4().hex}"
+    target = f"{hidden}-new" if earlier else path
+    rows.write.save(target, file_format, "append", list(partition_by) or None, **options)
+    if earlier:
+        storage.rename(spark, path, f"{hidden}-replaced")
+        storage.rename(spark, target, path)
     return spark.read.load(path, file_format, rows.schema, **options)
 
 

@@ -1,14 +1,15 @@
 """Parquet tables that take appends and upserts, each at most once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelwise.operators.joins import look_up, rows_matching
 from reelwise.sources import storage
 
 MAX_CHANGES_BETWEEN_SNAPSHOTS = 16
@@ -47,14 +48,7 @@ class VersionedTable:
 
     def read(self, before: str | None = None) -> DataFrame:
         """The table's rows now, or as they were ``before`` the write with that label."""
-        versions = self._live_versions(before)
-        if not self.key or len(versions) < 2:
-            return self._scan(versions).drop("_version")
-        key = list(self.key)
-        base, changes = self._scan(versions[:1]), self._scan(versions[1:])
-        age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("_version")))
-        newest = changes.withColumn("_age", age).where("_age = 1").drop("_age")
-        return newest.unionByName(base.join(changes, key, "left_anti")).drop("_version")
+        return self._current(self._live_versions(before), self._scan)
 
     def written_as(self, label: str) -> DataFrame:
         """The rows that were written under ``label``."""
@@ -62,8 +56,10 @@ class VersionedTable:
         return self._scan(labelled[:1]).drop("_version")
 
     def rows_of(self, keys: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of ``keys`` in all of its columns."""
-        return self.read().join(keys.distinct(), keys.columns, "left_semi")
+        """The current rows that agree with a row of ``keys``, which has some of the key columns."""
+        return self._current(
+            self._live_versions(), lambda versions: rows_matching(self._scan(versions), keys)
+        )
 
     def replace(self, rows: DataFrame, label: str = "rebuild") -> None:
         """Make ``rows`` the whole content of the table."""
@@ -86,6 +82,17 @@ class VersionedTable:
         snapshots = [place for place, version in enumerate(versions) if version.kind == "full"]
         return versions[max(snapshots, default=0) :]
 
+    def _current(
+        self, versions: list[_Version], scan: Callable[[list[_Version]], DataFrame]
+    ) -> DataFrame:
+        """The scanned rows of these versions, without those that a later version replaces."""
+        rows = scan(versions)
+        if not self.key or len(versions) < 2:
+            return rows.drop("_version")
+        newest = scan(versions[1:]).groupBy(*self.key).agg(F.max("_version").alias("_newest"))
+        current = look_up(rows, newest, *self.key).where("_newest IS NULL OR _version = _newest")
+        return current.select(*rows.columns).drop("_version")
+
     def _folder(self, version: _Version) -> str:
         return f"{self.path}/{'-'.join(version)}"
 
@@ -94,6 +101,7 @@ class VersionedTable:
         return reader.parquet(*map(self._folder, versions))
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        number = max((int(version.number) + 1 for version in self._versions()), default=0)
+        begun = [name.split("-")[0] for name in storage.list_names(self.spark, self.path)]
+        number = max((int(text) + 1 for text in begun if text.isdecimal()), default=0)
         typed = rows.to(StructType.fromDDL(self.schema)).selectExpr("*", f"{number}L AS _version")
-        typed.write.parquet(self._folder(_Version(f"{number:010d}", kind, label)), mode="overwrite")
+        typed.write.parquet(self._folder(_Version(f"{number:010d}", kind, label)))

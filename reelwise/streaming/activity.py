@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelwise.functions.utc import period_number, utc_date, utc_hour
+from reelwise.operators.joins import rows_not_matching
 from reelwise.operators.quality import MIN_RATED_MOVIES
 from reelwise.operators.ranking import top_n
 from reelwise.sources.tables import SCHEMAS
@@ -153,8 +154,6 @@ def _merged_spans(spans: DataFrame, group: Column) -> DataFrame:
 class NewUsersReady(StreamJob):
     """Lists in ``ready`` the users without known ratings who have rated enough movies by now."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, known_ratings: DataFrame):
         super().__init__(spark, folder)
         self._known_users = materialize(known_ratings.select("user_id").distinct(), "known-users")
@@ -171,16 +170,14 @@ class NewUsersReady(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return (
-            given_ratings(stream)
-            .join(self._known_users, "user_id", "left_anti")
-            .groupBy("user_id", "movie_id")
-            .agg(F.min("received_at").alias("first_at"))
-        )
+        return given_ratings(stream).selectExpr("user_id", "movie_id", "received_at AS first_at")
 
     def store(self, batch: DataFrame, label: str) -> None:
-        self.first_ratings.add(batch, label)
-        rated = self.first_ratings.rows_of(batch.select("user_id"))
+        new = materialize(rows_not_matching(batch, self._known_users), "new-ratings")
+        sightings = new.union(self.first_ratings.rows_of(new.select("user_id", "movie_id")))
+        earliest = sightings.groupBy("user_id", "movie_id").agg(F.min("first_at").alias("first_at"))
+        self.first_ratings.add(earliest, label)
+        rated = self.first_ratings.rows_of(new.select("user_id"))
         totals = rated.groupBy("user_id").agg(
             F.min("first_at").alias("first_at"), F.count("*").alias("n_movies")
         )

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from reelwise.models import factor_lists
 from reelwise.models.factors import FactorModel, FactorSettings, Residuals, tune
