@@ -49,6 +49,7 @@ def recommend(
     join = TiledJoin(expanded, voters, "neighbour_id")
     voted = materialize(_best_voted(join, voters, n), "voted-lists")
 
+    # Without an anchor, the other movies get the mean and can't enter a list that ends above it.
     last, mean = (rounded(name, PREDICTION_DECIMALS) for name in ("prediction", "user_mean"))
     complete = voted.where(f"rank = {n} AND anchor_id IS NULL").where(last > mean).select("user_id")
     tallied = join.rows(expanded.join(complete, "user_id", "left_anti"))
@@ -127,7 +128,7 @@ def _best_of_the_rest(
     bounds = (
         offer_catalogue(bands, catalogue)
         .join(voters, ["neighbour_id", "movie_id"], "left")
-        .selectExpr("band", "movie_id", "zeroifnull(side * deviation) + 0D AS shift")
+        .selectExpr("band", "movie_id", "zeroifnull(side * deviation) AS shift")
     )
     bounds = materialize(bounds, "anchor-shifts").selectExpr("*", "shift AS low", "shift AS high")
     return best_of_catalogue(readers, bounds, tallied, predicted_rating("user_mean", "shift"), n)
@@ -140,7 +141,7 @@ def explain(model: NeighbourModel, lists: DataFrame) -> DataFrame:
     )
     # A listed movie has at most k votes, which bounds this window.
     weight = F.sum(F.abs("sim")).over(Window.partitionBy("user_id", "rank"))
-    contribution = F.zeroifnull(mean_vote(F.expr("sim * deviation + 0D"), weight))
+    contribution = F.zeroifnull(mean_vote(F.expr("nullifzero(sim * deviation)"), weight))
     return (
         lists.join(model.neighbours.drop("rank"), "user_id")
         .join(ratings, ["neighbour_id", "movie_id"])

@@ -6,7 +6,7 @@ from functools import lru_cache
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelwise.sizing import estimated_bytes, fits_broadcast, shuffle_partitions, task_count
+from reelwise.sizing import MAX_WAVES, fits_broadcast, shuffle_partitions, task_count, waves_needed
 
 MAX_HOT_KEYS = 1_000
 HOT_KEY_SAMPLE_FRACTION = 0.01
@@ -113,8 +113,13 @@ def within_groups(
 def hash_join(facts: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join with a stored table that has one row per key, without sorting either side.
 
-    A hash table can't spill, so the number of tasks follows the table's size on disk.
+    A hash table can't spill, so the number of tasks follows the table's size on disk. A table
+    that would need too many is joined by sorting after all.
     """
-    n_tasks = max(task_count(facts), estimated_bytes(stored) // STORED_BYTES_PER_HASH_TABLE)
+    n_tasks = task_count(facts)
+    waves = waves_needed(stored, n_tasks, STORED_BYTES_PER_HASH_TABLE)
+    if waves > MAX_WAVES:
+        return facts.join(stored.hint("merge"), list(keys))
+    n_tasks *= waves
     pieces = stored.repartition(n_tasks, *keys).hint("shuffle_hash")
     return facts.repartition(n_tasks, *keys).join(pieces, list(keys))

@@ -7,8 +7,10 @@ lines its vectors up in three queues, one for each sign that a probe can have th
 
 1. Every probe is compared with the vectors it overlaps outside the hubs, and with the heads of
    its queues.
-2. If no vector behind those heads can beat its k-th best, the probe is done. That is the rule.
+2. If no vector behind those heads can beat its k-th best, the probe is done.
 3. The other probes are searched again, as deep into their queues as their k-th best demands.
+
+A crowd of equal vectors would tie all through a queue, so only its first few stay in the index.
 """
 
 from dataclasses import dataclass

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.operators.joins import attach
-from reelwise.sizing import fits_broadcast, task_count
+from reelwise.sizing import MAX_WAVES, fits_broadcast, task_count, waves_needed
 from reelwise.workspace import materialize_measuring
 
 TILE_ROWS = 1_024
+# Joined rows are dozens of times the input, so small pieces keep their grouping from spilling.
+STORED_BYTES_PER_TASK = 2**20
 
 _PACKED = "_packed_"
 
@@ -28,7 +30,9 @@ class TiledJoin:
     def __init__(self, left: DataFrame, right: DataFrame, on: str):
         self.left, self._right, self._on = left, right, on
         self._is_broadcast = fits_broadcast(right)
-        self._n_tasks = task_count(left, right)
+        n_tasks = task_count(left, right)
+        waves = waves_needed(right, n_tasks, STORED_BYTES_PER_TASK)
+        self._n_tasks = n_tasks * min(waves, MAX_WAVES)
 
     def rows(self, left: DataFrame | None = None, gather_by: str | None = None) -> DataFrame:
         """The joined rows of the whole left side, or of its subset ``left``.

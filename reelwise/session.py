@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from reelwise.workspace import is_single_machine
+
 START_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression costs milliseconds each.
@@ -28,7 +30,10 @@ def build_session(settings: Mapping[str, str | int] | None = None) -> SparkSessi
     """The running session, or a new one with ``settings`` on top of the cluster's."""
     builder = SparkSession.builder.appName("reelwise")
     spark = builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
-    for key, value in SQL_DEFAULTS.items():
+    defaults = dict(SQL_DEFAULTS)
+    if is_single_machine(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

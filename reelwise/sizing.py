@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 MIN_STORED_BYTES_PER_TASK = 2**20
+MAX_WAVES = 16
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -32,3 +33,8 @@ def task_count(*inputs: DataFrame) -> int:
     if most <= n_cores:
         return most
     return min(max(sum(map(estimated_bytes, inputs)) // MIN_STORED_BYTES_PER_TASK, n_cores), most)
+
+
+def waves_needed(stored: DataFrame, n_tasks: int, bytes_per_task: int) -> int:
+    """How many times ``n_tasks`` it takes for each task's piece of a table to be that small."""
+    return estimated_bytes(stored) // (n_tasks * bytes_per_task) + 1

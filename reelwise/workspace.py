@@ -18,6 +18,11 @@ MAX_SIDE_BY_SIDE = 6
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -27,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_single_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="reelwise-"))
     return context.getCheckpointDir()

@@ -63,6 +63,31 @@ def odd_tables() -> dict[str, list[tuple]]:
     }
 
 
+def patterned_tables() -> dict[str, list[tuple]]:
+    """A fold with something to learn: harsh and kind users, good and bad movies, two tastes."""
+    chance = random.Random(4)
+    users, movies = (
+        {key: (chance.gauss(0, 0.6), chance.gauss(0, 0.8)) for key in keys}
+        for keys in (USERS, MOVIES)
+    )
+
+    def stars(user: int, movie: int) -> float:
+        (kindness, taste), (quality, genre) = users[user], movies[movie]
+        liking = 3.4 + kindness + quality + taste * genre + chance.gauss(0, 0.3)
+        return float(min(max(round(liking), 1), 5))
+
+    pairs = [(user, movie) for user in USERS for movie in chance.choices(MOVIES, k=25)]
+    rows = [(*pair, stars(*pair)) for pair in pairs]
+    chance.shuffle(rows)
+    invalid = [(None, 7, 4.0), (100, None, 4.0), (900, 1, float("nan")), (101, 900, 9.0)]
+    unseen = [(900, 7, 4.0), (100, 900, 2.0), (901, 901, 3.0)]
+    return {
+        "ratings": rows + invalid,
+        "train_ratings": rows[800:] + invalid,
+        "test_ratings": rows[:800] + invalid + unseen,
+    }
+
+
 def _ratings(chance: random.Random) -> list[tuple]:
     def stars() -> float:
         return chance.choice((1.0, 2.0, 3.0, 3.5, 4.0, 4.0, 5.0))

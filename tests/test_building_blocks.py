@@ -7,11 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelwise.operators import shortlists
+from reelwise.operators import joins, shortlists
 from reelwise.operators.evaluation import least_squares_blend
 from reelwise.operators.graph import smallest_connected
 from reelwise.operators.hubs import Hubs
-from reelwise.operators.joins import attach
 from reelwise.operators.nearest import Wanted, nearest
 from reelwise.operators.products import VectorJoin
 from reelwise.operators.ranking import rank_all, top_n
@@ -106,13 +105,21 @@ def test_a_lookup_salts_a_hot_key(spark):
     spark.conf.set("spark.sql.adaptive.enabled", False)
     try:
         with as_if_huge(spark):
-            attached = attach(facts, key=table)
+            attached = joins.attach(facts, key=table)
             assert_same_rows(attached, facts.join(table, "key", "left"))
             assert largest_task_share(attached) < 0.7
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
 
 
+def test_a_table_too_large_for_hash_tables_is_joined_by_sorting(spark, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "STORED_BYTES_PER_HASH_TABLE", 1)
+    joined = joins.hash_join(spark.range(0, 100, 2), spark.range(0, 100, 25), ["id"])
+    joined.explain()
+    assert "SortMergeJoin" in capsys.readouterr().out
+    assert_same_rows(joined, [(0,), (50,)])
+
+
 def test_ranks_and_running_sums_continue_across_ranges(spark):
     rows = spark.range(500).selectExpr("id < 450 AS side", "id")
     spark.conf.set("spark.sql.adaptive.enabled", False)

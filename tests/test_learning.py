@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from reelwise.models import factor_lists
 from reelwise.models.factors import FactorModel, FactorSettings, Residuals, tune
@@ -10,11 +11,22 @@ from reelwise.models.styles import cluster_styles
 from reelwise.plans import learning
 from reelwise.plans import shared_sql as sql
 from reelwise.sources.tables import read_fold, read_ratings, read_table
-from tests.support import assert_same_rows, rows_of, run_sql, small_table
+from tests.odd_tables import patterned_tables
+from tests.support import assert_same_rows, rows_of, run_sql, small_table, write_tables
 
 SCHEMA = "user_id bigint, movie_id bigint, rating double"
 
 
+@pytest.fixture(scope="module")
+def patterned_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("patterned"), **patterned_tables())
+
+
+@pytest.fixture(params=["sample_dir", "patterned_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 def frame(data_dir: str, rows: str) -> pd.DataFrame:
     return run_sql(data_dir, f"SELECT user_id, movie_id, rating FROM {rows}").to_pandas()
 
@@ -32,9 +44,9 @@ def test_biases_solve_the_ridge_regression(spark, odd_dir):
     assert_same_rows(named, list(expected), tolerance=1e-6)
 
 
-def test_factors_beat_the_global_mean(spark, sample_dir):
-    train, test = frame(sample_dir, sql.TRAIN), frame(sample_dir, sql.TEST)
-    predicted = learning.factor_model_predictions(spark, sample_dir).toArrow().to_pandas()
+def test_factors_beat_the_global_mean(spark, data_dir):
+    train, test = frame(data_dir, sql.TRAIN), frame(data_dir, sql.TEST)
+    predicted = learning.factor_model_predictions(spark, data_dir).toArrow().to_pandas()
     scored = test.merge(predicted, validate="many_to_one")
     mean, warm = train.rating.mean(), scored[scored.warm]
 
@@ -66,9 +78,17 @@ def test_lists_from_a_stored_factor_model_equal_scoring_everything(spark, odd_di
     assert_same_rows(factor_lists.recommend(model, catalogue, ratings), expected)
 
 
-def test_tuning_stores_the_setting_with_the_lowest_error(spark, sample_dir, tmp_path):
+def test_factor_lists_give_every_user_five_titled_unrated_movies(spark, odd_dir):
+    lists = learning.factor_model_recommendations(spark, odd_dir).toArrow().to_pandas()
+    ratings = frame(odd_dir, sql.RATINGS)
+    assert lists.groupby("user_id").size().to_dict() == dict.fromkeys(ratings.user_id, 5)
+    assert lists.merge(ratings).empty
+    assert len(lists.merge(run_sql(odd_dir, "FROM movies").to_pandas())) == len(lists)
+
+
+def test_tuning_stores_the_setting_with_the_lowest_error(spark, patterned_dir, tmp_path):
     sensible, stifled = FactorSettings(2, 0.15), FactorSettings(3, 50.0)
-    train, _ = read_fold(spark, sample_dir)
+    train, _ = read_fold(spark, patterned_dir)
     scores = tune(train, str(tmp_path), [stifled, sensible], n_folds=2)
     assert_same_rows(
         scores.select("n_factors", "n_test", "chosen"),
@@ -77,11 +97,11 @@ def test_tuning_stores_the_setting_with_the_lowest_error(spark, sample_dir, tmp_
     assert FactorModel.load(spark, str(tmp_path)).settings == sensible
 
 
-def test_like_probabilities_beat_the_base_rate(spark, sample_dir):
-    predicted = learning.predict_like_probability(spark, sample_dir).toArrow().to_pandas()
-    test = frame(sample_dir, sql.TEST)
+def test_like_probabilities_beat_the_base_rate(spark, data_dir):
+    predicted = learning.predict_like_probability(spark, data_dir).toArrow().to_pandas()
+    test = frame(data_dir, sql.TEST)
     scored = test.merge(predicted, validate="many_to_one")
-    liked, base_rate = scored.rating >= 4, (frame(sample_dir, sql.TRAIN).rating >= 4).mean()
+    liked, base_rate = scored.rating >= 4, (frame(data_dir, sql.TRAIN).rating >= 4).mean()
     assert len(scored) == len(test) and scored.probability.between(0, 1).all()
     assert ((scored.probability - liked) ** 2).mean() <= 0.92 * ((base_rate - liked) ** 2).mean()
 
@@ -91,8 +111,8 @@ def test_like_probabilities_when_everything_is_liked(spark):
     assert_same_rows(like_probabilities(ratings, ratings), [(1, 1, 1.0), (2, 1, 1.0)])
 
 
-def test_styles_are_five_tight_clusters(spark, sample_dir):
-    users = learning.cluster_rating_styles(spark, sample_dir).toArrow().to_pandas()
+def test_styles_are_five_tight_clusters(spark, data_dir):
+    users = learning.cluster_rating_styles(spark, data_dir).toArrow().to_pandas()
     profiles, clusters = np.stack(users.profile), users.cluster_id.to_numpy()
     assert set(clusters) == set(range(5)) and np.allclose(profiles.sum(axis=1), 1)
     centres = np.stack([profiles[clusters == cluster].mean(axis=0) for cluster in range(5)])

@@ -8,6 +8,7 @@ import pytest
 
 from reelwise import workspace
 from reelwise.sources import storage, versioned
+from reelwise.sources.sinks import write_output
 from reelwise.sources.versioned import VersionedTable
 from tests.support import Stopped, assert_same_rows, small_table, stopping_at
 
@@ -53,6 +54,15 @@ def test_snapshots_bound_what_a_reader_opens(table, rows, monkeypatch):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def test_a_failed_rerun_leaves_the_last_output_in_place(spark, tmp_path):
+    path = f"{tmp_path}/numbers"
+    write_output(spark.range(5), path)
+    write_output(spark.range(2), path)
+    with pytest.raises(Exception, match="out of film"):
+        write_output(spark.range(2).where("raise_error('out of film') IS NULL"), path)
+    assert_same_rows(spark.read.parquet(path), [(0,), (1,)])
+
+
 def test_short_lived_tables_are_removed_and_nothing_else_is(spark, tmp_path):
     def folder_of(table) -> Path:
         return Path(urlparse(table.inputFiles()[0]).path).parent
