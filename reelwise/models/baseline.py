@@ -15,7 +15,7 @@ from reelwise.functions.scale import (
     rounded,
 )
 from reelwise.operators.deviations import user_means, with_deviations
-from reelwise.operators.joins import attach, rows_matching
+from reelwise.operators.joins import attach, pruned_for, rows_matching
 from reelwise.operators.mean_predictors import baseline_prediction, mean_predictions, movie_means
 from reelwise.operators.ranking import top_n
 from reelwise.operators.shortlists import LIST_LENGTH, best_of_catalogue
@@ -113,7 +113,11 @@ class BaselineModel:
 
     def describe(self, requests: DataFrame) -> DataFrame:
         """``requests`` with what the model knows of their user and movie, null where nothing."""
-        return attach(requests, user_id=self.users, movie_id=self.movies)
+        return attach(
+            requests,
+            user_id=pruned_for(requests, self.users, "user_id"),
+            movie_id=pruned_for(requests, self.movies, "movie_id"),
+        )
 
     def global_mean(self) -> Column:
         """The mean of all ratings that were learned from, as a scalar subquery."""

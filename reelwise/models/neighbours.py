@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.scale import predicted_rating
 from reelwise.operators.deviations import TASTES_SCHEMA, Tastes
-from reelwise.operators.joins import attach, look_up, rows_matching, rows_not_matching
+from reelwise.operators.joins import attach, look_up, pruned_for, rows_matching, rows_not_matching
 from reelwise.operators.nearest import Wanted, nearest
 from reelwise.operators.ranking import top_n
 from reelwise.operators.votes import (
@@ -169,7 +169,7 @@ class NeighbourModel:
         return self._joined(requests, tallies), predictions
 
     def _joined(self, requests: DataFrame, tallies: DataFrame) -> DataFrame:
-        means = self.tastes.users.select("user_id", "user_mean")
+        means = pruned_for(requests, self.tastes.users.select("user_id", "user_mean"), "user_id")
         known = attach(requests.drop("user_mean"), user_id=means)
         return look_up(known, tallies, "user_id", "movie_id", distributed_like=requests)
 

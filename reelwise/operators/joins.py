@@ -5,6 +5,7 @@ from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from reelwise.sizing import MAX_WAVES, fits_broadcast, shuffle_partitions, task_count, waves_needed
 
@@ -24,7 +25,9 @@ def _hot_key_test(rows: DataFrame, *keys: str) -> Column | None:
     """
     if fits_broadcast(rows):
         return None
-    digest = F.xxhash64(*keys)
+    # Equal ids hash differently as int and as bigint, and the test must hold on both join sides.
+    whole = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
+    digest = F.xxhash64(*[F.col(key).cast("bigint") if key in whole else key for key in keys])
     sample = rows.select(digest.alias("digest")).sample(HOT_KEY_SAMPLE_FRACTION, seed=0)
     counts = sample.rollup("digest").count().where(f"count > {MIN_HOT_KEY_SAMPLES}")
     largest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
@@ -83,7 +86,8 @@ def pruned_for(requests: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """A large table without the keys that a few requests don't need; any other table as it is."""
     if fits_broadcast(table) or not fits_broadcast(requests):
         return table
-    return table.join(F.broadcast(requests.select(key)), key, "left_semi").select(*table.columns)
+    needed = F.broadcast(requests.select(key).distinct())
+    return table.join(needed, key, "left_semi").select(*table.columns)
 
 
 def within_groups(

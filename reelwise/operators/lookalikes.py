@@ -1,133 +1,83 @@
-"""Approximate searches for similar users, for when exact ones cost too much.
-
-They may miss a pair, but every pair that they report has its exact similarity.
-"""
+"""Finding users with nearly the same movies. A pair may be missed, but reported ones are exact."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.scale import SIMILARITY_DECIMALS, rounded
-from reelwise.operators.hubs import Hubs
-from reelwise.operators.joins import hash_join, rows_matching
-from reelwise.operators.nearest import Wanted, nearest
+from reelwise.operators.joins import attach, hash_join, look_up, rows_matching
 from reelwise.operators.products import as_other
-from reelwise.operators.ranking import top_n
+from reelwise.operators.ranking import rank_all
 from reelwise.operators.similarity import movie_sets
 from reelwise.operators.tiles import tiled_join
 from reelwise.sizing import task_count
-from reelwise.workspace import materialize
+from reelwise.workspace import materialize, materialize_measuring
 
 # Users with Jaccard similarity J meet in a band with probability 1 - (1 - J^3)^32,
 # which is 98.6% at J = 0.5, certain at J = 1, and 0.4% at J = 0.05.
 N_BANDS = 32
 HASHES_PER_BAND = 3
-MIN_JACCARD = 0.5
-
-FIRST_RATERS_PER_MOVIE = 500
-MIN_SAVING = 3
-CANDIDATES_PER_NEIGHBOUR = 4
-N_AUDITED_USERS = 500
+MAX_BUCKET_USERS = 20
 
 
 def near_duplicate_users(ratings: DataFrame) -> DataFrame:
-    """``user_a < user_b, n_common, sim`` for users who share at least half of their movies.
+    """``user_a < user_b, n_common, sim`` for users with a Jaccard similarity of at least a half.
 
-    MinHash signatures bring such users into common buckets, and only those are compared.
+    MinHash signatures bring such users into common buckets, and only those are compared. Popular
+    movies can crowd a bucket with strangers, so its users meet through their rarest movies instead.
     """
-    sets = movie_sets(ratings).selectExpr("id", "feature AS movie_id")
-    buckets = materialize(_shared_buckets(sets), "buckets")
-    candidates = (
-        tiled_join(buckets, as_other(buckets, "bucket"), "bucket")
-        .where("id < other_id")
-        .where(f"least(size, other_size) >= {MIN_JACCARD}D * greatest(size, other_size)")
-        .select("id", "other_id", F.expr("size + other_size AS n_entries"))
-        .distinct()
-    )
-    candidates = materialize(candidates, "candidate-pairs")
-    own_movies = rows_matching(sets, candidates.select("id"))
-    shared = hash_join(
-        tiled_join(candidates, own_movies, "id"),
-        as_other(sets, "movie_id"),
-        ["other_id", "movie_id"],
-    )
-    return (
-        shared.groupBy("id", "other_id", "n_entries")
-        .count()
-        .selectExpr(
-            "id AS user_a",
-            "other_id AS user_b",
-            "count AS n_common",
-            "count / (n_entries - count) AS sim",
-        )
-        .where(f"sim >= {MIN_JACCARD}")
+    sets = movie_sets(ratings).drop("weight")
+    buckets, found = materialize_measuring(
+        _shared_buckets(sets), "buckets", n_crowded="count_if(is_crowded)"
     )
+    roomy = buckets.where("NOT is_crowded").drop("is_crowded")
+    met = tiled_join(roomy, as_other(roomy, "bucket"), "bucket").drop("bucket")
+    if found["n_crowded"]:
+        met = met.unionByName(_met_by_rarest_movies(sets, buckets.where("is_crowded").select("id")))
+    smaller_first = "size < other_size OR (size = other_size AND id < other_id)"
+    candidates = met.where(smaller_first).where("2 * size >= other_size").distinct()
+    return _verified(materialize(candidates, "candidate-pairs"), sets)
 
 
 def _shared_buckets(sets: DataFrame) -> DataFrame:
-    """``bucket, id, size`` for each band of a user's signature that another user has too."""
-    n_hashes = N_BANDS * HASHES_PER_BAND
-    minima = [f"min(xxhash64({seed}, movie_id))" for seed in range(n_hashes)]
+    """``bucket, id, size, is_crowded`` for each band of a signature that another user has too."""
+    minima = [f"min(xxhash64({seed}, feature))" for seed in range(N_BANDS * HASHES_PER_BAND)]
     bands = [f"xxhash64({', '.join(minima[band::N_BANDS])})" for band in range(N_BANDS)]
-    signatures = sets.groupBy("id").agg(
-        F.expr("count(*) AS size"), F.expr(f"array({', '.join(bands)}) AS buckets")
-    )
+    signatures = sets.groupBy("id", "size").agg(F.expr(f"array({', '.join(bands)}) AS buckets"))
     signatures = materialize(signatures.repartition(task_count(sets), "id"), "signatures")
     buckets = signatures.selectExpr("explode(buckets) AS bucket", "id", "size")
-    shared = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
-    return rows_matching(buckets, materialize(shared, "buckets"))
+    shared = buckets.groupBy("bucket").count().where("count > 1")
+    shared = shared.selectExpr("bucket", f"count > {MAX_BUCKET_USERS} AS is_crowded")
+    return look_up(buckets, materialize(shared, "buckets"), "bucket", how="inner")
 
 
-def probable_nearest(vectors: DataFrame, k: int, min_recall: float = 0.95) -> DataFrame:
-    """``id, other_id, sim, rank``: nearly each vector's ``k`` best matches with a positive cosine.
+def _met_by_rarest_movies(sets: DataFrame, users: DataFrame) -> DataFrame:
+    """Pairs of ``users`` that include all near duplicates among them (prefix filtering).
 
-    Only a movie's strongest opinions are indexed, since they make the large similarities. The
-    work is then linear in the ratings, however popular the movies are. Recall is measured
-    against an exact search for a sample, and the index deepens until it reaches ``min_recall``.
-    Where cutting the index would save little, the exact search is run instead.
+    Such a pair shares two thirds of the smaller set and half of the larger one. The rarest movie
+    that it shares is thus within the rarest third of the one and the rarest half of the other.
     """
-    wanted = Wanted(k, positive_only=True)
-    depth, audited = FIRST_RATERS_PER_MOVIE, None
-    while _saving(vectors, depth) >= MIN_SAVING:
-        audited = audited or _exact_for_sample(vectors, wanted)
-        found = materialize(_nearest_by_strongest(vectors, k, depth), "probable-nearest")
-        n_found = found.join(audited, ["id", "other_id"], "left_semi").count()
-        if n_found >= min_recall * audited.count():
-            return found
-        depth *= 4
-    return nearest(vectors, vectors, wanted).select("id", "other_id", "sim", "rank")
-
-
-def _saving(vectors: DataFrame, depth: int) -> float:
-    """How many times fewer terms the cut index gives than the exact search, which skips hubs."""
-    counts = vectors.groupBy("feature").agg(F.expr("double(count(*)) AS n"))
-    ordinary = counts.where(~Hubs.find(vectors, vectors).contain("feature"))
-    return ordinary.selectExpr(f"zeroifnull(sum(n * n) / sum(n * least(n, {depth})))").first()[0]
-
-
-def _exact_for_sample(vectors: DataFrame, wanted: Wanted) -> DataFrame:
-    sample = vectors.select("id").distinct().orderBy(F.xxhash64("id")).limit(N_AUDITED_USERS)
-    probes = materialize(vectors.join(F.broadcast(sample), "id", "left_semi"), "audit-sample")
-    return materialize(nearest(probes, vectors, wanted), "audit")
-
+    popularity = sets.groupBy("feature").count()
+    counted = attach(rows_matching(sets, users), feature=materialize(popularity, "popularity"))
+    ranked = materialize(rank_all(counted, ["id"], ["count", "feature"]), "rarest-first")
+    thirds, halves = (
+        ranked.where(f"rank <= size DIV {parts} + 1").select("id", "size", "feature")
+        for parts in (3, 2)
+    )
+    return tiled_join(thirds, as_other(halves, "feature"), "feature").drop("feature")
 
-def _nearest_by_strongest(vectors: DataFrame, k: int, depth: int) -> DataFrame:
-    """Pick candidates by the indexed terms, then add each candidate's terms that were left out."""
-    strongest_first = [F.abs("weight").desc(), "id"]
-    index = materialize(top_n(vectors, ["feature"], strongest_first, depth), "strongest")
-    cut_features = index.where(f"rank = {depth}").select("feature")
-    on_cut_features = rows_matching(vectors, cut_features)
-    left_out = materialize(on_cut_features.join(index, ["id", "feature"], "left_anti"), "weakest")
 
-    candidates = nearest(vectors, index.drop("rank"), Wanted(CANDIDATES_PER_NEIGHBOUR * k))
-    candidates = materialize(candidates.select("id", "other_id", "dot"), "candidate-pairs")
-    missed = hash_join(
-        tiled_join(candidates, as_other(left_out, "feature"), "other_id"),
-        on_cut_features,
-        ["id", "feature"],
-    )
-    exact = (
-        candidates.union(missed.selectExpr("id", "other_id", "weight * other_weight"))
-        .groupBy("id", "other_id")
-        .agg(rounded(F.sum("dot"), SIMILARITY_DECIMALS).alias("sim"))
+def _verified(candidates: DataFrame, sets: DataFrame) -> DataFrame:
+    """Count each candidate pair's shared movies by looking the smaller set up in the larger."""
+    entries = sets.select("id", "feature")
+    sought = tiled_join(candidates, rows_matching(entries, candidates.select("id")), "id")
+    return (
+        hash_join(sought, as_other(entries, "feature"), ["other_id", "feature"])
+        .groupBy(*candidates.columns)
+        .count()
+        .selectExpr(
+            "least(id, other_id) AS user_a",
+            "greatest(id, other_id) AS user_b",
+            "count AS n_common",
+            "count / (size + other_size - count) AS sim",
+        )
+        .where("sim >= 0.5")
     )
-    return top_n(exact.where("sim > 0"), ["id"], [F.desc("sim"), "other_id"], k)

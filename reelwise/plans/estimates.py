@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelwise.models.comparison import estimate_cosine_error
 from reelwise.operators import lookalikes, sketches
 from reelwise.operators.deviations import Tastes
+from reelwise.operators.probable_nearest import probable_nearest
 from reelwise.plans.predictions import predict_baseline
 from reelwise.sources.tables import read_fold, read_ratings
 
@@ -32,7 +33,7 @@ def approx_jaccard_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_k_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly the ten best neighbours of every user, at a cost that is linear in the ratings."""
     vectors = Tastes.fit(read_ratings(spark, data_dir)).user_vectors()
-    return lookalikes.probable_nearest(vectors, k=10).toDF("user_id", "neighbour_id", "sim", "rank")
+    return probable_nearest(vectors, k=10).toDF("user_id", "neighbour_id", "sim", "rank")
 
 
 def approx_cosine_mae(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,13 +17,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def completed_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The sorted names of the folders within ``parent`` that Spark has finished writing."""
-    file_system, markers = _resolve(spark, f"{parent}/*/_SUCCESS")
-    found = file_system.globStatus(markers) or []
-    return sorted(marker.getPath().getParent().getName() for marker in found)
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names within ``folder``; none if it doesn't exist."""
     file_system, location = _resolve(spark, folder)

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +39,7 @@ class VersionedTable:
 
     def labels(self) -> list[str]:
         """The labels of all completed writes, oldest first."""
-        return [version.label for version in self._versions()]
+        return [version.label for version in self._begun() if self._is_complete(version)]
 
     def last_label(self) -> str | None:
         """The label of the latest completed write, if there is one."""
@@ -52,8 +51,7 @@ class VersionedTable:
 
     def written_as(self, label: str) -> DataFrame:
         """The rows that were written under ``label``."""
-        labelled = [version for version in self._versions() if version.label == label]
-        return self._scan(labelled[:1]).drop("_version")
+        return self._scan(self._labelled(label)[:1]).drop("_version")
 
     def rows_of(self, keys: DataFrame) -> DataFrame:
         """The current rows that agree with a row of ``keys``, which has some of the key columns."""
@@ -67,20 +65,34 @@ class VersionedTable:
 
     def add(self, rows: DataFrame, label: str) -> None:
         """Upsert or append ``rows``, unless that was done under this label before."""
-        if label in self.labels():
+        if self._labelled(label):
             return
         self._write(rows, "change", label)
         if self.key and len(self._live_versions()) > MAX_CHANGES_BETWEEN_SNAPSHOTS:
             self._write(self.read(), "full", label)
 
-    def _versions(self) -> list[_Version]:
-        names = storage.completed_folders(self.spark, self.path)
-        return [_Version(*name.split("-", 2)) for name in names]
+    def _begun(self) -> list[_Version]:
+        names = storage.list_names(self.spark, self.path)
+        return [_Version(*name.split("-", 2)) for name in names if name[0].isdecimal()]
+
+    def _is_complete(self, version: _Version) -> bool:
+        return storage.is_file(self.spark, f"{self._folder(version)}/_SUCCESS")
+
+    def _labelled(self, label: str) -> list[_Version]:
+        tries = [version for version in self._begun() if version.label == label]
+        return list(filter(self._is_complete, tries))
 
     def _live_versions(self, before: str | None = None) -> list[_Version]:
-        versions = list(takewhile(lambda version: version.label != before, self._versions()))
-        snapshots = [place for place, version in enumerate(versions) if version.kind == "full"]
-        return versions[max(snapshots, default=0) :]
+        """The completed versions from the newest full one on."""
+        begun = self._begun()
+        if before and (ends := self._labelled(before)):
+            begun = begun[: begun.index(ends[0])]
+        live = []
+        for version in filter(self._is_complete, reversed(begun)):
+            live.append(version)
+            if version.kind == "full":
+                break
+        return live[::-1]
 
     def _current(
         self, versions: list[_Version], scan: Callable[[list[_Version]], DataFrame]
@@ -101,7 +113,6 @@ class VersionedTable:
         return reader.parquet(*map(self._folder, versions))
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        begun = [name.split("-")[0] for name in storage.list_names(self.spark, self.path)]
-        number = max((int(text) + 1 for text in begun if text.isdecimal()), default=0)
+        number = max((int(version.number) + 1 for version in self._begun()), default=0)
         typed = rows.to(StructType.fromDDL(self.schema)).selectExpr("*", f"{number}L AS _version")
         typed.write.parquet(self._folder(_Version(f"{number:010d}", kind, label)))

@@ -100,7 +100,7 @@ def test_a_tiled_join_spreads_one_key_over_all_tasks(spark):
 
 
 def test_a_lookup_salts_a_hot_key(spark):
-    facts = spark.range(3_000).selectExpr("IF(id < 2900, 0, nullif(id, 2999)) AS key", "id")
+    facts = spark.range(3_000).selectExpr("int(IF(id < 2900, 0, nullif(id, 2999))) AS key", "id")
     table = spark.range(2_950).selectExpr("id AS key", "-id AS value")
     spark.conf.set("spark.sql.adaptive.enabled", False)
     try:
@@ -114,7 +114,7 @@ def test_a_lookup_salts_a_hot_key(spark):
 
 def test_a_table_too_large_for_hash_tables_is_joined_by_sorting(spark, monkeypatch, capsys):
     monkeypatch.setattr(joins, "STORED_BYTES_PER_HASH_TABLE", 1)
-    joined = joins.hash_join(spark.range(0, 100, 2), spark.range(0, 100, 25), ["id"])
+    joined = joins.hash_join(spark.range(0, 100, 2), spark.range(0, 10_000, 25), ["id"])
     joined.explain()
     assert "SortMergeJoin" in capsys.readouterr().out
     assert_same_rows(joined, [(0,), (50,)])

@@ -5,7 +5,7 @@ import math
 import pytest
 
 from reelwise.models.comparison import estimate_cosine_error
-from reelwise.operators import lookalikes
+from reelwise.operators import lookalikes, probable_nearest
 from reelwise.operators.sketches import heavy_raters
 from reelwise.plans import estimates, predictions_sql
 from reelwise.plans import shared_sql as sql
@@ -57,7 +57,9 @@ def test_heavy_raters_among_more_users_than_the_sketch_has_counters(spark):
     assert found[-1].n_total == 400_000
 
 
-def test_near_duplicate_users(spark, data_dir):
+@pytest.mark.parametrize("max_bucket_users", [lookalikes.MAX_BUCKET_USERS, 1])
+def test_near_duplicate_users(spark, data_dir, max_bucket_users, monkeypatch):
+    monkeypatch.setattr(lookalikes, "MAX_BUCKET_USERS", max_bucket_users)
     exact = f"""{SIMILARITIES} SELECT user_id, neighbour_id, n_common, n_common / n_union
                 FROM pairs WHERE user_id < neighbour_id AND 2 * n_common >= n_union"""
     true = set(rows_of(run_sql(data_dir, exact)))
@@ -67,8 +69,8 @@ def test_near_duplicate_users(spark, data_dir):
 
 
 def test_probable_neighbours_from_a_cut_index(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(lookalikes, "FIRST_RATERS_PER_MOVIE", 60)
-    monkeypatch.setattr(lookalikes, "MIN_SAVING", 1.01)
+    monkeypatch.setattr(probable_nearest, "FIRST_RATERS_PER_MOVIE", 60)
+    monkeypatch.setattr(probable_nearest, "MIN_SAVING", 1.01)
     exact = f"{SIMILARITIES} SELECT user_id, neighbour_id, sim, rank FROM neighbours WHERE sim > 0"
     true = {row[:2]: row[2:] for row in rows_of(run_sql(data_dir, exact))}
     reported = rows_of(estimates.approx_top_k_neighbours(spark, data_dir))

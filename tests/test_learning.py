@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from reelwise.models import factor_lists
+from reelwise.models import factor_lists, factors
 from reelwise.models.factors import FactorModel, FactorSettings, Residuals, tune
 from reelwise.models.likes import like_probabilities
 from reelwise.models.styles import cluster_styles
@@ -44,7 +44,9 @@ def test_biases_solve_the_ridge_regression(spark, odd_dir):
     assert_same_rows(named, list(expected), tolerance=1e-6)
 
 
-def test_factors_beat_the_global_mean(spark, data_dir):
+@pytest.mark.parametrize("ratings_per_shard", [factors.RATINGS_PER_SHARD, 35])
+def test_factors_beat_the_global_mean(spark, data_dir, ratings_per_shard, monkeypatch):
+    monkeypatch.setattr(factors, "RATINGS_PER_SHARD", ratings_per_shard)
     train, test = frame(data_dir, sql.TRAIN), frame(data_dir, sql.TEST)
     predicted = learning.factor_model_predictions(spark, data_dir).toArrow().to_pandas()
     scored = test.merge(predicted, validate="many_to_one")
@@ -68,8 +70,8 @@ def test_lists_from_a_stored_factor_model_equal_scoring_everything(spark, odd_di
     expected = []
     for user, user_bias, user_factors in rows_of(model.users):
         scores = {
-            movie: model.mean + user_bias + bias + float(np.dot(user_factors, factors))
-            for movie, (bias, factors) in movies.items()
+            movie: model.mean + user_bias + bias + float(np.dot(user_factors, vector))
+            for movie, (bias, vector) in movies.items()
             if (user, movie) not in rated
         }
         best = sorted(scores, key=lambda movie: (-round(scores[movie], 9), movie))[:5]
