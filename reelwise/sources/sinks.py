@@ -20,8 +20,8 @@ def write_output(
 ) -> DataFrame:
     """Write ``rows`` in place of an earlier run's output and return them as read back.
 
-    The earlier output stays until the new one is complete, and is then kept beside it under a
-    hidden name. A path that holds anything but Spark's own part files is refused.
+    The rows appear at ``path`` only once they are complete. An earlier output is then kept beside
+    them under a hidden name. A path that holds anything but Spark's own part files is refused.
     """
     spark = rows.sparkSession
     own_prefixes = (*_SPARK_OUTPUT_PREFIXES, *[f"{column}=" for column in partition_by])
@@ -30,16 +30,14 @@ def write_output(
         if not name.startswith(own_prefixes):
             raise FileExistsError(f"{path} holds {name}, which is not the output of a job")
 
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    hidden = f"{parent}{slash}.{name}-{uuid.uuid4().hex}"
-    target = f"{hidden}-new" if earlier else path
-    rows.write.save(target, file_format, "append", list(partition_by) or None, **options)
-    if earlier:
-        storage.rename(spark, path, f"{hidden}-replaced")
-        storage.rename(spark, target, path)
+    draft = storage.hidden_beside(path, "new")
+    rows.write.save(draft, file_format, "error", list(partition_by) or None, **options)
+    if storage.exists(spark, path):
+        storage.rename(spark, path, storage.hidden_beside(path, "replaced"))
+    storage.rename(spark, draft, path)
     return spark.read.load(path, file_format, rows.schema, **options)
 
 
 def write_report(spark: SparkSession, report: dict, path: str) -> None:
     """Write a small nested report as one indented JSON file."""
-    storage.write_text(spark, path, json.dumps(report, indent=2) + "\n")
+    storage.write_bytes(spark, path, f"{json.dumps(report, indent=2)}\n".encode())

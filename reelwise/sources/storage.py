@@ -3,6 +3,8 @@
 They go through Hadoop's client, so they work on every path that Spark can read.
 """
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -11,6 +13,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at ``path``."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is not a folder."""
     file_system, location = _resolve(spark, path)
@@ -32,14 +40,34 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Could not rename {path} to {new_path}")
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Make ``text`` the content of the single file at ``path``."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and authority, so that it means the same on every machine."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def hidden_beside(path: str, purpose: str) -> str:
+    """A new path in the folder of ``path``, under a name that Spark's readers pass over."""
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return f"{parent}{slash}.{name}-{uuid.uuid4().hex}-{purpose}"
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Make ``content`` that of the single file at ``path``. Readers see all of it or none."""
     file_system, location = _resolve(spark, path)
-    stream = file_system.create(location, True)
+    if file_system.isDirectory(location):
+        raise IsADirectoryError(path)
+    draft = hidden_beside(path, "new")
+    draft_location = _resolve(spark, draft)[1]
+    stream = file_system.create(draft_location, False)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
+    if not file_system.rename(draft_location, location):
+        # Unlike a local disk, HDFS doesn't rename onto an existing file.
+        rename(spark, path, hidden_beside(path, "replaced"))
+        rename(spark, draft, path)
 
 
 def make_disposable_folder(spark: SparkSession, path: str) -> None:
