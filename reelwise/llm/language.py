@@ -1,4 +1,4 @@
-"""Language identification by compression: a text packs best against a sample of its own language."""
+"""Language identification by compression: a text packs best against a sample of its language."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -64,14 +64,15 @@ class LanguageModel:
         for batch in sample.to_batches():
             for lang, text in zip(batch["lang"].to_pylist(), _plain(batch["text"])):
                 contents.setdefault(lang, []).append(text)
-        return cls({lang: b" ".join(contents[lang])[:dictionary_bytes] for lang in sorted(contents)})
+        joined = {lang: b" ".join(texts) for lang, texts in sorted(contents.items())}
+        return cls({lang: content[:dictionary_bytes] for lang, content in joined.items()})
 
     def predict(self, docs: DataFrame, min_margin: float = 0.02) -> DataFrame:
         """``doc_id, lang, closest_lang, margin, score`` for each ``doc_id, text`` row.
 
         The whole text is compressed, in lower case and without punctuation. ``closest_lang`` gives
-        the fewest bytes, the first by code point in a tie, and ``margin`` is the share that it saves
-        against the runner-up. ``lang`` is the same language, or ``und`` below ``min_margin``.
+        the fewest bytes, the first by code point in a tie, and ``margin`` is the share that it
+        saves against the runner-up. ``lang`` is the same language, or ``und`` below ``min_margin``.
         ``score`` is the winner's share if each further byte halves a language's weight.
 
         A null text, one without a letter, and any text under a model without languages are ``und``
@@ -93,7 +94,9 @@ class LanguageModel:
 
 def _classify(compressors: dict[str, zstandard.ZstdCompressor], column: pa.Array) -> pa.Array:
     texts = _plain(column)
-    sizes = np.array([[_packed_size(each, text) for text in texts] for each in compressors.values()])
+    sizes = np.array(
+        [[_packed_size(compressor, text) for text in texts] for compressor in compressors.values()]
+    )
     closest = np.array(list(compressors), object)[sizes.argmin(axis=0)]
     sizes.sort(axis=0)
     margins = 1 - sizes[0] / sizes[1] if len(sizes) > 1 else np.ones(len(texts))

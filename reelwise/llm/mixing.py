@@ -134,7 +134,8 @@ class Mix:
         if isinstance(self.weights, Mapping):
             keys = F.array(*[_source_key(F.lit(name).cast("string")) for name in self.weights])
             by_key = F.map_from_arrays(keys, F.lit(np.array([*self.weights.values()], float)))
-            return sources.withColumn("weight", F.zeroifnull(F.try_element_at(by_key, "source_key")))
+            weight = F.zeroifnull(F.try_element_at(by_key, "source_key"))
+            return sources.withColumn("weight", weight)
         place = ((F.col("rank") - 1) % len(self.weights)).cast("int")
         weight = F.lit(np.array(self.weights, float))[place]
         return rank_all(sources, [], ["source_key"]).withColumn("weight", weight)

@@ -100,7 +100,8 @@ class Similarity:
         is_diagonal = tile["low"][0] == tile["high"][0]
         sides = nodes if is_diagonal else strips
         pairs = sides[:, None] != sides
-        pairs &= 100 * np.minimum.outer(sizes, sizes) >= self.percent * np.maximum.outer(sizes, sizes)
+        is_large_enough = 100 * sizes[:, None] >= self.percent * sizes
+        pairs &= is_large_enough & is_large_enough.T
         pairs &= overlaps(*arrays.from_lists(tile["led_here"])) > 0
         pairs &= overlaps(*arrays.from_lists(tile["led_before"])) == 0
 

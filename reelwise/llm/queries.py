@@ -69,7 +69,7 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the languages from four fifths of the documents, and predict them for all.
 
-    ``lang_pred`` is the closest language even where the margin is so narrow that it is ``rejected``.
+    ``lang_pred`` is the closest language even where a narrow margin has it ``rejected``.
     """
     docs = read_corpus(spark, data_dir)
     held_out = F.expr("crc32(string(doc_id)) % 5 = 0")

@@ -65,7 +65,8 @@ def anchored_runs(
     """
     found_starts, found_keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for first in range(0, len(texts.data) - window + 1, _BYTES_IN_CACHE):
-        keys = _window_keys(texts.data[first : first + _BYTES_IN_CACHE + window - 1], window, anchor)
+        piece = texts.data[first : first + _BYTES_IN_CACHE + window - 1]
+        keys = _window_keys(piece, window, anchor)
         is_start = arrays.is_run_start(keys)
         low, high = np.searchsorted(texts.bounds, [first, first + len(keys)])
         is_start[texts.bounds[low:high] - first] = True

@@ -115,7 +115,7 @@ def _measure(window_words: int, min_phrase_words: int, column: pa.Array) -> pa.A
 
 def _repeated_lines(words: Words) -> np.ndarray:
     lines = Words(words.texts, words.texts.data != ord("\n"))
-    first_word, end_word = np.searchsorted(words.starts, [lines.starts, lines.starts + lines.lengths])
-    symbols = np.sort(lines.symbols()[end_word > first_word])
+    before, through = np.searchsorted(words.starts, [lines.starts, lines.starts + lines.lengths])
+    symbols = np.sort(lines.symbols()[through > before])
     repeats = symbols[~arrays.is_run_start(symbols)]
     return np.bincount(repeats >> 32, minlength=len(words.counts))

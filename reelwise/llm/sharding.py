@@ -30,7 +30,7 @@ def assign_shards(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> DataFram
     """``doc_id, n_bytes, shard, depth`` and the whole input ``row``, for each ``doc_id, text`` row.
 
     Rows are hashed by id and weighed by the UTF-8 bytes of their text, 0 if it is null. A shard is
-    named ``h`` and its ``depth`` prefix bits, and holds ``max_bytes`` at most, unless it is a single
+    named ``h`` and its ``depth`` prefix bits, and holds ``max_bytes`` at most, unless it is one
     larger row. Rows without an id are hashed by their text. Rows with the same id stay together
     while they fit. No bit can part them, so beyond that they fill overflow pages such as ``h01-2``.
     """

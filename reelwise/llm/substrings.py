@@ -234,10 +234,10 @@ class _SuffixSort:
         owners = owners[firsts]
         shifts = firsts - arrays.bounds_of(widths)[owners]
         lengths = (counts + self.window - 1) * (state != _KNOWN_COPY)
-        content = data[arrays.spread(offsets[owners] + shifts, lengths)]
+        content = arrays.as_binary(data[arrays.spread(offsets[owners] + shifts, lengths)], lengths)
         columns = {name: runs[name][owners] for name in tasks.ROW_KEY}
         columns |= {"start": runs["start"][owners] + shifts, "n_windows": counts}
-        columns |= {"state": np.full(len(counts), state), "text": arrays.as_binary(content, lengths)}
+        columns |= {"state": np.full(len(counts), state), "text": content}
         return pa.record_batch(columns, schema=_STRETCHES)
 
 

@@ -56,7 +56,7 @@ def test_pages_come_back_whole_and_in_order(spark, pages, tmp_path):
     assert [each.page_id for each in records] == sorted((row[0] for row in pages), key=id_order)
     payloads = {record.record_id: record.payload for record in records}
     assert len(payloads) == len(pages)
-    restored = [(each.page_id, payloads[each.refers_to_record or each.record_id]) for each in records]
+    restored = [(row.page_id, payloads[row.refers_to_record or row.record_id]) for row in records]
     assert Counter(restored) == Counter((row[0], (row[2] or "").encode()) for row in pages)
 
     contents = archives(tmp_path)
@@ -69,7 +69,8 @@ def test_pages_come_back_whole_and_in_order(spark, pages, tmp_path):
 
 def test_the_same_rows_give_the_same_bytes(spark, pages, tmp_path):
     write_archives(table(spark, pages, COLUMNS), f"{tmp_path}/a", 8_000, n_ranges=4)
-    write_archives(table(spark, pages[::-1], COLUMNS).coalesce(1), f"{tmp_path}/b", 8_000, n_ranges=4)
+    backwards = table(spark, pages[::-1], COLUMNS).coalesce(1)
+    write_archives(backwards, f"{tmp_path}/b", 8_000, n_ranges=4)
     assert archives(tmp_path / "a") == archives(tmp_path / "b")
 
 
