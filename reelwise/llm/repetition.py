@@ -34,6 +34,9 @@ class RepetitionRules:
     ``window_words`` that occur twice. Beyond them, maximal repeats of ``min_phrase_words`` or more
     may cover ``max_covered_fraction`` of the words' characters, and none may be longer than
     ``max_repeat_words``. Every occurrence of a repeat counts, the first one too.
+
+    A longer text repeats longer phrases by chance, so a phrase also needs as many words as the
+    text's word count has digits.
     """
 
     min_words: int = 10
@@ -93,7 +96,7 @@ def _measure(window_words: int, min_phrase_words: int, column: pa.Array) -> pa.A
     longest = np.zeros(len(column), np.int64)
     np.maximum.at(longest, words.rows[starts], lengths)
 
-    def is_covered(min_length: int) -> np.ndarray:
+    def is_covered(min_length: int | np.ndarray) -> np.ndarray:
         reach = np.zeros(len(words.starts), np.int64)
         reach[starts] = (starts + lengths) * (lengths >= min_length)
         return np.maximum.accumulate(reach) > np.arange(len(reach))
@@ -101,13 +104,15 @@ def _measure(window_words: int, min_phrase_words: int, column: pa.Array) -> pa.A
     starts_character = words.inside & (texts.data >> 6 != 0b10)
     chars = np.add.reduceat(starts_character, words.starts, dtype=np.int64)
     is_symbol = np.logical_or.reduce([texts.data == symbol for symbol in SYMBOLS])
+    n_digits = np.searchsorted(10 ** np.arange(10), words.counts, "right")
+    phrase_words = np.maximum(n_digits, min_phrase_words)[words.rows[starts]]
     columns = [
         words.counts,
         arrays.sums_between(chars, words.bounds),
         texts.count(is_symbol),
         _repeated_lines(words),
         arrays.sums_between(is_covered(window_words), words.bounds),
-        arrays.sums_between(chars * is_covered(min_phrase_words), words.bounds),
+        arrays.sums_between(chars * is_covered(phrase_words), words.bounds),
         longest,
     ]
     return pa.StructArray.from_arrays(columns, fields=list(_MEASURED))

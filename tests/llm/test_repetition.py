@@ -67,6 +67,12 @@ def test_each_limit_rejects_on_its_own(spark):
     assert bag(survivors, "doc_id", "text") == Counter(enumerate(kept))
 
 
+def test_a_long_text_may_repeat_short_phrases(spark):
+    author = Author(6)
+    text = " ".join(f"one of the {author.word()}{n} {author.word()}{n}" for n in range(400))
+    assert RepetitionRules().judge(table(spark, [(1, text)])).first().kept
+
+
 def test_an_empty_table(spark):
     assert RepetitionRules().judge(table(spark, [])).collect() == []
 
