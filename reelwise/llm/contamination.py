@@ -55,7 +55,7 @@ class Decontamination:
     min_seed_bits: int = 24
     min_similarity: float = 0.5
     min_match_words: int = 7
-    sure_match_words: int = 25
+    sure_match_words: int = 13
 
     def judge(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """A verdict for each ``doc_id, text`` row against the ``item_id, text`` rows.

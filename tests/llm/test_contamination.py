@@ -42,7 +42,7 @@ def planted() -> tuple[list[tuple], list[tuple], list[tuple]]:
         f"{author.text(150_000)} “{item.upper().replace(' ', ', ')}”",
         f"{author.text(9)} {' '.join(reworded)}",
         f"{author.edited(item, 5)} {author.text(300)} {popular}",
-        " ".join(long_item.split()[100:130]),
+        " ".join(long_item.split()[100:113]),
         *[f"{author.text(n % 7)} {popular}" for n in range(300)],
     ]
     clean = [author.text(n * 10) for n in range(30)]
