@@ -20,11 +20,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from reelwise.llm import tasks
-from reelwise.llm.arrays import bounds_of, runs
+from reelwise.llm.arrays import GOLDEN, bounds_of, is_alone, is_run_start, runs
 from reelwise.llm.planes import pack_records, unpack_records
 
 ENTRY_FIELDS = [("key", "<u8"), ("row", "<u4"), ("count", "<u4")]
-ENTRIES_PER_BLOCK = 1_500_000
+ENTRIES_PER_BLOCK = 1_000_000
 ENTRIES_PER_BUCKET = 1_000_000
 
 _MAX_COUNT = _HELD_AT_HOME = 2**32 - 1
@@ -67,22 +67,7 @@ class KeyCensus:
         parts = map(self.extract, tasks.slices(batches, tasks.SLICE_BYTES))
         for number, block in enumerate(tasks.gathered(parts, _weight, block_size)):
             block_id = TaskContext.get().partitionId() << 32 | number
-            notes, entries = _joined(block)
-            entries = entries.take(np.argsort(entries["key"]))
-            firsts, counts = runs(entries["key"])
-            held, sent = entries[np.repeat(counts > 1, counts)], entries.take(firsts)
-            sent["count"] = counts
-            sent["row"][counts > 1] = _HELD_AT_HOME
-            buckets = (sent["key"] >> 32) * n_buckets >> 32
-            starts, lengths = runs(buckets)
-            packs = [pack_records(sent[start : start + n]) for start, n in zip(starts, lengths)]
-            columns = {
-                "block": [block_id] * (len(packs) + 1),
-                "entries": [*packs, pack_records(held)],
-                "notes": [None] * len(packs) + [_serialized(notes)],
-                "bucket": [*buckets[starts].tolist(), hash((block_id, number)) % n_buckets],
-            }
-            yield pa.record_batch(columns, schema=_QUESTIONS)
+            yield _questions(block_id, *_sorted_block(block), n_buckets)
 
     def _answer(self, bucket: pa.Table) -> dict:
         homes, questions = _homes_and_others(bucket)
@@ -118,12 +103,33 @@ def _weight(part: tuple[pa.RecordBatch, np.ndarray]) -> int:
     return _ENTRIES_PER_NOTE * len(notes) + len(entries)
 
 
-def _joined(parts: list[tuple[pa.RecordBatch, np.ndarray]]) -> tuple[pa.Table, np.ndarray]:
-    """The notes and entries of several slices, with their rows numbered through."""
-    notes, entries = zip(*parts)
-    for part, first_row in zip(entries, bounds_of([len(batch) for batch in notes]).tolist()):
+def _sorted_block(parts: list[tuple[pa.RecordBatch, np.ndarray]]) -> tuple[pa.Table, np.ndarray]:
+    """Empty a list of slices into their notes and their entries by key, rows numbered through."""
+    notes = [batch for batch, _ in parts]
+    for (_, part), first_row in zip(parts, bounds_of(list(map(len, notes))).tolist()):
         part["row"] += first_row
-    return pa.Table.from_batches(notes), np.concatenate(entries)
+    entries = np.concatenate([part for _, part in parts])
+    parts.clear()
+    return pa.Table.from_batches(notes), entries.take(np.argsort(entries["key"]))
+
+
+def _questions(block: int, notes: pa.Table, entries: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    is_first = is_run_start(entries["key"])
+    is_held = ~is_alone(is_first)
+    held, sent = entries[is_held], entries[is_first]
+    sent["count"] = 1
+    sent["count"][is_held[is_first]] = runs(held["key"])[1]
+    sent["row"][is_held[is_first]] = _HELD_AT_HOME
+    buckets = (sent["key"] >> 32) * n_buckets >> 32
+    starts, lengths = runs(buckets)
+    packs = [pack_records(sent[start : start + n]) for start, n in zip(starts, lengths)]
+    columns = {
+        "block": [block] * (len(packs) + 1),
+        "entries": [*packs, pack_records(held)],
+        "notes": [None] * len(packs) + [_serialized(notes)],
+        "bucket": [*buckets[starts].tolist(), (block * GOLDEN >> 32) % n_buckets],
+    }
+    return pa.record_batch(columns, schema=_QUESTIONS)
 
 
 def _serialized(table: pa.Table) -> bytes:

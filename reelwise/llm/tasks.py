@@ -20,10 +20,12 @@ from reelwise.sources import storage
 from reelwise.workspace import new_folder
 
 SLICE_BYTES = 2**20
+BATCH_BYTES = 4 * 2**20
 MISSING_ID = 2**63 - 1
 ROW_KEY = ("id", "text_key")
 ROW_KEY_TYPES = {"id": pa.int64(), "text_key": pa.int64()}
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _shipping = threading.Lock()
@@ -52,7 +54,7 @@ def valid_text(column: str = "text") -> Column:
 
 def map_batches(rows: DataFrame, work: Callable, schema: pa.Schema) -> DataFrame:
     """The record batches that ``work`` makes of those of each partition."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(work, from_arrow_schema(schema))
 
 
@@ -70,7 +72,7 @@ def map_slices(
 
 def map_groups(rows: DataFrame, keys: list[str], work: Callable, schema: pa.Schema) -> DataFrame:
     """The columns that ``work`` makes of each group's table. The caller bounds the groups."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(
         lambda group: pa.table(work(group), schema=schema), from_arrow_schema(schema)
     )
@@ -96,7 +98,7 @@ def text_function(spark: SparkSession, prepare: Callable, kind: pa.DataType) ->
         for column in columns:
             yield pa.concat_arrays([work(column[cut]) for cut in _cuts(column, SLICE_BYTES)])
 
-    ship_library(spark)
+    _prepare(spark)
     return F.arrow_udf(apply, from_arrow_type(kind))
 
 
@@ -132,7 +134,14 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def ship_library(spark: SparkSession) -> None:
+def _prepare(spark: SparkSession) -> None:
+    """Batches live outside the JVM's heap, several per task, so the default of 64 MB is lowered."""
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Send this library to the executors once, unless it already came as an archive."""
     package = Path(__file__).resolve().parents[1]
     with _shipping:

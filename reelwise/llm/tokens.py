@@ -6,14 +6,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from reelwise.llm import arrays
 from reelwise.llm.words import Texts
 
-MAX_REMEMBERED_WORDS = 500_000
-MAX_REMEMBERED_WORD_BYTES = 32
+REMEMBERED_BYTES = 20 * 2**20
 
 _WORDS_PER_CALL = 200
 _ID = np.dtype("<u4")
@@ -38,7 +38,8 @@ class Encoder:
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
             self._token_bytes[token_id] = len(token.content.encode())
-        self._remembered: dict[bytes, bytes] = {}
+        self._words = pa.array([], pa.binary())
+        self._word_ids = pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, column: pa.Array) -> list[np.ndarray]:
         """The ids of each valid UTF-8 text; none for a null."""
@@ -53,31 +54,33 @@ class Encoder:
         numbers = coded.indices.to_numpy()
         is_inner = np.zeros(len(coded.dictionary), bool)
         is_inner[numbers[is_safe[cuts[:-1]] & is_safe[cuts[1:]]]] = True
-        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = self._ids_of_words(words, is_inner.tolist())
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // _ID.itemsize
-        starts, counts = arrays.bounds_of(lengths)[numbers], lengths[numbers]
-        ids = np.frombuffer(b"".join(packed), _ID)[arrays.spread(starts, counts)]
-        return np.split(ids, arrays.bounds_of(counts)[np.searchsorted(cuts, texts.bounds[1:-1])])
-
-    def _ids_of_words(self, words: list[bytes], is_inner: list[bool]) -> list[bytes]:
-        """Words with a safe cut on both sides stay apart when they are strung together."""
-        packed = list(map(self._remembered.get, words))
-        unknown = [number for number, ids in enumerate(packed) if ids is None]
-        strung = itertools.batched(filter(is_inner.__getitem__, unknown), _WORDS_PER_CALL)
-        alone = ([number] for number in unknown if not is_inner[number])
-        for numbers in itertools.chain(strung, alone):
-            part = [words[number] for number in numbers]
-            ids = self._ids_of(b"".join(part).decode())
-            word_bounds = arrays.bounds_of(list(map(len, part)))
-            bounds = np.searchsorted(arrays.bounds_of(self._token_bytes[ids]), word_bounds)
-            content, offsets = ids.tobytes(), (bounds * _ID.itemsize).tolist()
-            for number, start, end in zip(numbers, offsets, offsets[1:]):
-                packed[number] = content[start:end]
-        short = (number for number in unknown if len(words[number]) <= MAX_REMEMBERED_WORD_BYTES)
-        for number in itertools.islice(short, MAX_REMEMBERED_WORDS - len(self._remembered)):
-            self._remembered[words[number]] = packed[number]
-        return packed
+        per_word = self._ids_of_words(coded.dictionary, is_inner).take(coded.indices)
+        ends = per_word.offsets.to_numpy()[np.searchsorted(cuts, texts.bounds[1:-1])]
+        return np.split(per_word.values.to_numpy(), ends)
+
+    def _ids_of_words(self, words: pa.Array, is_inner: np.ndarray) -> pa.Array:
+        """Each word's ids. The first words that come are remembered, and most are frequent ones."""
+        numbers = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[numbers[numbers >= 0]] = np.flatnonzero(numbers >= 0)
+        inner, outer = (np.flatnonzero((places < 0) & side) for side in (is_inner, ~is_inner))
+        new = np.concatenate([inner, outer])
+        places[new] = len(self._words) + np.arange(len(new))
+        # Only words with a safe cut on both sides stay apart when they are strung together.
+        strung = self._strung(words.take(inner), _WORDS_PER_CALL)
+        word_ids = pa.concat_arrays([self._word_ids, strung, self._strung(words.take(outer), 1)])
+        if self._words.nbytes + self._word_ids.nbytes < REMEMBERED_BYTES:
+            self._words, self._word_ids = pa.concat_arrays([self._words, words.take(new)]), word_ids
+        return word_ids.take(places)
+
+    def _strung(self, column: pa.Array, n_at_once: int) -> pa.Array:
+        """Encode several words per call, and part their ids again by the bytes that they cover."""
+        words = Texts.of(column)
+        content, cuts = words.data.tobytes(), [*words.bounds[::n_at_once].tolist(), None]
+        calls = (content[start:end].decode() for start, end in itertools.pairwise(cuts))
+        ids = np.concatenate(list(map(self._ids_of, calls)))
+        bounds = np.searchsorted(arrays.bounds_of(self._token_bytes[ids]), words.bounds)
+        return arrays.as_lists(ids, np.diff(bounds))
 
     def _ids_of(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, _ID)
