@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.operators.joins import attach
-from reelwise.workspace import materialize, materialize_measuring
+from reelwise.workspace import Steps, materialize, materialize_measuring
 
 DAMPING = 5.0
 MAX_ITERATIONS = 1_000
@@ -73,16 +73,17 @@ def _solve_for_movies(pairs: DataFrame, damping: float, tolerance: float) -> Dat
     state = materialize(equations, "movie-biases").selectExpr(
         "*", "0D AS bias", "0D AS direction", "0D AS direction_image"
     )
-    previous = None
+    previous, iterations = None, Steps(pairs.sparkSession)
     for _ in range(MAX_ITERATIONS):
         state = state.withColumn("guess", F.expr(f"residual / (n_ratings + {damping}D)"))
-        state, sums = materialize_measuring(
-            _with_guess_image(state, pairs, damping),
-            "movie-biases",
-            worst="zeroifnull(max(abs(residual)))",
-            progress="sum(residual * guess)",
-            curvature="sum(guess_image * guess)",
-        )
+        with iterations.next():
+            state, sums = materialize_measuring(
+                _with_guess_image(state, pairs, damping),
+                "movie-biases",
+                worst="zeroifnull(max(abs(residual)))",
+                progress="sum(residual * guess)",
+                curvature="sum(guess_image * guess)",
+            )
         if sums["worst"] <= tolerance * damping:
             return state.select("movie_id", "n_ratings", "bias")
         momentum = sums["progress"] / previous["progress"] if previous else 0.0

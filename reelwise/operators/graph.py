@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelwise.operators.joins import attach
 from reelwise.operators.workload import BYTES_PER_SIMILARITY
-from reelwise.workspace import materialize, materialize_measuring
+from reelwise.workspace import Steps, materialize, materialize_measuring
 
 
 def neighbour_records(users: DataFrame, neighbours: DataFrame) -> DataFrame:
@@ -71,26 +71,28 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components
     in MapReduce and Beyond", which shorten a chain by a constant factor in each pass.
     """
-    edges, shape = _stored_with_shape(edges)
-    while True:
-        # Large star: a node hands its larger neighbours to its smallest neighbour.
-        edges = attach(edges, low=_smallest_neighbours(edges).toDF("low", "smallest"))
-        edges = materialize(edges.selectExpr("high", "coalesce(smallest, low) AS low"), "edges")
-        # Small star: a node hands its smaller neighbours to the smallest of them.
-        rewired = attach(edges, high=_smallest_neighbours(edges)).selectExpr(
-            "IF(low = smallest, high, low) AS high", "smallest AS low"
-        )
-        edges, new_shape = _stored_with_shape(rewired.distinct())
-        if new_shape == shape:
-            return edges
-        shape = new_shape
+    passes = Steps(edges.sparkSession)
+    with passes.next():
+        edges = materialize(edges, "edges")
+    while not _are_stars(edges):
+        with passes.next():
+            # Large star: a node hands its larger neighbours to its smallest neighbour.
+            edges = attach(edges, low=_smallest_neighbours(edges).toDF("low", "smallest"))
+            edges = materialize(edges.selectExpr("high", "coalesce(smallest, low) AS low"), "edges")
+            # Small star: a node hands its smaller neighbours to the smallest of them.
+            rewired = attach(edges, high=_smallest_neighbours(edges)).selectExpr(
+                "IF(low = smallest, high, low) AS high", "smallest AS low"
+            )
+            edges = materialize(rewired.distinct(), "edges")
+    return edges
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("smallest"))
 
 
-def _stored_with_shape(edges: DataFrame) -> tuple[DataFrame, dict]:
-    """Both steps only merge edges or lower their ends, so equal totals mean equal edges."""
-    total = "sum(CAST(high AS decimal(20, 0)) + low)"
-    return materialize_measuring(edges, "edges", n_edges="count(*)", total=f"string({total})")
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether no node that points at another has any further edge."""
+    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, points)")
+    nodes = ends.groupBy("node").agg(F.expr("bool_or(points) AND count(*) > 1 AS is_unsettled"))
+    return nodes.where("is_unsettled").count() == 0

@@ -7,7 +7,7 @@ from reelwise.functions.scale import LIKED_RATING, rounded
 from reelwise.operators.joins import attach, rows_matching
 from reelwise.operators.ranking import rank_all, top_n
 from reelwise.operators.shortlists import LIST_LENGTH
-from reelwise.workspace import materialize, materialize_measuring
+from reelwise.workspace import Steps, materialize, materialize_measuring
 
 WALKS_PER_ROW = 32
 SCORE_DECIMALS = 12
@@ -48,12 +48,14 @@ def recommend_by_walks(
         totals = masses.groupBy(*masses.columns[:2]).sum(*seats)
         return materialize(totals.toDF(*masses.columns), "walk-masses")
 
-    restarts = at_owners(restart)
-    at_movies = summed(passed_on(at_owners(1.0), "user_id", "movie_id", "user_share"))
-    for _ in range(n_steps - 1):
+    restarts, steps = at_owners(restart), Steps(likes.sparkSession)
+    at_users = at_owners(1.0)
+    for step in range(n_steps):
+        with steps.next():
+            at_users = summed(at_users) if step else at_users
+            at_movies = summed(passed_on(at_users, "user_id", "movie_id", "user_share"))
         returned = passed_on(at_movies, "movie_id", "user_id", f"movie_share * {1 - restart}D")
-        at_users = summed(returned.union(restarts))
-        at_movies = summed(passed_on(at_users, "user_id", "movie_id", "user_share"))
+        at_users = returned.union(restarts)
 
     candidates = (
         at_movies.select("movie_id", "team", F.posexplode(F.array(*seats)).alias("seat", "mass"))

@@ -74,18 +74,46 @@ def materialize_measuring(rows: DataFrame, name: str, **aggregates: str) -> tupl
 
 
 @contextmanager
-def short_lived_tables(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch folders that are made within the block as soon as it ends."""
-    made: list[str] = []
+def _noting_folders(made: list[str]) -> Iterator[None]:
     token = _made_in_scope.set(made)
     try:
         yield
     finally:
         _made_in_scope.reset(token)
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that are made within the block as soon as it ends."""
+    made: list[str] = []
+    try:
+        with _noting_folders(made):
+            yield
+    finally:
         for path in made:
             storage.discard(spark, path)
 
 
+class Steps:
+    """Steps of which each needs only the one before it, so that a loop holds few tables."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._of_last_step = spark, []
+
+    @contextmanager
+    def next(self) -> Iterator[None]:
+        """Run a step, and then remove the scratch folders of the one before it."""
+        made: list[str] = []
+        try:
+            with _noting_folders(made):
+                yield
+        finally:
+            _made_in_scope.get([]).extend(made)
+        for path in self._of_last_step:
+            storage.discard(self._spark, path)
+        self._of_last_step = made
+
+
 def run_side_by_side(spark: SparkSession, work: Callable, inputs: Iterable) -> list:
     """``work`` for each input, from threads so that one's small stages don't idle the cluster."""
     with ThreadPoolExecutor(MAX_SIDE_BY_SIDE) as pool:
