@@ -10,7 +10,7 @@ from reelwise.functions.scale import is_valid_rating
 from reelwise.jobs.intake import InputError, Intake
 from reelwise.operators import versions
 from reelwise.operators.deviations import highest_ratings
-from reelwise.operators.joins import rows_not_matching
+from reelwise.operators.joins import rows_matching
 from reelwise.operators.quality import file_deliveries
 from reelwise.sources.personal_files import personal_ratings
 from reelwise.sources.rating_files import parse_rating_lines, read_rating_lines, write_rating_files
@@ -23,6 +23,8 @@ from reelwise.workspace import materialize
 RATING_SET_SCHEMA = "user_id bigint, movie_id bigint, rating double, source string"
 STORED = "stored"
 
+_FILE_KEY = ("user_id", "source")
+
 
 def _quarantining_in(output_dir: str, intake: Intake) -> Intake:
     return replace(intake, quarantine_dir=intake.quarantine_dir or f"{output_dir}/quarantine")
@@ -79,18 +81,30 @@ def split_ratings(spark: SparkSession, stored_path: str, output_dir: str) -> Dat
 
 def rating_set(spark: SparkSession, stored_path: str, output_dir: str) -> VersionedTable:
     """The table ``rating_set``: the valid stored ratings, and personal ones as they are added."""
-    table = VersionedTable(spark, f"{output_dir}/rating_set", RATING_SET_SCHEMA)
+    table = VersionedTable(spark, f"{output_dir}/rating_set", RATING_SET_SCHEMA, _FILE_KEY)
     if not table.labels():
         stored = read_as(spark, stored_path, "ratings").where(is_valid_rating())
         table.replace(stored.withColumn("source", F.lit(STORED)), STORED)
     return table
 
 
-def new_personal_ratings(table: VersionedTable, personal: DataFrame) -> DataFrame:
-    """The ratings of those parsed personal files that the rating set doesn't hold yet."""
-    owners = table.read().where("source = 'personal'").select("user_id")
-    fresh = rows_not_matching(personal_ratings(personal), owners)
-    return fresh.withColumn("source", F.lit("personal"))
+def _changed_files(table: VersionedTable, personal: DataFrame) -> DataFrame:
+    """The keys of the owners whose delivered ratings differ from those in the rating set.
+
+    A file without a single readable line says nothing, and leaves its owner's ratings alone.
+    """
+    owners = personal.where("status <> 'malformed'").selectExpr("user_id", "'personal' AS source")
+    held = table.rows_of(owners).selectExpr("user_id", "movie_id", "rating", "-1 AS change")
+    return (
+        personal_ratings(personal)
+        .withColumn("change", F.lit(1))
+        .union(held)
+        .groupBy("user_id", "movie_id", "rating")
+        .agg(F.sum("change").alias("change"))
+        .where("change <> 0")
+        .selectExpr("user_id", "'personal' AS source")
+        .distinct()
+    )
 
 
 def add_personal_ratings(
@@ -100,10 +114,15 @@ def add_personal_ratings(
     output_dir: str,
     intake: Intake = Intake(),
 ) -> DataFrame:
-    """Append each owner's file to the table ``rating_set`` once, and return that table."""
+    """Bring each owner's file into the table ``rating_set`` once, and return that table.
+
+    A file that comes again unchanged is skipped. A changed one takes the place of the last.
+    """
     table = rating_set(spark, stored_path, output_dir)
     personal = _quarantining_in(output_dir, intake).personal(spark, personal_path)
-    table.add(new_personal_ratings(table, personal), fingerprint(spark, personal_path))
+    changed = materialize(_changed_files(table, personal), "changed-files")
+    ratings = personal_ratings(personal).withColumn("source", F.lit("personal"))
+    table.add(rows_matching(ratings, changed), fingerprint(spark, personal_path), clearing=changed)
     return table.read()
 
 

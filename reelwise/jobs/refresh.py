@@ -13,6 +13,7 @@ from reelwise.jobs.intake import Intake
 from reelwise.models.baseline import BaselineModel
 from reelwise.models.neighbours import SERVING_K, NeighbourModel
 from reelwise.operators.deviations import Tastes
+from reelwise.operators.joins import rows_matching
 from reelwise.operators.shortlists import LISTS_SCHEMA
 from reelwise.sources.storage import fingerprint
 from reelwise.sources.tables import read_as
@@ -26,6 +27,13 @@ def _pending(ratings: VersionedTable, model: VersionedTable) -> list[str]:
     return [delivery for delivery in ratings.labels() if delivery not in taken]
 
 
+def _changes(ratings: VersionedTable, delivery: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The users whom a delivery has changed, and all their ratings before it and after it."""
+    users = ratings.keys_changed_by(delivery).select("user_id")
+    old, new = ratings.read(before=delivery), ratings.read(after=delivery)
+    return users, rows_matching(old, users), rows_matching(new, users)
+
+
 def refresh_baseline_model(
     spark: SparkSession,
     stored_path: str,
@@ -44,8 +52,8 @@ def refresh_baseline_model(
     if not movies.labels():
         BaselineModel.fit(ratings.written_as(loading.STORED), output_dir)
     for delivery in _pending(ratings, movies):
-        known, added = ratings.read(before=delivery), ratings.written_as(delivery)
-        BaselineModel.take_in(output_dir, known, added, delivery)
+        _, old_ratings, new_ratings = _changes(ratings, delivery)
+        BaselineModel.take_in(output_dir, old_ratings, new_ratings, delivery)
 
     old = movies.read(before=ratings.last_label()).selectExpr(
         "movie_id", "movie_ratings AS old_ratings", "movie_deviation AS old_deviation"
@@ -78,10 +86,12 @@ def refresh_neighbours(
         tastes = Tastes.fit(ratings.written_as(loading.STORED))
         NeighbourModel.fit(tastes, SERVING_K, folder=output_dir)
     for delivery in _pending(ratings, table):
-        NeighbourModel.take_in(output_dir, ratings.written_as(delivery), delivery)
+        users, _, new_ratings = _changes(ratings, delivery)
+        NeighbourModel.take_in(output_dir, users, new_ratings, delivery)
 
-    new = table.written_as(ratings.last_label())
-    old = table.read(before=ratings.last_label()).join(new, "user_id", "left_semi")
+    newest = ratings.last_label()
+    new = table.written_as(newest)
+    old = rows_matching(table.read(before=newest), table.keys_changed_by(newest))
     return (
         new.withColumn("change", F.lit("added"))
         .unionByName(old.withColumn("change", F.lit("dropped")))

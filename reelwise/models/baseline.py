@@ -10,17 +10,16 @@ from reelwise.functions.scale import (
     MIN_RATING,
     PREDICTION_DECIMALS,
     clamped,
-    deviation,
     popularity_adjustment,
     rounded,
 )
 from reelwise.operators.deviations import user_means, with_deviations
-from reelwise.operators.joins import attach, pruned_for, rows_matching
+from reelwise.operators.joins import attach, pruned_for
 from reelwise.operators.mean_predictors import baseline_prediction, mean_predictions, movie_means
 from reelwise.operators.ranking import top_n
 from reelwise.operators.shortlists import LIST_LENGTH, best_of_catalogue
 from reelwise.sizing import task_count
-from reelwise.sources.versioned import VersionedTable
+from reelwise.sources.versioned import VersionedTable, new_edition, require_same_edition
 from reelwise.workspace import materialize, scratch_folder
 
 USERS_SCHEMA = "user_id bigint, user_ratings bigint, user_mean double"
@@ -49,11 +48,11 @@ class BaselineModel:
 
     @classmethod
     def fit(
-        cls, ratings: DataFrame, folder: str | None = None, label: str = "rebuild"
+        cls, ratings: DataFrame, folder: str | None = None, label: str | None = None
     ) -> "BaselineModel":
         """Learn from valid ratings, repeats counting, and replace the model in ``folder``."""
         spark = ratings.sparkSession
-        folder = folder or scratch_folder(spark, "baseline")
+        folder, label = folder or scratch_folder(spark, "baseline"), label or new_edition()
         users, movies = cls.tables(spark, folder)
         users.replace(user_means(ratings), label)
         movies.replace(movie_means(with_deviations(ratings, users.read())), label)
@@ -61,55 +60,41 @@ class BaselineModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "BaselineModel":
-        """The model that was stored in ``folder``."""
+        """The last model that was stored whole in ``folder``. Its movies are written last."""
         users, movies = cls.tables(spark, folder)
-        if not movies.labels():
+        edition = movies.last_label()
+        if edition is None:
             raise FileNotFoundError(f"{folder} holds no baseline model")
-        return cls(users.read(), movies.read())
+        return cls(users.read(after=edition), movies.read(after=edition))
 
     @classmethod
-    def take_in(cls, folder: str, known: DataFrame, added: DataFrame, label: str) -> None:
-        """Upsert what ``added`` ratings change in a stored model of the ``known`` ones.
+    def take_in(cls, folder: str, old: DataFrame, new: DataFrame, label: str) -> None:
+        """Upsert what changes in a stored model when some users' ``old`` ratings become ``new``.
 
-        Only the adding users' ratings are worked through: their deviations leave the movies'
-        sums under the old mean and return under the new one. Repeating a ``label`` does nothing.
+        Both hold all ratings of these users, and no others are worked through: their deviations
+        leave the movies' sums under the old mean and return under the new one. Users and movies
+        without a rating left are deleted. Repeating a ``label`` does nothing.
         """
-        users, movies = cls.tables(added.sparkSession, folder)
-        columns = ["user_id", "movie_id", "rating"]
-        earlier = rows_matching(known, added.select("user_id"))
-        affected = materialize(
-            earlier.selectExpr(*columns, "false AS is_new").union(
-                added.selectExpr(*columns, "true AS is_new")
-            ),
-            "affected-ratings",
+        users, movies = cls.tables(new.sparkSession, folder)
+        require_same_edition(users, movies, label)
+        old, new = materialize(old, "old-ratings"), materialize(new, "new-ratings")
+        leaving, coming = (
+            movie_means(with_deviations(ratings, user_means(ratings))) for ratings in (old, new)
         )
-        old_means = user_means(affected.where("NOT is_new")).selectExpr(
-            "user_id", "user_mean AS old_mean"
-        )
-        means = materialize(user_means(affected).join(old_means, "user_id", "left"), "user-means")
-        old_deviation = F.when(~F.col("is_new"), deviation("rating", "old_mean")).otherwise(0)
-        changes = (
-            with_deviations(affected, means)
+        moves = leaving.withColumn("movie_ratings", -F.col("movie_ratings")).unionByName(coming)
+        moves = materialize(moves, "movie-moves")
+        means = [
+            F.expr(f"try_divide(sum(movie_ratings * {name}), sum(movie_ratings)) AS {name}")
+            for name in ("movie_mean", "movie_deviation")
+        ]
+        totals = (
+            movies.rows_of(moves.select("movie_id"))
+            .unionByName(moves)
             .groupBy("movie_id")
-            .agg(
-                F.expr("count_if(is_new) AS more_ratings"),
-                F.expr("sum(IF(is_new, rating, 0)) AS more_stars"),
-                F.sum(F.col("deviation") - old_deviation).alias("more_deviation"),
-            )
-        )
-        total = "(movie_ratings + more_ratings)"
-        movie_rows = (
-            changes.join(movies.read(), "movie_id", "left")
-            .fillna(0)
-            .selectExpr(
-                "movie_id",
-                f"(movie_mean * movie_ratings + more_stars) / {total} AS movie_mean",
-                f"(movie_deviation * movie_ratings + more_deviation) / {total} AS movie_deviation",
-                f"{total} AS movie_ratings",
-            )
+            .agg(*means, F.sum("movie_ratings").alias("movie_ratings"))
         )
-        users.add(means, label)
-        movies.add(movie_rows, label)
+        users.add(user_means(new), label, clearing=old)
+        movies.add(totals.where("movie_ratings > 0"), label, clearing=moves)
 
     def describe(self, requests: DataFrame) -> DataFrame:
         """``requests`` with what the model knows of their user and movie, null where nothing."""

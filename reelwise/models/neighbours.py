@@ -17,7 +17,7 @@ from reelwise.operators.votes import (
     votes_through_links,
     votes_through_raters,
 )
-from reelwise.sources.versioned import VersionedTable
+from reelwise.sources.versioned import VersionedTable, new_edition, require_same_edition
 from reelwise.workspace import materialize
 
 NEIGHBOURS_SCHEMA = "user_id bigint, rank bigint, neighbour_id bigint, sim double, n_common bigint"
@@ -72,29 +72,35 @@ class NeighbourModel:
         if folder is None:
             return cls(tastes, materialize(neighbours, "neighbours"), k)
         taste_table, neighbour_table = cls.tables(index.sparkSession, folder)
-        taste_table.replace(tastes.ratings)
-        neighbour_table.replace(neighbours, f"{_SIZE_LABEL}{k}")
+        edition = new_edition(f"{_SIZE_LABEL}{k}")
+        taste_table.replace(tastes.ratings, edition)
+        neighbour_table.replace(neighbours, edition)
         return cls.load(index.sparkSession, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "NeighbourModel":
-        """The model that was stored in ``folder``."""
+        """The last model that was stored whole in ``folder``. Its neighbours are written last."""
         tastes, neighbours = cls.tables(spark, folder)
-        builds = [label for label in neighbours.labels() if label.startswith(_SIZE_LABEL)]
+        editions = neighbours.labels()
+        builds = [label for label in editions if label.startswith(_SIZE_LABEL)]
         if not builds:
             raise FileNotFoundError(f"{folder} holds no neighbour model")
-        k = int(builds[-1].removeprefix(_SIZE_LABEL))
-        return cls(Tastes(tastes.read()), neighbours.read(), k)
+        k = int(builds[-1].removeprefix(_SIZE_LABEL).partition(".")[0])
+        return cls(Tastes(tastes.read(after=editions[-1])), neighbours.read(after=editions[-1]), k)
 
     @classmethod
-    def take_in(cls, folder: str, added: DataFrame, label: str) -> None:
-        """Upsert what ``added`` ratings change in a stored model. A repeated label does nothing."""
-        tastes, neighbours = cls.tables(added.sparkSession, folder)
-        earlier = tastes.rows_of(added.select("user_id"))
-        tastes.add(Tastes.fit(earlier.unionByName(added, allowMissingColumns=True)).ratings, label)
-        model = cls.load(added.sparkSession, folder)
-        model = replace(model, tastes=Tastes(materialize(model.tastes.ratings, "scores")))
-        neighbours.add(model._revised_lists(added), label)
+    def take_in(cls, folder: str, users: DataFrame, ratings: DataFrame, label: str) -> None:
+        """Upsert what changes in a stored model when ``ratings`` become all that ``users`` have.
+
+        A repeated label does nothing.
+        """
+        tastes, neighbours = cls.tables(ratings.sparkSession, folder)
+        require_same_edition(tastes, neighbours, label)
+        tastes.add(Tastes.fit(ratings).ratings, label, clearing=users)
+        model = cls.load(ratings.sparkSession, folder)
+        model = replace(model, tastes=Tastes(materialize(tastes.read(), "scores")))
+        lists, stale = model._revised_lists(users)
+        neighbours.add(lists, label, clearing=stale)
 
     def narrowed(self, k: int) -> "NeighbourModel":
         """The model for a smaller neighbourhood."""
@@ -102,8 +108,8 @@ class NeighbourModel:
             raise ValueError(f"The model holds {self.k} neighbours per user, not {k}")
         return NeighbourModel(self.tastes, self.neighbours.where(f"rank <= {k}"), k)
 
-    def _revised_lists(self, changed_users: DataFrame) -> DataFrame:
-        """The whole new list of each user whose list may be out of date.
+    def _revised_lists(self, changed_users: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The whole new list of each user whose list may be out of date, and who was searched.
 
         That is for neighbours that were found before ``changed_users`` came to their present
         tastes. Only similarities to them have moved, so they and their followers are searched
@@ -125,7 +131,7 @@ class NeighbourModel:
         defenders = self.neighbours.join(challengers, "user_id", "left_semi")
         contest = defenders.unionByName(challengers).drop("rank")
         merged = top_n(contest, ["user_id"], [F.desc("sim"), "neighbour_id"], self.k)
-        return searched.unionByName(merged)
+        return searched.unionByName(merged), stale
 
     def votes(self, requests: DataFrame) -> DataFrame:
         """A row per distinct requested user and movie and per neighbour who rated the movie.

@@ -1,6 +1,7 @@
 """The streaming jobs, each run until it has caught up with its table.
 
-A job starts afresh, or resumes from its earlier runs if it is given their ``folder``.
+A job starts afresh, or resumes from its earlier runs if it is given their ``folder``. A model is
+fitted when the job first starts and kept in that folder, so later ratings don't change it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,22 @@ def _caught_up(
     return job(spark, folder or new_folder(spark, "stream"), *static_inputs).catch_up(stream)
 
 
+def _with_fixed_model(
+    spark: SparkSession, data_dir: str, folder: str | None, job: type[StreamJob], kind: type
+) -> DataFrame:
+    folder = folder or new_folder(spark, "stream")
+    place = f"{folder}/model"
+    try:
+        model = kind.load(spark, place)
+    except FileNotFoundError:
+        ratings = read_ratings(spark, data_dir)
+        if kind is NeighbourModel:
+            model = NeighbourModel.fit(Tastes.fit(ratings), PREDICTION_K, folder=place)
+        else:
+            model = BaselineModel.fit(ratings, place)
+    return _caught_up(spark, data_dir, folder, job, model)
+
+
 def stream_load_rating_files(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
@@ -76,21 +93,18 @@ def stream_new_users_ready(
 
 def stream_score_knn(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each incoming rating with the prediction of a neighbour model of the stored ratings."""
-    model = NeighbourModel.fit(Tastes.fit(read_ratings(spark, data_dir)), PREDICTION_K)
-    return _caught_up(spark, data_dir, folder, NeighbourScores, model)
+    return _with_fixed_model(spark, data_dir, folder, NeighbourScores, NeighbourModel)
 
 
 def stream_baseline_error(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """The daily error and coverage, on incoming ratings, of a baseline of the stored ones."""
-    model = BaselineModel.fit(read_ratings(spark, data_dir))
-    return _caught_up(spark, data_dir, folder, BaselineError, model)
+    return _with_fixed_model(spark, data_dir, folder, BaselineError, BaselineModel)
 
 
 def stream_personal_recommendations(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """A top five for each arriving personal file, without retraining the baseline."""
-    model = BaselineModel.fit(read_ratings(spark, data_dir))
-    return _caught_up(spark, data_dir, folder, PersonalRecommendations, model)
+    return _with_fixed_model(spark, data_dir, folder, PersonalRecommendations, BaselineModel)

@@ -1,118 +1,208 @@
-"""Parquet tables that take appends and upserts, each at most once."""
+"""Parquet tables that take appends, upserts and deletes, each at most once."""
 
-from collections.abc import Callable, Sequence
+import itertools
+import math
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelwise.operators.joins import look_up, rows_matching
+from reelwise.sizing import fits_broadcast
 from reelwise.sources import storage
 
-MAX_CHANGES_BETWEEN_SNAPSHOTS = 16
+VERSIONS_PER_MERGE = 8
+VERSIONS_PER_SHELF = 64
+MAX_PUSHED_KEYS = 10_000
 
 
 class _Version(NamedTuple):
-    number: str
+    """One write, which stands for all writes from number ``first`` on."""
+
+    number: int
+    first: int
     kind: str
     label: str
 
+    @property
+    def tier(self) -> int:
+        return int(math.log(self.number - self.first + 1, VERSIONS_PER_MERGE))
+
+
+def new_edition(name: str = "rebuild") -> str:
+    """A label that no earlier write has, for tables that are rebuilt together."""
+    return f"{name}.{uuid.uuid4().hex}"
+
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A folder with one Parquet sub-folder per write, named ``<number>-<kind>-<label>``.
+    """A folder with one Parquet folder per write, grouped in numbered *shelves*.
 
     A write counts once Spark has marked it complete, so readers never see half of one. Its
     ``label`` names the input that it came from, such as a micro-batch or a delivery, and a label
-    that has been added before is skipped. That makes every rerun after a stop safe.
+    that has been added before is skipped. That makes every rerun after a stop safe. If labels come
+    ``in_order``, only the last can repeat and the history isn't listed.
 
-    With a ``key``, added rows replace all earlier rows of their key; without one they are
-    appended. Reading starts at the newest sub-folder of kind ``full``. Nothing is ever removed.
+    With a ``key``, added rows replace all earlier rows of their key; without one they are appended.
+    Changes of like age are merged as they pile up, so both the folders that a reader opens and the
+    times that a row is rewritten grow with the logarithm of the history. Nothing is ever removed.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str] = ()
+    in_order: bool = False
 
     def labels(self) -> list[str]:
         """The labels of all completed writes, oldest first."""
-        return [version.label for version in self._begun() if self._is_complete(version)]
+        return [version.label for version in self._writes()][::-1]
 
     def last_label(self) -> str | None:
         """The label of the latest completed write, if there is one."""
-        return next(reversed(self.labels()), None)
+        return next((version.label for version in self._writes()), None)
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The table's rows now, or as they were ``before`` the write with that label."""
-        return self._current(self._live_versions(before), self._scan)
+    def read(self, before: str | None = None, after: str | None = None) -> DataFrame:
+        """The table's rows now, or right ``before`` or ``after`` the write with that label."""
+        end = math.inf
+        if write := self._labelled(before or after):
+            end = write.number if before else write.number + 1
+        return _visible(self._newest(self._live_versions(end), self._scan))
 
     def written_as(self, label: str) -> DataFrame:
         """The rows that were written under ``label``."""
-        return self._scan(self._labelled(label)[:1]).drop("_version")
+        return _visible(self._scan([self._labelled(label)]))
+
+    def keys_changed_by(self, label: str) -> DataFrame:
+        """The keys that were given rows or lost them under ``label``."""
+        return self._scan([self._labelled(label)]).select(*self.key).distinct()
 
     def rows_of(self, keys: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of ``keys``, which has some of the key columns."""
-        return self._current(
-            self._live_versions(), lambda versions: rows_matching(self._scan(versions), keys)
-        )
+        """The current rows that agree with a row of ``keys``, which has the first key columns.
+
+        Rows are stored in the order of a hash of the first one. The hashes of a few keys are pushed
+        into the scan of a large table, which then skips the row groups and pages without them.
+        """
+        live, may_match = self._live_versions(), "true"
+        if not fits_broadcast(self._scan(live)):
+            hashes = keys.select(self._place()).distinct().take(MAX_PUSHED_KEYS + 1)
+            if 0 < len(hashes) <= MAX_PUSHED_KEYS:
+                may_match = f"_place IN ({', '.join(str(value) for (value,) in hashes)})"
+
+        def matching(versions: list[_Version]) -> DataFrame:
+            return rows_matching(self._scan(versions).where(may_match), keys)
+
+        return _visible(self._newest(live, matching))
 
     def replace(self, rows: DataFrame, label: str = "rebuild") -> None:
         """Make ``rows`` the whole content of the table."""
-        self._write(rows, "full", label)
+        self._write(self._typed(rows), "full", label, 0)
 
-    def add(self, rows: DataFrame, label: str) -> None:
-        """Upsert or append ``rows``, unless that was done under this label before."""
-        if self._labelled(label):
-            return
-        self._write(rows, "change", label)
-        if self.key and len(self._live_versions()) > MAX_CHANGES_BETWEEN_SNAPSHOTS:
-            self._write(self.read(), "full", label)
+    def add(self, rows: DataFrame, label: str, clearing: DataFrame | None = None) -> None:
+        """Upsert or append ``rows``, unless that was done under this label before.
 
-    def _begun(self) -> list[_Version]:
+        The keys in ``clearing`` lose their earlier rows even if they get no new ones.
+        """
+        if self.last_label() == label if self.in_order else self._labelled(label):
+            return
+        change = self._typed(rows)
+        if clearing is not None:
+            marks = clearing.select(*self.key).distinct().withColumn("_cleared", F.lit(True))
+            change = change.unionByName(marks, allowMissingColumns=True)
+        self._write(change, "change", label, None)
+        while len(pile := self._newest_pile()) >= VERSIONS_PER_MERGE:
+            merged = self._newest(pile, self._scan)
+            merged = merged.repartitionByRange("_place", *self.key) if self.key else merged
+            self._write(merged, "merged", label, pile[0].first)
+
+    def _shelves(self) -> list[int]:
+        """The numbers of the shelves, newest first."""
         names = storage.list_names(self.spark, self.path)
-        return [_Version(*name.split("-", 2)) for name in names if name[0].isdecimal()]
+        return [int(name) for name in reversed(names) if name[0].isdecimal()]
+
+    def _on_shelf(self, shelf: int) -> Iterator[_Version]:
+        for name in reversed(storage.list_names(self.spark, f"{self.path}/{shelf:08d}")):
+            if name[0].isdecimal():
+                number, first, kind, label = name.split("-", 3)
+                yield _Version(int(number), int(first), kind, label)
+
+    def _begun(self) -> Iterator[_Version]:
+        """All versions, newest first. A shelf is listed only once it is reached."""
+        return itertools.chain.from_iterable(map(self._on_shelf, self._shelves()))
+
+    def _writes(self, label: str | None = None) -> Iterator[_Version]:
+        own = (version for version in self._begun() if version.kind != "merged")
+        return filter(self._is_complete, (each for each in own if label in (None, each.label)))
+
+    def _labelled(self, label: str | None) -> _Version | None:
+        return label and next(self._writes(label), None)
 
     def _is_complete(self, version: _Version) -> bool:
         return storage.is_file(self.spark, f"{self._folder(version)}/_SUCCESS")
 
-    def _labelled(self, label: str) -> list[_Version]:
-        tries = [version for version in self._begun() if version.label == label]
-        return list(filter(self._is_complete, tries))
-
-    def _live_versions(self, before: str | None = None) -> list[_Version]:
-        """The completed versions from the newest full one on."""
-        begun = self._begun()
-        if before and (ends := self._labelled(before)):
-            begun = begun[: begun.index(ends[0])]
+    def _live_versions(self, end: float = math.inf) -> list[_Version]:
+        """The fewest completed versions that stand for all before number ``end``, oldest first."""
         live = []
-        for version in filter(self._is_complete, reversed(begun)):
-            live.append(version)
-            if version.kind == "full":
-                break
+        for shelf in self._shelves():
+            for version in self._on_shelf(shelf) if shelf * VERSIONS_PER_SHELF < end else ():
+                if version.number < end and self._is_complete(version):
+                    live.append(version)
+                    end = version.first
         return live[::-1]
 
-    def _current(
+    def _newest_pile(self) -> list[_Version]:
+        """The latest changes that are of the newest one's tier or below."""
+        live = self._live_versions()
+        pile = itertools.takewhile(
+            lambda version: version.kind != "full" and version.tier <= live[-1].tier, live[::-1]
+        )
+        return list(pile)[::-1]
+
+    def _newest(
         self, versions: list[_Version], scan: Callable[[list[_Version]], DataFrame]
     ) -> DataFrame:
         """The scanned rows of these versions, without those that a later version replaces."""
         rows = scan(versions)
         if not self.key or len(versions) < 2:
-            return rows.drop("_version")
+            return rows
         newest = scan(versions[1:]).groupBy(*self.key).agg(F.max("_version").alias("_newest"))
         current = look_up(rows, newest, *self.key).where("_newest IS NULL OR _version = _newest")
-        return current.select(*rows.columns).drop("_version")
+        return current.select(*rows.columns)
 
     def _folder(self, version: _Version) -> str:
-        return f"{self.path}/{'-'.join(version)}"
+        number, first, kind, label = version
+        shelf = number // VERSIONS_PER_SHELF
+        return f"{self.path}/{shelf:08d}/{number:010d}-{first}-{kind}-{label}"
 
     def _scan(self, versions: list[_Version]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, _version bigint")
-        return reader.parquet(*map(self._folder, versions))
+        schema = f"{self.schema}, _version bigint, _place int, _cleared boolean"
+        return self.spark.read.schema(schema).parquet(*map(self._folder, filter(None, versions)))
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.to(StructType.fromDDL(self.schema))
+
+    def _place(self) -> Column:
+        column = StructType.fromDDL(self.schema)[self.key[0]]
+        return F.hash(F.col(column.name).cast(column.dataType))
+
+    def _write(self, rows: DataFrame, kind: str, label: str, first: int | None) -> None:
+        number = next((version.number + 1 for version in self._begun()), 0)
+        rows = rows.withColumn("_version", F.lit(number).cast("bigint"))
+        if self.key:
+            rows = rows.withColumn("_place", self._place()).sortWithinPartitions("_place")
+        version = _Version(number, number if first is None else first, kind, label)
+        rows.write.parquet(self._folder(version))
+
+
+def require_same_edition(first: VersionedTable, last: VersionedTable, label: str) -> None:
+    """Refuse to add ``label`` to two tables of which a stopped run has written only the first."""
+    if first.last_label() not in (last.last_label(), label):
+        raise RuntimeError(f"Repeat the run that wrote {first.last_label()} to {first.path}")
+
 
-    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        number = max((int(version.number) + 1 for version in self._begun()), default=0)
-        typed = rows.to(StructType.fromDDL(self.schema)).selectExpr("*", f"{number}L AS _version")
-        typed.write.parquet(self._folder(_Version(f"{number:010d}", kind, label)))
+def _visible(rows: DataFrame) -> DataFrame:
+    return rows.where("_cleared IS NULL").drop("_version", "_place", "_cleared")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelwise.functions.utc import period_number, utc_date, utc_hour
-from reelwise.operators.joins import rows_not_matching
+from reelwise.operators.joins import attach, rows_not_matching
 from reelwise.operators.quality import MIN_RATED_MOVIES
 from reelwise.operators.ranking import top_n
 from reelwise.sources.tables import SCHEMAS
@@ -108,6 +108,7 @@ class RatingSessions(StreamJob):
             "user_id bigint, started_at timestamp, ended_at timestamp,"
             " n_ratings bigint, stars double",
             "user_id",
+            "started_at",
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -124,13 +125,27 @@ class RatingSessions(StreamJob):
         # Events within one gap-long slot of the clock always share a session. Folding them first
         # bounds a user's rows in the window below by the calendar, however much they rate.
         slots = _merged_spans(instants, period_number("started_at", SESSION_GAP_SECONDS))
-        spans = self.sessions.rows_of(batch.select("user_id")).unionByName(slots)
+        reopened = materialize(self._within_reach(batch), "reopened-sessions")
+        spans = reopened.unionByName(slots)
 
         in_order = Window.partitionBy("user_id").orderBy("started_at", "ended_at")
         ended_before = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         gap = F.unix_micros("started_at") - F.unix_micros(ended_before)
         marked = spans.withColumn("is_start", gap > SESSION_GAP_SECONDS * _MICROS_PER_SECOND)
-        self.sessions.add(_merged_spans(marked, F.count_if("is_start").over(in_order)), label)
+        sessions = _merged_spans(marked, F.count_if("is_start").over(in_order))
+        self.sessions.add(sessions, label, clearing=reopened)
+
+    def _within_reach(self, batch: DataFrame) -> DataFrame:
+        """The stored sessions within a gap of the time that their user's new events span."""
+        gap = f"INTERVAL {SESSION_GAP_SECONDS} SECONDS"
+        reaches = batch.groupBy("user_id").agg(
+            F.expr(f"min(rated_at) - {gap} AS earliest"), F.expr(f"max(rated_at) + {gap} AS latest")
+        )
+        return (
+            attach(self.sessions.rows_of(batch.select("user_id")), user_id=reaches)
+            .where("ended_at >= earliest AND started_at <= latest")
+            .drop("earliest", "latest")
+        )
 
     def result(self) -> DataFrame:
         sessions = self.sessions.read()
@@ -152,11 +167,17 @@ def _merged_spans(spans: DataFrame, group: Column) -> DataFrame:
 
 
 class NewUsersReady(StreamJob):
-    """Lists in ``ready`` the users without known ratings who have rated enough movies by now."""
+    """Lists in ``ready`` the users without known ratings who have rated enough movies by now.
+
+    Who is known is settled when the job first starts.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, known_ratings: DataFrame):
         super().__init__(spark, folder)
-        self._known_users = materialize(known_ratings.select("user_id").distinct(), "known-users")
+        known = self.table("known_users", "user_id bigint")
+        if known.last_label() is None:
+            known.replace(known_ratings.select("user_id").distinct())
+        self._known_users = known.read()
         self.first_ratings = self.table(
             "first_ratings",
             "user_id bigint, movie_id bigint, first_at timestamp",

@@ -38,7 +38,7 @@ class StreamJob(ABC):
 
     def table(self, name: str, schema: str, *key: str) -> VersionedTable:
         """One of the job's tables."""
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key)
+        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key, in_order=True)
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job, with a trigger such as ``processingTime="1 minute"``."""
