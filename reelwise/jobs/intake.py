@@ -48,9 +48,12 @@ class Intake:
         train, test = run_side_by_side(spark, lambda source: self.ratings(spark, *source), inputs)
         return train, test
 
-    def personal(self, spark: SparkSession, path: str, owner: Column | None = None) -> DataFrame:
+    def personal(
+        self, spark: SparkSession, path: str, last_known_id: Column | None = None
+    ) -> DataFrame:
         """All parsed lines of the input 'personal'."""
-        return self.admit(parse_personal_lines(read_personal_lines(spark, path, owner)), "personal")
+        lines = read_personal_lines(spark, path, last_known_id)
+        return self.admit(parse_personal_lines(lines), "personal")
 
     def admit(self, parsed: DataFrame, name: str) -> DataFrame:
         """Check parsed lines in one pass over the text, and return them without it."""

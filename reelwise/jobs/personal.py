@@ -56,10 +56,10 @@ def knn_recommendations(
 def _read_inputs(
     spark: SparkSession, ratings_path: str, personal_path: str, intake: Intake
 ) -> tuple[DataFrame, DataFrame]:
-    """The joint rating set and the candidates. A file without an owner gets the next free id."""
+    """The joint rating set and the candidates. Each file without an owner gets a free id."""
     stored = intake.ratings(spark, ratings_path)
-    next_free_id = stored.selectExpr("zeroifnull(max(user_id)) + 1").scalar()
-    personal = intake.personal(spark, personal_path, next_free_id)
+    last_known_id = stored.selectExpr("zeroifnull(max(user_id))").scalar()
+    personal = intake.personal(spark, personal_path, last_known_id)
     ratings = stored.union(personal_ratings(personal))
     of_owners = rows_matching(ratings, personal.select("user_id"))
     candidates = listed_movies(personal).join(of_owners, ["user_id", "movie_id"], "left_anti")

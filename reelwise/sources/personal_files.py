@@ -8,20 +8,24 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.fields import parsed_id, parsed_number, trimmed
 from reelwise.functions.scale import MAX_RATING, MIN_RATING
+from reelwise.operators.joins import attach
+from reelwise.operators.ranking import rank_all
 from reelwise.sources.rating_files import RATING_FIELDS, is_line_table
 from reelwise.sources.tables import read_as
+from reelwise.workspace import materialize
 
 
-def read_personal_lines(spark: SparkSession, path: str, owner: Column | None = None) -> DataFrame:
+def read_personal_lines(
+    spark: SparkSession, path: str, last_known_id: Column | None = None
+) -> DataFrame:
     """``line_id, user_id, line`` from text files or from a table of their lines.
 
-    A text file is named after its owner's id, as in ``1207.csv``. A file with any other name
-    belongs to ``owner``, and is an error if none is given.
+    A text file is named after its owner's id, as in ``1207.csv``. Each file with another name
+    is a new user. They are numbered in path order after ``last_known_id`` and all named owners,
+    and are an error if that id isn't given.
     """
     if is_line_table(path):
         return read_as(spark, path, "personal_lines")
-    if owner is None:
-        owner = F.expr("raise_error(concat('No owner id in the name of ', file_path))")
     text = spark.read.text(path).selectExpr(
         "value AS line",
         "monotonically_increasing_id() AS read_order",
@@ -29,13 +33,17 @@ def read_personal_lines(spark: SparkSession, path: str, owner: Column | None = N
         "_metadata.file_name",
         "_metadata.file_block_start",
     )
+    named = parsed_id(F.substring_index("file_name", ".", 1))
+    new_id = F.expr("raise_error(concat('No owner id in the name of ', file_path))")
     # A split has no more lines than bytes, so its offset plus a line's place ascends in the file.
     split = Window.partitionBy("file_path", "file_block_start").orderBy("read_order")
-    return text.select(
-        (F.col("file_block_start") + F.row_number().over(split)).alias("line_id"),
-        F.coalesce(parsed_id(F.substring_index("file_name", ".", 1)), owner).alias("user_id"),
-        "line",
-    )
+    lines = text.withColumn("line_id", F.col("file_block_start") + F.row_number().over(split))
+    if last_known_id is not None:
+        files = materialize(text.select("file_path", named.alias("owner")).distinct(), "files")
+        unnamed = rank_all(files.where("owner IS NULL"), [], ["file_path"])
+        lines = attach(lines, file_path=materialize(unnamed, "unnamed-files"))
+        new_id = F.greatest(last_known_id, files.select(F.max("owner")).scalar()) + F.col("rank")
+    return lines.select("line_id", F.coalesce(named, new_id).alias("user_id"), "line")
 
 
 def parse_personal_lines(lines: DataFrame) -> DataFrame:
