@@ -73,8 +73,7 @@ def similarity_evaluation(
     model = AllRatersModel(Tastes.fit(train))
     maes = [F.avg(F.zeroifnull(absolute_error(measure))).alias(measure) for measure in MEASURES]
     errors = model.predict(test).select(F.struct(*maes))
-    census = workload.pair_census(model.tastes.user_vectors(), model.join, model.pairs)
-    sizes = workload.census_summary(census)
+    sizes = workload.similarity_sizes(model.tastes.user_vectors(), model.hubs)
     result = sizes.withColumn("mae", errors.scalar()).selectExpr(
         "mae.cosine AS cosine_mae",
         f"mae.cosine - {baseline_mae}D AS cosine_minus_baseline",
@@ -123,9 +122,11 @@ def knn_evaluation(
     )
 
     def nested(rows: list[dict]) -> dict:
+        winner = next((row for row in rows if row["lowest_better"]), {})
         return {
             "baseline_mae": baseline_mae,
-            "lowest_better_k": next((row["k"] for row in rows if row["lowest_better"]), None),
+            "lowest_better_k": winner.get("k"),
+            "lowest_better_minus_baseline": winner.get("mae_minus_baseline"),
             "ram_bytes": ram_bytes,
             "neighbourhoods": _keyed(rows, "k", "lowest_better"),
         }

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.scale import PREDICTION_DECIMALS, predicted_rating, rounded
 from reelwise.models.neighbours import NeighbourModel
-from reelwise.operators.joins import look_up, rows_matching
+from reelwise.operators.joins import attach, look_up, rows_matching
+from reelwise.operators.products import MAX_TERMS_IN_ONE_TASK
 from reelwise.operators.ranking import top_n
 from reelwise.operators.shortlists import (
     LIST_LENGTH,
@@ -105,11 +106,14 @@ def _best_voted(join: TiledJoin, voters: DataFrame, n: int) -> DataFrame:
         return best_per_user(scored, n)
 
     # An ordinary user's votes arise in one task, and are tallied and ranked there.
-    is_ordinary = F.expr("is_small AND anchor_id IS NULL")
-    gathered = join.rows(join.left.where(is_ordinary), gather_by="user_id")
+    links, is_ordinary = join.left, F.expr("is_small AND anchor_id IS NULL")
+    if (prolific := join.prolific("user_id", MAX_TERMS_IN_ONE_TASK)) is not None:
+        marks = materialize(prolific.withColumn("prolific", F.lit(True)), "ids")
+        links, is_ordinary = attach(links, user_id=marks), is_ordinary & F.isnull("prolific")
+    gathered = join.rows(links.where(is_ordinary), gather_by="user_id")
     anchor_votes = voters.withColumnRenamed("neighbour_id", "anchor_id")
     anchored = (
-        tally(join.rows(join.left.where(~is_ordinary)))
+        tally(join.rows(links.where(~is_ordinary)))
         .join(anchor_votes, ["anchor_id", "movie_id"], "left")
         .withColumn("weighted", F.expr("weighted + zeroifnull(anchor_sim * deviation)"))
         .withColumn("weight", F.expr("weight + IF(deviation IS NULL, 0, abs(anchor_sim))"))

@@ -26,24 +26,20 @@ class Hubs:
 
     @classmethod
     def find(cls, probes: DataFrame, index: DataFrame) -> "Hubs":
-        """The costliest features, down to the last that is a large share of the remaining cost."""
+        """The costliest of the popular features that each rival all unpopular ones together.
+
+        One popular feature never counts against another, so more of them never mean fewer hubs.
+        """
         counts = index.groupBy("feature").agg(F.expr("count(*) AS n_indexed"))
         if counts.where(f"n_indexed >= {MIN_HUB_VECTORS}").isEmpty():
             return cls()
         probed = probes.groupBy("feature").agg(F.expr("count(*) AS n_probes"))
         costs = counts.join(probed, "feature").selectExpr("*", "1D * n_probes * n_indexed AS cost")
-        costliest = (
-            costs.where(f"least(n_probes, n_indexed) >= {MIN_HUB_VECTORS}")
-            .withColumn("share", F.col("cost") / costs.select(F.sum("cost")).scalar())
-            .orderBy(F.desc("cost"), "feature")
-            .take(MAX_HUBS)
-        )
-        n_hubs, remaining = 0, 1.0
-        for place, row in enumerate(costliest, start=1):
-            if row.share >= MIN_HUB_COST_SHARE * remaining:
-                n_hubs = place
-            remaining -= row.share
-        return cls(tuple(row.feature for row in costliest[:n_hubs]))
+        is_popular = F.expr(f"least(n_probes, n_indexed) >= {MIN_HUB_VECTORS}")
+        other_cost = costs.where(~is_popular).selectExpr("zeroifnull(sum(cost))").scalar()
+        costly = costs.where(is_popular & (F.col("cost") >= MIN_HUB_COST_SHARE * other_cost))
+        costliest = costly.orderBy(F.desc("cost"), "feature").take(MAX_HUBS)
+        return cls(tuple(row.feature for row in costliest))
 
     def __len__(self) -> int:
         return len(self.features)

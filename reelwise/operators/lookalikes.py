@@ -1,76 +1,21 @@
-"""Finding users with nearly the same movies. A pair may be missed, but reported ones are exact."""
+"""Finding the users with nearly the same movies, without comparing all who share one."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from reelwise.operators.joins import attach, hash_join, look_up, rows_matching
-from reelwise.operators.products import as_other
+from reelwise.operators.joins import attach
+from reelwise.operators.products import as_other, terms_of_pairs
 from reelwise.operators.ranking import rank_all
 from reelwise.operators.similarity import movie_sets
 from reelwise.operators.tiles import tiled_join
-from reelwise.sizing import task_count
-from reelwise.workspace import materialize, materialize_measuring
-
-# Users with Jaccard similarity J meet in a band with probability 1 - (1 - J^3)^32,
-# which is 98.6% at J = 0.5, certain at J = 1, and 0.4% at J = 0.05.
-N_BANDS = 32
-HASHES_PER_BAND = 3
-MAX_BUCKET_USERS = 20
+from reelwise.workspace import materialize
 
 
 def near_duplicate_users(ratings: DataFrame) -> DataFrame:
-    """``user_a < user_b, n_common, sim`` for users with a Jaccard similarity of at least a half.
-
-    MinHash signatures bring such users into common buckets, and only those are compared. Popular
-    movies can crowd a bucket with strangers, so its users meet through their rarest movies instead.
-    """
-    sets = movie_sets(ratings).drop("weight")
-    buckets, found = materialize_measuring(
-        _shared_buckets(sets), "buckets", n_crowded="count_if(is_crowded)"
-    )
-    roomy = buckets.where("NOT is_crowded").drop("is_crowded")
-    met = tiled_join(roomy, as_other(roomy, "bucket"), "bucket").drop("bucket")
-    if found["n_crowded"]:
-        met = met.unionByName(_met_by_rarest_movies(sets, buckets.where("is_crowded").select("id")))
-    smaller_first = "size < other_size OR (size = other_size AND id < other_id)"
-    candidates = met.where(smaller_first).where("2 * size >= other_size").distinct()
-    return _verified(materialize(candidates, "candidate-pairs"), sets)
-
-
-def _shared_buckets(sets: DataFrame) -> DataFrame:
-    """``bucket, id, size, is_crowded`` for each band of a signature that another user has too."""
-    minima = [f"min(xxhash64({seed}, feature))" for seed in range(N_BANDS * HASHES_PER_BAND)]
-    bands = [f"xxhash64({', '.join(minima[band::N_BANDS])})" for band in range(N_BANDS)]
-    signatures = sets.groupBy("id", "size").agg(F.expr(f"array({', '.join(bands)}) AS buckets"))
-    signatures = materialize(signatures.repartition(task_count(sets), "id"), "signatures")
-    buckets = signatures.selectExpr("explode(buckets) AS bucket", "id", "size")
-    shared = buckets.groupBy("bucket").count().where("count > 1")
-    shared = shared.selectExpr("bucket", f"count > {MAX_BUCKET_USERS} AS is_crowded")
-    return look_up(buckets, materialize(shared, "buckets"), "bucket", how="inner")
-
-
-def _met_by_rarest_movies(sets: DataFrame, users: DataFrame) -> DataFrame:
-    """Pairs of ``users`` that include all near duplicates among them (prefix filtering).
-
-    Such a pair shares two thirds of the smaller set and half of the larger one. The rarest movie
-    that it shares is thus within the rarest third of the one and the rarest half of the other.
-    """
-    popularity = sets.groupBy("feature").count()
-    counted = attach(rows_matching(sets, users), feature=materialize(popularity, "popularity"))
-    ranked = materialize(rank_all(counted, ["id"], ["count", "feature"]), "rarest-first")
-    thirds, halves = (
-        ranked.where(f"rank <= size DIV {parts} + 1").select("id", "size", "feature")
-        for parts in (3, 2)
-    )
-    return tiled_join(thirds, as_other(halves, "feature"), "feature").drop("feature")
-
-
-def _verified(candidates: DataFrame, sets: DataFrame) -> DataFrame:
-    """Count each candidate pair's shared movies by looking the smaller set up in the larger."""
-    entries = sets.select("id", "feature")
-    sought = tiled_join(candidates, rows_matching(entries, candidates.select("id")), "id")
+    """``user_a < user_b, n_common, sim`` for all pairs with a Jaccard similarity from a half."""
+    sets = movie_sets(ratings)
+    candidates = materialize(_met_by_rarest_movies(sets), "candidate-pairs")
     return (
-        hash_join(sought, as_other(entries, "feature"), ["other_id", "feature"])
+        terms_of_pairs(candidates, sets)
         .groupBy(*candidates.columns)
         .count()
         .selectExpr(
@@ -81,3 +26,23 @@ def _verified(candidates: DataFrame, sets: DataFrame) -> DataFrame:
         )
         .where("sim >= 0.5")
     )
+
+
+def _met_by_rarest_movies(sets: DataFrame) -> DataFrame:
+    """Pairs of users that include all near duplicates (prefix filtering).
+
+    Such a pair shares a third of its two sizes together: two thirds of the smaller set and half of
+    the larger one. The rarest movie that it shares is thus within the rarest third of the one and
+    the rarest half of the other, and that many movies must follow it in both.
+    """
+    popularity = materialize(sets.groupBy("feature").count(), "popularity")
+    ranked = rank_all(attach(sets, feature=popularity), ["id"], ["count", "feature"])
+    halves = ranked.where("rank <= size DIV 2 + 1").select("id", "size", "feature", "rank")
+    halves = materialize(halves, "rarest-first")
+    return (
+        tiled_join(halves.where("rank <= size DIV 3 + 1"), as_other(halves, "feature"), "feature")
+        .where("size < other_size OR (size = other_size AND id < other_id)")
+        .where("3 * (least(size - rank, other_size - other_rank) + 1) >= size + other_size")
+        .select("id", "size", "other_id", "other_size")
+        .distinct()
+    )

@@ -5,70 +5,57 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.scale import SIMILARITY_DECIMALS, rounded
 from reelwise.operators.hubs import Hubs
-from reelwise.operators.joins import hash_join, rows_matching
 from reelwise.operators.nearest import Wanted, nearest
-from reelwise.operators.products import as_other
+from reelwise.operators.products import VectorJoin, terms_of_pairs
 from reelwise.operators.ranking import top_n
-from reelwise.operators.tiles import tiled_join
-from reelwise.workspace import materialize
+from reelwise.workspace import Steps, materialize, materialize_measuring
 
-FIRST_RATERS_PER_MOVIE = 500
-MIN_SAVING = 3
-CANDIDATES_PER_NEIGHBOUR = 4
+FIRST_CANDIDATES_PER_NEIGHBOUR = 3
+INDEXED_PER_CANDIDATE = 3
+DEEPENING = 3
 N_AUDITED_USERS = 500
 
 
 def probable_nearest(vectors: DataFrame, k: int, min_recall: float = 0.95) -> DataFrame:
     """``id, other_id, sim, rank``: nearly each vector's ``k`` best matches with a positive cosine.
 
-    Only a movie's strongest opinions are indexed, since they make the large similarities. The
-    work is then linear in the ratings, however popular the movies are. Recall is measured
-    against an exact search for a sample, and the index deepens until it reaches ``min_recall``.
-    Where cutting the index would save little, the exact search is run instead.
+    Only a movie's strongest likes and dislikes are indexed, since they make the large similarities.
+    The work is then linear in the ratings, however popular the movies are. Recall is measured
+    against an exact search for a sample, and the search deepens until it reaches ``min_recall``.
     """
-    wanted = Wanted(k, positive_only=True)
-    depth, audited = FIRST_RATERS_PER_MOVIE, None
-    while _saving(vectors, depth) >= MIN_SAVING:
-        audited = audited or _exact_for_sample(vectors, wanted)
-        found = materialize(_nearest_by_strongest(vectors, k, depth), "probable-nearest")
-        n_found = found.join(audited, ["id", "other_id"], "left_semi").count()
-        if n_found >= min_recall * audited.count():
+    audit, totals = materialize_measuring(_exact_for_sample(vectors, k), "audit", n="count(*)")
+    depth, tries = FIRST_CANDIDATES_PER_NEIGHBOUR * k, Steps(vectors.sparkSession)
+    while True:
+        with tries.next():
+            found = materialize(_nearest_by_strongest(vectors, k, depth), "probable-nearest")
+        if found.join(audit, ["id", "other_id"], "left_semi").count() >= min_recall * totals["n"]:
             return found
-        depth *= 4
-    return nearest(vectors, vectors, wanted).select("id", "other_id", "sim", "rank")
+        depth *= DEEPENING
 
 
-def _saving(vectors: DataFrame, depth: int) -> float:
-    """How many times fewer terms the cut index gives than the exact search, which skips hubs."""
-    counts = vectors.groupBy("feature").agg(F.expr("double(count(*)) AS n"))
-    ordinary = counts.where(~Hubs.find(vectors, vectors).contain("feature"))
-    return ordinary.selectExpr(f"zeroifnull(sum(n * n) / sum(n * least(n, {depth})))").first()[0]
-
-
-def _exact_for_sample(vectors: DataFrame, wanted: Wanted) -> DataFrame:
-    sample = vectors.select("id").distinct().orderBy(F.xxhash64("id")).limit(N_AUDITED_USERS)
+def _exact_for_sample(vectors: DataFrame, k: int) -> DataFrame:
+    opinionated = vectors.where("weight <> 0").select("id").distinct()
+    sample = opinionated.orderBy(F.xxhash64("id")).limit(N_AUDITED_USERS)
     probes = materialize(vectors.join(F.broadcast(sample), "id", "left_semi"), "audit-sample")
-    return materialize(nearest(probes, vectors, wanted), "audit")
+    return nearest(probes, vectors, Wanted(k, positive_only=True))
 
 
 def _nearest_by_strongest(vectors: DataFrame, k: int, depth: int) -> DataFrame:
-    """Pick candidates by the indexed terms, then add each candidate's terms that were left out."""
-    strongest_first = [F.abs("weight").desc(), "id"]
-    index = materialize(top_n(vectors, ["feature"], strongest_first, depth), "strongest")
-    cut_features = index.where(f"rank = {depth}").select("feature")
-    on_cut_features = rows_matching(vectors, cut_features)
-    left_out = materialize(on_cut_features.join(index, ["id", "feature"], "left_anti"), "weakest")
-
-    candidates = nearest(vectors, index.drop("rank"), Wanted(CANDIDATES_PER_NEIGHBOUR * k))
-    candidates = materialize(candidates.select("id", "other_id", "dot"), "candidate-pairs")
-    missed = hash_join(
-        tiled_join(candidates, as_other(left_out, "feature"), "other_id"),
-        on_cut_features,
-        ["id", "feature"],
-    )
-    exact = (
-        candidates.union(missed.selectExpr("id", "other_id", "weight * other_weight"))
-        .groupBy("id", "other_id")
-        .agg(rounded(F.sum("dot"), SIMILARITY_DECIMALS).alias("sim"))
+    """Pick ``depth`` candidates by their agreement with the index, and compare those in full."""
+    opinions = vectors.where("weight <> 0").withColumn(
+        "feature", F.expr("xxhash64(feature, weight > 0)")
     )
+    by_strength = [F.abs("weight").desc(), "id"]
+    strongest = top_n(opinions, ["feature"], by_strength, INDEXED_PER_CANDIDATE * depth)
+
+    def most_agreeing(terms: DataFrame) -> DataFrame:
+        pairs = terms.where("id <> other_id").groupBy("id", "size", "other_id", "other_size")
+        agreement = rounded(F.expr("sum(weight * other_weight)"), SIMILARITY_DECIMALS)
+        scored = pairs.agg(agreement.alias("sim"))
+        return top_n(scored, ["id"], [F.desc("sim"), "other_id"], depth).drop("sim", "rank")
+
+    join = VectorJoin(opinions, materialize(strongest.drop("rank"), "strongest"), Hubs())
+    candidates = materialize(join.per_probe(most_agreeing), "candidate-pairs")
+    exact = terms_of_pairs(candidates, vectors).groupBy("id", "other_id")
+    exact = exact.agg(rounded(F.sum("product"), SIMILARITY_DECIMALS).alias("sim"))
     return top_n(exact.where("sim > 0"), ["id"], [F.desc("sim"), "other_id"], k)

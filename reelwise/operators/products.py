@@ -6,15 +6,18 @@ feature is a movie; for movie similarity the two swap places.
 """
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from reelwise.operators.hubs import Hubs
-from reelwise.operators.joins import pruned_for, rows_matching
-from reelwise.operators.tiles import TiledJoin
+from reelwise.operators.joins import attach, hash_join, pruned_for, rows_matching
+from reelwise.operators.tiles import TiledJoin, tiled_join
+from reelwise.workspace import materialize
 
 MAX_ENTRIES_IN_ONE_TASK = 5_000
+MAX_TERMS_IN_ONE_TASK = 2_000_000
 
 
 def as_other(rows: DataFrame, *kept: str) -> DataFrame:
@@ -22,16 +25,34 @@ def as_other(rows: DataFrame, *kept: str) -> DataFrame:
     return rows.toDF(*[name if name in kept else f"other_{name}" for name in rows.columns])
 
 
+def terms_of_pairs(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Given ``id, size, other_id, other_size`` pairs, each with the ``product`` per common feature.
+
+    The shorter vector is looked up in the longer, so a huge one costs no more than its partners.
+    """
+    sides = pairs.selectExpr(
+        "*",
+        "IF(size <= other_size, id, other_id) AS shorter",
+        "IF(size <= other_size, other_id, id) AS longer",
+    )
+    shorter, longer = (
+        vectors.selectExpr(f"id AS {side}", "feature", f"weight AS {side}_weight")
+        for side in ("shorter", "longer")
+    )
+    found = hash_join(tiled_join(sides, shorter, "shorter"), longer, ["longer", "feature"])
+    return found.selectExpr(*pairs.columns, "shorter_weight * longer_weight AS product")
+
+
 class VectorJoin:
     """Brings each *probe* vector together with the *index* vectors that it overlaps.
 
-    With ``set_hubs_aside``, pairs that share nothing but hubs are left out, for the caller to
-    handle in bulk through ``probe_profiles`` and ``index_profiles``. The pairs that are produced
-    are always exact, hubs included.
+    Pairs that share nothing but ``hubs`` are left out, for the caller to handle in bulk through
+    ``probe_profiles`` and ``index_profiles``. The hubs are searched for unless they are given. The
+    pairs that are produced are always exact, hubs included.
     """
 
-    def __init__(self, probes: DataFrame, index: DataFrame, set_hubs_aside: bool = True):
-        self.hubs = hubs = Hubs.find(probes, index) if set_hubs_aside else Hubs()
+    def __init__(self, probes: DataFrame, index: DataFrame, hubs: Hubs | None = None):
+        self.hubs = hubs = Hubs.find(probes, index) if hubs is None else hubs
         self.probe_profiles = self.index_profiles = None
         if hubs:
             is_self_join = probes is index
@@ -50,46 +71,57 @@ class VectorJoin:
     def per_probe(self, work: Callable[[DataFrame], DataFrame], *more: TiledJoin) -> DataFrame:
         """Apply ``work`` to the *terms*: each probe entry with each index entry of its feature.
 
-        Terms far outnumber ratings. Those of a short probe arise in one task, where ``work`` can
-        sum and rank them without a shuffle. A long probe would swamp a task, so its terms stay
-        spread out. ``more`` joins of ``id, size`` rows add their rows to the terms.
+        Terms far outnumber ratings. Those of a probe arise in one task, where ``work`` can sum and
+        rank them without a shuffle. A probe with very many entries or terms would swamp a task, so
+        its terms stay spread out. ``more`` joins of ``id, size`` rows add their rows to the terms.
         """
-
-        def terms(lengths: str, gather_by: str | None) -> DataFrame:
-            rows = self._tiles.rows(self._tiles.left.where(lengths), gather_by)
-            for join in more:
-                added = join.rows(join.left.where(lengths), gather_by)
-                rows = rows.unionByName(added, allowMissingColumns=True)
+        joins = [self._tiles, *more]
+        # Rows that are gathered into as many tasks stay where they are when they are united.
+        for join in joins:
+            join.n_tasks = max(each.n_tasks for each in joins)
+        found = [join.prolific("id", MAX_TERMS_IN_ONE_TASK) for join in joins]
+        is_long, marks = f"size > {MAX_ENTRIES_IN_ONE_TASK}", {}
+        if prolific := [ids for ids in found if ids is not None]:
+            ids = reduce(DataFrame.union, prolific).distinct().withColumn("prolific", F.lit(True))
+            is_long, marks = f"{is_long} OR prolific IS NOT NULL", {"id": materialize(ids, "ids")}
+
+        def terms(chosen: str, gather_by: str | None) -> DataFrame:
+            lefts = [attach(join.left, **marks).where(chosen).drop("prolific") for join in joins]
+            rows, *added = (join.rows(left, gather_by) for join, left in zip(joins, lefts))
+            for part in added:
+                rows = rows.unionByName(part, allowMissingColumns=True)
             return rows
 
-        short = terms(f"size <= {MAX_ENTRIES_IN_ONE_TASK}", gather_by="id")
-        long = terms(f"size > {MAX_ENTRIES_IN_ONE_TASK}", gather_by=None)
-        return work(short).union(work(long))
+        return work(terms(f"NOT ({is_long})", gather_by="id")).union(work(terms(is_long, None)))
 
     def spread_terms(self, ids: DataFrame | None = None) -> DataFrame:
         """The terms of all probes or of those in ``ids``, for probes too few to fill the tasks."""
         probes = self._tiles.left
         return self._tiles.rows(probes if ids is None else rows_matching(probes, ids.select("id")))
 
-    def sum_terms(self, terms: DataFrame) -> DataFrame:
+    def sum_terms(self, terms: DataFrame, **more: str) -> DataFrame:
         """``id, other_id, dot, n_common, n_either, hub_dot, hub_common`` for each pair of terms.
 
-        The last two are the hubs' part of ``dot`` and ``n_common``. A term without weights only
-        makes its pair appear.
+        The last two are the hubs' part of ``dot`` and ``n_common``, and ``more`` SQL aggregates may
+        follow. A term without weights only makes its pair appear.
         """
-        sums = terms.groupBy("id", "other_id").agg(
-            F.expr("coalesce(sum(weight * other_weight), 0) AS plain_dot"),
-            F.expr("count(weight) AS plain_common"),
-            F.expr("max(size + other_size) AS n_entries"),
-            F.expr(f"max({self.hubs.dot})" if self.hubs else "0D").alias("hub_dot"),
-            F.expr(f"max({self.hubs.n_common})" if self.hubs else "0").alias("hub_common"),
-        )
-        return sums.selectExpr(
-            "id",
-            "other_id",
-            "plain_dot + hub_dot AS dot",
-            "plain_common + hub_common AS n_common",
-            "n_entries - plain_common - hub_common AS n_either",
-            "hub_dot",
-            "hub_common",
+        columns = self._products(F.expr) | {name: F.expr(sql) for name, sql in more.items()}
+        return terms.groupBy("id", "other_id").agg(
+            *[value.alias(name) for name, value in columns.items()]
         )
+
+    def with_products(self, rows: DataFrame, pair: WindowSpec) -> DataFrame:
+        """Terms and other rows, each with the columns of ``sum_terms`` for its ``pair``."""
+        return rows.withColumns(self._products(lambda sql: F.expr(sql).over(pair)))
+
+    def _products(self, total: Callable[[str], Column]) -> dict[str, Column]:
+        hub_dot = total(f"max({self.hubs.dot})") if self.hubs else F.lit(0.0)
+        hub_common = total(f"max({self.hubs.n_common})") if self.hubs else F.lit(0)
+        n_common = total("count(weight)") + hub_common
+        return {
+            "dot": F.zeroifnull(total("sum(weight * other_weight)")) + hub_dot,
+            "n_common": n_common,
+            "n_either": total("max(size + other_size)") - n_common,
+            "hub_dot": hub_dot,
+            "hub_common": hub_common,
+        }

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.scale import SIMILARITY_DECIMALS, rounded
 from reelwise.operators.deviations import Tastes
+from reelwise.operators.hubs import Hubs
 from reelwise.operators.joins import AddTotals, within_groups
 from reelwise.operators.nearest import Wanted, nearest
 from reelwise.operators.products import VectorJoin
@@ -27,7 +28,7 @@ def cosine_pairs(tastes: Tastes) -> DataFrame:
     """``user_a <= user_b, sim, n_common`` for every pair with a non-zero adjusted cosine."""
     vectors = tastes.user_vectors()
     return (
-        VectorJoin(vectors, vectors, set_hubs_aside=False)
+        VectorJoin(vectors, vectors, Hubs())
         .products("id <= other_id")
         .withColumn("sim", rounded("dot", SIMILARITY_DECIMALS))
         .where("sim <> 0")
@@ -38,7 +39,7 @@ def cosine_pairs(tastes: Tastes) -> DataFrame:
 def jaccard_pairs(ratings: DataFrame) -> DataFrame:
     """``user_a < user_b, n_common, n_union, sim`` for every pair that shares a movie."""
     sets = movie_sets(ratings)
-    pairs = VectorJoin(sets, sets, set_hubs_aside=False).products("id < other_id")
+    pairs = VectorJoin(sets, sets, Hubs()).products("id < other_id")
     return pairs.selectExpr(
         "id AS user_a",
         "other_id AS user_b",
@@ -50,7 +51,7 @@ def jaccard_pairs(ratings: DataFrame) -> DataFrame:
 
 def similarities_of(tastes: Tastes, users: DataFrame) -> DataFrame:
     """Each of ``users`` with everyone who shares a movie, by both measures, ranked by cosine."""
-    join = VectorJoin(tastes.user_vectors(users), tastes.user_vectors(), set_hubs_aside=False)
+    join = VectorJoin(tastes.user_vectors(users), tastes.user_vectors(), Hubs())
     pairs = join.sum_terms(join.spread_terms().where("id <> other_id")).select(
         F.col("id").alias("user_id"),
         "other_id",

@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.operators.joins import attach
+from reelwise.operators.joins import attach, look_up
 from reelwise.sizing import MAX_WAVES, fits_broadcast, task_count, waves_needed
 from reelwise.workspace import materialize_measuring
 
@@ -32,7 +32,7 @@ class TiledJoin:
         self._is_broadcast = fits_broadcast(right)
         n_tasks = task_count(left, right)
         waves = waves_needed(right, n_tasks, STORED_BYTES_PER_TASK)
-        self._n_tasks = n_tasks * min(waves, MAX_WAVES)
+        self.n_tasks = n_tasks * min(waves, MAX_WAVES)
 
     def rows(self, left: DataFrame | None = None, gather_by: str | None = None) -> DataFrame:
         """The joined rows of the whole left side, or of its subset ``left``.
@@ -43,14 +43,24 @@ class TiledJoin:
         left = self.left if left is None else left
 
         def gathered(rows: DataFrame) -> DataFrame:
-            return rows.repartition(self._n_tasks, gather_by).sortWithinPartitions(gather_by)
+            return rows.repartition(self.n_tasks, gather_by).sortWithinPartitions(gather_by)
 
         if self._is_broadcast:
-            left = gathered(left) if gather_by else left.repartition(self._n_tasks, *left.columns)
+            left = gathered(left) if gather_by else left.repartition(self.n_tasks, *left.columns)
             return left.join(F.broadcast(self._right), self._on)
         packed = self._with_strips(left)
         return _unpack(gathered(packed) if gather_by else packed)
 
+    def prolific(self, column: str, max_rows: int) -> DataFrame | None:
+        """The values of a left column that get over ``max_rows`` from large keys, if any could.
+
+        A right side that is small enough to broadcast bounds every value's rows by itself.
+        """
+        if self._is_broadcast or self._large_keys is None:
+            return None
+        loads = look_up(self.left, self._large_keys, self._on, how="inner").groupBy(column)
+        return loads.agg(F.sum("n_right").alias("n")).where(f"n > {max_rows}").select(column)
+
     @cached_property
     def _large_keys(self) -> DataFrame | None:
         """``n_left, n_right`` of the keys that need more than one tile, if there are any."""
@@ -67,8 +77,8 @@ class TiledJoin:
     def _with_strips(self, left: DataFrame) -> DataFrame:
         """Each left row with each packed right strip of its key."""
         if self._large_keys is None:
-            strips = _pack(self._right.repartition(self._n_tasks, self._on), self._on)
-            return left.repartition(self._n_tasks, self._on).join(strips.hint("merge"), self._on)
+            strips = _pack(self._right.repartition(self.n_tasks, self._on), self._on)
+            return left.repartition(self.n_tasks, self._on).join(strips.hint("merge"), self._on)
 
         tile = [self._on, "_left_strip", "_right_strip"]
         left_tiles = self._in_strips(left, "left", "right").withColumn("_right_strip", _all_faced())
@@ -76,8 +86,8 @@ class TiledJoin:
         strips = _pack(right_rows, self._on, "_right_strip", "_facing")
         right_tiles = strips.withColumn("_left_strip", _all_faced()).drop("_facing")
         return (
-            left_tiles.repartition(self._n_tasks, *tile)
-            .join(right_tiles.repartition(self._n_tasks, *tile).hint("merge"), tile)
+            left_tiles.repartition(self.n_tasks, *tile)
+            .join(right_tiles.repartition(self.n_tasks, *tile).hint("merge"), tile)
             .drop("_facing", "_left_strip", "_right_strip")
         )
 

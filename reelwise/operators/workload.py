@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.scale import SIMILARITY_DECIMALS, rounded
+from reelwise.operators.hubs import Hubs
+from reelwise.operators.joins import rows_matching, rows_not_matching
 from reelwise.operators.products import VectorJoin, as_other
 from reelwise.operators.ranking import rank_all
 from reelwise.operators.similarity import movie_sets
@@ -32,14 +34,15 @@ def cost_by_movie(ratings: DataFrame) -> DataFrame:
     return ranked.withColumn("running_share", share).drop("so_far")
 
 
-def pair_census(vectors: DataFrame, join: VectorJoin, pairs: DataFrame) -> DataFrame:
+def pair_census(vectors: DataFrame, join: VectorJoin) -> DataFrame:
     """All unordered pairs of vectors, self-pairs and strangers included, counted by overlap.
 
-    ``pairs`` are the products with ``id <= other_id`` of the vectors' ``join`` with themselves.
-    The result has ``n_common, n_pairs, n_self_pairs, n_nonzero``, one row per overlap that
-    occurs. Strangers are never listed: they are what remains of all U * (U + 1) / 2 pairs.
+    ``join`` is that of the vectors with themselves. The result has a row of ``n_common, n_pairs,
+    n_self_pairs, n_nonzero`` for each overlap that occurs.
+
+    Strangers are never listed: they are what remains of all U * (U + 1) / 2 pairs.
     """
-    others = pairs.where("id <> other_id")
+    others = join.products("id < other_id")
     own = vectors.groupBy("id").agg(
         F.expr("count(*) AS n_common"), F.expr("sum(weight * weight) AS dot")
     )
@@ -116,7 +119,7 @@ def overlap_histogram(ratings: DataFrame) -> DataFrame:
     """How many user pairs share each number of movies, and which share of all pairs they are."""
     sets = movie_sets(ratings)
     join = VectorJoin(sets, sets)
-    census = pair_census(sets, join, join.products("id < other_id"))
+    census = pair_census(sets, join)
     # The window holds one row per distinct overlap, far fewer than there are movies.
     return census.selectExpr(
         "n_common", "n_pairs", "n_self_pairs", "n_pairs / sum(n_pairs) OVER () AS share"
@@ -137,18 +140,39 @@ def census_summary(census: DataFrame) -> DataFrame:
     )
 
 
-def similarity_sizes(vectors: DataFrame) -> DataFrame:
+def similarity_sizes(vectors: DataFrame, hubs: Hubs | None = None) -> DataFrame:
     """The ``census_summary`` of a set of vectors, without storing any pair."""
-    join = VectorJoin(vectors, vectors)
-    return census_summary(pair_census(vectors, join, join.products("id < other_id")))
+    join = VectorJoin(vectors, vectors, hubs)
+    return census_summary(pair_census(vectors, join))
 
 
 def neighbour_storage(
     neighbours: DataFrame, ks: Sequence[int], ram_bytes: int = RAM_BYTES
 ) -> DataFrame:
     """``k, stored_bytes, users_in_ram`` for each neighbourhood size."""
-    sizes = ", ".join(f"{k}L, count_if(rank <= {k})" for k in ks)
-    return neighbours.selectExpr(f"stack({len(ks)}, {sizes}) AS (k, n_stored)").selectExpr(
+    return _storage(neighbours, {k: f"count_if(rank <= {k})" for k in ks}, ram_bytes)
+
+
+def foreseen_storage(
+    ratings: DataFrame, ks: Sequence[int], ram_bytes: int = RAM_BYTES
+) -> DataFrame:
+    """``neighbour_storage`` without any search: a user has k neighbours, or all their co-raters.
+
+    Who rated a movie with enough raters has a full list, so only smaller movies are ever paired.
+    """
+    sets = movie_sets(ratings).drop("weight")
+    popular = sets.groupBy("feature").count().where(f"count > {max(ks)}").select("feature")
+    full = materialize(rows_matching(sets, popular).select("id").distinct(), "full-lists")
+    counted = VectorJoin(rows_not_matching(sets, full), sets, Hubs()).per_probe(
+        lambda terms: terms.groupBy("id").agg(F.expr("count(DISTINCT other_id) - 1 AS n"))
+    )
+    co_raters = counted.union(full.withColumn("n", F.lit(max(ks))))
+    return _storage(co_raters, {k: f"zeroifnull(sum(least(n, {k})))" for k in ks}, ram_bytes)
+
+
+def _storage(rows: DataFrame, n_stored: dict[int, str], ram_bytes: int) -> DataFrame:
+    sizes = ", ".join(f"{k}L, {aggregate}" for k, aggregate in n_stored.items())
+    return rows.selectExpr(f"stack({len(n_stored)}, {sizes}) AS (k, n_stored)").selectExpr(
         "k",
         f"n_stored * {BYTES_PER_SIMILARITY} AS stored_bytes",
         f"{ram_bytes}L DIV nullifzero({BYTES_PER_NEIGHBOUR_IN_RAM} * k) AS users_in_ram",

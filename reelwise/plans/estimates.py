@@ -1,4 +1,4 @@
-"""Approximate answers, for when the exact ones cost too much."""
+"""Answers for when the full computation costs too much."""
 
 from pyspark.sql import DataFrame, SparkSession
 

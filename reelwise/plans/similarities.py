@@ -75,8 +75,7 @@ def similarity_workload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knn_storage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes that each neighbourhood size takes, and how many users would fit into memory."""
-    model = NeighbourModel.fit(Tastes.fit(read_ratings(spark, data_dir)), max(SWEEP_KS))
-    return workload.neighbour_storage(model.neighbours, SWEEP_KS)
+    return workload.foreseen_storage(read_ratings(spark, data_dir), SWEEP_KS)
 
 
 def neighbour_influence(spark: SparkSession, data_dir: str) -> DataFrame:
