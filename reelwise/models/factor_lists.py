@@ -1,18 +1,19 @@
 """Exact recommendation lists from the factor model, without scoring all movies for all users.
 
-Users are clustered into cells by their factors. Each first scores the favourite movies of their
-cell's centre, which gives a *floor*: a prediction that their list is sure to reach. For a user p
-in the cell of c, a movie q and any pivot z,
+Users are split into a tree of cells by their factors, which deepens with their number. At each
+level they score the favourite movies of their cell's centre, which raises their *floor*: a score
+that their list is sure to reach. For a user p in a box with centre c and half widths h, a movie q
+and any pivot z,
 
-    p.q = c.q + (p - c).z + (p - c).(q - z),  where the last term is at most |p - c| |q - z|.
+    p.q = c.q + (p - c).z + (p - c).(q - z),  where the last term is at most h.|q - z|.
 
-With the favourites' mean as the pivot, this rules out nearly all movies for whole groups of users
-at once. Only the rest is scored.
+With the favourites' mean as the pivot, each cell drops from its parent's shortlist the movies that
+can't reach the floor of any of its users. Users score only the shortlist of their leaf.
 """
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.scale import PREDICTION_DECIMALS, clamped
@@ -21,13 +22,11 @@ from reelwise.operators.joins import attach
 from reelwise.operators.ranking import top_n
 from reelwise.operators.shortlists import LIST_LENGTH, LISTS_SCHEMA, best_per_user
 from reelwise.operators.tiles import tiled_join
-from reelwise.sizing import task_count
-from reelwise.workspace import materialize
+from reelwise.workspace import Steps, materialize
 
-N_CELLS = 32
+SPLITS_PER_LEVEL = 3
+USERS_PER_LEAF = 2
 SPARE_FAVOURITES = 27
-# Users of a cell share a shortlist if their distances and their floors agree to this step.
-GROUPING_STEP = 0.1
 
 _ROUNDING = 2 * 10.0**-PREDICTION_DECIMALS
 _MOVIE = ("movie_id", "movie_bias", "movie_factors")
@@ -42,87 +41,101 @@ def recommend(
     """
     if model.mean is None:
         return catalogue.sparkSession.createDataFrame([], LISTS_SCHEMA)
-    n_factors = model.settings.n_factors
-    affinity = dot_product("user_factors", "movie_factors", n_factors)
-    prediction = F.expr(f"{model.mean}D + user_bias + movie_bias + {affinity}")
-
-    def best_of(candidates: DataFrame) -> DataFrame:
-        scored = candidates.select("user_id", "movie_id", prediction.alias("prediction"))
-        return best_per_user(scored.join(rated, ["user_id", "movie_id"], "left_anti"), n)
-
-    users, centres = _users_in_cells(model)
-    by_centres = _scored_by_centres(model, catalogue, centres)
-    favourites = top_n(by_centres, ["cell"], [F.desc("score"), "movie_id"], n + SPARE_FAVOURITES)
-    favourites = materialize(favourites.select("cell", *_MOVIE), "favourites")
-    floors = best_of(tiled_join(users.drop("centre"), favourites, "cell")).where(f"rank = {n}")
-
-    means = ", ".join(f"avg(movie_factors[{place}])" for place in range(n_factors))
-    pivots = favourites.groupBy("cell").agg(F.expr(f"array({means}) AS pivot"))
-    readers = materialize(_in_groups(model, attach(users, cell=pivots), floors), "user-groups")
-    shortlists = _shortlists(readers, attach(by_centres, cell=pivots), n_factors)
-    candidates = tiled_join(readers, materialize(shortlists, "shortlists"), "shortlist")
-    lists = best_of(candidates.where(prediction >= F.col("floor")))
-    return lists.select("user_id", "rank", "movie_id", clamped("prediction").alias("prediction"))
-
-
-def _distance(left: str, right: str, n_factors: int) -> str:
-    gaps = [f"({left}[{place}] - {right}[{place}])" for place in range(n_factors)]
-    return f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)})"
-
-
-def _users_in_cells(model: FactorModel) -> tuple[DataFrame, Column]:
-    """The model's users with their ``cell`` and its ``centre``, and the array of all centres."""
-    points = model.users.withColumn("features", array_to_vector("user_factors"))
-    clustering = KMeans(k=N_CELLS, maxIter=5, initMode="random", predictionCol="cell", seed=0)
-    cells = clustering.fit(points)
-    arrays = [f"array({', '.join(f'{x}D' for x in centre)})" for centre in cells.clusterCenters()]
-    centres = F.expr(f"array({', '.join(arrays)})")
-    users = materialize(cells.transform(points).drop("features"), "user-cells")
-    return users.withColumn("centre", centres[F.col("cell")]), centres
-
-
-def _scored_by_centres(model: FactorModel, catalogue: DataFrame, centres: Column) -> DataFrame:
-    """Each catalogue movie with its ``score`` for the centre of each ``cell``."""
-    n_factors = model.settings.n_factors
-    movies = catalogue.join(model.movies, "movie_id", "left").selectExpr(
-        "movie_id",
-        "zeroifnull(movie_bias) AS movie_bias",
-        f"coalesce(movie_factors, array_repeat(0D, {n_factors})) AS movie_factors",
-    )
-    score = f"movie_bias + {dot_product('centre', 'movie_factors', n_factors)} AS score"
-    return (
-        movies.repartition(task_count(catalogue), "movie_id")
-        .select("*", F.posexplode(centres).alias("cell", "centre"))
-        .selectExpr("cell", *_MOVIE, score)
-    )
-
-
-def _in_groups(model: FactorModel, users: DataFrame, floors: DataFrame) -> DataFrame:
-    """Users with their ``floor``, the ``bar`` that it sets for c.q plus the bound, and their group.
-
-    Who has rated nearly all favourites has no floor, and is scored against the whole catalogue.
-    """
-    n_factors = model.settings.n_factors
-    at_pivot = [dot_product(vector, "pivot", n_factors) for vector in ("user_factors", "centre")]
-    return users.join(floors, "user_id", "left").selectExpr(
-        *model.users.columns,
-        "cell",
-        f"coalesce(prediction - {_ROUNDING}, double('-inf')) AS floor",
-        f"floor - {model.mean}D - user_bias - ({at_pivot[0]}) + {at_pivot[1]} AS bar",
-        f"{_distance('user_factors', 'centre', n_factors)} AS radius",
-        f"concat_ws(':', cell, rint(radius / {GROUPING_STEP}), rint(bar / {GROUPING_STEP}))"
-        " AS shortlist",
+    scored = candidates(model, catalogue, rated, n).selectExpr(
+        "user_id", "movie_id", f"{model.mean}D + user_bias + score AS prediction"
     )
+    lists = best_per_user(scored, n)
+    return lists.select("user_id", "rank", "movie_id", clamped("prediction").alias("prediction"))
 
 
-def _shortlists(readers: DataFrame, by_centres: DataFrame, n_factors: int) -> DataFrame:
-    """For each group of users, the movies that may reach the floor of one of them."""
-    groups = readers.groupBy("cell", "shortlist").agg(
-        F.min("bar").alias("bar"), F.max("radius").alias("radius")
-    )
-    reach = F.expr(_distance("movie_factors", "pivot", n_factors))
-    return (
-        attach(by_centres.withColumn("reach", reach), cell=materialize(groups, "groups"))
-        .where("score + radius * reach >= bar")
-        .select("shortlist", *_MOVIE)
-    )
+def candidates(model: FactorModel, catalogue: DataFrame, rated: DataFrame, n: int) -> DataFrame:
+    """Users with the ``score`` of unrated movies that include their ``n`` best."""
+    tree, levels = _Tree(model.settings.n_factors, rated, n), Steps(catalogue.sparkSession)
+    with levels.next():
+        shortlists = materialize(tree.root(catalogue, model.movies), "shortlists")
+        users = model.users.selectExpr("*", "0L AS cell", "double('-inf') AS floor")
+        users = materialize(users, "user-cells")
+    for level in range(round(math.log2(users.count() / USERS_PER_LEAF) / SPLITS_PER_LEVEL)):
+        with levels.next():
+            users, shortlists = tree.narrowed(tree.in_finer_cells(users, level), shortlists)
+    return tree.scored(users, shortlists)
+
+
+class _Tree:
+    """The steps from one level of cells to the next. Scores leave out the user's own bias."""
+
+    def __init__(self, n_factors: int, rated: DataFrame, n: int):
+        self._n_factors, self._rated, self._n = n_factors, rated.select("user_id", "movie_id"), n
+
+    def root(self, catalogue: DataFrame, movies: DataFrame) -> DataFrame:
+        """The catalogue. Movies that nobody has rated all tie, so only the first few can matter."""
+        known = movies.select("movie_id").union(self._rated.select("movie_id")).distinct()
+        ids = catalogue.select("movie_id")
+        untouched = ids.join(known, "movie_id", "left_anti").orderBy("movie_id").limit(self._n)
+        eligible = ids.join(known, "movie_id", "left_semi").union(untouched)
+        return eligible.join(movies, "movie_id", "left").selectExpr(
+            "movie_id",
+            "zeroifnull(movie_bias) AS movie_bias",
+            f"coalesce(movie_factors, array_repeat(0D, {self._n_factors})) AS movie_factors",
+            "0L AS cell",
+        )
+
+    def in_finer_cells(self, users: DataFrame, level: int) -> DataFrame:
+        """Split each cell at its mean in the next few factors."""
+        means = users.groupBy("cell").agg(F.expr(f"{self._array('avg(user_factors[#])')} AS mean"))
+        cell = "cell"
+        for split in range(level * SPLITS_PER_LEVEL, (level + 1) * SPLITS_PER_LEVEL):
+            place = split % self._n_factors
+            cell = f"2 * ({cell}) + int(user_factors[{place}] > mean[{place}])"
+        placed = attach(users, cell=means).withColumn("cell", F.expr(cell))
+        return materialize(placed.select(*users.columns), "user-cells")
+
+    def narrowed(self, users: DataFrame, of_parents: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The users with raised floors, and the shortlists of their cells."""
+        high, low = "max(user_factors[#])", "min(user_factors[#])"
+        box = [
+            F.expr(f"{self._array(f'({high} + {low}) / 2')} AS centre"),
+            F.expr(f"{self._array(f'({high} - {low}) / 2')} AS reach"),
+            F.expr(f"shiftright(cell, {SPLITS_PER_LEVEL}) AS parent"),
+        ]
+        inherited = of_parents.withColumnRenamed("cell", "parent")
+        at_centre = F.expr(f"movie_bias + {self._dot('centre', 'movie_factors')}")
+        offered = tiled_join(users.groupBy("cell").agg(*box), inherited, "parent")
+        order = [at_centre.desc(), "movie_id"]
+        favourites = top_n(offered, ["cell"], order, self._n + SPARE_FAVOURITES)
+        raised = self._with_floors(users, materialize(favourites["cell", *_MOVIE], "favourites"))
+
+        lowest = F.expr(f"min(floor - ({self._dot('user_factors', 'pivot')})) AS bar")
+        bars = materialize(raised.groupBy("cell", "pivot").agg(*box, lowest), "bars")
+        slack = " + ".join(self._each("reach[#] * abs(movie_factors[#] - pivot[#])"))
+        bound = at_centre + F.expr(f"{slack} - ({self._dot('centre', 'pivot')}) + {_ROUNDING}")
+        kept = tiled_join(bars, inherited, "parent").where(bound >= F.col("bar"))
+        return raised.drop("pivot"), materialize(kept.select(*_MOVIE, "cell"), "shortlists")
+
+    def scored(self, users: DataFrame, movies: DataFrame) -> DataFrame:
+        """Each user with the ``score`` of their cell's movies that they haven't rated."""
+        score = f"movie_bias + {self._dot('user_factors', 'movie_factors')} AS score"
+        met = tiled_join(users, movies, "cell")
+        scores = met.selectExpr("user_id", "user_bias", "movie_id", score)
+        return scores.join(self._rated, ["user_id", "movie_id"], "left_anti")
+
+    def _with_floors(self, users: DataFrame, favourites: DataFrame) -> DataFrame:
+        """Users with their cell's ``pivot``. Who has too few favourites left keeps their floor."""
+        best = top_n(self.scored(users, favourites), ["user_id"], [F.desc("score")], self._n)
+        floors = best.where(f"rank = {self._n}").select("user_id", "score")
+        pivot = F.expr(f"{self._array('avg(movie_factors[#])')} AS pivot")
+        placed = attach(users, cell=materialize(favourites.groupBy("cell").agg(pivot), "pivots"))
+        raised = placed.join(floors, "user_id", "left").withColumn(
+            "floor", F.greatest("floor", "score")
+        )
+        return materialize(raised.drop("score"), "user-cells")
+
+    def _dot(self, left: str, right: str) -> str:
+        return dot_product(left, right, self._n_factors)
+
+    def _each(self, template: str) -> list[str]:
+        """SQL for each factor, with its number in place of every ``#``."""
+        return [template.replace("#", str(place)) for place in range(self._n_factors)]
+
+    def _array(self, template: str) -> str:
+        return f"array({', '.join(self._each(template))})"
