@@ -12,6 +12,10 @@ from reelwise.jobs.intake import INPUT_NAMES, InputError, Intake
 from reelwise.plans.index import all_queries
 from reelwise.session import build_session
 from reelwise.sources.sinks import write_output
+from reelwise.sources.storage import is_file, read_bytes
+from reelwise.workspace import scratch_folder
+
+PRINTED_LISTS = 20
 
 JOBS = (
     reports.rating_statistics,
@@ -53,15 +57,21 @@ OPTIONS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command, print the first rows of its result, and return the exit status."""
+    """Run one command, print its report or its first rows, and return the exit status."""
     options = vars(_parser().parse_args(arguments))
     command = options.pop("command")
     if "expected_lines" in options:
         options["intake"] = Intake(
             options.pop("strict"), dict(options.pop("expected_lines")), options.pop("quarantine")
         )
+    spark = build_session()
     try:
-        command(build_session(), **options).show(truncate=60)
+        if "report_path" in options:
+            path = options["report_path"] or f"{scratch_folder(spark, 'report')}/report"
+            command(spark, **options | {"report_path": path})
+            print(_report_text(spark, path))
+        else:
+            command(spark, **options).show(truncate=60)
     except InputError as error:
         print(error, file=sys.stderr)
         return 1
@@ -79,6 +89,14 @@ def run_query(
     return write_output(result, output) if output else result
 
 
+def _report_text(spark: SparkSession, path: str) -> str:
+    """A JSON report, or the first records of a folder of JSON lines as an array."""
+    if is_file(spark, path):
+        return read_bytes(spark, path).decode().rstrip()
+    records = ",\n".join(row.value for row in spark.read.text(path).take(PRINTED_LISTS))
+    return f"[\n{records}\n]"
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("reelwise", description="Rating analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")

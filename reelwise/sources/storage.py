@@ -52,6 +52,16 @@ def hidden_beside(path: str, purpose: str) -> str:
     return f"{parent}{slash}.{name}-{uuid.uuid4().hex}-{purpose}"
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of one small file."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Make ``content`` that of the single file at ``path``. Readers see all of it or none."""
     file_system, location = _resolve(spark, path)
