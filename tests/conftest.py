@@ -33,16 +33,28 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+def provided(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
+@pytest.fixture(scope="session")
+def dirty_dir() -> str:
+    """The provided folder with nulls and repeats, or the smallest one where there is none."""
+    return provided("odd" if os.path.isdir(provided("odd")) else "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest of the provided data folders."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return provided("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """A provided data folder that is large enough for estimates to be inexact."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return provided("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -58,6 +58,8 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
         patch.setattr(tiles, "TILE_ROWS", 16)
         patch.setattr(hubs, "MIN_HUB_VECTORS", 40)
         patch.setattr(products, "MAX_ENTRIES_IN_ONE_TASK", 20)
+        patch.setattr(products, "MAX_TERMS_IN_ONE_TASK", 100)
+        patch.setattr(neighbour_lists, "MAX_TERMS_IN_ONE_TASK", 100)
         patch.setattr(deviations, "MANY_RATERS", 20)
         patch.setattr(neighbour_lists, "CATCH_ALL_MIN_MOVIES", 20)
         patch.setattr(random_walk, "WALKS_PER_ROW", 2)
@@ -68,6 +70,20 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@contextmanager
+def compiling(spark: SparkSession) -> Iterator[None]:
+    """Turn code generation back on, as it is in production."""
+    settings = {"spark.sql.codegen.wholeStage": "true", "spark.sql.codegen.factoryMode": "FALLBACK"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 
@@ -80,7 +96,7 @@ def stopping_at(*table_paths: str) -> Iterator[None]:
     def write_or_stop(table: VersionedTable, *arguments) -> None:
         write(table, *arguments)
         if table.path.endswith(table_paths):
-            max(Path(table.path).glob("*/_SUCCESS")).unlink()
+            max(Path(table.path).rglob("_SUCCESS")).unlink()
             raise Stopped(table.path)
 
     with pytest.MonkeyPatch.context() as patch:

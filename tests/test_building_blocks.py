@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelwise.operators import joins, shortlists
 from reelwise.operators.evaluation import least_squares_blend
 from reelwise.operators.graph import smallest_connected
-from reelwise.operators.hubs import Hubs
+from reelwise.operators.hubs import MAX_HUBS, Hubs
 from reelwise.operators.nearest import Wanted, nearest
 from reelwise.operators.products import VectorJoin
 from reelwise.operators.ranking import rank_all, top_n
@@ -46,10 +46,16 @@ def entries_of(spark, present: np.ndarray, weights: np.ndarray):
 
 @pytest.mark.parametrize(
     ("n_hubs", "wanted"),
-    [(1, Wanted(12)), (4, Wanted(3)), (4, Wanted(5, min_common=3, positive_only=True))],
+    [
+        (1, Wanted(12)),
+        (4, Wanted(3)),
+        (4, Wanted(5, min_common=3, positive_only=True)),
+        (40, Wanted(3)),
+    ],
 )
 def test_the_search_around_hubs_is_exact(spark, n_hubs, wanted):
-    present, weights = vectors_with_hubs(n_hubs)
+    n_vectors = 300 if n_hubs <= MAX_HUBS else 60
+    present, weights = (part[:n_vectors] for part in vectors_with_hubs(n_hubs))
     sims, common = (weights @ weights.T).round(10), present.astype(int) @ present.T
     expected = []
     for row in range(len(sims)):
@@ -61,7 +67,7 @@ def test_the_search_around_hubs_is_exact(spark, n_hubs, wanted):
 
     entries = entries_of(spark, present, weights)
     with as_if_huge(spark):
-        assert len(Hubs.find(entries, entries)) == n_hubs
+        assert len(Hubs.find(entries, entries)) == min(n_hubs, MAX_HUBS)
         found = nearest(entries, entries, wanted).select("id", "rank", "other_id", "sim")
         assert_same_rows(found, expected)
 
@@ -74,6 +80,13 @@ def test_the_raters_of_a_blockbuster_are_not_paired_up(spark):
     assert_same_rows(pairs.groupBy("dot", "n_common").count(), [(0.5, 2, 25_000)])
 
 
+def test_a_short_probe_with_very_many_terms_is_spread_over_the_tasks(spark):
+    index = spark.range(600).selectExpr("id", "id % 2 AS feature", "1D AS weight", "1L AS size")
+    with as_if_huge(spark):
+        terms = VectorJoin(index.where("id = 0"), index, Hubs()).per_probe(lambda rows: rows)
+        assert terms.count() == 300 and largest_task_share(terms) < 0.6
+
+
 def test_a_crowd_of_equal_vectors_is_not_paired_up(spark):
     entries = spark.range(20_000).selectExpr(
         "id", "explode(array(1L, 2L, 3L, 4L)) AS feature", "0.5D AS weight", "4L AS size"

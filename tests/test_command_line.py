@@ -83,6 +83,23 @@ def test_neighbourhood_report_takes_other_sizes_and_another_baseline(files):
     assert report["lowest_better_k"] == 2
 
 
+def test_the_report_is_printed_with_the_margin_of_the_winning_size(files, capsys):
+    run(files, "knn-evaluation --train @train.tsv --test @test.tsv --k 1 2 --baseline-mae 1.1")
+    printed = json.loads(capsys.readouterr().out)
+    assert printed["lowest_better_minus_baseline"] == pytest.approx(-0.1)
+
+
+def test_each_file_without_an_owner_is_a_user_of_its_own(files, capsys):
+    (files / "sent").mkdir()
+    other = "4,Meadow,5\n3,Quarry,1\n1,Lantern,\n"
+    for name, text in {"ash.csv": PERSONAL, "birch.csv": other, "5.csv": other}.items():
+        (files / "sent" / name).write_text(text)
+    run(files, "baseline-recommendations --ratings @train.tsv --personal @sent")
+    printed = json.loads(capsys.readouterr().out)
+    lists = {each["user_id"]: {movie["movie_id"] for movie in each["movies"]} for each in printed}
+    assert lists == {5: {1}, 6: {3, 4}, 7: {1}}
+
+
 def test_a_personal_file_without_an_owner_gets_the_next_free_id(files):
     command = "baseline-recommendations --ratings @train.tsv --personal @personal.csv"
     run(files, f"{command} --report @out")

@@ -5,7 +5,6 @@ import math
 import pytest
 
 from reelwise.models.comparison import estimate_cosine_error
-from reelwise.operators import lookalikes, probable_nearest
 from reelwise.operators.sketches import heavy_raters
 from reelwise.plans import estimates, predictions_sql
 from reelwise.plans import shared_sql as sql
@@ -57,20 +56,15 @@ def test_heavy_raters_among_more_users_than_the_sketch_has_counters(spark):
     assert found[-1].n_total == 400_000
 
 
-@pytest.mark.parametrize("max_bucket_users", [lookalikes.MAX_BUCKET_USERS, 1])
-def test_near_duplicate_users(spark, data_dir, max_bucket_users, monkeypatch):
-    monkeypatch.setattr(lookalikes, "MAX_BUCKET_USERS", max_bucket_users)
+def test_near_duplicate_users(spark, data_dir):
     exact = f"""{SIMILARITIES} SELECT user_id, neighbour_id, n_common, n_common / n_union
                 FROM pairs WHERE user_id < neighbour_id AND 2 * n_common >= n_union"""
     true = set(rows_of(run_sql(data_dir, exact)))
     found = rows_of(estimates.approx_jaccard_pairs(spark, data_dir))
-    assert len(set(found)) == len(found) >= 0.9 * len(true) > 0
-    assert {pair for pair in true if pair[3] == 1} <= set(found) <= true
+    assert sorted(found) == sorted(true) != []
 
 
-def test_probable_neighbours_from_a_cut_index(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(probable_nearest, "FIRST_RATERS_PER_MOVIE", 60)
-    monkeypatch.setattr(probable_nearest, "MIN_SAVING", 1.01)
+def test_probable_neighbours_from_a_cut_index(spark, data_dir):
     exact = f"{SIMILARITIES} SELECT user_id, neighbour_id, sim, rank FROM neighbours WHERE sim > 0"
     true = {row[:2]: row[2:] for row in rows_of(run_sql(data_dir, exact))}
     reported = rows_of(estimates.approx_top_k_neighbours(spark, data_dir))
@@ -87,6 +81,7 @@ def test_cosine_error_is_exact_while_the_sample_holds_every_row(spark, odd_dir):
         assert_same_rows(estimate, run_sql(odd_dir, COSINE_ERROR))
 
 
-def test_cosine_error_from_a_sample(spark, medium_dir):
-    estimate = estimate_cosine_error(*read_fold(spark, medium_dir), n_sampled=2_500)
+@pytest.mark.parametrize("n_sampled", [100, 2_500])
+def test_cosine_error_from_a_sample_that_grows_as_needed(spark, medium_dir, n_sampled):
+    estimate = estimate_cosine_error(*read_fold(spark, medium_dir), n_sampled=n_sampled)
     assert_same_rows(estimate, run_sql(medium_dir, COSINE_ERROR), tolerance=0.02)

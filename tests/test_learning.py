@@ -80,6 +80,34 @@ def test_lists_from_a_stored_factor_model_equal_scoring_everything(spark, odd_di
     assert_same_rows(factor_lists.recommend(model, catalogue, ratings), expected)
 
 
+def test_a_sharded_user_gets_the_solution_of_their_own_equations(spark, patterned_dir, monkeypatch):
+    monkeypatch.setattr(factors, "RATINGS_PER_SHARD", 5)
+    residuals = Residuals.of(read_fold(spark, patterned_dir)[0])
+    model = FactorModel.fit(residuals)
+    movies = {movie: vector for movie, _, vector in rows_of(model.movies)}
+    by_user = residuals.pairs.toArrow().to_pandas().groupby("user_id")
+    for user, _, vector in rows_of(model.users):
+        rated = by_user.get_group(user)
+        design = np.array([movies[movie] for movie in rated.movie_id])
+        normal = design.T @ design + model.settings.regularisation * len(rated) * np.eye(4)
+        assert np.allclose(vector, np.linalg.solve(normal, design.T @ rated.rating))
+
+
+def test_factor_lists_for_a_single_user(spark, tmp_path):
+    data_dir = write_tables(tmp_path, ratings=[(1, 1, 4.0)], movies=[(1, "a"), (2, "b"), (3, "c")])
+    lists = learning.factor_model_recommendations(spark, data_dir)
+    assert_same_rows(lists, [(1, 1, 2, "b", 4.0), (1, 2, 3, "c", 4.0)])
+
+
+def test_later_fits_use_the_tuned_settings(spark, patterned_dir, tmp_path):
+    scores = learning.factor_model_tuning(spark, patterned_dir, str(tmp_path)).collect()
+    best = min(scores, key=lambda row: row.mae)
+    assert [row.chosen for row in scores] == [row == best for row in scores]
+    assert {FactorSettings(*row[:2]) for row in scores} == {*factors.TUNING_GRID, FactorSettings()}
+    learning.factor_model_predictions(spark, patterned_dir, str(tmp_path))
+    assert FactorModel.load(spark, str(tmp_path)).settings == FactorSettings(*best[:2])
+
+
 def test_factor_lists_give_every_user_five_titled_unrated_movies(spark, odd_dir):
     lists = learning.factor_model_recommendations(spark, odd_dir).toArrow().to_pandas()
     ratings = frame(odd_dir, sql.RATINGS)

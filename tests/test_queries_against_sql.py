@@ -6,6 +6,7 @@ from tests.support import (
     QUERIES,
     as_if_huge,
     assert_matches_sql,
+    compiling,
     run_queries,
     sql_of,
     write_tables,
@@ -26,6 +27,12 @@ def on_odd(spark, odd_dir):
         return run_queries(spark, odd_dir, WITH_SQL)
 
 
+@pytest.fixture(scope="module")
+def on_dirty(spark, dirty_dir):
+    with compiling(spark):
+        return run_queries(spark, dirty_dir, WITH_SQL)
+
+
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
@@ -47,6 +54,11 @@ def test_odd_tables_through_the_routes_for_huge_ones(name, on_odd, odd_dir):
     assert_matches_sql(on_odd[name].result(), name, odd_dir)
 
 
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_dirty_tables_with_generated_code(name, on_dirty, dirty_dir):
+    assert_matches_sql(on_dirty[name].result(), name, dirty_dir)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_empty_tables(name, on_empty, empty_dir):
     assert_matches_sql(on_empty[name].result(), name, empty_dir)

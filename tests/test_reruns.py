@@ -7,7 +7,9 @@ import pytest
 from reelwise.jobs import loading, refresh
 from reelwise.jobs.intake import InputError, Intake
 from reelwise.models.baseline import BaselineModel
+from reelwise.models.factors import FactorModel, Residuals
 from reelwise.models.neighbours import NeighbourModel
+from reelwise.operators.deviations import Tastes
 from reelwise.plans import shared_sql as sql
 from reelwise.sources.tables import table_path
 from tests.odd_tables import odd_tables
@@ -16,6 +18,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     run_sql,
+    small_table,
     stopping_at,
     write_rows,
 )
@@ -30,9 +33,15 @@ def stored(odd_dir):
 
 @pytest.fixture
 def personal_deliveries(tmp_path):
-    """Some owners' files, and then the files of all owners."""
+    """Some owners' files, and then the files of all owners.
+
+    Of the first files, one comes again unchanged, one longer, one with other ratings, and one
+    without any of its ratings, which were all that its owner and one movie had.
+    """
     lines = odd_tables()["personal_lines"]
-    some = [line for line in lines if line[1] in (100, 500)]
+    some = [line for line in lines if line[1] == 500 or (line[1] == 100 and line[0] % 2)]
+    some += [(1_000, 501, "7,Film 7,1"), (1_001, 501, "8,Film 8,5"), (1_002, 502, "777,Film 777,4")]
+    some += [(1_003, 502, "7,Film 7,2")]
     return [
         write_rows(tmp_path / f"{name}.parquet", "personal_lines", rows)
         for name, rows in (("some", some), ("all", lines))
@@ -109,6 +118,32 @@ def test_refreshed_neighbours_catch_up_with_a_delivery_whose_run_was_stopped(
     assert_same_rows(NeighbourModel.load(spark, output).neighbours, run_sql(odd_dir, rebuilt))
 
 
+def test_a_file_that_comes_again_unchanged_writes_nothing(spark, stored, tmp_path):
+    lines = [(1, 7, "1,Film,4"), (2, 7, "1,Film,4"), (3, 7, "2,Film,")]
+    for name in ("first", "again"):
+        delivery = write_rows(tmp_path / f"{name}.parquet", "personal_lines", lines)
+        ratings = loading.add_personal_ratings(spark, stored, delivery, f"{tmp_path}/out")
+    table = loading.rating_set(spark, stored, f"{tmp_path}/out")
+    assert table.keys_changed_by(table.last_label()).isEmpty()
+    assert_same_rows(ratings.where("source = 'personal'"), [(7, 1, 4.0, "personal")] * 2)
+
+
+def test_a_stopped_fit_leaves_the_last_model_whole(spark, tmp_path):
+    folder, schema = str(tmp_path), "user_id bigint, movie_id bigint, rating double"
+    fits = {
+        "movie_deviations": lambda ratings: BaselineModel.fit(ratings, folder),
+        "neighbours": lambda ratings: NeighbourModel.fit(Tastes.fit(ratings), 3, folder=folder),
+        "summary": lambda ratings: FactorModel.fit(Residuals.of(ratings), folder=folder),
+    }
+    for last_table, fit in fits.items():
+        fit(small_table(spark, [(1, 1, 5.0), (2, 1, 1.0)], schema))
+        with pytest.raises(Stopped), stopping_at(last_table):
+            fit(small_table(spark, [(3, 2, 4.0)], schema))
+    baseline, factors = BaselineModel.load(spark, folder), FactorModel.load(spark, folder)
+    for model in (baseline, factors, NeighbourModel.load(spark, folder).tastes):
+        assert_same_rows(model.users.select("user_id"), [(1,), (2,)])
+
+
 def test_the_recurring_run_resumes_without_redoing_stages(spark, odd_dir, stored, tmp_path):
     inputs = stored, table_path(odd_dir, "rating_events"), table_path(odd_dir, "movies")
 
@@ -123,4 +158,4 @@ def test_the_recurring_run_resumes_without_redoing_stages(spark, odd_dir, stored
 
     assert_matches_sql(lists, "refresh_recommendations", odd_dir)
     redone = finished_writes().items() - before_the_stop.items()
-    assert [marker.parts[-3] for marker, _ in redone] == ["recommendations"]
+    assert [marker.parts[-4] for marker, _ in redone] == ["recommendations"]

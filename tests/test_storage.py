@@ -5,12 +5,13 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from py4j.protocol import Py4JError
 
 from reelwise import workspace
 from reelwise.sources import storage, versioned
 from reelwise.sources.sinks import write_output
 from reelwise.sources.versioned import VersionedTable
-from tests.support import Stopped, assert_same_rows, small_table, stopping_at
+from tests.support import Stopped, as_if_huge, assert_same_rows, small_table, stopping_at
 
 SCHEMA = "id bigint, value string"
 
@@ -46,12 +47,52 @@ def test_an_append_is_taken_once_however_often_it_is_tried(spark, tmp_path, rows
     assert_same_rows(log.read(), [(1, "a"), (1, "a")])
 
 
-def test_snapshots_bound_what_a_reader_opens(table, rows, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_CHANGES_BETWEEN_SNAPSHOTS", 2)
-    for number in range(4):
-        table.add(rows((number % 3, str(number))), f"batch{number}")
-    assert_same_rows(table.read(), [(0, "3"), (1, "1"), (2, "2")])
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+def test_cleared_keys_stay_gone_through_merges(table, rows, monkeypatch):
+    monkeypatch.setattr(versioned, "VERSIONS_PER_MERGE", 2)
+    table.replace(rows((1, "a"), (2, "b"), (3, "c")))
+    table.add(rows((2, "d")), "first", clearing=rows((1, None), (2, None)))
+    table.add(rows((4, "e")), "second")
+    assert_same_rows(table.read(), [(2, "d"), (3, "c"), (4, "e")])
+    assert_same_rows(table.read(after="first"), [(2, "d"), (3, "c")])
+    assert_same_rows(table.keys_changed_by("first"), [(1,), (2,)])
+    with as_if_huge(table.spark):
+        assert_same_rows(table.rows_of(table.spark.range(3).selectExpr("int(id) id")), [(2, "d")])
+
+
+@pytest.mark.parametrize("key", [["id"], []])
+def test_a_long_history_is_neither_opened_nor_rewritten_whole(spark, tmp_path, rows, key):
+    table = VersionedTable(spark, f"{tmp_path}/things", SCHEMA, key, in_order=True)
+    written, n_opened = [(number % 50, str(number)) for number in range(66)], []
+    for number, row in enumerate(written):
+        table.add(rows(row), f"batch{number}")
+        n_opened.append(len({Path(file).parent for file in table.read().inputFiles()}))
+    assert_same_rows(table.read(), list(dict(written).items()) if key else written)
+    assert max(n_opened) < 2 * versioned.VERSIONS_PER_MERGE and n_opened[-1] == 3
+    ever_stored = spark.read.option("recursiveFileLookup", True).parquet(table.path)
+    assert ever_stored.count() <= 3 * len(written)
+
+
+def test_a_failed_first_run_leaves_no_output(spark, tmp_path):
+    with pytest.raises(Exception, match="out of film"):
+        write_output(spark.range(2).where("raise_error('out of film') IS NULL"), f"{tmp_path}/out")
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_failed_write_leaves_the_last_report(spark, tmp_path):
+    storage.write_bytes(spark, f"{tmp_path}/report.json", b"{}")
+    with pytest.raises(Py4JError):
+        storage.write_bytes(spark, f"{tmp_path}/report.json", "text where bytes belong")
+    assert (tmp_path / "report.json").read_text() == "{}"
+
+
+def test_a_loop_holds_the_tables_of_one_step(spark):
+    steps, made = workspace.Steps(spark), []
+    with workspace.short_lived_tables(spark):
+        for _ in range(3):
+            with steps.next():
+                made.append(Path(urlparse(workspace.scratch_folder(spark, "step")).path))
+        assert [folder.exists() for folder in made] == [False, False, True]
+    assert not made[-1].exists()
 
 
 def test_a_failed_rerun_leaves_the_last_output_in_place(spark, tmp_path):

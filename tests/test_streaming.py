@@ -63,6 +63,8 @@ def runs(spark, state, tmp_path_factory):
     deliver(0)
     first = run_all()
     deliver(1)
+    # The jobs keep what they learned from the stored ratings, whatever becomes of those.
+    write_rows(data / "ratings.parquet", "ratings", tables["ratings"][:5])
     with stopping_at(*[f"{name}/{table}" for name, table in LAST_TABLES.items()]):
         stopped = run_all()
     return first, stopped, run_all()

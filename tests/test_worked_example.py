@@ -4,6 +4,9 @@ User 3 always gives the same rating, movie 9 and user 8 occur only in the test,
 equally similar to users 1 and 2.
 """
 
+import math
+from datetime import UTC, date, datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ from reelwise.models.comparison import compare_methods
 from reelwise.models.neighbours import NeighbourModel
 from reelwise.operators import similarity, statistics, workload
 from reelwise.operators.deviations import Tastes
-from tests.support import assert_same_rows, small_table
+from tests.support import QUERIES, assert_same_rows, small_table, write_tables
 
 SCHEMA = "user_id bigint, movie_id bigint, rating double"
 TRAIN = {1: {1: 5, 2: 1}, 2: {1: 4, 2: 2, 3: 3}, 3: {1: 3, 3: 3}, 4: {1: 4, 4: 2}}
@@ -103,6 +106,16 @@ def test_predictions_from_all_raters(tastes, held_out):
     )
 
 
+@pytest.mark.parametrize("n_raters", [1_999, 2_000])
+def test_cosines_that_round_to_zero_have_no_say_however_many(spark, n_raters):
+    crowd = range(10, 10 + n_raters - 1)
+    rows = [(user, *rated) for user in crowd for rated in ((1, 5.0), (4, 5.0), (user, 1.0))]
+    rows += [(2, 4, 5.0), (2, 6, 1.0), (1, 1, 3.0000000001), (1, 2, 5.0), (1, 3, 1.0)]
+    requests = small_table(spark, [(1, 4), (2, 4)], "user_id bigint, movie_id bigint")
+    model = AllRatersModel(Tastes.fit(small_table(spark, rows, SCHEMA)), ["cosine"])
+    assert_same_rows(model.predict(requests), [(1, 4, 3.0), (2, 4, 5.0)])
+
+
 def test_errors_of_all_methods(train, held_out):
     errors = compare_methods(train, held_out).drop("n_test", "rmse")
     expected = [
@@ -116,6 +129,78 @@ def test_errors_of_all_methods(train, held_out):
     assert_same_rows(errors, expected)
 
 
+# With one more test rating, user 1's five stars for movie 9, and user 4 as the only target.
+BY_HAND = {
+    "check_fold": [(9, 6, 0.4, 4, 4, 0, 1, 2, 0)],
+    "backtest_baseline": [(date(2024, 1, 1), 9, 0, None), (date(2024, 4, 1), 6, 5, 1.1)],
+    "predict_with_fallback": [
+        (1, 3, 3.0, "knn"),
+        (1, 4, 2.0, "knn"),
+        (3, 2, 1.5, "baseline"),
+        (1, 9, 3.0, "user"),
+        (2, 9, 3.0, "user"),
+        (8, 1, 4.0, "movie"),
+    ],
+    "knn_ranking_quality": [
+        (1, 3, 2, (4 + 5 / math.log2(3) + 1) / (5 + 4 / math.log2(3) + 1)),
+        (2, 1, 1, 1.0),
+        (3, 1, 0, 1.0),
+    ],
+    "recommendation_hit_rates": [
+        (name, 2, 3, 1.0, 3) for name in ("baseline", "popularity", "knn")
+    ],
+    "explain_knn_recommendations": [
+        (4, 1, 3, 3.0, 2, 0.5, 3.0, 0.0),
+        (4, 1, 3, 3.0, 3, 0.0, 3.0, 0.0),
+        (4, 3, 2, 1.5, 1, 0.5, 1.0, -0.5),
+        (4, 3, 2, 1.5, 2, 0.5, 2.0, -0.25),
+    ],
+}
+
+
+@pytest.mark.parametrize("name", BY_HAND)
+def test_queries_on_the_example(spark, train, tmp_path, name):
+    early = [(*row, datetime(2024, 3, 31, 23, 59, tzinfo=UTC)) for row in train.collect()]
+    late = [(*row, datetime(2024, 4, 1, tzinfo=UTC)) for row in (*TEST, (1, 9, 5.0))]
+    data_dir = write_tables(
+        tmp_path,
+        ratings=early + late if name == "backtest_baseline" else early,
+        train_ratings=early,
+        test_ratings=late,
+        movies=[(movie,) for movie in (1, 2, 3, 4, 9)],
+        target_users=[(4,)],
+    )
+    assert_same_rows(QUERIES[name](spark, data_dir), BY_HAND[name])
+
+
+def test_cross_validation_of_three_ratings_in_three_folds(spark, tmp_path):
+    data_dir = write_tables(tmp_path, ratings=[(0, 0, 5.0), (1, 0, 3.0), (0, 1, 1.0)])
+    means = QUERIES["cross_validate_mean_methods"](spark, data_dir).where("n_test > 0")
+    assert_same_rows(
+        means.groupBy("fold").pivot("method", ["global", "user", "movie", "baseline"]).max("mae"),
+        [(0, 3.0, 4.0, 2.0, 4.0), (1, 0.0, None, 2.0, None), (2, 3.0, 4.0, 3.0, 4.0)],
+    )
+    neighbours = QUERIES["cross_validate_knn"](spark, data_dir).where("n_predicted > 0")
+    assert_same_rows(neighbours, [(fold, k, 1, 4.0) for fold in (0, 2) for k in (30, 100, 300)])
+
+
+def test_a_walk_between_two_users(spark, tmp_path):
+    ratings = [(1, 1, 4.0), (2, 1, 5.0), (2, 2, 4.0), (2, 3, 3.5)]
+    data_dir = write_tables(tmp_path, ratings=ratings, target_users=[(1,)])
+    # Each step turns user 2's mass b into 0.425 + 0.2125 b, and movie 2 receives half of it.
+    after_nine_steps = 0.425 * (1 - 0.2125**9) / (1 - 0.2125)
+    walks = QUERIES["random_walk_recommendations"](spark, data_dir)
+    assert_same_rows(walks, [(1, 1, 2, after_nine_steps / 2)], 1e-11)
+
+
+def test_each_kind_of_dirt_is_counted(spark, tmp_path):
+    ratings = [(None, 1, 9.0), (1, 1, math.nan), (1, 1, 0.5), (1, 1, 4.0), (1, 1, 4.0), (1, 1, 2.0)]
+    ratings += [(1, 2, 3.0, datetime(2024, 1, 1, tzinfo=UTC))]
+    data_dir = write_tables(tmp_path, ratings=ratings, movies=[(1,)])
+    report = QUERIES["ratings_quality_report"](spark, data_dir).where("table_name = 'ratings'")
+    assert_same_rows(report, [("ratings", 7, 1, 2, 4, 2, 1, 1, 3)])
+
+
 def test_loading_from_a_folder_without_a_model_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         BaselineModel.load(spark, str(tmp_path))
