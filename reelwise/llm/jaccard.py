@@ -164,13 +164,16 @@ def _all_tiles(members: DataFrame) -> DataFrame:
 
 def _links(members: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare each ``strip`` of members with the strips that it is ``facing``."""
-    tile = ["leader", "low", "high"]
+    tile, n_tasks = ["task", "leader", "low", "high"], shuffle_partitions(nodes.sparkSession)
+    # A neighbourhood's tiles go to the tasks in turn, where hashing would give some tasks several.
+    turn = f"int(pmod(hash(leader) + high * (high + 1) DIV 2 + low, {n_tasks}))"
     placed = (
         members.select("leader", "node", "led_here", "led_before", "strip", "facing")
         .join(nodes.drop("digest", "head"), "node")
         .withColumn("facing", F.explode("facing"))
         .withColumns({"low": F.least("strip", "facing"), "high": F.greatest("strip", "facing")})
-        .repartition(shuffle_partitions(nodes.sparkSession), *tile)
+        .withColumn("task", F.expr(turn))
+        .repartitionById(n_tasks, "task")
     )
     return materialize(tasks.map_groups(placed, tile, similarity.compare, TILE_LINKS), "links")
 
