@@ -156,8 +156,12 @@ class _HubQueues:
         members = self._members.select(
             (first_band + _band(F.col("potential"))).alias("band"), *self._profile
         )
+        # Around a norm or a filter of all hubs, each renamed hub doubles the constraints that the
+        # optimizer derives. So the norms are stored, and the filter is a generator.
+        readers, members = materialize(readers, "readers"), materialize(members, "members")
         met = tiled_join(readers, as_other(members, "band"), "band")
-        return met.where(F.expr(self._hubs.dot) >= reach)
+        once_if_reached = F.when(F.expr(self._hubs.dot) >= reach, F.array(F.lit(True)))
+        return met.withColumn("reached", F.explode(once_if_reached)).drop("reached")
 
     def _per_hub(self, profiles: DataFrame) -> DataFrame:
         """One row per hub of each vector with enough hubs to be matched through them alone."""

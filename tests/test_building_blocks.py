@@ -16,7 +16,14 @@ from reelwise.operators.products import VectorJoin
 from reelwise.operators.ranking import rank_all, top_n
 from reelwise.operators.tiles import tiled_join
 from reelwise.operators.workload import similarity_sizes
-from tests.support import as_if_huge, assert_same_rows, small_table
+from tests.support import (
+    QUERIES,
+    as_if_huge,
+    assert_matches_sql,
+    assert_same_rows,
+    small_table,
+    write_tables,
+)
 
 ENTRIES = "id bigint, feature bigint, weight double, size bigint"
 
@@ -72,6 +79,16 @@ def test_the_search_around_hubs_is_exact(spark, n_hubs, wanted):
         assert_same_rows(found, expected)
 
 
+def test_predictions_among_more_popular_movies_than_there_are_hubs(spark, tmp_path):
+    chance = random.Random(5)
+    rows = [(user, movie, chance.randint(2, 10) / 2) for user in range(60) for movie in range(20)]
+    chance.shuffle(rows)
+    data_dir = write_tables(tmp_path, train_ratings=rows[:1_000], test_ratings=rows[990:])
+    with as_if_huge(spark):
+        errors = QUERIES["method_comparison"](spark, data_dir)
+        assert_matches_sql(errors, "method_comparison", data_dir)
+
+
 def test_the_raters_of_a_blockbuster_are_not_paired_up(spark):
     entries = spark.range(50_000).selectExpr(
         "id", "explode(array(-1, id DIV 2)) AS feature", "0.5D AS weight", "2L AS size"
