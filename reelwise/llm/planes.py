@@ -31,12 +31,12 @@ def pack_records(records: np.ndarray) -> bytes:
     return zstandard.compress(by_record.T.tobytes(), 1)
 
 
-def unpack_records(packs: list[bytes], kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The records of several such values in one array, and how many each value held."""
+def unpack_records(packs: list[bytes], kind: np.dtype) -> np.ndarray:
+    """The records of several such values in one array."""
     planes = [np.frombuffer(zstandard.decompress(pack), np.uint8) for pack in packs]
     counts = np.array([len(part) // kind.itemsize for part in planes], np.int64)
     records = np.empty(counts.sum(), kind)
     by_record = records.view(np.uint8).reshape(len(records), kind.itemsize)
     for part, count, end in zip(planes, counts, np.cumsum(counts)):
         by_record[end - count : end] = part.reshape(kind.itemsize, count).T
-    return records, counts
+    return records

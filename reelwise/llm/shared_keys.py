@@ -1,13 +1,13 @@
 """Counting the keys of all documents, and telling each document which of its keys recur.
 
-There are about as many keys as words, so they cross the shuffles packed, and the texts don't cross
-them at all. Each task works in *blocks* of documents:
+There are about as many keys as words, so they cross the shuffles in parcels, and the texts don't
+cross them at all. Each task works in *blocks* of documents:
 
 1. A block sends each of its distinct keys once to that key's bucket. A key that a third of all
    documents hold thus costs its bucket one entry per block.
 2. A bucket adds up its keys and answers only for those that occur twice or more.
-3. The answers meet again under their block's number, together with its *home* row. That row has
-   what the block noted about its documents, and the entries of keys that it holds several times.
+3. The answers meet again under their block's id, together with its *home* entry. That carries what
+   the block noted about its documents, and the entries of keys that it holds several times.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,21 +16,22 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from reelwise.llm import tasks
-from reelwise.llm.arrays import GOLDEN, bounds_of, is_alone, is_run_start, runs
+from reelwise.llm.arrays import bounds_of, is_alone, is_run_start, runs
+from reelwise.llm.parcels import PARCELS, Load, Route, block_id, buckets_of
 from reelwise.llm.planes import pack_records, unpack_records
 
-ENTRY_FIELDS = [("key", "<u8"), ("row", "<u4"), ("count", "<u4")]
+# A home entry has a count of 0, and the number of its bytes as its row.
+ENTRY_FIELDS = [("key", "<u8"), ("block", "<u8"), ("row", "<u4"), ("count", "<u4")]
 ENTRIES_PER_BLOCK = 1_000_000
 ENTRIES_PER_BUCKET = 1_000_000
 
 _MAX_COUNT = _HELD_AT_HOME = 2**32 - 1
 _ENTRIES_PER_NOTE = 4
-_ANSWERS = pa.schema({"block": pa.int64(), "entries": pa.binary(), "notes": pa.binary()})
-_QUESTIONS = _ANSWERS.append(pa.field("bucket", pa.int32()))
+# There are about as many blocks as buckets, and few of them should return together.
+_HOMES_PER_BUCKET = 8
 
 
 @dataclass(frozen=True)
@@ -54,48 +55,43 @@ class KeyCensus:
         n_bytes = docs.selectExpr("sum(octet_length(text))").first()[0] or 0
         n_keys = n_bytes * self.keys_per_byte
         n_buckets = tasks.bucket_count(docs.sparkSession, n_keys, ENTRIES_PER_BUCKET)
+        n_homes = _HOMES_PER_BUCKET * n_buckets
+        outward, back = self._route("key", n_buckets), self._route("block", n_homes)
         # A task that is run again must form the same blocks, in whichever order its rows come.
         ordered = docs.sortWithinPartitions(*tasks.ROW_KEY)
-        ask = partial(self._ask, n_buckets, ENTRIES_PER_BLOCK)
-        questions = tasks.map_batches(ordered, ask, _QUESTIONS)
-        answers = tasks.map_buckets(questions, self._answer, _ANSWERS)
-        return tasks.map_groups(answers, ["block"], self._bring_home, self.schema)
-
-    def _ask(
-        self, n_buckets: int, block_size: int, batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
+        questions = tasks.map_batches(ordered, partial(self._ask, outward), PARCELS)
+        answers = outward.receive(questions, partial(_answer, back), PARCELS)
+        return back.receive(answers, self._bring_home, self.schema)
+
+    def _route(self, field: str, n_buckets: int) -> Route:
+        return Route.to(
+            n_buckets,
+            self.entry,
+            buckets=lambda entries: buckets_of(entries[field], n_buckets),
+            lengths=lambda entries: entries["row"].astype(np.int64) * (entries["count"] == 0),
+        )
+
+    def _ask(self, route: Route, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = map(self.extract, tasks.slices(batches, tasks.SLICE_BYTES))
-        for number, block in enumerate(tasks.gathered(parts, _weight, block_size)):
-            block_id = TaskContext.get().partitionId() << 32 | number
-            yield _questions(block_id, *_sorted_block(block), n_buckets)
-
-    def _answer(self, bucket: pa.Table) -> dict:
-        homes, questions = _homes_and_others(bucket)
-        entries, sizes = unpack_records(questions["entries"].to_pylist(), self.entry)
-        order = np.argsort(entries["key"])
-        firsts, lengths = runs(entries["key"][order])
-        totals = np.add.reduceat(entries["count"][order], firsts, dtype=np.int64)
-        entries["count"][order] = np.repeat(np.minimum(totals, _MAX_COUNT), lengths)
-        recurs = entries["count"] > 1
-        entries, blocks = entries[recurs], np.repeat(questions["block"].to_numpy(), sizes)[recurs]
-        starts, lengths = runs(blocks)
-        packs = [pack_records(entries[start : start + n]) for start, n in zip(starts, lengths)]
-        return {
-            "block": blocks[starts].tolist() + homes["block"].to_pylist(),
-            "entries": packs + homes["entries"].to_pylist(),
-            "notes": [None] * len(packs) + homes["notes"].to_pylist(),
-        }
-
-    def _bring_home(self, block: pa.Table) -> dict:
-        home, answered = _homes_and_others(block)
-        held, _ = unpack_records(home["entries"].to_pylist(), self.entry)
-        answers, _ = unpack_records(answered["entries"].to_pylist(), self.entry)
-        is_total = answers["row"] == _HELD_AT_HOME
-        totals = answers[is_total]
-        totals = totals.take(np.argsort(totals["key"]))
-        held["count"] = totals["count"][np.searchsorted(totals["key"], held["key"])]
-        notes = pa.ipc.open_stream(home["notes"][0].as_py()).read_all()
-        return self.finish(notes, np.concatenate([answers[~is_total], held]))
+        for number, slices in enumerate(tasks.gathered(parts, _weight, ENTRIES_PER_BLOCK)):
+            block = block_id(number)
+            parcels = route.send(_questions(block, *_sorted_block(slices)), block)
+            yield pa.record_batch(parcels, schema=PARCELS)
+
+    def _bring_home(self, load: Load, bucket: int) -> dict:
+        finished, is_home = [], load.records["count"] == 0
+        for home, offset in zip(load.records[is_home], load.offsets[is_home]):
+            content = pa.BufferReader(load.data[offset : offset + home["row"]].tobytes())
+            notes = pa.ipc.open_stream(content).read_all()
+            held = unpack_records([content.read()], self.entry)
+            answers = load.records[~is_home & (load.records["block"] == home["block"])]
+            is_total = answers["row"] == _HELD_AT_HOME
+            totals = answers[is_total]
+            totals = totals.take(np.argsort(totals["key"]))
+            held["count"] = totals["count"][np.searchsorted(totals["key"], held["key"])]
+            columns = self.finish(notes, np.concatenate([answers[~is_total], held]))
+            finished.append(pa.table(columns, schema=self.schema))
+        return dict(zip(self.schema.names, pa.concat_tables(finished).columns))
 
 
 def _weight(part: tuple[pa.RecordBatch, np.ndarray]) -> int:
@@ -113,23 +109,28 @@ def _sorted_block(parts: list[tuple[pa.RecordBatch, np.ndarray]]) -> tuple[pa.Ta
     return pa.Table.from_batches(notes), entries.take(np.argsort(entries["key"]))
 
 
-def _questions(block: int, notes: pa.Table, entries: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+def _questions(block: int, notes: pa.Table, entries: np.ndarray) -> Load:
+    """The block's home entry, and then one entry for each of its distinct keys."""
     is_first = is_run_start(entries["key"])
     is_held = ~is_alone(is_first)
-    held, sent = entries[is_held], entries[is_first]
-    sent["count"] = 1
-    sent["count"][is_held[is_first]] = runs(held["key"])[1]
-    sent["row"][is_held[is_first]] = _HELD_AT_HOME
-    buckets = (sent["key"] >> 32) * n_buckets >> 32
-    starts, lengths = runs(buckets)
-    packs = [pack_records(sent[start : start + n]) for start, n in zip(starts, lengths)]
-    columns = {
-        "block": [block] * (len(packs) + 1),
-        "entries": [*packs, pack_records(held)],
-        "notes": [None] * len(packs) + [_serialized(notes)],
-        "bucket": [*buckets[starts].tolist(), (block * GOLDEN >> 32) % n_buckets],
-    }
-    return pa.record_batch(columns, schema=_QUESTIONS)
+    held, sent = entries[is_held], np.zeros(is_first.sum() + 1, entries.dtype)
+    home, asked = sent[:1], np.compress(is_first, entries, out=sent[1:])
+    asked["count"] = 1
+    asked["count"][is_held[is_first]] = runs(held["key"])[1]
+    asked["row"][is_held[is_first]] = _HELD_AT_HOME
+    content = _serialized(notes) + pack_records(held)
+    sent["block"], home["key"], home["row"] = block, block, len(content)
+    return Load(sent, np.frombuffer(content, np.uint8), np.broadcast_to(0, len(sent)))
+
+
+def _answer(back: Route, load: Load, bucket: int) -> dict:
+    entries = load.records
+    order = np.argsort(entries["key"])
+    firsts, lengths = runs(entries["key"][order])
+    counts = entries["count"][order]
+    totals = np.minimum(np.add.reduceat(counts, firsts, dtype=np.int64), _MAX_COUNT)
+    entries["count"][order] = np.repeat(totals, lengths) * (counts > 0)
+    return back.send(load.only(entries["count"] != 1), bucket)
 
 
 def _serialized(table: pa.Table) -> bytes:
@@ -137,7 +138,3 @@ def _serialized(table: pa.Table) -> bytes:
     with pa.ipc.new_stream(sink, table.schema) as writer:
         writer.write_table(table.combine_chunks())
     return sink.getvalue().to_pybytes()
-
-
-def _homes_and_others(rows: pa.Table) -> tuple[pa.Table, pa.Table]:
-    return rows.filter(rows["notes"].is_valid()), rows.filter(rows["notes"].is_null())

@@ -10,25 +10,24 @@ anchor, and neighbouring windows mostly share theirs and travel as one run of by
    in buckets by their whole content, and what survives that in buckets by single windows.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.llm import arrays, tasks
-from reelwise.llm.planes import pack_records, unpack_records
+from reelwise.llm.parcels import PARCELS, Load, Route, block_id, buckets_of
 from reelwise.llm.radix import anchored_runs, has_earlier_copy
 from reelwise.llm.shared_keys import ENTRY_FIELDS, KeyCensus
 from reelwise.llm.words import Texts
 from reelwise.workspace import materialize, materialize_measuring
 
 WINDOWS_PER_SORT = 2**20
-BYTES_PER_BLOCK = 4 * 2**20
+RUNS_PER_BLOCK = 400_000
 CROWDED_RUNS = 1_024
 
 # Anchors are counted by their top bits. Two that collide are merely sorted for nothing.
@@ -37,7 +36,10 @@ _ANCHOR = np.dtype([*ENTRY_FIELDS, ("start", "<u4"), ("n_windows", "u1")])
 
 _PLAIN, _CROWDED, _KNOWN_COPY = range(3)
 _RUN = np.dtype(
-    [("id", "<i8"), ("text_key", "<i8"), ("start", "<u4"), ("n_windows", "u1"), ("state", "u1")]
+    {
+        "names": ["id", "text_key", "start", "bucket", "n_windows", "state"],
+        "formats": ["<i8", "<i8", "<u4", "<u4", "u1", "u1"],
+    }
 )
 
 _NUMBERS = pa.list_(pa.int64())
@@ -80,7 +82,7 @@ def _copied_windows(rows: DataFrame, window: int) -> DataFrame:
     anchor, key = max(2 * window // 3 - 1, 1), list(tasks.ROW_KEY)
     census = KeyCensus(
         entry=_ANCHOR,
-        keys_per_byte=2 / (window - anchor + 2),
+        keys_per_byte=_runs_per_byte(window, anchor),
         extract=partial(_anchors, window, anchor),
         finish=partial(_suspects, CROWDED_RUNS),
         schema=_SUSPECTS,
@@ -90,7 +92,7 @@ def _copied_windows(rows: DataFrame, window: int) -> DataFrame:
         "suspect-stretches",
         n="sum(aggregate(widths, 0L, (total, width) -> total + width))",
     )
-    by_anchor = _SuffixSort.sized(rows, window, anchor, found["n"])
+    by_anchor = _SuffixSort(rows.sparkSession, window, anchor, found["n"])
     judged, found = materialize_measuring(
         by_anchor.of_suspects(rows.join(suspects, key)),
         "sorted-stretches",
@@ -99,11 +101,16 @@ def _copied_windows(rows: DataFrame, window: int) -> DataFrame:
     copies = judged.where(f"state = {_KNOWN_COPY}")
     if found["n"]:
         survivors = judged.where(f"state = {_CROWDED}").withColumn("state", F.lit(_PLAIN))
-        by_window = _SuffixSort.sized(rows, window, window, found["n"])
+        by_window = _SuffixSort(rows.sparkSession, window, window, found["n"])
         copies = copies.union(materialize(by_window.of_stretches(survivors), "sorted-windows"))
     return copies.select(*_PLACE)
 
 
+def _runs_per_byte(window: int, anchor: int) -> float:
+    """How often the smallest of a sliding set of random hashes changes."""
+    return 2 / (window - anchor + 2)
+
+
 def _anchors(window: int, anchor: int, batch: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
     texts = Texts.of(batch["text"])
     rows, starts, widths, keys = anchored_runs(texts, window, anchor)
@@ -129,30 +136,31 @@ def _suspects(crowded_runs: int, notes: pa.Table, entries: np.ndarray) -> dict:
     }
 
 
-@dataclass(frozen=True)
 class _SuffixSort:
     """One shuffle and sort. It gives the stretches that are copies, and the crowded survivors."""
 
-    window: int
-    anchor: int
-    n_buckets: int
-
-    @classmethod
-    def sized(cls, rows: DataFrame, window: int, anchor: int, n: int | None) -> "_SuffixSort":
-        return cls(window, anchor, tasks.bucket_count(rows.sparkSession, n or 0, WINDOWS_PER_SORT))
+    def __init__(self, spark: SparkSession, window: int, anchor: int, n_windows: int | None):
+        self.window, self.anchor = window, anchor
+        self.n_buckets = tasks.bucket_count(spark, n_windows or 0, WINDOWS_PER_SORT)
 
     def of_suspects(self, docs: DataFrame) -> DataFrame:
-        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return self._deal(map(self._stretches, tasks.slices(batches, tasks.SLICE_BYTES)))
-
-        return tasks.map_buckets(tasks.map_batches(docs, deal, _PACKS), self._sort, _STRETCHES)
+        return self._sorted(docs, self._stretches)
 
     def of_stretches(self, stretches: DataFrame) -> DataFrame:
+        return self._sorted(stretches, lambda batch: batch)
+
+    def _sorted(self, rows: DataFrame, to_stretches: Callable) -> DataFrame:
+        route = Route.to(self.n_buckets, _RUN, itemgetter("bucket"), self._lengths)
+        block_bytes = RUNS_PER_BLOCK // _runs_per_byte(self.window, self.anchor)
+
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in tasks.slices(batches, tasks.SLICE_BYTES):
-                yield from self._deal([batch])
+            stretches = map(to_stretches, tasks.slices(batches, tasks.SLICE_BYTES // 2))
+            blocks = tasks.gathered(stretches, lambda batch: batch.nbytes, block_bytes)
+            for number, block in enumerate(blocks):
+                parcels = route.send(self._runs(pa.concat_batches(block)), block_id(number))
+                yield pa.record_batch(parcels, schema=PARCELS)
 
-        return tasks.map_buckets(tasks.map_batches(stretches, deal, _PACKS), self._sort, _STRETCHES)
+        return route.receive(tasks.map_batches(rows, deal, PARCELS), self._sort, _STRETCHES)
 
     def _stretches(self, docs: pa.RecordBatch) -> pa.RecordBatch:
         texts = Texts.of(docs["text"])
@@ -164,25 +172,8 @@ class _SuffixSort:
         columns |= {"start": starts, "n_windows": widths, "state": docs["states"].flatten()}
         return pa.record_batch(columns | {"text": arrays.as_binary(data, lengths)})
 
-    def _deal(self, stretches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in tasks.gathered(stretches, lambda batch: batch.nbytes, BYTES_PER_BLOCK):
-            data, offsets, runs, keys = self._runs(pa.concat_batches(block))
-            buckets = (keys >> 32) * self.n_buckets >> 32
-            order = np.argsort(buckets, kind="stable")
-            buckets, offsets, runs = buckets[order], offsets[order], runs.take(order)
-            lengths = self._lengths(runs)
-            firsts, counts = arrays.runs(buckets)
-            parts = list(map(slice, firsts, firsts + counts))
-            pieces = (data[arrays.spread(offsets[part], lengths[part])] for part in parts)
-            columns = {
-                "bucket": buckets[firsts].astype(np.int32),
-                "runs": [pack_records(runs[part]) for part in parts],
-                "data": [zstandard.compress(piece.tobytes(), 1) for piece in pieces],
-            }
-            yield pa.record_batch(columns, schema=_PACKS)
-
-    def _runs(self, block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """A block's bytes, and the offset, record and routing key of each of its runs."""
+    def _runs(self, block: pa.RecordBatch) -> Load:
+        """A block's runs with their buckets, after a first sort of the crowded ones."""
         texts = Texts.of(block["text"])
         rows, offsets, widths, keys = anchored_runs(texts, self.window, self.anchor)
         runs = np.zeros(len(rows), _RUN)
@@ -190,27 +181,28 @@ class _SuffixSort:
             runs[name] = block[name].to_numpy()[rows]
         runs["start"] = block["start"].to_numpy()[rows] + offsets - texts.bounds[rows]
         runs["n_windows"] = widths
+        load = Load(runs, texts.data, offsets)
         for part in _crowded_parts(runs):
-            is_copy = self._is_copy(texts.data, offsets[part], runs[part])
+            is_copy = self._is_copy(load.only(part))
             n_copies = arrays.sums_between(is_copy, arrays.bounds_of(widths[part]))
             keys[part] = arrays.hash_pieces(texts.data, offsets[part], self._lengths(runs[part]))
             known = part[n_copies == widths[part]]
             runs["state"][known] = _KNOWN_COPY
             keys[known] = arrays.mix((runs["id"] ^ runs["text_key"])[known].astype(np.uint64))
-        return texts.data, offsets, runs, keys
-
-    def _sort(self, bucket: pa.Table) -> dict:
-        runs, _ = unpack_records(bucket["runs"].to_pylist(), _RUN)
-        content = b"".join(map(zstandard.decompress, bucket["data"].to_pylist()))
-        data, offsets = np.frombuffer(content, np.uint8), arrays.bounds_of(self._lengths(runs))
-        known, plain = (np.flatnonzero(runs["state"] == state) for state in (_KNOWN_COPY, _PLAIN))
-        everything = np.ones(runs["n_windows"][known].sum(), bool)
-        found = [self._marked(data, offsets[known], runs[known], everything, _KNOWN_COPY)]
-        for part in (plain, *_crowded_parts(runs)):
-            is_copy = self._is_copy(data, offsets[part], runs[part])
-            found.append(self._marked(data, offsets[part], runs[part], is_copy, _KNOWN_COPY))
-            if part is not plain:
-                found.append(self._marked(data, offsets[part], runs[part], ~is_copy, _CROWDED))
+        runs["bucket"] = buckets_of(keys, self.n_buckets)
+        return load
+
+    def _sort(self, load: Load, bucket: int) -> dict:
+        known, plain = (load.only(load.records["state"] == each) for each in (_KNOWN_COPY, _PLAIN))
+        everything = np.ones(known.records["n_windows"].sum(), bool)
+        found = [
+            self._marked(known, everything, _KNOWN_COPY),
+            self._marked(plain, self._is_copy(plain), _KNOWN_COPY),
+        ]
+        for crowded in map(load.only, _crowded_parts(load.records)):
+            is_copy = self._is_copy(crowded)
+            found.append(self._marked(crowded, is_copy, _KNOWN_COPY))
+            found.append(self._marked(crowded, ~is_copy, _CROWDED))
         return dict(zip(_STRETCHES.names, pa.concat_batches(found).columns))
 
     def _lengths(self, runs: np.ndarray) -> np.ndarray:
@@ -218,15 +210,14 @@ class _SuffixSort:
         lengths = runs["n_windows"].astype(np.int64) + self.window - 1
         return lengths * (runs["state"] != _KNOWN_COPY)
 
-    def _is_copy(self, data: np.ndarray, offsets: np.ndarray, runs: np.ndarray) -> np.ndarray:
-        widths = runs["n_windows"].astype(np.int64)
-        ids = np.repeat(runs["id"], widths)
-        return has_earlier_copy(data, arrays.spread(offsets, widths), ids, self.window)
+    def _is_copy(self, load: Load) -> np.ndarray:
+        widths = load.records["n_windows"].astype(np.int64)
+        ids = np.repeat(load.records["id"], widths)
+        return has_earlier_copy(load.data, arrays.spread(load.offsets, widths), ids, self.window)
 
-    def _marked(
-        self, data: np.ndarray, offsets: np.ndarray, runs: np.ndarray, marks: np.ndarray, state: int
-    ) -> pa.RecordBatch:
+    def _marked(self, load: Load, marks: np.ndarray, state: int) -> pa.RecordBatch:
         """The stretches of marked windows within the runs, in the given state."""
+        runs, data, offsets = load
         widths = runs["n_windows"].astype(np.int64)
         owners = arrays.owners_of(widths)
         firsts, counts = arrays.runs(owners, marks)

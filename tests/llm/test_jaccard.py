@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from reelwise.llm import jaccard, queries, shared_keys
+from reelwise.llm import jaccard, parcels, queries, shared_keys
 from reelwise.llm.prefixes import MAX_MATCHES, Similarity, cheapest_matches
 from tests.llm.corpora import ODD_TEXTS, Author, bag, id_order, stored, table, words
 
@@ -47,6 +47,7 @@ def rows() -> list[tuple]:
 def tiny_pieces(monkeypatch):
     monkeypatch.setattr(jaccard, "SETS_PER_STRIP", 4)
     monkeypatch.setattr(shared_keys, "ENTRIES_PER_BUCKET", 10_000)
+    monkeypatch.setattr(parcels, "MAX_FAN_OUT", 8)
 
 
 def test_components_and_link_counts_are_exact(spark, rows, tiny_pieces):

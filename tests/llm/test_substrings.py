@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from reelwise.llm import queries, substrings
+from reelwise.llm import parcels, queries, substrings
 from reelwise.llm.radix import sort_suffixes
 from tests.llm.corpora import ODD_TEXTS, Author, bag, id_order, stored, table
 
@@ -40,9 +40,12 @@ def rows() -> list[tuple]:
     return [*enumerate(texts), *ODD_TEXTS]
 
 
-@pytest.mark.parametrize("window, crowded_runs", [(50, 1_024), (50, 5), (21, 5)])
-def test_exactly_the_later_copies_go(spark, rows, monkeypatch, window, crowded_runs):
-    monkeypatch.setattr(substrings, "CROWDED_RUNS", crowded_runs)
+@pytest.mark.parametrize("window, as_if_huge", [(50, False), (50, True), (21, True)])
+def test_exactly_the_later_copies_go(spark, rows, monkeypatch, window, as_if_huge):
+    if as_if_huge:
+        monkeypatch.setattr(substrings, "CROWDED_RUNS", 5)
+        monkeypatch.setattr(substrings, "WINDOWS_PER_SORT", 10_000)
+        monkeypatch.setattr(parcels, "MAX_FAN_OUT", 5)
     result = substrings.remove_repeated_substrings(table(spark, rows), window).collect()
     found = [(row.doc_id, bytes(row.kept), tuple(map(tuple, row.removed))) for row in result]
     assert Counter(found) == Counter(brute_force(rows, window))
