@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from reelwise.llm import tasks
 from reelwise.operators.joins import look_up
 from reelwise.operators.ranking import rank_all
+from reelwise.sizing import shuffle_partitions
 from reelwise.sources.sinks import write_output
 from reelwise.workspace import materialize_measuring
 
@@ -62,7 +63,12 @@ def assign_shards(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> DataFram
 def write_shards(docs: DataFrame, folder: str, max_bytes: int = MAX_SHARD_BYTES) -> DataFrame:
     """Write the rows of ``assign_shards`` as one Parquet file per shard, and read them back."""
     assigned = assign_shards(docs, max_bytes)
-    ordered = assigned.repartition("shard").sortWithinPartitions("shard", "doc_id")
+    # Neighbouring shards go to the tasks in turn, where hashing would give some tasks several.
+    n_tasks = shuffle_partitions(docs.sparkSession)
+    bucket = "bigint(conv(replace(split_part(shard, '-', 1), 'h', '1'), 2, 10))"
+    page = "zeroifnull(try_cast(split_part(shard, '-', 2) AS bigint))"
+    dealt = assigned.repartitionById(n_tasks, F.expr(f"int(({bucket} + {page}) % {n_tasks})"))
+    ordered = dealt.sortWithinPartitions("shard", "doc_id")
     with tasks.releasing_shuffles(docs.sparkSession):
         written = write_output(ordered, folder, partition_by=["shard"], compression="zstd")
     return written.select(*assigned.columns)
@@ -119,6 +125,8 @@ def _level(hashes: DataFrame, least: int, depth: int, max_bytes: int) -> DataFra
 
 
 def _in_pages(rows: DataFrame) -> DataFrame:
-    numbered = rows.withColumn("tie", F.monotonically_increasing_id())
+    """Number the rows in an order that a task finds again if it is repeated, and page them."""
+    in_order = rows.sortWithinPartitions("bucket", "text_key")
+    numbered = in_order.withColumn("tie", F.monotonically_increasing_id())
     ranked = rank_all(numbered, ["bucket"], ["text_key", "tie"])
     return ranked.withColumn("shard", F.expr("concat(shard, '-', (rank - 1) DIV rows_per_page)"))
