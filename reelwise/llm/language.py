@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from reelwise.llm import tasks
 from reelwise.llm.words import Words
-from reelwise.operators.ranking import top_n
 from reelwise.workspace import materialize_measuring
 
 UNDETERMINED = "und"
@@ -48,23 +47,29 @@ class LanguageModel:
         """
         texts = labelled.select(F.col("lang").cast("string"), tasks.valid_text())
         usable = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-        hashed = usable.withColumn("draw", F.xxhash64("text"))
-        picked, found = materialize_measuring(
-            top_n(hashed.select("lang", "draw").distinct(), ["lang"], ["draw"], max_examples),
-            "language-examples",
-            n_languages="count_if(rank = 1)",
+        hashed = usable.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 11) / 2**53)
+        sizes, found = materialize_measuring(
+            hashed.groupBy("lang").agg(F.approx_count_distinct("draw").alias("n_texts")),
+            "language-sizes",
+            n_languages="count(*)",
         )
         if found["n_languages"] > max_languages:
             raise ValueError(f"{found['n_languages']} languages are more than {max_languages}")
         middle = f"greatest((length(text) - {EXCERPT_CHARACTERS}) DIV 2, 1)"
         excerpt = F.expr(f"min(substring(text, int({middle}), {EXCERPT_CHARACTERS})) AS text")
-        examples = hashed.join(F.broadcast(picked), ["lang", "draw"]).groupBy("lang", "rank")
-        sample = examples.agg(excerpt).toArrow().sort_by("rank")
+        # Only about twice as many as are needed leave the tasks that read them.
+        examples = (
+            hashed.join(F.broadcast(sizes), "lang")
+            .where(f"draw * n_texts < {2 * max_examples}")
+            .groupBy("lang", "draw")
+            .agg(excerpt)
+        )
+        sample = examples.toArrow().sort_by("draw")
         contents: dict[str, list[bytes]] = {}
         for batch in sample.to_batches():
             for lang, text in zip(batch["lang"].to_pylist(), _plain(batch["text"])):
                 contents.setdefault(lang, []).append(text)
-        joined = {lang: b" ".join(texts) for lang, texts in sorted(contents.items())}
+        joined = {lang: b" ".join(contents[lang][:max_examples]) for lang in sorted(contents)}
         return cls({lang: content[:dictionary_bytes] for lang, content in joined.items()})
 
     def predict(self, docs: DataFrame, min_margin: float = 0.02) -> DataFrame:
