@@ -2,5 +2,5 @@
 
 Operators take DataFrames with the columns that they name and ignore all others, whatever those
 are called. Filters hand their input rows on with every column. A missing id counts as larger
-than every id, and a missing text as empty.
+than every id, and a missing text as empty. An empty table gives an empty result.
 """

@@ -8,8 +8,6 @@ levels: the few slots that are themselves too large are resolved in a further on
 prefixes, so that one deep split doesn't double the whole directory.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

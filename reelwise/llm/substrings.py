@@ -48,7 +48,6 @@ _SUSPECTS = pa.schema(
     {**tasks.ROW_KEY_TYPES, "starts": _NUMBERS, "widths": _NUMBERS, "states": _NUMBERS}
 )
 _STRETCHES = pa.schema({**_PLACE, "state": pa.int64(), "text": pa.binary()})
-_PACKS = pa.schema({"bucket": pa.int32(), "runs": pa.binary(), "data": pa.binary()})
 _CLEANED = pa.schema(
     {"doc_id": pa.int64(), "kept": pa.binary(), "starts": _NUMBERS, "ends": _NUMBERS}
 )
