@@ -1,7 +1,6 @@
 """Outputs that a rerun replaces whole: tables, exports and reports."""
 
 import json
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
