@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwise.jobs import loading, personal, refresh, reports
+from reelwise.jobs import curation, loading, personal, refresh, release, reports
 from reelwise.jobs.intake import INPUT_NAMES, InputError, Intake
 from reelwise.plans.index import all_queries
 from reelwise.session import build_session
@@ -33,6 +33,10 @@ JOBS = (
     refresh.refresh_baseline_model,
     refresh.refresh_neighbours,
     refresh.refresh_recommendations,
+    curation.dense_core,
+    curation.merge_duplicate_movies,
+    curation.erase_users,
+    release.knn_release,
 )
 
 # The option for each parameter that a job can have. One without a default is required.
@@ -46,6 +50,8 @@ OPTIONS = {
     "stored_path": ("--stored", {"help": "Parquet table of ratings"}),
     "events_path": ("--events", {"help": "Parquet table of rating events"}),
     "movies_path": ("--movies", {"help": "Parquet table of the catalogue"}),
+    "requests_path": ("--requests", {"help": "Parquet table of the users to erase"}),
+    "data_dir": ("--data", {"help": "folder that holds the Parquet tables"}),
     "report_path": ("--report", {"help": "where to write the result as JSON"}),
     "output_dir": ("--output", {"help": "folder for the job's tables"}),
     "strict": ("--strict", {"action": "store_true", "help": "fail on any faulty input"}),
@@ -70,6 +76,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
             path = options["report_path"] or f"{scratch_folder(spark, 'report')}/report"
             command(spark, **options | {"report_path": path})
             print(_report_text(spark, path))
+        elif command is release.knn_release:
+            command(spark, **options)
         else:
             command(spark, **options).show(truncate=60)
     except InputError as error:

@@ -71,12 +71,16 @@ class NeighbourModel:
         neighbours = nearest_users(probes, index, Wanted(k))
         if folder is None:
             return cls(tastes, materialize(neighbours, "neighbours"), k)
-        taste_table, neighbour_table = cls.tables(index.sparkSession, folder)
-        edition = new_edition(f"{_SIZE_LABEL}{k}")
-        taste_table.replace(tastes.ratings, edition)
-        neighbour_table.replace(neighbours, edition)
+        cls(tastes, neighbours, k).save(folder)
         return cls.load(index.sparkSession, folder)
 
+    def save(self, folder: str) -> None:
+        """Replace the model in ``folder``, which stays whole until this one is."""
+        tastes, neighbours = self.tables(self.neighbours.sparkSession, folder)
+        edition = new_edition(f"{_SIZE_LABEL}{self.k}")
+        tastes.replace(self.tastes.ratings, edition)
+        neighbours.replace(self.neighbours, edition)
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "NeighbourModel":
         """The last model that was stored whole in ``folder``. Its neighbours are written last."""

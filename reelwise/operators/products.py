@@ -40,7 +40,7 @@ def terms_of_pairs(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
         for side in ("shorter", "longer")
     )
     found = hash_join(tiled_join(sides, shorter, "shorter"), longer, ["longer", "feature"])
-    return found.selectExpr(*pairs.columns, "shorter_weight * longer_weight AS product")
+    return found.selectExpr(*pairs.columns, "feature", "shorter_weight * longer_weight AS product")
 
 
 class VectorJoin:

@@ -17,6 +17,7 @@ from reelwise.plans import (
     similarities,
     statistics,
     streams,
+    upkeep,
 )
 
 _MODULES = (
@@ -29,6 +30,7 @@ _MODULES = (
     recommendations,
     refreshes,
     streams,
+    upkeep,
     estimates,
     learning,
 )

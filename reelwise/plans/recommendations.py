@@ -6,6 +6,7 @@ from reelwise.models import neighbour_lists
 from reelwise.models.baseline import BaselineModel
 from reelwise.models.neighbours import LIST_KS, SERVING_K, NeighbourModel
 from reelwise.operators import shortlists
+from reelwise.operators.associations import association_rules, recommend_relatives
 from reelwise.operators.deviations import Tastes
 from reelwise.operators.random_walk import recommend_by_walks
 from reelwise.sources.sinks import write_output
@@ -85,3 +86,14 @@ def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_walk_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chosen users' top five through chains of shared likes, beyond direct neighbours."""
     return recommend_by_walks(read_ratings(spark, data_dir), read_targets(spark, data_dir))
+
+
+def because_you_liked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's five movies most like those they liked, each with the liked one behind it."""
+    tastes = Tastes.fit(read_ratings(spark, data_dir))
+    return recommend_relatives(tastes, read_table(spark, data_dir, "movies"))
+
+
+def liked_together_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules that who likes one or two movies also likes another, with confidence and lift."""
+    return association_rules(read_ratings(spark, data_dir))

@@ -1,6 +1,7 @@
 """The results of ``recommendations`` in DuckDB SQL."""
 
 from reelwise.plans import shared_sql as sql
+from reelwise.plans.similarities_sql import SIMILAR_MOVIES
 
 _MEANS = f"WITH {sql.means(sql.RATINGS)}"
 _SIMILARITIES = f"WITH {sql.similarities(sql.RATINGS)}"
@@ -70,3 +71,27 @@ RANDOM_WALK_RECOMMENDATIONS = f"""
            movie_id, score
     FROM scored ANTI JOIN {sql.RATINGS} USING (user_id, movie_id)
     WHERE score > 0 QUALIFY rank <= 5"""
+
+ASSOCIATION_RULES = f"""
+    WITH likes AS (SELECT DISTINCT user_id, movie_id FROM {sql.RATINGS} WHERE rating >= 4),
+    fans AS (SELECT *, count(*) OVER (PARTITION BY movie_id) AS n FROM likes QUALIFY n >= 10),
+    premises AS (
+        SELECT user_id, a.movie_id AS first_id, b.movie_id AS second_id,
+               count(*) OVER (PARTITION BY a.movie_id, b.movie_id) AS n_if
+        FROM fans a JOIN fans b USING (user_id) WHERE a.movie_id <= b.movie_id QUALIFY n_if >= 10)
+    SELECT first_id, second_id, movie_id AS then_id, n_if, count(*) AS n_all,
+           count(*) / n_if AS confidence,
+           count(*) / n_if / (max(n) / (SELECT count(DISTINCT user_id) FROM likes)) AS lift
+    FROM premises JOIN fans USING (user_id) WHERE movie_id NOT IN (first_id, second_id)
+    GROUP BY 1, 2, 3, 4 HAVING n_all >= 10 AND 2 * n_all >= n_if"""
+
+BECAUSE_YOU_LIKED = f"""
+    WITH scored AS (
+        SELECT user_id, similar_id AS movie_id, round(sum(sim), 10) AS score,
+               first(liked.movie_id ORDER BY sim DESC, liked.movie_id) AS because_id
+        FROM {sql.highest(sql.RATINGS)} liked JOIN ({SIMILAR_MOVIES}) USING (movie_id)
+        WHERE rating >= 4 GROUP BY 1, 2)
+    SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, movie_id) AS rank,
+           movie_id, score, because_id
+    FROM scored SEMI JOIN movies USING (movie_id) ANTI JOIN {sql.RATINGS} USING (user_id, movie_id)
+    QUALIFY rank <= 5"""

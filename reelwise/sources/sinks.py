@@ -1,7 +1,8 @@
 """Outputs that a rerun replaces whole: tables, exports and reports."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,12 +30,19 @@ def write_output(
         if not name.startswith(own_prefixes):
             raise FileExistsError(f"{path} holds {name}, which is not the output of a job")
 
+    with publishing(spark, path) as draft:
+        rows.write.save(draft, file_format, "error", list(partition_by) or None, **options)
+    return spark.read.load(path, file_format, rows.schema, **options)
+
+
+@contextmanager
+def publishing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden folder to write to, which takes the place of ``path`` if the block ends well."""
     draft = storage.hidden_beside(path, "new")
-    rows.write.save(draft, file_format, "error", list(partition_by) or None, **options)
+    yield draft
     if storage.exists(spark, path):
         storage.rename(spark, path, storage.hidden_beside(path, "replaced"))
     storage.rename(spark, draft, path)
-    return spark.read.load(path, file_format, rows.schema, **options)
 
 
 def write_report(spark: SparkSession, report: dict, path: str) -> None:
