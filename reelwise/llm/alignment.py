@@ -1,39 +1,81 @@
-"""Smith-Waterman local alignment of word sequences."""
+"""Smith-Waterman local alignment of word sequences, for many pairs at once."""
 
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 MATCH = 2
 MISMATCH = -1
 GAP = -1
 
 
-class Alignment(NamedTuple):
-    """The best local score, and the words of the passage that achieve it."""
+class Alignments(NamedTuple):
+    """Each pair's best local score, and the words of its passage that achieve it."""
 
-    score: int
-    start: int
-    end: int
+    scores: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
 
 
-def align(item: np.ndarray, passage: np.ndarray) -> Alignment:
-    """Align an item with a passage. A pass backwards from the best end finds where it starts."""
-    score, item_end, end = _best_cell(item, passage)
-    _, _, length = _best_cell(item[:item_end][::-1], passage[:end][::-1])
-    return Alignment(score, end - length, end)
+class _Sequences(NamedTuple):
+    """Runs of ``words`` that are read from their ``firsts`` on, forwards or backwards."""
 
+    words: np.ndarray
+    firsts: np.ndarray
+    lengths: np.ndarray
+    step: int = 1
 
-def _best_cell(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
-    """The highest score with its row and column, the first in a tie. One row is held at a time."""
-    gaps = GAP * np.arange(len(passage) + 1)
-    scores, best = np.zeros(len(passage) + 1, np.int64), (0, 0, 0)
-    for row, word in enumerate(item, start=1):
-        diagonal = scores[:-1] + np.where(passage == word, MATCH, MISMATCH)
-        scores[1:] = np.maximum(np.maximum(diagonal, scores[1:] + GAP), 0)
+    @classmethod
+    def of(cls, lists: pa.ListArray, rows: np.ndarray) -> "_Sequences":
+        bounds = lists.offsets.to_numpy()
+        return cls(lists.values.to_numpy(), bounds[rows], np.diff(bounds)[rows])
+
+    def backwards_from(self, ends: np.ndarray) -> "_Sequences":
+        return _Sequences(self.words, self.firsts + ends - 1, ends, step=-1)
+
+    def padded(self) -> tuple[np.ndarray, np.ndarray]:
+        """A matrix with a sequence in each row, and which of its cells hold a word."""
+        places = np.arange(self.lengths.max())
+        is_word = places < self.lengths[:, None]
+        return self.words[(self.firsts[:, None] + self.step * places) * is_word], is_word
+
+
+def align(items: pa.ListArray, passages: pa.ListArray) -> Alignments:
+    """Align each item with its passage. A pass backwards from the best end finds where it starts.
+
+    Pairs whose lengths are within a factor of two go together, which bounds the padding.
+    """
+    found = Alignments(*np.zeros((3, len(items)), np.int64))
+    lengths = items.value_lengths().to_numpy() + passages.value_lengths().to_numpy()
+    _, size_classes = np.frexp(lengths)
+    for size_class in np.unique(size_classes):
+        rows = np.flatnonzero(size_classes == size_class)
+        item, passage = _Sequences.of(items, rows), _Sequences.of(passages, rows)
+        scores, item_ends, ends = _best_cells(item, passage)
+        _, _, spans = _best_cells(item.backwards_from(item_ends), passage.backwards_from(ends))
+        found.scores[rows], found.starts[rows], found.ends[rows] = scores, ends - spans, ends
+    return found
+
+
+def _best_cells(items: _Sequences, passages: _Sequences) -> tuple[np.ndarray, ...]:
+    """Each pair's highest score with its row and column, the first in a tie.
+
+    One row is held at a time. Padding matches nothing, so it never holds the highest score.
+    """
+    (item_words, in_item), (passage_words, in_passage) = items.padded(), passages.padded()
+    n_pairs, width = passage_words.shape
+    gaps = GAP * np.arange(width + 1, dtype=np.int32)
+    scores = np.zeros((n_pairs, width + 1), np.int32)
+    best, best_rows, best_columns = np.zeros((3, n_pairs), np.int64)
+    for row in range(item_words.shape[1]):
+        matches = (passage_words == item_words[:, [row]]) & in_passage & in_item[:, [row]]
+        diagonal = scores[:, :-1] + np.where(matches, np.int32(MATCH), np.int32(MISMATCH))
+        scores[:, 1:] = np.maximum(np.maximum(diagonal, scores[:, 1:] + GAP), 0)
         # Gaps cost the same per word, so those along the row come down to a running maximum.
-        scores = np.maximum.accumulate(scores - gaps) + gaps
-        column = int(scores.argmax())
-        if scores[column] > best[0]:
-            best = int(scores[column]), row, column
-    return best
+        scores = np.maximum.accumulate(scores - gaps, axis=1) + gaps
+        highest = scores.max(axis=1)
+        is_better = highest > best
+        best[is_better], best_rows[is_better] = highest[is_better], row + 1
+        best_columns[is_better] = scores[is_better].argmax(axis=1)
+    return best, best_rows, best_columns

@@ -3,6 +3,9 @@
 Rare n-grams of the items are *seeds*. They join passages of documents to items, and each such
 pair is scored by local alignment. A seed is rare if its words are, in the whole corpus. Its own
 count would not do, as that rises with the very leaks that are sought.
+
+An item meets only the few item lengths of text around its seeds, so the work grows with the number
+of seeds that are hit, however long the document is that holds them.
 """
 
 from dataclasses import dataclass
@@ -23,6 +26,7 @@ from reelwise.workspace import materialize, materialize_measuring
 SIEVE_BITS = 26
 MIN_SEEDS_PER_ITEM = 3
 MAX_ITEMS_PER_SEED = 20
+REACHES_PER_PASSAGE = 16
 # Counted on top of the corpus's words, so that a small corpus doesn't make every word common.
 UNSEEN_WORDS = 100_000
 
@@ -45,6 +49,8 @@ class Decontamination:
     places. An alignment earns 2 for a match and loses 1 for a changed, added or missing word. It
     must reach ``min_similarity`` of the item's perfect score. Short items need the score of
     ``min_match_words`` or to match in full, and that of ``sure_match_words`` is always enough.
+    Any run of that many words holds a seed, even if all of them are common, unless the run is
+    part of a template that many items share.
 
     Items without text or with fewer words than a seed are ignored, and equal items are reported
     under their smallest id. Null and empty texts are clean, and so is everything under an empty
@@ -126,9 +132,10 @@ class Decontamination:
         }
 
     def _rare_seeds(self, items: DataFrame, counts: DataFrame) -> DataFrame:
-        """``seed, item, offset, n_words`` for the rare n-grams, and for each item's rarest few.
+        """``seed, item, offset, n_words`` for the rare n-grams, and the rarest of each sure match.
 
-        An n-gram of very many items is part of their template and tells none of them apart.
+        An n-gram of very many items is part of their template and tells none of them apart. Every
+        item keeps its rarest few all the same.
         """
         n_total = (counts.where("word IS NULL").agg(F.sum("n")).first()[0] or 0) + UNSEEN_WORDS
         entries = items.selectExpr(
@@ -138,28 +145,38 @@ class Decontamination:
         in_item = Window.partitionBy("item")
         in_seed = in_item.orderBy("offset").rowsBetween(0, self.seed_words - 1)
         rarest_first = in_item.orderBy("n_items", F.desc("bits"), "offset")
-        is_rare = f"bits >= {self.min_seed_bits} AND n_items <= {MAX_ITEMS_PER_SEED}"
+        n_later = max(self.sure_match_words - self.seed_words, 0)
+        in_run = in_item.orderBy("offset").rowsBetween(0, n_later)
+        runs_around = in_item.orderBy("offset").rowsBetween(-n_later, 0)
+        starts_run = F.col("offset") + self.sure_match_words <= F.col("n_words")
+        is_rare = f"(bits >= {self.min_seed_bits} OR leads_run) AND n_items <= {MAX_ITEMS_PER_SEED}"
         return (
             attach(entries, word=counts, seed=holders)
             .withColumn("bits", F.sum(F.log2(n_total / (F.zeroifnull("n") + 1))).over(in_seed))
             .where("seed IS NOT NULL")
             .withColumn("rank", F.row_number().over(rarest_first))
+            .withColumn("run_rank", F.when(starts_run, F.min("rank").over(in_run)))
+            .withColumn("leads_run", F.max("run_rank").over(runs_around) == F.col("rank"))
             .where(f"{is_rare} OR rank <= {MIN_SEEDS_PER_ITEM}")
             .select("seed", "item", "offset", "n_words")
         )
 
     def _passages(self, sieve: "_Sieve", reach: int, batch: pa.RecordBatch) -> dict:
-        """The stretches within ``reach`` words of a possible seed, with the seeds' places."""
+        """The stretches within ``reach`` words of a possible seed, with the seeds' places.
+
+        A long stretch comes in overlapping pieces of bounded size, and each seed is in one of them.
+        """
         words = Words.normalized(batch["text"])
         places, seeds = words.grams(self.seed_words)
         is_hit = sieve.may_hold(seeds)
         places, seeds = places[is_hit], seeds[is_hit]
         rows = words.rows[places]
-        starts, ends = arrays.union_of_spans(
-            np.maximum(places - reach, words.bounds[rows]),
-            np.minimum(places + reach, words.bounds[rows + 1]),
-        )
-        rows, n_hits = words.rows[starts], np.diff(np.searchsorted(places, ends), prepend=0)
+        pieces = (places - words.bounds[rows]) // max(REACHES_PER_PASSAGE * reach, 1)
+        is_apart = np.diff(places, prepend=0) > 2 * reach
+        firsts = np.flatnonzero(arrays.is_run_start(rows) | arrays.is_run_start(pieces) | is_apart)
+        rows, n_hits = rows[firsts], np.diff(firsts, append=len(places))
+        starts = np.maximum(places[firsts] - reach, words.bounds[rows])
+        ends = np.minimum(places[firsts + n_hits - 1] + reach, words.bounds[rows + 1])
         content = words.hashes[arrays.spread(starts, ends - starts)].view(np.int64)
         return {
             **{name: batch[name].take(rows) for name in tasks.ROW_KEY},
@@ -213,11 +230,14 @@ def _word_counts(texts: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _seeded_pairs(passages: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFrame:
-    """Each item's words with the part of each passage in which its seeds place it."""
+    """Each item's words with each part of a passage in which its seeds place it.
+
+    Seeds that place it within the same two item lengths share one part, of five lengths at most.
+    """
     hits = passages.selectExpr(*_PASSAGE, "inline(arrays_zip(seeds, places)) AS (seed, place)")
     zones = (
         look_up(hits, seeds, "seed", how="inner")
-        .groupBy(*_PASSAGE, "item")
+        .groupBy(*_PASSAGE, "item", F.expr("floor((first_word + place - offset) / (2 * n_words))"))
         .agg(
             F.expr("int(greatest(min(place - offset - n_words), 0)) AS low"),
             F.expr("int(max(place - offset + 2 * n_words)) AS high"),
@@ -235,9 +255,5 @@ def _seeded_pairs(passages: DataFrame, seeds: DataFrame, items: DataFrame) -> Da
 
 
 def _align_batch(pairs: pa.RecordBatch) -> pa.RecordBatch:
-    found = [
-        align(item.values.to_numpy(), passage.values.to_numpy())
-        for item, passage in zip(pairs["words"], pairs["passage"])
-    ]
-    columns = np.array(found, np.int64).reshape(-1, 3).T
-    return pa.record_batch([*pairs.select(_CARRIED).columns, *columns], schema=_ALIGNED)
+    found = align(pairs["words"], pairs["passage"])
+    return pa.record_batch([*pairs.select(_CARRIED).columns, *found], schema=_ALIGNED)

@@ -3,9 +3,9 @@
 import re
 from collections import Counter, defaultdict
 
-import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelwise.llm import queries
@@ -25,10 +25,15 @@ def textbook_score(item: list, passage: list) -> int:
     return max(cells.values(), default=0)
 
 
-@given(SEQUENCES, SEQUENCES)
-def test_alignment_score_and_span(item, passage):
-    score, start, end = align(np.array(item), np.array(passage))
-    assert score == textbook_score(item, passage) == textbook_score(item, passage[start:end])
+@settings(deadline=None)
+@given(st.lists(st.tuples(SEQUENCES, SEQUENCES), max_size=8))
+def test_alignment_score_and_span(pairs):
+    sliced = [
+        pa.array([[9], *[pair[side] for pair in pairs]], pa.list_(pa.int64()))[1:]
+        for side in (0, 1)
+    ]
+    for (item, passage), score, start, end in zip(pairs, *align(*sliced), strict=True):
+        assert score == textbook_score(item, passage) == textbook_score(item, passage[start:end])
 
 
 @pytest.fixture(scope="module")
@@ -71,6 +76,26 @@ def test_clean_rows_stay_with_all_their_columns(spark, planted):
     assert bag(kept, "doc_id", "text") == Counter(clean)
 
 
+def test_a_sure_match_of_common_words_is_found(spark):
+    common = [f"common{n}" for n in range(20)]
+    item = " ".join([*[f"rare{n}" for n in range(30)], *common])
+    excerpts = [(at, " ".join(common[at : at + 13])) for at in range(8)]
+    clean = [(100, " ".join(common[::-1] * 5_000)), (101, " ".join(common[:12]))]
+    benchmark = table(spark, [(1, item)], "item_id text")
+    kept = Decontamination().keep_clean(table(spark, excerpts + clean), benchmark)
+    assert bag(kept, "doc_id", "text") == Counter(clean)
+
+
+def test_every_item_is_found_in_one_long_text_that_is_full_of_seeds(spark):
+    items = [[f"item{n}word{at}" for at in range(20 + n % 7)] for n in range(2_000)]
+    mentions = [word for item in items for word in item[:3]]
+    copies = [word for item in items[::2] for word in item]
+    docs = table(spark, [(1, " ".join([*mentions, *copies, *mentions]))])
+    benchmark = table(spark, [(n, " ".join(item)) for n, item in enumerate(items)], "item_id text")
+    result = Decontamination().judge(docs, benchmark).collect()
+    assert result == [(1, True, 1_000, 0, 1.0, 6_000, 6_020)]
+
+
 @pytest.mark.parametrize("docs, items", [([], ODD_TEXTS), (ODD_TEXTS, [])])
 def test_empty_tables(spark, docs, items):
     result = Decontamination().judge(table(spark, docs), table(spark, items, "item_id text"))
