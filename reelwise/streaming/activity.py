@@ -3,12 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelwise.functions.utc import period_number, utc_date, utc_hour
+from reelwise.functions.utc import SECONDS_PER_DAY, period_number, utc_date, utc_hour
 from reelwise.operators.joins import attach, rows_not_matching
 from reelwise.operators.quality import MIN_RATED_MOVIES
 from reelwise.operators.ranking import top_n
 from reelwise.sources.tables import SCHEMAS
-from reelwise.streaming.base import StreamJob, add_to_totals, given_ratings, once_each
+from reelwise.streaming.base import (
+    StreamJob,
+    add_to_totals,
+    closing_time,
+    given_ratings,
+    in_time,
+    once_each,
+)
 from reelwise.workspace import materialize
 
 MAX_DELAY_HOURS = 24
@@ -37,8 +44,10 @@ class HourlyRatings(StreamJob):
         is_timely = delay <= MAX_DELAY_HOURS * 3_600 * _MICROS_PER_SECOND
         hour = F.when(is_timely, utc_hour("rated_at"))
         events = given_ratings(stream).withColumn("hour_start", hour)
-        visits = events.select("hour_start", "user_id").dropna().dropDuplicates()
-        return once_each(events).unionByName(visits, allowMissingColumns=True)
+        last_receipt = F.unix_seconds("hour_start") + (MAX_DELAY_HOURS + 1) * 3_600
+        visits = in_time(events).select("hour_start", "user_id", closing_time(events, last_receipt))
+        first_visits = visits.dropna().dropDuplicates().drop("closes_at")
+        return once_each(events).unionByName(first_visits, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, label: str) -> None:
         self.set_aside.add(batch.where("hour_start IS NULL"), label)
@@ -76,12 +85,15 @@ class TrendingMovies(StreamJob):
         first_days = F.sequence(F.date_sub(day, TRENDING_DAYS - 1), day)
         window = F.explode(first_days).alias("window_start")
         events = given_ratings(stream)
-        ratings = once_each(events).select(window, "movie_id", "rating")
-        raters = events.select(window, "movie_id", "user_id").dropDuplicates()
+        day_after = F.unix_date("window_start").cast("bigint") + TRENDING_DAYS
+        closes_at = closing_time(events, day_after * SECONDS_PER_DAY)
+        ratings = once_each(events).select(window, "movie_id", "rating").select("*", closes_at)
+        raters = in_time(events).select(window, "movie_id", "user_id").select("*", closes_at)
         return (
-            ratings.unionByName(raters, allowMissingColumns=True)
-            .groupBy("window_start", "movie_id")
+            ratings.unionByName(raters.dropDuplicates(), allowMissingColumns=True)
+            .groupBy("window_start", "closes_at", "movie_id")
             .agg(F.count("user_id").alias("n_users"), F.avg("rating").alias("mean_rating"))
+            .drop("closes_at")
         )
 
     def store(self, batch: DataFrame, label: str) -> None:

@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -73,11 +73,29 @@ def once_each(events: DataFrame) -> DataFrame:
     Ids are remembered for good, so that no redelivery comes too late to be recognised. A caller
     who can bound redeliveries sets a watermark on the stream, and ids then expire with it.
     """
-    if any("spark.watermarkDelayMs" in column.metadata for column in events.schema):
+    if _has_watermark(events):
         return events.dropDuplicatesWithinWatermark(["event_id"])
     return events.dropDuplicates(["event_id"])
 
 
+def in_time(events: DataFrame) -> DataFrame:
+    """The events that ``once_each`` keeps, perhaps repeated. Without a watermark this is free."""
+    return once_each(events) if _has_watermark(events) else events
+
+
+def closing_time(events: DataFrame, epoch_seconds: Column) -> Column:
+    """``closes_at``: a key with this column leaves Spark's state once that time has passed.
+
+    That takes a watermark on the events' ``received_at``. Without one, keys stay for good.
+    """
+    watermark = events.schema["received_at"].metadata
+    return F.timestamp_seconds(epoch_seconds).alias("closes_at", metadata=watermark)
+
+
+def _has_watermark(events: DataFrame) -> bool:
+    return any("spark.watermarkDelayMs" in column.metadata for column in events.schema)
+
+
 def add_to_totals(table: VersionedTable, addends: DataFrame, label: str) -> None:
     """Add rows of numbers to the totals that ``table`` keeps under their key."""
     standing = table.rows_of(addends.select(*table.key))

@@ -2,13 +2,14 @@
 
 import random
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelwise.plans import shared_sql as sql
 from reelwise.sources.streams import read_stream
-from reelwise.streaming.activity import HourlyRatings, RatingSessions
+from reelwise.streaming.activity import HourlyRatings, RatingSessions, TrendingMovies
 from reelwise.streaming.ratings import RatingFileLoader
 from tests.odd_tables import FEED_START, odd_tables
 from tests.support import (
@@ -107,3 +108,26 @@ def test_a_late_event_joins_two_sessions_in_a_stream_with_a_watermark(spark, tmp
 
     assert sizes_after("first.parquet", [event(1, 0), event(2, 60)]) == [1, 1]
     assert sizes_after("second.parquet", [event(3, 30), event(1, 0)]) == [3]
+
+
+@pytest.mark.parametrize("name, n_windows", [("hourly", 1), ("trending", 7)])
+def test_raters_are_forgotten_behind_a_watermark(spark, tmp_path, name, n_windows):
+    def event(event_id: int, user_id: int, day: int) -> tuple:
+        at = FEED_START + timedelta(days=day)
+        return event_id, user_id, 1, 4.0, False, at, at
+
+    def n_remembered_after(delivery: int, events: list[tuple]) -> int:
+        write_rows(tmp_path / "feed" / f"{delivery}.parquet", "rating_events", events)
+        stream = read_stream(spark, f"{tmp_path}/feed", "rating_events")
+        query = job.start(stream.withWatermark("received_at", "2 days"), availableNow=True)
+        query.awaitTermination()
+        return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
+
+    movies = spark.range(3).selectExpr("id AS movie_id", "string(id) AS title")
+    jobs = {"hourly": HourlyRatings, "trending": partial(TrendingMovies, movies=movies)}
+    job = jobs[name](spark, f"{tmp_path}/state")
+    assert n_remembered_after(0, [event(n, n, day=0) for n in range(50)]) > 50 * n_windows
+    later = [event(50, 0, day=0), event(51, 50, day=0), event(52, 0, day=20)]
+    assert n_remembered_after(1, later) <= 2 + 2 * n_windows
+    n_users = sorted(row.n_users for row in job.result().collect())
+    assert n_users == [1] * n_windows + [51] * n_windows
