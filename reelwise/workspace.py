@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -115,7 +115,13 @@ class Steps:
 
 
 def run_side_by_side(spark: SparkSession, work: Callable, inputs: Iterable) -> list:
-    """``work`` for each input, from threads so that one's small stages don't idle the cluster."""
+    """``work`` for each input, from threads so that one's small stages don't idle the cluster.
+
+    Their scratch folders last as long as those that the caller makes itself.
+    """
     with ThreadPoolExecutor(MAX_SIDE_BY_SIDE) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(work), item) for item in inputs]
+        runs = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in inputs
+        ]
         return [run.result() for run in runs]
