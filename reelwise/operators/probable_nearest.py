@@ -8,7 +8,7 @@ from reelwise.operators.hubs import Hubs
 from reelwise.operators.nearest import Wanted, nearest
 from reelwise.operators.products import VectorJoin, terms_of_pairs
 from reelwise.operators.ranking import top_n
-from reelwise.workspace import Steps, materialize, materialize_measuring
+from reelwise.workspace import Steps, materialize, materialize_measuring, run_side_by_side
 
 FIRST_CANDIDATES_PER_NEIGHBOUR = 3
 INDEXED_PER_CANDIDATE = 3
@@ -23,14 +23,21 @@ def probable_nearest(vectors: DataFrame, k: int, min_recall: float = 0.95) -> Da
     The work is then linear in the ratings, however popular the movies are. Recall is measured
     against an exact search for a sample, and the search deepens until it reaches ``min_recall``.
     """
-    audit, totals = materialize_measuring(_exact_for_sample(vectors, k), "audit", n="count(*)")
-    depth, tries = FIRST_CANDIDATES_PER_NEIGHBOUR * k, Steps(vectors.sparkSession)
-    while True:
+    spark = vectors.sparkSession
+    depth, tries = FIRST_CANDIDATES_PER_NEIGHBOUR * k, Steps(spark)
+
+    def audit() -> tuple[DataFrame, dict]:
+        return materialize_measuring(_exact_for_sample(vectors, k), "audit", n="count(*)")
+
+    def search() -> DataFrame:
         with tries.next():
-            found = materialize(_nearest_by_strongest(vectors, k, depth), "probable-nearest")
-        if found.join(audit, ["id", "other_id"], "left_semi").count() >= min_recall * totals["n"]:
-            return found
+            return materialize(_nearest_by_strongest(vectors, k, depth), "probable-nearest")
+
+    (true, totals), found = run_side_by_side(spark, lambda step: step(), [audit, search])
+    while found.join(true, ["id", "other_id"], "left_semi").count() < min_recall * totals["n"]:
         depth *= DEEPENING
+        found = search()
+    return found
 
 
 def _exact_for_sample(vectors: DataFrame, k: int) -> DataFrame:

@@ -18,6 +18,7 @@ from reelwise.workspace import materialize
 
 MAX_ENTRIES_IN_ONE_TASK = 5_000
 MAX_TERMS_IN_ONE_TASK = 2_000_000
+MAX_ENTRIES_IN_ONE_ROW = 256
 
 
 def as_other(rows: DataFrame, *kept: str) -> DataFrame:
@@ -28,16 +29,39 @@ def as_other(rows: DataFrame, *kept: str) -> DataFrame:
 def terms_of_pairs(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     """Given ``id, size, other_id, other_size`` pairs, each with the ``product`` per common feature.
 
-    The shorter vector is looked up in the longer, so a huge one costs no more than its partners.
+    Two ordinary vectors meet as arrays in their pair's row, so only common features become rows.
+    Otherwise the shorter is looked up in the longer, so a huge one costs no more than its partners.
     """
+    fit_one_row = F.greatest("size", "other_size") <= MAX_ENTRIES_IN_ONE_ROW
+    short_vectors = vectors.where(f"size <= {MAX_ENTRIES_IN_ONE_ROW}")
+    intersected = _intersected_terms(pairs.where(fit_one_row), short_vectors)
+    return intersected.union(_looked_up_terms(pairs.where(~fit_one_row), vectors))
+
+
+def _intersected_terms(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    entries = vectors.groupBy("id").agg(F.expr("collect_list(struct(feature, weight)) AS entries"))
+    packed = entries.selectExpr("id", "entries.feature AS features", "entries.weight AS weights")
+    packed = materialize(packed, "packed-vectors")
+    weight, other_weight = (
+        f"{side}weights[array_position({side}features, feature) - 1]" for side in ("", "other_")
+    )
+    return (
+        attach(pairs, id=packed, other_id=as_other(packed))
+        .withColumn("feature", F.explode(F.array_intersect("features", "other_features")))
+        .selectExpr(*pairs.columns, "feature", f"{weight} * {other_weight} AS product")
+    )
+
+
+def _looked_up_terms(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    long_vectors = vectors.where(f"size > {MAX_ENTRIES_IN_ONE_ROW}")
     sides = pairs.selectExpr(
         "*",
         "IF(size <= other_size, id, other_id) AS shorter",
         "IF(size <= other_size, other_id, id) AS longer",
     )
     shorter, longer = (
-        vectors.selectExpr(f"id AS {side}", "feature", f"weight AS {side}_weight")
-        for side in ("shorter", "longer")
+        entries.selectExpr(f"id AS {side}", "feature", f"weight AS {side}_weight")
+        for side, entries in (("shorter", vectors), ("longer", long_vectors))
     )
     found = hash_join(tiled_join(sides, shorter, "shorter"), longer, ["longer", "feature"])
     return found.selectExpr(*pairs.columns, "feature", "shorter_weight * longer_weight AS product")

@@ -59,6 +59,7 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
         patch.setattr(hubs, "MIN_HUB_VECTORS", 40)
         patch.setattr(products, "MAX_ENTRIES_IN_ONE_TASK", 20)
         patch.setattr(products, "MAX_TERMS_IN_ONE_TASK", 100)
+        patch.setattr(products, "MAX_ENTRIES_IN_ONE_ROW", 8)
         patch.setattr(neighbour_lists, "MAX_TERMS_IN_ONE_TASK", 100)
         patch.setattr(deviations, "MANY_RATERS", 20)
         patch.setattr(neighbour_lists, "CATCH_ALL_MIN_MOVIES", 20)
