@@ -25,7 +25,6 @@ from reelwise.workspace import materialize, materialize_measuring
 
 SIEVE_BITS = 26
 MIN_SEEDS_PER_ITEM = 3
-MAX_ITEMS_PER_SEED = 20
 REACHES_PER_PASSAGE = 16
 # Counted on top of the corpus's words, so that a small corpus doesn't make every word common.
 UNSEEN_WORDS = 100_000
@@ -33,6 +32,7 @@ UNSEEN_WORDS = 100_000
 _WORDS = pa.list_(pa.int64())
 _ITEMS = pa.schema({"item_id": pa.int64(), "words": _WORDS, "seeds": _WORDS})
 _COUNTS = pa.schema({"word": pa.int64(), "n": pa.int64()})
+_SEED = ("n_words", "item", "offset", "seed")
 _PASSAGE = [*tasks.ROW_KEY, "first_word"]
 _PASSAGES = pa.schema(
     {**dict.fromkeys(_PASSAGE, pa.int64()), "passage": _WORDS, "seeds": _WORDS, "places": _WORDS}
@@ -45,12 +45,13 @@ _ALIGNED = pa.schema(dict.fromkeys([*_CARRIED, "score", "start", "end"], pa.int6
 class Decontamination:
     """When a passage counts as a copy of an item. Case and punctuation are ignored.
 
-    A seed has ``seed_words`` and is rare if chance would give it once in ``2 ** min_seed_bits``
-    places. An alignment earns 2 for a match and loses 1 for a changed, added or missing word. It
-    must reach ``min_similarity`` of the item's perfect score. Short items need the score of
-    ``min_match_words`` or to match in full, and that of ``sure_match_words`` is always enough.
-    Any run of that many words holds a seed, even if all of them are common, unless the run is
-    part of a template that many items share.
+    A seed has ``seed_words``. It is rare if chance would give it once in ``2 ** min_seed_bits``
+    places and at most ``max_seed_items`` items hold it. An alignment earns 2 for a match and loses
+    1 for a changed, added or missing word. It must reach ``min_similarity`` of the item's perfect
+    score. Short items need the score of ``min_match_words`` or to match in full, and that of
+    ``sure_match_words`` is always enough. Any run of that many words holds a seed, however common
+    they are and however many items share them. Where a run is part of many items' template, the
+    shortest of them stands for all.
 
     Items without text or with fewer words than a seed are ignored, and equal items are reported
     under their smallest id. Null and empty texts are clean, and so is everything under an empty
@@ -62,6 +63,7 @@ class Decontamination:
     min_similarity: float = 0.5
     min_match_words: int = 7
     sure_match_words: int = 13
+    max_seed_items: int = 20
 
     def judge(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """A verdict for each ``doc_id, text`` row against the ``item_id, text`` rows.
@@ -134,8 +136,7 @@ class Decontamination:
     def _rare_seeds(self, items: DataFrame, counts: DataFrame) -> DataFrame:
         """``seed, item, offset, n_words`` for the rare n-grams, and the rarest of each sure match.
 
-        An n-gram of very many items is part of their template and tells none of them apart. Every
-        item keeps its rarest few all the same.
+        Every item also keeps its rarest few, however common those are.
         """
         n_total = (counts.where("word IS NULL").agg(F.sum("n")).first()[0] or 0) + UNSEEN_WORDS
         entries = items.selectExpr(
@@ -145,20 +146,30 @@ class Decontamination:
         in_item = Window.partitionBy("item")
         in_seed = in_item.orderBy("offset").rowsBetween(0, self.seed_words - 1)
         rarest_first = in_item.orderBy("n_items", F.desc("bits"), "offset")
-        n_later = max(self.sure_match_words - self.seed_words, 0)
-        in_run = in_item.orderBy("offset").rowsBetween(0, n_later)
-        runs_around = in_item.orderBy("offset").rowsBetween(-n_later, 0)
-        starts_run = F.col("offset") + self.sure_match_words <= F.col("n_words")
-        is_rare = f"(bits >= {self.min_seed_bits} OR leads_run) AND n_items <= {MAX_ITEMS_PER_SEED}"
-        return (
+        ranked = materialize(
             attach(entries, word=counts, seed=holders)
             .withColumn("bits", F.sum(F.log2(n_total / (F.zeroifnull("n") + 1))).over(in_seed))
             .where("seed IS NOT NULL")
             .withColumn("rank", F.row_number().over(rarest_first))
-            .withColumn("run_rank", F.when(starts_run, F.min("rank").over(in_run)))
-            .withColumn("leads_run", F.max("run_rank").over(runs_around) == F.col("rank"))
-            .where(f"{is_rare} OR rank <= {MIN_SEEDS_PER_ITEM}")
-            .select("seed", "item", "offset", "n_words")
+            .withColumn("in_template", F.col("n_items") > self.max_seed_items),
+            "item-grams",
+        )
+        is_rare = f"bits >= {self.min_seed_bits} AND NOT in_template"
+        rare = ranked.where(f"({is_rare}) OR rank <= {MIN_SEEDS_PER_ITEM}").select(*_SEED)
+        return rare.union(self._run_seeds(ranked)).distinct()
+
+    def _run_seeds(self, ranked: DataFrame) -> DataFrame:
+        """The rarest n-gram of each sure match, in only one of the items if it is a template's."""
+        n_later = max(self.sure_match_words - self.seed_words, 0)
+        in_run = Window.partitionBy("item").orderBy("offset").rowsBetween(0, n_later)
+        return (
+            ranked.withColumn("run", F.xxhash64(F.collect_list("seed").over(in_run)))
+            .withColumn("rarest", F.min(F.struct("rank", "in_template", *_SEED)).over(in_run))
+            .where(f"offset + {self.sure_match_words} <= n_words")
+            .select("run", "rarest.*")
+            .groupBy("run", F.expr("IF(in_template, NULL, item)"))
+            .agg(F.min(F.struct(*_SEED)).alias("shortest"))
+            .select("shortest.*")
         )
 
     def _passages(self, sieve: "_Sieve", reach: int, batch: pa.RecordBatch) -> dict:

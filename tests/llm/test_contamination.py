@@ -86,6 +86,18 @@ def test_a_sure_match_of_common_words_is_found(spark):
     assert bag(kept, "doc_id", "text") == Counter(clean)
 
 
+@pytest.mark.parametrize("n_items", [20, 21, 500])
+def test_an_edited_copy_is_found_however_many_items_share_its_template(spark, n_items):
+    author = Author(11)
+    opening, ending = author.text(15), author.text(15)
+    items = [(n, f"{opening} number{n} {ending}") for n in range(n_items)]
+    docs = [(1, f"{opening} other {ending}"), (2, items[-1][1]), (3, author.text(40))]
+    result = Decontamination().judge(table(spark, docs), table(spark, items, "item_id text"))
+    found = {row.doc_id: row for row in result.collect()}
+    assert [found[n].similarity for n in (1, 2, 3)] == pytest.approx([59 / 62, 1, 0])
+    assert found[2].item_id == n_items - 1
+
+
 def test_every_item_is_found_in_one_long_text_that_is_full_of_seeds(spark):
     items = [[f"item{n}word{at}" for at in range(20 + n % 7)] for n in range(2_000)]
     mentions = [word for item in items for word in item[:3]]
