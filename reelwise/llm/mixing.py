@@ -3,6 +3,9 @@
 Each document gets a hash-random key. A source's documents are sorted by it in ranges, side by side,
 and each range adds the words of the ranges before it. The mix takes whole epochs of a source while
 they fit its budget, and then goes through that order once more until the budget is spent.
+
+Only keys and sizes are sorted. They give each source one *cut*, the place in its order where the
+budget ends, and a text learns its number of copies from that cut in the task that reads it.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,10 +21,13 @@ from reelwise.llm.words import Words
 from reelwise.operators.joins import look_up
 from reelwise.operators.ranking import rank_all
 from reelwise.sizing import shuffle_partitions
-from reelwise.workspace import materialize
+from reelwise.workspace import materialize, materialize_measuring
 
 RANGES_PER_TASK = 4
 
+_PLACE = ("draw", *tasks.ROW_KEY)
+_SPACES = r"\x20\x09-\x0D"
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -52,58 +58,87 @@ class Mix:
 
         ``taken`` is the number of the row's words in the mix, repeats counted.
         """
-        columns = ("doc_id", "size", "source_size", "target", "taken", "source")
-        return self._planned(docs).select(*columns)
+        sizes, taken = self._sizes(docs), "n_whole * size + n_words AS taken"
+        return self._with_copies(sizes, sizes).selectExpr(
+            "doc_id", "size", "source_size", "target", taken, "source"
+        )
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The mix itself: each row with all its columns, as often as it is taken.
 
         In each source, at most one copy ends early, where the budget does. Its ``text`` stops after
-        the last word taken, and ``n_chars`` follows suit if there is such a column.
+        the last word taken, and ``n_chars`` follows suit if there is such a column. Texts are
+        shuffled only if there are too many sources to broadcast a row for each.
         """
-        planned = self._planned(docs).where("taken > 0")
-        copies = planned.selectExpr(
+        worded = self._drawn(docs).where(F.col("text").rlike(f"[^{_SPACES}]")).drop("text")
+        copies = self._with_copies(worded, self._sizes(docs)).selectExpr(
             "row",
-            "explode(transform(sequence(0L, taken - 1, size),"
-            " done -> IF(taken - done < size, taken - done, NULL))) AS n_words",
+            "explode(concat(array_repeat(0L, int(n_whole)), array_remove(array(n_words), 0L)))"
+            " AS n_words",
         )
         shortened = F.col("row").withField("text", _first_words("row.text", "n_words"))
         if "n_chars" in docs.columns:
             n_chars = F.length(shortened["text"]).cast(docs.schema["n_chars"].dataType)
             shortened = shortened.withField("n_chars", n_chars)
-        row = F.when(F.col("n_words").isNull(), F.col("row")).otherwise(shortened)
+        row = F.when(F.col("n_words") == 0, F.col("row")).otherwise(shortened)
         return copies.select(row.alias("row")).select("row.*")
 
-    def _planned(self, docs: DataFrame) -> DataFrame:
-        rows, in_range = self._drawn(docs), ["source_key", "range"]
-        ranges = materialize(rows.groupBy(*in_range).agg(F.sum("size").alias("size")), "ranges")
-        sources = ranges.groupBy("source_key").agg(F.sum("size").alias("source_size"))
-        offsets = ranges.select(*in_range, _words_before(["source_key"], "range").alias("offset"))
-        budgets = materialize(look_up(offsets, self._targets(sources), "source_key"), "budgets")
-        before = F.col("offset") + _words_before(in_range, "draw", *tasks.ROW_KEY)
-        whole = "greatest(source_size, 1)"
-        last_epoch = f"least(greatest(budget % {whole} - before, 0), size)"
-        return (
-            rows.join(budgets, in_range)
-            .withColumn("before", before)
-            .withColumn("taken", F.expr(f"budget DIV {whole} * size + {last_epoch}"))
-        )
-
     def _drawn(self, docs: DataFrame) -> DataFrame:
-        """Rows with their size, random key and range. Uniform keys need no sampled boundaries."""
-        spark = docs.sparkSession
-        n_ranges = RANGES_PER_TASK * shuffle_partitions(spark)
-        count_words = tasks.text_function(spark, lambda: _count_words, pa.int64())
+        """The keyed rows with their source and their random ``draw``."""
         source = F.col("row.source").cast("string")
         draw = F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), *tasks.ROW_KEY), 1)
-        columns = {
-            "source": source,
-            "source_key": _source_key(source),
-            "size": count_words("text"),
-            "draw": draw,
-            "range": F.shiftright(F.shiftright(draw, 32) * n_ranges, 31),
-        }
-        return tasks.keyed(docs).withColumns(columns).drop("text")
+        columns = {"source": source, "source_key": _source_key(source), "draw": draw}
+        return tasks.keyed(docs).withColumns(columns)
+
+    def _sizes(self, docs: DataFrame) -> DataFrame:
+        """The drawn rows with their ``size`` in place of their content."""
+        count_words = tasks.text_function(docs.sparkSession, lambda: _count_words, pa.int64())
+        sized = self._drawn(docs).withColumn("size", count_words("text"))
+        return materialize(sized.drop("text", "row"), "word-counts")
+
+    def _with_copies(self, drawn: DataFrame, sizes: DataFrame) -> DataFrame:
+        """Drawn rows with their ``n_whole`` copies and the ``n_words`` of one that ends early."""
+        cuts, found = materialize_measuring(self._cuts(sizes), "cuts", n="count_if(n_rows > 1)")
+        placed = look_up(drawn, cuts, "source_key", distributed_like=sizes)
+        place = F.struct(*_PLACE)
+        is_at_cut = place.eqNullSafe(F.col("cut"))
+        ranked = placed.withColumn("rank", F.lit(1))
+        if found["n"]:
+            in_turn = _in_turn(placed.where(is_at_cut))
+            ranked = ranked.where(~is_at_cut).unionByName(in_turn)
+        share = F.expr("least(greatest(n_left - (rank - 1) * cut_size, 0), cut_size)")
+        is_whole = (place < F.col("cut")) | (is_at_cut & (share == F.col("cut_size")))
+        n_whole = F.col("n_epochs") + F.when(is_whole, 1).otherwise(0)
+        n_words = F.when(is_at_cut, share % F.col("cut_size")).otherwise(0)
+        return ranked.withColumns({"n_whole": n_whole, "n_words": n_words})
+
+    def _cuts(self, sizes: DataFrame) -> DataFrame:
+        """Each source with its target, its whole ``n_epochs`` and the ``cut`` of a further one.
+
+        ``n_left`` words remain for the ``n_rows`` rows of ``cut_size`` at the cut. It is null if
+        whole epochs spend the budget. Draws are uniform, so ranges need no sampled boundaries.
+        """
+        n_ranges = RANGES_PER_TASK * shuffle_partitions(sizes.sparkSession)
+        rows = sizes.withColumn("range", F.shiftright(F.shiftright("draw", 32) * n_ranges, 31))
+        in_range, total = ["source_key", "range"], F.sum("size").alias("size")
+        ranges = materialize(rows.groupBy(*in_range).agg(total), "ranges")
+        sources = ranges.groupBy("source_key").agg(F.sum("size").alias("source_size"))
+        targets, epoch = self._targets(sources), "greatest(source_size, 1)"
+        offsets = ranges.select(*in_range, _words_before(["source_key"], "range").alias("offset"))
+        budgets = look_up(offsets, targets, "source_key").selectExpr(
+            *in_range, f"budget % {epoch} - offset AS n_left"
+        )
+        cuts = (
+            rows.groupBy(*in_range, *_PLACE)
+            .agg(total, F.count("*").alias("n_rows"))
+            .join(materialize(budgets, "budgets"), in_range)
+            .withColumn("n_left", F.col("n_left") - _words_before(in_range, *_PLACE))
+            .where("n_left BETWEEN 1 AND size")
+            .withColumn("cut", F.struct(*_PLACE))
+            .selectExpr("source_key", "cut", "n_left", "n_rows", "size DIV n_rows AS cut_size")
+        )
+        in_epochs = targets.withColumn("n_epochs", F.expr(f"budget DIV {epoch}"))
+        return in_epochs.join(cuts, "source_key", "left")
 
     def _targets(self, sources: DataFrame) -> DataFrame:
         """Each source with its ``target`` and ``budget``.
@@ -146,6 +181,13 @@ def _source_key(source: Column) -> Column:
     return F.coalesce(F.concat(F.lit("+"), source), F.lit("-"))
 
 
+def _in_turn(rows: DataFrame) -> DataFrame:
+    """The repeated rows at each source's cut, with the ``rank`` in which they take what is left."""
+    ties = F.struct(F.xxhash64(F.to_json(F.struct("*"))), F.monotonically_increasing_id())
+    numbered = materialize(rows.withColumn("tie", ties), "rows-at-cuts")
+    return rank_all(numbered, ["source_key"], ["tie"]).drop("tie")
+
+
 def _words_before(group: list[str], *order: str) -> Column:
     earlier = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return F.zeroifnull(F.sum("size").over(earlier))
@@ -156,5 +198,5 @@ def _count_words(column: pa.Array) -> pa.Array:
 
 
 def _first_words(text: str, n_words: str) -> Column:
-    word_ends = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
+    word_ends = f"(?<=[^{_SPACES}])(?=[{_SPACES}])"
     return F.array_join(F.slice(F.split(text, word_ends), 1, F.col(n_words).cast("int")), "")

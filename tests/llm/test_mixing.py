@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelwise.llm import mixing, queries
 from reelwise.llm.mixing import Mix
 from tests.llm.corpora import ODD_TEXTS, Author, bag, stored, table, words
+from tests.support import as_if_huge
 
 COLUMNS = "doc_id text source"
 
@@ -64,6 +65,25 @@ def test_the_mix_repeats_and_cuts_rows(spark, rows):
     assert all(row.n_chars == len(row.text) for row in found)
 
 
+def test_the_mix_takes_what_the_plan_says_also_without_broadcasts(spark, rows):
+    mix, docs = Mix((5, 2, 1)), table(spark, rows, COLUMNS)
+    planned = taken_by_source((row.doc_id, row.taken) for row in mix.plan(docs).collect())
+    with as_if_huge(spark):
+        mixed = mix.apply(docs).collect()
+    assert taken_by_source((row.doc_id, len(words(row.text))) for row in mixed) == planned
+
+
+def test_repeated_rows_at_the_cut_take_what_is_left_in_turn(spark):
+    mix, docs = Mix([1], scale=1.35), table(spark, [(1, "a b c d", "x")] * 10, COLUMNS)
+    assert bag(mix.plan(docs), "taken") == {(8,): 3, (6,): 1, (4,): 6}
+    assert bag(mix.apply(docs), "text") == {("a b c d",): 13, ("a b",): 1}
+
+
+def test_texts_are_not_shuffled(spark, sample_dir, capsys):
+    queries.STANDARD_MIX.apply(queries.read_corpus(spark, sample_dir)).explain()
+    assert " Exchange " not in capsys.readouterr().out
+
+
 def test_a_very_long_text_is_cut_at_the_budget(spark):
     text = f" {Author(9).text(200_000)}\n"
     mixed = Mix([1], scale=1.5).apply(table(spark, [(1, text, "a")], COLUMNS))
