@@ -5,6 +5,7 @@ files list. Given a ``report_path``, the lists are also written there as a folde
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,9 @@ from reelwise.operators.joins import rows_matching
 from reelwise.operators.mean_predictors import baseline_prediction
 from reelwise.operators.shortlists import LIST_LENGTH, best_per_user
 from reelwise.sources.personal_files import listed_movies, personal_ratings
+from reelwise.sources.rating_files import is_line_table
 from reelwise.sources.sinks import write_output
-from reelwise.workspace import materialize
+from reelwise.workspace import materialize, run_side_by_side
 
 
 def baseline_recommendations(
@@ -57,9 +59,15 @@ def _read_inputs(
     spark: SparkSession, ratings_path: str, personal_path: str, intake: Intake
 ) -> tuple[DataFrame, DataFrame]:
     """The joint rating set and the candidates. Each file without an owner gets a free id."""
-    stored = intake.ratings(spark, ratings_path)
-    last_known_id = stored.selectExpr("zeroifnull(max(user_id))").scalar()
-    personal = intake.personal(spark, personal_path, last_known_id)
+    read_stored = partial(intake.ratings, spark, ratings_path)
+    read_personal = partial(intake.personal, spark, personal_path)
+    if is_line_table(personal_path):
+        # A table names every line's owner, so it needn't wait for the ids that are taken.
+        readers = [read_stored, read_personal]
+        stored, personal = run_side_by_side(spark, lambda read: read(), readers)
+    else:
+        stored = read_stored()
+        personal = read_personal(stored.selectExpr("zeroifnull(max(user_id))").scalar())
     ratings = stored.union(personal_ratings(personal))
     of_owners = rows_matching(ratings, personal.select("user_id"))
     candidates = listed_movies(personal).join(of_owners, ["user_id", "movie_id"], "left_anti")

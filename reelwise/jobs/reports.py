@@ -21,7 +21,7 @@ from reelwise.operators.evaluation import (
 )
 from reelwise.operators.statistics import spread_of_means
 from reelwise.sources.sinks import write_report
-from reelwise.workspace import materialize
+from reelwise.workspace import materialize, run_side_by_side
 
 # The baseline's mean absolute error that reports compare with unless they are given another.
 DEFAULT_BASELINE_MAE = 0.7669
@@ -72,8 +72,11 @@ def similarity_evaluation(
     train, test = intake.fold(spark, train_path, test_path)
     model = AllRatersModel(Tastes.fit(train))
     maes = [F.avg(F.zeroifnull(absolute_error(measure))).alias(measure) for measure in MEASURES]
-    errors = model.predict(test).select(F.struct(*maes))
-    sizes = workload.similarity_sizes(model.tastes.user_vectors(), model.hubs)
+    passes = [
+        lambda: model.predict(test).select(F.struct(*maes).alias("mae")),
+        lambda: workload.similarity_sizes(model.tastes.user_vectors(), model.hubs),
+    ]
+    errors, sizes = run_side_by_side(spark, lambda run: materialize(run(), "totals"), passes)
     result = sizes.withColumn("mae", errors.scalar()).selectExpr(
         "mae.cosine AS cosine_mae",
         f"mae.cosine - {baseline_mae}D AS cosine_minus_baseline",
