@@ -5,7 +5,7 @@ pair is scored by local alignment. A seed is rare if its words are, in the whole
 count would not do, as that rises with the very leaks that are sought.
 
 An item meets only the few item lengths of text around its seeds, so the work grows with the number
-of seeds that are hit, however long the document is that holds them.
+of seeds that are hit and of the items that hold them, however long the document is.
 """
 
 from dataclasses import dataclass
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from reelwise.llm import arrays, tasks
 from reelwise.llm.alignment import MATCH, align
 from reelwise.llm.words import Words
-from reelwise.operators.joins import attach, look_up
+from reelwise.operators.joins import look_up, rows_not_matching
 from reelwise.sizing import task_count
 from reelwise.workspace import materialize, materialize_measuring
 
@@ -46,12 +46,11 @@ class Decontamination:
     """When a passage counts as a copy of an item. Case and punctuation are ignored.
 
     A seed has ``seed_words``. It is rare if chance would give it once in ``2 ** min_seed_bits``
-    places and at most ``max_seed_items`` items hold it. An alignment earns 2 for a match and loses
-    1 for a changed, added or missing word. It must reach ``min_similarity`` of the item's perfect
-    score. Short items need the score of ``min_match_words`` or to match in full, and that of
-    ``sure_match_words`` is always enough. Any run of that many words holds a seed, however common
-    they are and however many items share them. Where a run is part of many items' template, the
-    shortest of them stands for all.
+    places. An alignment earns 2 for a match and loses 1 for a changed, added or missing word. It
+    must reach ``min_similarity`` of the item's perfect score. Short items need the score of
+    ``min_match_words`` or to match in full, and that of ``sure_match_words`` is always enough. Any
+    run of that many words holds a seed, however common they are. An item's seeds don't depend on
+    the other items, so wording that many of them share leads to them all.
 
     Items without text or with fewer words than a seed are ignored, and equal items are reported
     under their smallest id. Null and empty texts are clean, and so is everything under an empty
@@ -63,7 +62,6 @@ class Decontamination:
     min_similarity: float = 0.5
     min_match_words: int = 7
     sure_match_words: int = 13
-    max_seed_items: int = 20
 
     def judge(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """A verdict for each ``doc_id, text`` row against the ``item_id, text`` rows.
@@ -73,7 +71,7 @@ class Decontamination:
         and then the earlier place. A clean document has similarity 0 and nulls for the rest.
         """
         closest = "min(struct(-similarity AS rank, item_id, start_word, end_word, similarity))"
-        verdicts = self._copies(docs, benchmark).groupBy(*tasks.ROW_KEY).agg(
+        verdicts = self._copies(*self._candidates(docs, benchmark)).groupBy(*tasks.ROW_KEY).agg(
             F.expr(f"{closest} AS closest"), F.expr("count(DISTINCT struct(item_id)) AS n_items")
         )
         return tasks.keyed(docs).join(verdicts, list(tasks.ROW_KEY), "left").selectExpr(
@@ -87,18 +85,32 @@ class Decontamination:
         )
 
     def keep_clean(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """The rows that ``judge`` finds clean, with all their columns."""
-        found = self._copies(docs, benchmark).select(*tasks.ROW_KEY).distinct()
-        dropped = materialize(found, "contaminated")
+        """The rows that ``judge`` finds clean, with all their columns.
+
+        One copy is enough to drop a row. A shared seed is therefore tried with one of its items
+        first, and only the rows that are still clean meet the others.
+        """
+        passages, seeds, items = self._candidates(docs, benchmark)
+
+        def contaminated(among: DataFrame, by: DataFrame) -> DataFrame:
+            found = self._copies(among, by, items).select(*tasks.ROW_KEY).distinct()
+            return materialize(found, "contaminated")
+
+        early = contaminated(passages, _representatives(seeds))
+        dropped = early.union(contaminated(rows_not_matching(passages, early), seeds))
         return tasks.keyed(docs).join(dropped, list(tasks.ROW_KEY), "left_anti").select("row.*")
 
-    def _copies(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    def _candidates(self, docs: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, ...]:
+        """The stored tables of the passages that may hold a seed, the seeds and the items."""
         texts = tasks.keyed(docs).select(*tasks.ROW_KEY, tasks.valid_text())
         items, found = materialize_measuring(self._items(benchmark), "items", n="max(n_words)")
         seeds = materialize(self._rare_seeds(items, _word_counts(texts, items)), "seeds")
         around_seeds = partial(self._passages, _Sieve.of(seeds, "seed"), 2 * (found["n"] or 0))
         passages = tasks.map_slices(texts, around_seeds, _PASSAGES).dropDuplicates(_PASSAGE)
-        pairs = _seeded_pairs(materialize(passages, "passages"), seeds, items)
+        return materialize(passages, "passages"), seeds, items
+
+    def _copies(self, passages: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFrame:
+        pairs = _seeded_pairs(passages, seeds, items)
         needed = (
             f"least(greatest({self.min_similarity} * n_words,"
             f" least(n_words, {self.min_match_words})), {self.sure_match_words})"
@@ -142,34 +154,28 @@ class Decontamination:
         entries = items.selectExpr(
             "item", "n_words", "posexplode(arrays_zip(words, seeds)) AS (offset, entry)"
         ).selectExpr("item", "n_words", "offset", "entry.words AS word", "entry.seeds AS seed")
-        holders = entries.groupBy("seed").agg(F.count_distinct("item").alias("n_items"))
         in_item = Window.partitionBy("item")
         in_seed = in_item.orderBy("offset").rowsBetween(0, self.seed_words - 1)
-        rarest_first = in_item.orderBy("n_items", F.desc("bits"), "offset")
+        rarest_first = in_item.orderBy(F.desc("bits"), "offset")
         ranked = materialize(
-            attach(entries, word=counts, seed=holders)
+            look_up(entries, counts, "word")
             .withColumn("bits", F.sum(F.log2(n_total / (F.zeroifnull("n") + 1))).over(in_seed))
             .where("seed IS NOT NULL")
-            .withColumn("rank", F.row_number().over(rarest_first))
-            .withColumn("in_template", F.col("n_items") > self.max_seed_items),
+            .withColumn("rank", F.row_number().over(rarest_first)),
             "item-grams",
         )
-        is_rare = f"bits >= {self.min_seed_bits} AND NOT in_template"
-        rare = ranked.where(f"({is_rare}) OR rank <= {MIN_SEEDS_PER_ITEM}").select(*_SEED)
-        return rare.union(self._run_seeds(ranked)).distinct()
+        rare = ranked.where(f"bits >= {self.min_seed_bits} OR rank <= {MIN_SEEDS_PER_ITEM}")
+        return rare.select(*_SEED).union(self._run_seeds(ranked)).distinct()
 
     def _run_seeds(self, ranked: DataFrame) -> DataFrame:
-        """The rarest n-gram of each sure match, in only one of the items if it is a template's."""
+        """The rarest n-gram of each sure match."""
         n_later = max(self.sure_match_words - self.seed_words, 0)
         in_run = Window.partitionBy("item").orderBy("offset").rowsBetween(0, n_later)
         return (
-            ranked.withColumn("run", F.xxhash64(F.collect_list("seed").over(in_run)))
-            .withColumn("rarest", F.min(F.struct("rank", "in_template", *_SEED)).over(in_run))
+            ranked.withColumn("rarest", F.min(F.struct("rank", *_SEED)).over(in_run))
             .where(f"offset + {self.sure_match_words} <= n_words")
-            .select("run", "rarest.*")
-            .groupBy("run", F.expr("IF(in_template, NULL, item)"))
-            .agg(F.min(F.struct(*_SEED)).alias("shortest"))
-            .select("shortest.*")
+            .select("rarest.*")
+            .select(*_SEED)
         )
 
     def _passages(self, sieve: "_Sieve", reach: int, batch: pa.RecordBatch) -> dict:
@@ -240,6 +246,14 @@ def _word_counts(texts: DataFrame, items: DataFrame) -> DataFrame:
     return materialize(counted.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
 
 
+def _representatives(seeds: DataFrame) -> DataFrame:
+    """Each seed that several items share, with only the shortest of them."""
+    holders = seeds.groupBy("seed").agg(
+        F.min(F.struct(*_SEED)).alias("shortest"), F.expr("min(item) < max(item) AS is_shared")
+    )
+    return materialize(holders.where("is_shared").select("shortest.*"), "representatives")
+
+
 def _seeded_pairs(passages: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFrame:
     """Each item's words with each part of a passage in which its seeds place it.
 

@@ -98,6 +98,42 @@ def test_an_edited_copy_is_found_however_many_items_share_its_template(spark, n_
     assert found[2].item_id == n_items - 1
 
 
+@pytest.mark.parametrize("n_items", [20, 21, 500])
+def test_shared_stretches_shorter_than_a_sure_match_lead_to_every_item(spark, n_items):
+    # The items and their edited copies are made up for the test.
+    author = Author(12)
+    opening, ending = author.text(12), author.text(12)
+    items = [(n, f"{opening} number{n} {ending}") for n in range(n_items)]
+    clean = [(3, author.text(40)), (4, opening)]
+    docs = table(spark, [(1, f"{opening} other {ending}"), (2, items[-1][1]), *clean])
+    benchmark = table(spark, items, "item_id text")
+    assert sorted(Decontamination().judge(docs, benchmark).collect()) == [
+        (1, True, n_items, 0, 47 / 50, 0, 25),
+        (2, True, n_items, n_items - 1, 1.0, 0, 25),
+        *[(doc_id, False, 0, None, 0.0, None, None) for doc_id, _ in clean],
+    ]
+    assert bag(Decontamination().keep_clean(docs, benchmark), "doc_id", "text") == Counter(clean)
+
+
+def test_a_sure_match_of_common_words_counts_for_every_item_that_holds_it(spark):
+    common = [f"common{n}" for n in range(13)]
+    items = [(n, " ".join([*common, *[f"number{n}"] * 3])) for n in range(30)]
+    docs = table(spark, [(1, " ".join(common)), (2, " ".join(common[::-1] * 5_000))])
+    result = Decontamination().judge(docs, table(spark, items, "item_id text"))
+    assert bag(result, "doc_id", "n_items") == Counter([(1, 30), (2, 0)])
+
+
+def test_a_copy_is_dropped_that_matches_only_one_of_its_seeds_many_items(spark):
+    # Made up so that the copy keeps no three words in a row but those that all items share.
+    opening = Author(13).text(6)
+    own = [[f"item{n}word{at}" for at in range(14 + n)] for n in range(25)]
+    edited = ["other" if at % 3 == 0 else word for at, word in enumerate(own[7])]
+    items = [(n, " ".join([opening, *words])) for n, words in enumerate(own)]
+    docs = table(spark, [(1, " ".join([opening, *edited])), (2, opening)])
+    kept = Decontamination().keep_clean(docs, table(spark, items, "item_id text"))
+    assert bag(kept, "doc_id", "text") == Counter([(2, opening)])
+
+
 def test_every_item_is_found_in_one_long_text_that_is_full_of_seeds(spark):
     items = [[f"item{n}word{at}" for at in range(20 + n % 7)] for n in range(2_000)]
     mentions = [word for item in items for word in item[:3]]
