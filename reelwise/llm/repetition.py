@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.llm import arrays, tasks
-from reelwise.llm.suffix_array import maximal_repeats
+from reelwise.llm.suffix_array import maximal_repeats, repeated_grams, suffix_array
 from reelwise.llm.words import Words
 
 SYMBOLS = b"#*$%&|<>"
@@ -35,8 +35,9 @@ class RepetitionRules:
     may cover ``max_covered_fraction`` of the words' characters, and none may be longer than
     ``max_repeat_words``. Every occurrence of a repeat counts, the first one too.
 
-    A longer text repeats longer phrases by chance, so a phrase also needs as many words as the
-    text's word count has digits.
+    A longer text repeats longer phrases by chance, so a phrase of ``n`` words counts if it recurs
+    more than once per ``10 ** n`` words of the text. Two occurrences are thus enough if it has as
+    many words as the text's word count has digits, and a shorter phrase needs more of them.
     """
 
     min_words: int = 10
@@ -92,7 +93,8 @@ def _measure(window_words: int, min_phrase_words: int, column: pa.Array) -> pa.A
     """One suffix array serves all texts of a slice, since no two of them share a symbol."""
     words = Words.between_spaces(column)
     texts = words.texts
-    starts, lengths = maximal_repeats(words.symbols())
+    order, common = suffix_array(words.symbols())
+    starts, lengths = maximal_repeats(order, common)
     longest = np.zeros(len(column), np.int64)
     np.maximum.at(longest, words.rows[starts], lengths)
 
@@ -105,14 +107,18 @@ def _measure(window_words: int, min_phrase_words: int, column: pa.Array) -> pa.A
     chars = np.add.reduceat(starts_character, words.starts, dtype=np.int64)
     is_symbol = np.logical_or.reduce([texts.data == symbol for symbol in SYMBOLS])
     n_digits = np.searchsorted(10 ** np.arange(10), words.counts, "right")
-    phrase_words = np.maximum(n_digits, min_phrase_words)[words.rows[starts]]
+    in_phrase = is_covered(np.maximum(n_digits, min_phrase_words)[words.rows[starts]])
+    for n in range(min_phrase_words, n_digits.max(initial=0)):
+        places, counts = repeated_grams(order, common, n)
+        frequent = places[(counts - 1) * 10**n > words.counts[words.rows[places]]]
+        in_phrase[frequent[:, None] + np.arange(n)] = True
     columns = [
         words.counts,
         arrays.sums_between(chars, words.bounds),
         texts.count(is_symbol),
         _repeated_lines(words),
         arrays.sums_between(is_covered(window_words), words.bounds),
-        arrays.sums_between(chars * is_covered(phrase_words), words.bounds),
+        arrays.sums_between(chars * in_phrase, words.bounds),
         longest,
     ]
     return pa.StructArray.from_arrays(columns, fields=list(_MEASURED))

@@ -36,15 +36,22 @@ def suffix_array(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, common
 
 
-def maximal_repeats(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def maximal_repeats(order: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The start and length of each occurrence of a maximal repeat that lies in no longer one.
 
     The deepest interval of common prefixes around a suffix is the longest repeat that starts
     there, which can't be extended to the right. It can be extended to the left exactly if the
     repeat that starts one symbol earlier is longer.
     """
-    order, common = suffix_array(symbols)
-    longest = np.empty(len(symbols), np.int64)
+    longest = np.empty(len(order), np.int64)
     longest[order] = np.maximum(common, np.roll(common, 1))
     starts = np.flatnonzero((longest > 0) & (np.diff(longest, prepend=0) >= 0))
     return starts, longest[starts]
+
+
+def repeated_grams(order: np.ndarray, common: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each start of ``n`` symbols in a row that occur twice or more, and how often they occur."""
+    is_start = np.roll(common, 1) < n
+    places = np.flatnonzero(~is_alone(is_start))
+    counts = np.diff(np.flatnonzero(is_start[places]), append=len(places))
+    return order[places], np.repeat(counts, counts)

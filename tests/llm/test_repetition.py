@@ -4,6 +4,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -73,6 +74,39 @@ def test_a_long_text_may_repeat_short_phrases(spark):
     assert RepetitionRules().judge(table(spark, [(1, text)])).first().kept
 
 
+@pytest.mark.parametrize(
+    "n_words, length", [(999, 3), (1_000, 3), (10_000, 3), (10_000, 4), (100_000, 3), (100_000, 5)]
+)
+def test_a_short_phrase_that_fills_half_a_text_rejects_it_at_any_size(spark, n_words, length):
+    # Spam that is made up for the test: one phrase between words that never recur.
+    tokens = [f"w{at:06}" if at // length % 2 else f"phrase{at % length}" for at in range(n_words)]
+    docs = table(spark, [(1, " ".join(tokens))])
+    result = RepetitionRules().judge(docs).first()
+    assert result.covered_fraction == pytest.approx(0.5, abs=0.01)
+    assert (result.base_failed, result.kept) == (length >= 5, False)
+    assert RepetitionRules().keep(docs).count() == 0
+
+
+def test_coverage_of_long_texts_is_exact(spark):
+    def covered_chars(tokens: list[str]) -> int:
+        places = set()
+        for n in range(3, 8):
+            grams = [tuple(tokens[start : start + n]) for start in range(len(tokens) - n + 1)]
+            counts = Counter(grams)
+            for at, gram in enumerate(grams):
+                if (counts[gram] - 1) * 10**n > len(tokens):
+                    places.update(range(at, at + n))
+        return sum(len(tokens[at]) for at in places)
+
+    author = Author(8)
+    vocabulary, weights = author.text(200).split(), [1 / rank for rank in range(1, 201)]
+    sizes = (0, 50, 999, 1_000, 1_999, 2_000, 9_999, 10_000, 30_000)
+    texts = {n: author.random.choices(vocabulary, weights, k=n) for n in sizes}
+    result = RepetitionRules().judge(table(spark, [(n, " ".join(texts[n])) for n in sizes]))
+    expected = Counter((n, covered_chars(texts[n])) for n in sizes)
+    assert bag(result, "doc_id", "covered_chars") == expected
+
+
 def test_an_empty_table(spark):
     assert RepetitionRules().judge(table(spark, [])).collect() == []
 
