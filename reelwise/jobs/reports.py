@@ -113,7 +113,7 @@ def knn_evaluation(
     Test rows of unseen users count with an error of 0.
     """
     train, test = intake.fold(spark, train_path, test_path)
-    model = NeighbourModel.fit(Tastes.fit(train), max(ks))
+    model = NeighbourModel.fit(Tastes.fit(train), max(ks)).stored()
     rows, predictions = model.sweep(test, ks)
     first_better = F.min(F.expr("IF(mae_minus_baseline < 0, k, NULL)")).over(Window.partitionBy())
     result = (

@@ -23,7 +23,8 @@ from reelwise.operators.shortlists import (
     best_per_user,
     offer_catalogue,
 )
-from reelwise.operators.tiles import TiledJoin
+from reelwise.operators.seating import BENCH, Seating, with_bench
+from reelwise.operators.tiles import TiledJoin, align
 from reelwise.operators.votes import as_voters, mean_vote
 from reelwise.workspace import materialize, run_side_by_side
 
@@ -48,7 +49,8 @@ def recommend(
     expanded = askers.join(links.union(own_links), "user_id")
     expanded = expanded.where("neighbour_id IS DISTINCT FROM anchor_id")
     join = TiledJoin(expanded, voters, "neighbour_id")
-    voted = materialize(_best_voted(join, voters, n), "voted-lists")
+    seating = model.tastes.seating if users is None else Seating(model.tastes.user_vectors(users))
+    voted = materialize(_best_voted(join, voters, seating, n), "voted-lists")
 
     # Without an anchor, the other movies get the mean and can't enter a list that ends above it.
     last, mean = (rounded(name, PREDICTION_DECIMALS) for name in ("prediction", "user_mean"))
@@ -87,11 +89,11 @@ def _with_anchors(
     )
 
 
-def _best_voted(join: TiledJoin, voters: DataFrame, n: int) -> DataFrame:
+def _best_voted(join: TiledJoin, voters: DataFrame, seating: Seating, n: int) -> DataFrame:
     """Each user's ``n`` best among the unrated movies that an expanded neighbour rated."""
 
     def tally(votes: DataFrame) -> DataFrame:
-        sums = votes.groupBy("user_id", "movie_id").agg(
+        sums = votes.groupBy(with_bench(votes, "user_id", "movie_id")).agg(
             F.expr("sum(sim * deviation) AS weighted"),
             F.expr("sum(abs(sim)) AS weight"),
             F.expr("bool_or(neighbour_id = user_id) AS is_rated"),
@@ -102,15 +104,16 @@ def _best_voted(join: TiledJoin, voters: DataFrame, n: int) -> DataFrame:
     def best(sums: DataFrame) -> DataFrame:
         shift = mean_vote(F.col("weighted"), F.col("weight"))
         prediction = predicted_rating("user_mean", shift).alias("prediction")
-        scored = sums.select("user_id", "user_mean", "anchor_id", "movie_id", prediction)
-        return best_per_user(scored, n)
+        bench = with_bench(sums)
+        scored = sums.select(*bench, "user_id", "user_mean", "anchor_id", "movie_id", prediction)
+        return best_per_user(scored, n, *bench).drop(BENCH)
 
     # An ordinary user's votes arise in one task, and are tallied and ranked there.
     links, is_ordinary = join.left, F.expr("is_small AND anchor_id IS NULL")
     if (prolific := join.prolific("user_id", MAX_TERMS_IN_ONE_TASK)) is not None:
         marks = materialize(prolific.withColumn("prolific", F.lit(True)), "ids")
         links, is_ordinary = attach(links, user_id=marks), is_ordinary & F.isnull("prolific")
-    gathered = join.rows(links.where(is_ordinary), gather_by="user_id")
+    gathered = join.gathered(links.where(is_ordinary), "user_id", align([join], seating))
     anchor_votes = voters.withColumnRenamed("neighbour_id", "anchor_id")
     anchored = (
         tally(join.rows(links.where(~is_ordinary)))

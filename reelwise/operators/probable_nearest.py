@@ -8,6 +8,7 @@ from reelwise.operators.hubs import Hubs
 from reelwise.operators.nearest import Wanted, nearest
 from reelwise.operators.products import VectorJoin, terms_of_pairs
 from reelwise.operators.ranking import top_n
+from reelwise.operators.seating import with_bench
 from reelwise.workspace import Steps, materialize, materialize_measuring, run_side_by_side
 
 FIRST_CANDIDATES_PER_NEIGHBOUR = 3
@@ -56,10 +57,11 @@ def _nearest_by_strongest(vectors: DataFrame, k: int, depth: int) -> DataFrame:
     strongest = top_n(opinions, ["feature"], by_strength, INDEXED_PER_CANDIDATE * depth)
 
     def most_agreeing(terms: DataFrame) -> DataFrame:
-        pairs = terms.where("id <> other_id").groupBy("id", "size", "other_id", "other_size")
+        probe = with_bench(terms, "id")
+        pairs = terms.where("id <> other_id").groupBy(*probe, "size", "other_id", "other_size")
         agreement = rounded(F.expr("sum(weight * other_weight)"), SIMILARITY_DECIMALS)
         scored = pairs.agg(agreement.alias("sim"))
-        return top_n(scored, ["id"], [F.desc("sim"), "other_id"], depth).drop("sim", "rank")
+        return top_n(scored, probe, [F.desc("sim"), "other_id"], depth).drop("sim", "rank")
 
     join = VectorJoin(opinions, materialize(strongest.drop("rank"), "strongest"), Hubs())
     candidates = materialize(join.per_probe(most_agreeing), "candidate-pairs")

@@ -18,7 +18,7 @@ class NeighbourScores(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, model: NeighbourModel):
         super().__init__(spark, folder)
-        self._model = model
+        self._model = model.stored()
         self.scores = self.table(
             "scores",
             "event_id bigint, user_id bigint, movie_id bigint, rating double, prediction double",

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from reelwise.session import build_session
-from tests.odd_tables import odd_tables
+from tests.odd_tables import club_tables, odd_tables
 from tests.support import write_tables
 
 SETTINGS = {
@@ -61,3 +61,9 @@ def medium_dir() -> str:
 def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A data folder full of skew, ties and dirt."""
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def clubs_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder whose users fall into groups that watch the same movies."""
+    return write_tables(tmp_path_factory.mktemp("clubs"), **club_tables())

@@ -88,6 +88,25 @@ def patterned_tables() -> dict[str, list[tuple]]:
     }
 
 
+def club_tables() -> dict[str, list[tuple]]:
+    """Four clubs of 120 users, who each rate 10 of their club's 24 movies. No id tells the club."""
+    chance = random.Random(8)
+    users, movies = chance.sample(range(10**6), 480), chance.sample(range(10**6), 96)
+    rows = [
+        (user, movie, chance.randint(2, 10) / 2)
+        for place, user in enumerate(users)
+        for movie in chance.sample(movies[place % 4 :: 4], 10)
+    ]
+    chance.shuffle(rows)
+    return {
+        "ratings": rows,
+        "train_ratings": rows[500:],
+        "test_ratings": rows[:520],
+        "movies": [(movie, "Film") for movie in movies],
+        "target_users": [row[:1] for row in rows[:3]],
+    }
+
+
 def _ratings(chance: random.Random) -> list[tuple]:
     def stars() -> float:
         return chance.choice((1.0, 2.0, 3.0, 3.5, 4.0, 4.0, 5.0))

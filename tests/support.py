@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from reelwise.models import neighbour_lists
 from reelwise.operators import deviations, hubs, joins, products, random_walk, tiles
 from reelwise.plans.index import all_queries
+from reelwise.sources import storage
 from reelwise.sources.tables import SCHEMAS
 from reelwise.sources.versioned import VersionedTable
+from reelwise.workspace import shared_folder
 
 QUERIES = all_queries()
 TOLERANCE = 1e-8
@@ -85,6 +87,36 @@ def compiling(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def without_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Make small tables take the routes for large ones in which nothing is hot."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        yield
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def shuffled_bytes(rows: DataFrame) -> int:
+    """Compute ``rows``, and return the size of all their shuffles before compression."""
+    rows.collect()
+    total, plans = 0, [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while plans:
+        plan = plans.pop()
+        name, children = plan.nodeName(), plan.children()
+        if name == "Exchange":
+            total += plan.metrics().apply("dataSize").value()
+        plans += [plan.plan()] if name.endswith("QueryStage") else []
+        plans += [children.apply(place) for place in range(children.size())]
+    return total
+
+
+def scratch_names(spark: SparkSession, prefix: str) -> set[str]:
+    """The present scratch folders whose names start with ``prefix``."""
+    names = storage.list_names(spark, f"{shared_folder(spark)}/reelwise")
+    return {name for name in names if name.startswith(prefix)}
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 
