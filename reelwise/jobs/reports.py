@@ -74,7 +74,7 @@ def similarity_evaluation(
     maes = [F.avg(F.zeroifnull(absolute_error(measure))).alias(measure) for measure in MEASURES]
     passes = [
         lambda: model.predict(test).select(F.struct(*maes).alias("mae")),
-        lambda: workload.similarity_sizes(model.tastes.user_vectors(), model.hubs),
+        lambda: workload.similarity_sizes(model.tastes.user_vectors(), model.hubs, model.seating),
     ]
     errors, sizes = run_side_by_side(spark, lambda run: materialize(run(), "totals"), passes)
     result = sizes.withColumn("mae", errors.scalar()).selectExpr(
