@@ -1,34 +1,41 @@
 """Exact recommendation lists from the factor model, without scoring all movies for all users.
 
-Users are split into a tree of cells by their factors, which deepens with their number. At each
-level they score the favourite movies of their cell's centre, which raises their *floor*: a score
-that their list is sure to reach. For a user p in a box with centre c and half widths h, a movie q
-and any pivot z,
+Users with nearly the same factors share a cell. They first score the favourite movies of its centre,
+which gives each a *floor*: a score that their list is sure to reach. For a user p and a movie q,
 
-    p.q = c.q + (p - c).z + (p - c).(q - z),  where the last term is at most h.|q - z|.
+    bias + p.q <= bias + |p| |q|,
 
-With the favourites' mean as the pivot, each cell drops from its parent's shortlist the movies that
-can't reach the floor of any of its users. Users score only the shortlist of their leaf.
+also when both are measured along axes on which the movies spread equally, where the bound is
+tighter. Only the movies at the rim of the catalogue can reach a floor by that bound. Users of about
+the same length and floor share a shortlist of those movies, and score no others.
 """
 
-import math
+from functools import reduce
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.scale import PREDICTION_DECIMALS, clamped
 from reelwise.models.factors import FactorModel, dot_product
-from reelwise.operators.joins import attach
+from reelwise.operators.joins import rows_matching
 from reelwise.operators.ranking import top_n
-from reelwise.operators.shortlists import LIST_LENGTH, LISTS_SCHEMA, best_per_user
+from reelwise.operators.shortlists import LIST_LENGTH, LISTS_SCHEMA, best_per_user, offer_catalogue
 from reelwise.operators.tiles import tiled_join
-from reelwise.workspace import Steps, materialize
-
-SPLITS_PER_LEVEL = 3
-USERS_PER_LEAF = 2
-SPARE_FAVOURITES = 27
+from reelwise.workspace import materialize, materialize_measuring
+
+# These affect speed, never the result. Lengths are in units of the users' mean length.
+CELLS_PER_LENGTH = 2
+MAX_CELL_AXES = 4
+BANDS_PER_LOG_LENGTH = 48
+FLOOR_STEP = 0.02
+RIM_LENGTHS = (0, 0.5, 1, 3)
+RIM_MOVIES = 1_000
+# Who has rated too many of their cell's first favourites tries more, and then the whole catalogue.
+SPARE_FAVOURITES = (11, 507)
 
 _ROUNDING = 2 * 10.0**-PREDICTION_DECIMALS
+_USER = ("user_id", "user_bias", "user_factors")
 _MOVIE = ("movie_id", "movie_bias", "movie_factors")
 
 
@@ -50,92 +57,114 @@ def recommend(
 
 def candidates(model: FactorModel, catalogue: DataFrame, rated: DataFrame, n: int) -> DataFrame:
     """Users with the ``score`` of unrated movies that include their ``n`` best."""
-    tree, levels = _Tree(model.settings.n_factors, rated, n), Steps(catalogue.sparkSession)
-    with levels.next():
-        shortlists = materialize(tree.root(catalogue, model.movies), "shortlists")
-        users = model.users.selectExpr("*", "0L AS cell", "double('-inf') AS floor")
-        users = materialize(users, "user-cells")
-    for level in range(round(math.log2(users.count() / USERS_PER_LEAF) / SPLITS_PER_LEVEL)):
-        with levels.next():
-            users, shortlists = tree.narrowed(tree.in_finer_cells(users, level), shortlists)
-    return tree.scored(users, shortlists)
-
-
-class _Tree:
-    """The steps from one level of cells to the next. Scores leave out the user's own bias."""
-
-    def __init__(self, n_factors: int, rated: DataFrame, n: int):
-        self._n_factors, self._rated, self._n = n_factors, rated.select("user_id", "movie_id"), n
-
-    def root(self, catalogue: DataFrame, movies: DataFrame) -> DataFrame:
-        """The catalogue. Movies that nobody has rated all tie, so only the first few can matter."""
-        known = movies.select("movie_id").union(self._rated.select("movie_id")).distinct()
-        ids = catalogue.select("movie_id")
-        untouched = ids.join(known, "movie_id", "left_anti").orderBy("movie_id").limit(self._n)
-        eligible = ids.join(known, "movie_id", "left_semi").union(untouched)
-        return eligible.join(movies, "movie_id", "left").selectExpr(
-            "movie_id",
-            "zeroifnull(movie_bias) AS movie_bias",
-            f"coalesce(movie_factors, array_repeat(0D, {self._n_factors})) AS movie_factors",
-            "0L AS cell",
-        )
-
-    def in_finer_cells(self, users: DataFrame, level: int) -> DataFrame:
-        """Split each cell at its mean in the next few factors."""
-        means = users.groupBy("cell").agg(F.expr(f"{self._array('avg(user_factors[#])')} AS mean"))
-        cell = "cell"
-        for split in range(level * SPLITS_PER_LEVEL, (level + 1) * SPLITS_PER_LEVEL):
-            place = split % self._n_factors
-            cell = f"2 * ({cell}) + int(user_factors[{place}] > mean[{place}])"
-        placed = attach(users, cell=means).withColumn("cell", F.expr(cell))
-        return materialize(placed.select(*users.columns), "user-cells")
-
-    def narrowed(self, users: DataFrame, of_parents: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The users with raised floors, and the shortlists of their cells."""
-        high, low = "max(user_factors[#])", "min(user_factors[#])"
-        box = [
-            F.expr(f"{self._array(f'({high} + {low}) / 2')} AS centre"),
-            F.expr(f"{self._array(f'({high} - {low}) / 2')} AS reach"),
-            F.expr(f"shiftright(cell, {SPLITS_PER_LEVEL}) AS parent"),
-        ]
-        inherited = of_parents.withColumnRenamed("cell", "parent")
-        at_centre = F.expr(f"movie_bias + {self._dot('centre', 'movie_factors')}")
-        offered = tiled_join(users.groupBy("cell").agg(*box), inherited, "parent")
-        order = [at_centre.desc(), "movie_id"]
-        favourites = top_n(offered, ["cell"], order, self._n + SPARE_FAVOURITES)
-        raised = self._with_floors(users, materialize(favourites["cell", *_MOVIE], "favourites"))
-
-        lowest = F.expr(f"min(floor - ({self._dot('user_factors', 'pivot')})) AS bar")
-        bars = materialize(raised.groupBy("cell", "pivot").agg(*box, lowest), "bars")
-        slack = " + ".join(self._each("reach[#] * abs(movie_factors[#] - pivot[#])"))
-        bound = at_centre + F.expr(f"{slack} - ({self._dot('centre', 'pivot')}) + {_ROUNDING}")
-        kept = tiled_join(bars, inherited, "parent").where(bound >= F.col("bar"))
-        return raised.drop("pivot"), materialize(kept.select(*_MOVIE, "cell"), "shortlists")
-
-    def scored(self, users: DataFrame, movies: DataFrame) -> DataFrame:
-        """Each user with the ``score`` of their cell's movies that they haven't rated."""
-        score = f"movie_bias + {self._dot('user_factors', 'movie_factors')} AS score"
-        met = tiled_join(users, movies, "cell")
-        scores = met.selectExpr("user_id", "user_bias", "movie_id", score)
-        return scores.join(self._rated, ["user_id", "movie_id"], "left_anti")
-
-    def _with_floors(self, users: DataFrame, favourites: DataFrame) -> DataFrame:
-        """Users with their cell's ``pivot``. Who has too few favourites left keeps their floor."""
-        best = top_n(self.scored(users, favourites), ["user_id"], [F.desc("score")], self._n)
-        floors = best.where(f"rank = {self._n}").select("user_id", "score")
-        pivot = F.expr(f"{self._array('avg(movie_factors[#])')} AS pivot")
-        placed = attach(users, cell=materialize(favourites.groupBy("cell").agg(pivot), "pivots"))
-        raised = placed.join(floors, "user_id", "left").withColumn(
-            "floor", F.greatest("floor", "score")
-        )
-        return materialize(raised.drop("score"), "user-cells")
-
-    def _dot(self, left: str, right: str) -> str:
-        return dot_product(left, right, self._n_factors)
-
-    def _each(self, template: str) -> list[str]:
-        """SQL for each factor, with its number in place of every ``#``."""
-        return [template.replace("#", str(place)) for place in range(self._n_factors)]
-
-    def _array(self, template: str) -> str:
-        return f"array({', '.join(self._each(template))})"
+    n_factors, rated = model.settings.n_factors, rated.select("user_id", "movie_id")
+    user_axes, movie_axes = _axes(model.movies, n_factors)
+    movies = _eligible(catalogue, model, rated, n)
+    movies = materialize(movies.withColumn("reach", _length("movie_factors", movie_axes)), "movies")
+    users, totals = materialize_measuring(
+        model.users.withColumn("length", _length("user_factors", user_axes)),
+        "user-lengths",
+        mean="avg(length)",
+    )
+    unit = totals["mean"] or 1.0
+    steps = [
+        F.floor(_along("user_factors", axis) / unit * CELLS_PER_LENGTH)
+        for axis in user_axes[:MAX_CELL_AXES]
+    ]
+    placed = users.select(*_USER, F.xxhash64(*steps).alias("cell"))
+    floors = _floors(placed, _rim(movies, unit, n), rated, n_factors, n)
+    band = F.when(F.isnotnull("floor"), F.ceil(F.log1p(users.length / unit) * BANDS_PER_LOG_LENGTH))
+    readers = users.join(floors, "user_id", "left").select(
+        *users.columns,
+        F.coalesce(band, F.lit(-1)).alias("band"),
+        F.xxhash64(band, F.floor(F.col("floor") / FLOOR_STEP)).alias("shortlist"),
+        F.expr(f"coalesce(floor - {_ROUNDING}, double('-inf')) AS bar"),
+    )
+    readers = materialize(readers, "user-floors")
+    met = tiled_join(readers.drop("band", "length"), _shortlists(readers, movies), "shortlist")
+    return _unrated(met.withColumn("score", _score(n_factors)).where("score >= bar"), rated)
+
+
+def _eligible(catalogue: DataFrame, model: FactorModel, rated: DataFrame, n: int) -> DataFrame:
+    """The catalogue. Movies that nobody has rated all tie, so only the first few can matter."""
+    known = model.movies.select("movie_id").union(rated.select("movie_id")).distinct()
+    ids = catalogue.select("movie_id")
+    untouched = ids.join(known, "movie_id", "left_anti").orderBy("movie_id").limit(n)
+    eligible = ids.join(known, "movie_id", "left_semi").union(untouched)
+    return eligible.join(model.movies, "movie_id", "left").selectExpr(
+        "movie_id",
+        "zeroifnull(movie_bias) AS movie_bias",
+        f"coalesce(movie_factors, array_repeat(0D, {model.settings.n_factors})) AS movie_factors",
+    )
+
+
+def _axes(movies: DataFrame, n_factors: int) -> tuple[np.ndarray, np.ndarray]:
+    """The movies' principal axes, widest first, scaled for users and inversely for movies."""
+    moments = [
+        f"zeroifnull(avg(movie_factors[{row}] * movie_factors[{column}]))"
+        for row, column in np.ndindex(n_factors, n_factors)
+    ]
+    matrix = np.reshape(tuple(movies.selectExpr(moments).first()), (n_factors, n_factors))
+    variances, axes = np.linalg.eigh(matrix)
+    spreads = np.sqrt(np.maximum(variances, 1e-6 * variances.max() + 1e-100))
+    return (axes * spreads).T[::-1], (axes / spreads).T[::-1]
+
+
+def _rim(movies: DataFrame, unit: float, n: int) -> DataFrame:
+    """The movies with the highest bounds for users of a few typical lengths."""
+    highest = (
+        movies.orderBy(F.expr(f"movie_bias + {length * unit}D * reach").desc(), "movie_id")
+        .limit(n + RIM_MOVIES)
+        .select(*_MOVIE)
+        for length in RIM_LENGTHS
+    )
+    return materialize(reduce(DataFrame.union, highest).distinct(), "rim")
+
+
+def _floors(
+    users: DataFrame, rim: DataFrame, rated: DataFrame, n_factors: int, n: int
+) -> DataFrame:
+    """``user_id, floor``: the n-th best score among the unrated favourites, if there is one."""
+    rated, floors = materialize(rows_matching(rated, rim.select("movie_id")), "rated"), []
+    centre = F.array(*[F.expr(f"avg(user_factors[{place}])") for place in range(n_factors)])
+    for spare in SPARE_FAVOURITES:
+        users, left = materialize_measuring(users, "user-cells", n="count(*)")
+        if floors and not left["n"]:
+            break
+        centres = materialize(users.groupBy("cell").agg(centre.alias("user_factors")), "centres")
+        order = [_score(n_factors).desc(), "movie_id"]
+        favourites = top_n(offer_catalogue(centres, rim), ["cell"], order, n + spare)
+        met = tiled_join(users, materialize(favourites["cell", *_MOVIE], "favourites"), "cell")
+        scored = _unrated(met.withColumn("score", _score(n_factors)), rated)
+        last = top_n(scored, ["user_id"], [F.desc("score")], n).where(f"rank = {n}")
+        floors.append(materialize(last.selectExpr("user_id", "score AS floor"), "floors"))
+        users = users.join(floors[-1], "user_id", "left_anti")
+    return reduce(DataFrame.union, floors)
+
+
+def _shortlists(readers: DataFrame, movies: DataFrame) -> DataFrame:
+    """The movies of each ``shortlist``: those whose bound reaches the bar of one of its readers."""
+    widest = [F.max("length").alias("length"), F.min("bar").alias("bar")]
+    may_reach = f"movie_bias + length * reach + {_ROUNDING} >= bar"
+    wanted = materialize(readers.groupBy("band", "shortlist").agg(*widest), "bars")
+    charts = offer_catalogue(wanted.groupBy("band").agg(*widest), movies).where(may_reach)
+    kept = tiled_join(wanted, materialize(charts["band", "reach", *_MOVIE], "charts"), "band")
+    return materialize(kept.where(may_reach).select("shortlist", *_MOVIE), "shortlists")
+
+
+def _unrated(scored: DataFrame, rated: DataFrame) -> DataFrame:
+    scores = scored.select("user_id", "user_bias", "movie_id", "score")
+    return scores.join(rated, ["user_id", "movie_id"], "left_anti")
+
+
+def _score(n_factors: int) -> Column:
+    return F.expr(f"movie_bias + {dot_product('user_factors', 'movie_factors', n_factors)}")
+
+
+def _along(factors: str, axis: np.ndarray) -> Column:
+    terms = [f"{factors}[{place}] * {weight}D" for place, weight in enumerate(axis.tolist())]
+    return F.expr(" + ".join(terms))
+
+
+def _length(factors: str, axes: np.ndarray) -> Column:
+    return F.sqrt(sum(_along(factors, axis) ** 2 for axis in axes))
