@@ -7,10 +7,13 @@ from reelwise.functions.scale import LIKED_RATING, SIMILARITY_DECIMALS, rounded
 from reelwise.operators.deviations import Tastes
 from reelwise.operators.hubs import Hubs
 from reelwise.operators.joins import attach, look_up, rows_matching
-from reelwise.operators.products import VectorJoin, terms_of_pairs
+from reelwise.operators.products import MAX_ENTRIES_IN_ONE_TASK, VectorJoin, terms_of_pairs
 from reelwise.operators.ranking import top_n
+from reelwise.operators.seating import gather, with_bench
 from reelwise.operators.shortlists import LIST_LENGTH
 from reelwise.operators.similarity import similar_movies
+from reelwise.operators.tiles import TiledJoin
+from reelwise.sizing import fits_broadcast
 from reelwise.workspace import materialize
 
 
@@ -22,18 +25,39 @@ def recommend_relatives(tastes: Tastes, catalogue: DataFrame, n: int = LIST_LENG
     """
     similar = materialize(similar_movies(tastes), "similar-movies")
     relatives = similar.selectExpr("movie_id AS liked", "similar_id AS movie_id", "sim")
-    relatives = materialize(rows_matching(relatives, catalogue.select("movie_id")), "relatives")
-    likes = tastes.ratings.where(f"rating >= {LIKED_RATING}")
+    relatives = rows_matching(relatives, catalogue.select("movie_id")).groupBy("liked")
+    packed = F.expr("collect_list(struct(movie_id, sim)) AS relatives")
+    relatives = materialize(relatives.agg(packed), "relatives")
+    rated = tastes.ratings.selectExpr(
+        "user_id", "movie_id AS liked", f"rating >= {LIKED_RATING} AS is_liked", "n_movies"
+    )
+    is_ordinary = F.col("n_movies") <= MAX_ENTRIES_IN_ONE_TASK
+    ordinary, n_tasks = rated.where(is_ordinary), TiledJoin(relatives, rated, "liked").n_tasks
+    if fits_broadcast(relatives):
+        gathered = attach(ordinary.repartition(n_tasks, "user_id"), liked=relatives)
+    else:
+        seated = tastes.seating.seated(ordinary, "user_id", n_tasks)
+        gathered = gather(seated, n_tasks, (relatives, ["liked"]))
+    spread = attach(rated.where(~is_ordinary), liked=relatives)
+    return _best_relatives(gathered, n).union(_best_relatives(spread, n))
+
+
+def _best_relatives(rated: DataFrame, n: int) -> DataFrame:
+    """The lists from ratings that carry their movie's ``relatives``."""
+    # Each rated movie also names itself without a similarity, which strikes it out.
+    itself = "array(struct(liked AS movie_id, double(NULL) AS sim))"
+    named = f"IF(is_liked AND relatives IS NOT NULL, concat(relatives, {itself}), {itself})"
+    user = with_bench(rated, "user_id")
     scored = (
-        look_up(likes.selectExpr("user_id", "movie_id AS liked"), relatives, "liked", how="inner")
-        .groupBy("user_id", "movie_id")
+        rated.selectExpr(*user, "liked", f"inline({named})")
+        .groupBy(*user, "movie_id")
         .agg(
             rounded(F.sum("sim"), SIMILARITY_DECIMALS).alias("score"),
             F.expr("min_by(liked, struct(-sim, liked)) AS because_id"),
+            F.expr("bool_or(sim IS NULL) AS is_rated"),
         )
-        .join(tastes.ratings.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
     )
-    best = top_n(scored, ["user_id"], [F.desc("score"), "movie_id"], n)
+    best = top_n(scored.where("NOT is_rated"), user, [F.desc("score"), "movie_id"], n)
     return best.select("user_id", "rank", "movie_id", "score", "because_id")
 
 
