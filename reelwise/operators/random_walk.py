@@ -1,15 +1,19 @@
 """Personalised random walks over the graph of who likes which movie."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.functions.scale import LIKED_RATING, rounded
 from reelwise.operators.joins import attach, rows_matching
+from reelwise.operators.products import MAX_ENTRIES_IN_ONE_TASK
 from reelwise.operators.ranking import rank_all, top_n
+from reelwise.operators.seating import BENCH, Seating, gather
 from reelwise.operators.shortlists import LIST_LENGTH
+from reelwise.sizing import fits_broadcast, task_count
 from reelwise.workspace import Steps, materialize, materialize_measuring
 
 WALKS_PER_ROW = 32
+LIKES_PER_TASK = 300_000
 SCORE_DECIMALS = 12
 
 
@@ -25,37 +29,52 @@ def recommend_by_walks(
     In a step, users split their mass over the movies they like, and movies pass it on to their
     likers; the share ``restart`` then returns to the walk's owner. A movie's score is what it
     receives in the last step. Walks run side by side as the columns of a *team*'s rows, so that
-    a step joins each like once per team and not once per walk.
+    a step joins each like once per team and not once per walk. Among many likes, the mass of
+    an ordinary user never leaves the task of their bench, so only that of the movies is shuffled.
     """
-    likes = _likes(ratings)
+    likes, n_likes = _likes(ratings)
     owners = rank_all(users, [], ["user_id"]).selectExpr(
         "user_id",
         f"(rank - 1) DIV {WALKS_PER_ROW} AS team",
         f"(rank - 1) % {WALKS_PER_ROW} AS seat",
     )
-    owners, taken = materialize_measuring(owners, "walk-owners", last_seat="zeroifnull(max(seat))")
+    owners, taken = materialize_measuring(
+        owners, "walk-owners", last_seat="zeroifnull(max(seat))", last_team="zeroifnull(max(team))"
+    )
     seats = [f"mass_{seat}" for seat in range(taken["last_seat"] + 1)]
 
     def at_owners(mass: float) -> DataFrame:
         masses = [f"IF(seat = {seat}, {mass}D, 0) AS {name}" for seat, name in enumerate(seats)]
         return owners.selectExpr("user_id", "team", *masses)
 
-    def passed_on(masses: DataFrame, giver: str, taker: str, share: str) -> DataFrame:
-        reached = attach(likes, **{giver: masses}).where("team IS NOT NULL")
+    def passed_on(masses: DataFrame, along: DataFrame, taker: str, share: str) -> DataFrame:
+        reached = attach(along, **{masses.columns[0]: masses}).where("team IS NOT NULL")
         return reached.selectExpr(taker, "team", *[f"{name} * {share} AS {name}" for name in seats])
 
     def summed(masses: DataFrame) -> DataFrame:
         totals = masses.groupBy(*masses.columns[:2]).sum(*seats)
         return materialize(totals.toDF(*masses.columns), "walk-masses")
 
+    seated, spread = None, likes
+    if not fits_broadcast(likes):
+        n_tasks = max(task_count(likes), n_likes * (taken["last_team"] + 1) // LIKES_PER_TASK)
+        is_ordinary = F.col("user_share") * MAX_ENTRIES_IN_ONE_TASK >= 1
+        seated, spread = _seated(likes.where(is_ordinary), n_tasks), likes.where(~is_ordinary)
+        seated = seated.withColumn("team", F.expr(f"explode(sequence(0L, {taken['last_team']}))"))
+
     restarts, steps = at_owners(restart), Steps(likes.sparkSession)
-    at_users = at_owners(1.0)
-    for step in range(n_steps):
+    returning = f"movie_share * {1 - restart}D"
+    of_owners = materialize(rows_matching(likes, owners.select("user_id")), "likes")
+    with steps.next():
+        at_movies = summed(passed_on(at_owners(1.0), of_owners, "movie_id", "user_share"))
+    for _ in range(n_steps - 1):
         with steps.next():
-            at_users = summed(at_users) if step else at_users
-            at_movies = summed(passed_on(at_users, "user_id", "movie_id", "user_share"))
-        returned = passed_on(at_movies, "movie_id", "user_id", f"movie_share * {1 - restart}D")
-        at_users = returned.union(restarts)
+            at_users = summed(passed_on(at_movies, spread, "user_id", returning))
+            passed = passed_on(at_users, spread, "movie_id", "user_share")
+            if seated is not None:
+                passed = passed.union(_through_benches(at_movies, seated, returning, n_tasks))
+            restarted = passed_on(restarts, of_owners, "movie_id", "user_share")
+            at_movies = summed(passed.union(restarted))
 
     candidates = (
         at_movies.select("movie_id", "team", F.posexplode(F.array(*seats)).alias("seat", "mass"))
@@ -68,12 +87,27 @@ def recommend_by_walks(
     return best.select("user_id", "rank", "movie_id", "score")
 
 
-def _likes(ratings: DataFrame) -> DataFrame:
-    """Each like, with the share of its user's and of its movie's mass that it carries."""
+def _seated(likes: DataFrame, n_tasks: int) -> DataFrame:
+    entries = likes.selectExpr("user_id AS id", "movie_id AS feature", "1 / user_share AS size")
+    return materialize(Seating(entries).seated(likes, "user_id", n_tasks), "likes")
+
+
+def _through_benches(masses: DataFrame, seated: DataFrame, share: str, n_tasks: int) -> DataFrame:
+    """What each like passes to its movie, after its user got a ``share`` of each liked movie."""
+    movie, seats = masses.columns[:2], masses.columns[2:]
+    user = Window.partitionBy(BENCH, "user_id", "team")
+    received = {name: F.sum(F.expr(f"{name} * {share}")).over(user) for name in seats}
+    passed = [(mass * F.col("user_share")).alias(name) for name, mass in received.items()]
+    return gather(seated, n_tasks, (masses, movie)).select(*movie, *passed)
+
+
+def _likes(ratings: DataFrame) -> tuple[DataFrame, int]:
+    """Each like with the share of its user's and of its movie's mass, and how many there are."""
     liked = ratings.where(f"rating >= {LIKED_RATING}").select("user_id", "movie_id")
     likes = materialize(liked.distinct(), "likes")
     shares = {
         f"{side}_id": likes.groupBy(f"{side}_id").agg(F.expr(f"1 / count(*) AS {side}_share"))
         for side in ("user", "movie")
     }
-    return materialize(attach(likes, **shares), "likes")
+    likes, found = materialize_measuring(attach(likes, **shares), "likes", n="count(*)")
+    return likes, found["n"]
