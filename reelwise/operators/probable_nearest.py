@@ -8,7 +8,7 @@ from reelwise.operators.hubs import Hubs
 from reelwise.operators.nearest import Wanted, nearest
 from reelwise.operators.products import VectorJoin, terms_of_pairs
 from reelwise.operators.ranking import top_n
-from reelwise.operators.seating import with_bench
+from reelwise.operators.seating import Seating, with_bench
 from reelwise.workspace import Steps, materialize, materialize_measuring, run_side_by_side
 
 FIRST_CANDIDATES_PER_NEIGHBOUR = 3
@@ -24,7 +24,7 @@ def probable_nearest(vectors: DataFrame, k: int, min_recall: float = 0.95) -> Da
     The work is then linear in the ratings, however popular the movies are. Recall is measured
     against an exact search for a sample, and the search deepens until it reaches ``min_recall``.
     """
-    spark = vectors.sparkSession
+    spark, seating = vectors.sparkSession, Seating(vectors)
     depth, tries = FIRST_CANDIDATES_PER_NEIGHBOUR * k, Steps(spark)
 
     def audit() -> tuple[DataFrame, dict]:
@@ -32,7 +32,8 @@ def probable_nearest(vectors: DataFrame, k: int, min_recall: float = 0.95) -> Da
 
     def search() -> DataFrame:
         with tries.next():
-            return materialize(_nearest_by_strongest(vectors, k, depth), "probable-nearest")
+            matches = _nearest_by_strongest(vectors, seating, k, depth)
+            return materialize(matches, "probable-nearest")
 
     (true, totals), found = run_side_by_side(spark, lambda step: step(), [audit, search])
     while found.join(true, ["id", "other_id"], "left_semi").count() < min_recall * totals["n"]:
@@ -48,7 +49,7 @@ def _exact_for_sample(vectors: DataFrame, k: int) -> DataFrame:
     return nearest(probes, vectors, Wanted(k, positive_only=True))
 
 
-def _nearest_by_strongest(vectors: DataFrame, k: int, depth: int) -> DataFrame:
+def _nearest_by_strongest(vectors: DataFrame, seating: Seating, k: int, depth: int) -> DataFrame:
     """Pick ``depth`` candidates by their agreement with the index, and compare those in full."""
     opinions = vectors.where("weight <> 0").withColumn(
         "feature", F.expr("xxhash64(feature, weight > 0)")
@@ -63,8 +64,8 @@ def _nearest_by_strongest(vectors: DataFrame, k: int, depth: int) -> DataFrame:
         scored = pairs.agg(agreement.alias("sim"))
         return top_n(scored, probe, [F.desc("sim"), "other_id"], depth).drop("sim", "rank")
 
-    join = VectorJoin(opinions, materialize(strongest.drop("rank"), "strongest"), Hubs())
+    join = VectorJoin(opinions, materialize(strongest.drop("rank"), "strongest"), Hubs(), seating)
     candidates = materialize(join.per_probe(most_agreeing), "candidate-pairs")
-    exact = terms_of_pairs(candidates, vectors).groupBy("id", "other_id")
+    exact = terms_of_pairs(candidates, vectors, seating).groupBy("id", "other_id")
     exact = exact.agg(rounded(F.sum("product"), SIMILARITY_DECIMALS).alias("sim"))
     return top_n(exact.where("sim > 0"), ["id"], [F.desc("sim"), "other_id"], k)

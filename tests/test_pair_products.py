@@ -4,6 +4,8 @@ import random
 from itertools import product
 
 from reelwise.operators.products import MAX_ENTRIES_IN_ONE_ROW, terms_of_pairs
+from reelwise.operators.seating import Seating
+from tests.support import shuffled_bytes, without_broadcasts
 
 
 def test_terms_equal_brute_force_at_every_size(spark):
@@ -28,3 +30,16 @@ def test_terms_equal_brute_force_at_every_size(spark):
     ]
     terms = terms_of_pairs(pairs, entries).select("id", "other_id", "feature", "product")
     assert sorted(terms.collect()) == sorted(expected)
+
+
+def test_a_vector_is_not_shuffled_with_each_of_its_pairs(spark):
+    entries = spark.range(2_000).selectExpr(
+        "id DIV 50 AS id", "id % 50 AS feature", "1D AS weight", "50L AS size"
+    )
+    pairs = spark.range(1_600).selectExpr(
+        "id DIV 40 AS id", "50L AS size", "id % 40 AS other_id", "50L AS other_size"
+    )
+    with without_broadcasts(spark):
+        total = terms_of_pairs(pairs, entries, Seating(entries)).selectExpr("sum(product)")
+        assert shuffled_bytes(total) < 8 * 50 * 1_600
+        assert total.collect() == [(50 * 1_600,)]
