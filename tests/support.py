@@ -99,13 +99,22 @@ def without_broadcasts(spark: SparkSession) -> Iterator[None]:
 
 def shuffled_bytes(rows: DataFrame) -> int:
     """Compute ``rows``, and return the size of all their shuffles before compression."""
+    return _shuffled(rows, "dataSize")
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute ``rows``, and return the number of rows in all their shuffles."""
+    return _shuffled(rows, "shuffleRecordsWritten")
+
+
+def _shuffled(rows: DataFrame, metric: str) -> int:
     rows.collect()
     total, plans = 0, [rows._jdf.queryExecution().executedPlan().executedPlan()]
     while plans:
         plan = plans.pop()
         name, children = plan.nodeName(), plan.children()
         if name == "Exchange":
-            total += plan.metrics().apply("dataSize").value()
+            total += plan.metrics().apply(metric).value()
         plans += [plan.plan()] if name.endswith("QueryStage") else []
         plans += [children.apply(place) for place in range(children.size())]
     return total
