@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.scale import PREDICTION_DECIMALS, predicted_rating, rounded
 from reelwise.models.neighbours import NeighbourModel
-from reelwise.operators.joins import attach, look_up, rows_matching
+from reelwise.operators.joins import attach, look_up, rows_matching, sieved
 from reelwise.operators.products import MAX_TERMS_IN_ONE_TASK
 from reelwise.operators.ranking import top_n
 from reelwise.operators.shortlists import (
@@ -24,8 +24,9 @@ from reelwise.operators.shortlists import (
     offer_catalogue,
 )
 from reelwise.operators.seating import BENCH, Seating, with_bench
-from reelwise.operators.tiles import TiledJoin, align
+from reelwise.operators.tiles import TiledJoin, align, tiled_join
 from reelwise.operators.votes import as_voters, mean_vote
+from reelwise.sizing import fits_broadcast
 from reelwise.workspace import materialize, run_side_by_side
 
 CATCH_ALL_MIN_MOVIES = 5_000
@@ -41,28 +42,25 @@ def recommend(
     """``user_id, rank, movie_id, prediction``: the best unrated movies of all or some users."""
     catalogue = catalogue.select("movie_id")
     voters = materialize(rows_matching(as_voters(model.tastes.ratings), catalogue), "voters")
+    anchor_votes = as_voters(model.tastes.ratings.where(f"n_movies > {CATCH_ALL_MIN_MOVIES}"))
     links = model.neighbours.where("sim <> 0").select("user_id", "neighbour_id", "sim")
     askers = materialize(_with_anchors(model, links, catalogue, users), "askers")
+    seating = model.tastes.seating if users is None else Seating(model.tastes.user_vectors(users))
+    booked = askers if fits_broadcast(voters) else seating.booked(askers, "user_id")
 
     # A link to oneself brings one's own movies into the tally, where they are struck out.
     own_links = askers.selectExpr("user_id", "user_id AS neighbour_id", "0D AS sim")
-    expanded = askers.join(links.union(own_links), "user_id")
-    expanded = expanded.where("neighbour_id IS DISTINCT FROM anchor_id")
-    join = TiledJoin(expanded, voters, "neighbour_id")
-    seating = model.tastes.seating if users is None else Seating(model.tastes.user_vectors(users))
-    voted = materialize(_best_voted(join, voters, seating, n), "voted-lists")
+    expanded = booked.join(links.union(own_links), "user_id")
+    expanded = materialize(expanded.where("neighbour_id IS DISTINCT FROM anchor_id"), "links")
+    voted = materialize(_best_voted(expanded, voters, anchor_votes, seating, n), "voted-lists")
 
     # Without an anchor, the other movies get the mean and can't enter a list that ends above it.
     last, mean = (rounded(name, PREDICTION_DECIMALS) for name in ("prediction", "user_mean"))
     complete = voted.where(f"rank = {n} AND anchor_id IS NULL").where(last > mean).select("user_id")
-    tallied = join.rows(expanded.join(complete, "user_id", "left_anti"))
-    rest = _best_of_the_rest(
-        materialize(askers.join(complete, "user_id", "left_anti"), "askers"),
-        materialize(tallied.select("user_id", "movie_id"), "tallied"),
-        voters,
-        catalogue,
-        n,
-    )
+    waiting = materialize(askers.join(complete, "user_id", "left_anti"), "askers")
+    their_links = rows_matching(sieved(expanded, waiting, "user_id"), waiting.select("user_id"))
+    tallied = _spread_votes(their_links, voters).select("user_id", "movie_id")
+    rest = _best_of_the_rest(waiting, materialize(tallied, "tallied"), anchor_votes, catalogue, n)
     columns = ["user_id", "movie_id", "prediction"]
     lists = best_per_user(voted.select(*columns).union(rest.select(*columns)), n)
     return lists.select("user_id", "rank", "movie_id", "prediction")
@@ -76,6 +74,7 @@ def _with_anchors(
     is_catch_all = F.col("n_movies") > F.greatest(share, F.lit(CATCH_ALL_MIN_MOVIES))
     everyone = model.tastes.users
     catch_alls = everyone.where(is_catch_all).selectExpr("user_id AS neighbour_id", "n_movies")
+    catch_alls = materialize(catch_alls, "catch-alls")
     largest_first = [F.desc("n_movies"), "neighbour_id"]
     to_catch_alls = look_up(links, catch_alls, "neighbour_id", how="inner")
     anchors = top_n(to_catch_alls, ["user_id"], largest_first, 1)
@@ -89,7 +88,16 @@ def _with_anchors(
     )
 
 
-def _best_voted(join: TiledJoin, voters: DataFrame, seating: Seating, n: int) -> DataFrame:
+def _spread_votes(links: DataFrame, voters: DataFrame) -> DataFrame:
+    """Each of some users' links with each vote of its neighbour. Other votes aren't shuffled."""
+    links = materialize(links, "links")
+    needed = materialize(sieved(voters, links, "neighbour_id"), "voters")
+    return tiled_join(links, needed, "neighbour_id")
+
+
+def _best_voted(
+    links: DataFrame, voters: DataFrame, anchor_votes: DataFrame, seating: Seating, n: int
+) -> DataFrame:
     """Each user's ``n`` best among the unrated movies that an expanded neighbour rated."""
 
     def tally(votes: DataFrame) -> DataFrame:
@@ -109,14 +117,15 @@ def _best_voted(join: TiledJoin, voters: DataFrame, seating: Seating, n: int) ->
         return best_per_user(scored, n, *bench).drop(BENCH)
 
     # An ordinary user's votes arise in one task, and are tallied and ranked there.
-    links, is_ordinary = join.left, F.expr("is_small AND anchor_id IS NULL")
+    join = TiledJoin(links, voters, "neighbour_id")
+    is_ordinary = F.expr("is_small AND anchor_id IS NULL")
     if (prolific := join.prolific("user_id", MAX_TERMS_IN_ONE_TASK)) is not None:
         marks = materialize(prolific.withColumn("prolific", F.lit(True)), "ids")
         links, is_ordinary = attach(links, user_id=marks), is_ordinary & F.isnull("prolific")
     gathered = join.gathered(links.where(is_ordinary), "user_id", align([join], seating))
-    anchor_votes = voters.withColumnRenamed("neighbour_id", "anchor_id")
+    anchor_votes = anchor_votes.withColumnRenamed("neighbour_id", "anchor_id")
     anchored = (
-        tally(join.rows(links.where(~is_ordinary)))
+        tally(_spread_votes(links.where(~is_ordinary), voters))
         .join(anchor_votes, ["anchor_id", "movie_id"], "left")
         .withColumn("weighted", F.expr("weighted + zeroifnull(anchor_sim * deviation)"))
         .withColumn("weight", F.expr("weight + IF(deviation IS NULL, 0, abs(anchor_sim))"))
@@ -125,7 +134,7 @@ def _best_voted(join: TiledJoin, voters: DataFrame, seating: Seating, n: int) ->
 
 
 def _best_of_the_rest(
-    askers: DataFrame, tallied: DataFrame, voters: DataFrame, catalogue: DataFrame, n: int
+    askers: DataFrame, tallied: DataFrame, anchor_votes: DataFrame, catalogue: DataFrame, n: int
 ) -> DataFrame:
     """Each user's ``n`` best among the movies on which at most their anchor has a say."""
     readers = askers.selectExpr("*", "signum(anchor_sim) AS side").selectExpr(
@@ -134,7 +143,7 @@ def _best_of_the_rest(
     bands = readers.selectExpr("band", "anchor_id AS neighbour_id", "side").distinct()
     bounds = (
         offer_catalogue(bands, catalogue)
-        .join(voters, ["neighbour_id", "movie_id"], "left")
+        .join(anchor_votes, ["neighbour_id", "movie_id"], "left")
         .selectExpr("band", "movie_id", "zeroifnull(side * deviation) AS shift")
     )
     bounds = materialize(bounds, "anchor-shifts").selectExpr("*", "shift AS low", "shift AS high")
