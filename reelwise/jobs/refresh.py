@@ -13,8 +13,9 @@ from reelwise.jobs.intake import Intake
 from reelwise.models.baseline import BaselineModel
 from reelwise.models.neighbours import SERVING_K, NeighbourModel
 from reelwise.operators.deviations import Tastes
-from reelwise.operators.joins import rows_matching
+from reelwise.operators.joins import rows_matching, sieved
 from reelwise.operators.shortlists import LISTS_SCHEMA
+from reelwise.sizing import sorting_tasks
 from reelwise.sources.storage import fingerprint
 from reelwise.sources.tables import read_as
 from reelwise.sources.versioned import VersionedTable
@@ -82,23 +83,27 @@ def refresh_neighbours(
     loading.add_personal_ratings(spark, stored_path, personal_path, output_dir, intake)
     ratings = loading.rating_set(spark, stored_path, output_dir)
     _, table = NeighbourModel.tables(spark, output_dir)
+    seating = None
     if not table.labels():
         tastes = Tastes.fit(ratings.written_as(loading.STORED))
         NeighbourModel.fit(tastes, SERVING_K, folder=output_dir)
+        seating = tastes.seating
     for delivery in _pending(ratings, table):
         users, _, new_ratings = _changes(ratings, delivery)
-        NeighbourModel.take_in(output_dir, users, new_ratings, delivery)
+        NeighbourModel.take_in(output_dir, users, new_ratings, delivery, seating)
 
     newest = ratings.last_label()
-    new = table.written_as(newest)
-    old = rows_matching(table.read(before=newest), table.keys_changed_by(newest))
+    new, revised = table.written_as(newest), materialize(table.keys_changed_by(newest), "ids")
+    old = sieved(table.read(before=newest), revised, "user_id")
     return (
         new.withColumn("change", F.lit("added"))
         .unionByName(old.withColumn("change", F.lit("dropped")))
+        .repartition(sorting_tasks(new), "user_id")
         .groupBy("user_id", "neighbour_id")
         .agg(F.count("*").alias("n"), F.max("change").alias("change"), F.max("sim").alias("sim"))
         .where("n = 1")
         .drop("n")
+        .join(revised, "user_id", "left_semi")
     )
 
 
