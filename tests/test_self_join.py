@@ -2,11 +2,12 @@
 
 import pytest
 
+from reelwise.models.all_raters import AllRatersModel
 from reelwise.operators import tiles
 from reelwise.operators.deviations import Tastes
 from reelwise.operators.hubs import Hubs
 from reelwise.operators.products import MAX_ENTRIES_IN_ONE_TASK, VectorJoin
-from reelwise.sources.tables import read_ratings
+from reelwise.sources.tables import read_fold, read_ratings
 from tests.support import assert_same_rows, shuffled_rows, small_table, without_broadcasts
 
 
@@ -36,3 +37,11 @@ def test_an_entry_is_shuffled_only_to_its_seat_and_to_its_feature(spark, clubs_d
     with without_broadcasts(spark):
         total = VectorJoin(vectors, vectors, Hubs()).products().selectExpr("sum(dot)")
         assert shuffled_rows(total) < 3 * vectors.count()
+
+
+def test_predicting_from_all_raters_joins_the_vectors_with_themselves(spark, clubs_dir):
+    train, test = read_fold(spark, clubs_dir)
+    tastes = Tastes.fit(train)
+    with without_broadcasts(spark):
+        predicted = AllRatersModel(tastes).predict(test.limit(1))
+        assert shuffled_rows(predicted) < 4 * tastes.ratings.count()
