@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.scale import PREDICTION_DECIMALS, predicted_rating, rounded
 from reelwise.models.neighbours import NeighbourModel
-from reelwise.operators.joins import attach, look_up, rows_matching, sieved
+from reelwise.operators.joins import attach, look_up, rows_matching, sieved, without_ids
 from reelwise.operators.products import MAX_TERMS_IN_ONE_TASK
 from reelwise.operators.ranking import top_n
 from reelwise.operators.shortlists import (
@@ -41,7 +41,9 @@ def recommend(
 ) -> DataFrame:
     """``user_id, rank, movie_id, prediction``: the best unrated movies of all or some users."""
     catalogue = catalogue.select("movie_id")
-    voters = materialize(rows_matching(as_voters(model.tastes.ratings), catalogue), "voters")
+    unlisted = model.tastes.popularity.select("movie_id").join(catalogue, "movie_id", "left_anti")
+    voters = without_ids(as_voters(model.tastes.ratings), materialize(unlisted, "ids"))
+    voters = materialize(voters, "voters")
     anchor_votes = as_voters(model.tastes.ratings.where(f"n_movies > {CATCH_ALL_MIN_MOVIES}"))
     links = model.neighbours.where("sim <> 0").select("user_id", "neighbour_id", "sim")
     askers = materialize(_with_anchors(model, links, catalogue, users), "askers")

@@ -95,11 +95,11 @@ def unrated_movies(users: DataFrame, movies: DataFrame, ratings: DataFrame) -> D
     return offer_catalogue(users, movies).join(rated, ["user_id", "movie_id"], "left_anti")
 
 
-def exposure(lists: DataFrame, movies: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Per catalogue movie, its raters in ``pairs`` and how often ``lists`` show it, and first."""
-    mentions = lists.select("movie_id", "rank").union(pairs.selectExpr("movie_id", "NULL"))
+def exposure(lists: DataFrame, movies: DataFrame, raters: DataFrame) -> DataFrame:
+    """Per catalogue movie, its ``count`` of raters and how often ``lists`` show it, and first."""
+    mentions = lists.select("movie_id", "rank").unionByName(raters, allowMissingColumns=True)
     counts = mentions.groupBy("movie_id").agg(
-        F.expr("count_if(rank IS NULL) AS n_raters"),
+        F.expr("sum(count) AS n_raters"),
         F.expr("count(rank) AS n_shown"),
         F.expr("count_if(rank = 1) AS n_first"),
     )

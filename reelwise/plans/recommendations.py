@@ -80,7 +80,7 @@ def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings, movies = _ratings_and_movies(spark, data_dir)
     model = NeighbourModel.fit(Tastes.fit(ratings), SERVING_K)
     lists = neighbour_lists.recommend(model, movies)
-    return shortlists.exposure(lists, movies, model.tastes.ratings)
+    return shortlists.exposure(lists, movies, model.tastes.popularity)
 
 
 def random_walk_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from reelwise.models import neighbour_lists
 from reelwise.operators import deviations, hubs, joins, products, random_walk, tiles
@@ -120,6 +120,22 @@ def _shuffled(rows: DataFrame, metric: str) -> int:
     return total
 
 
+@contextmanager
+def noting_stored_tables() -> Iterator[list[tuple[str, DataFrame]]]:
+    """The name and the rows of each intermediate table that is stored within the block."""
+    write, stored = DataFrameWriter.parquet, []
+
+    def write_and_note(writer: DataFrameWriter, path: str, **options) -> None:
+        write(writer, path, **options)
+        # Plans the rows under the settings of the moment, for measuring them later.
+        writer._df._jdf.queryExecution().executedPlan()
+        stored.append((Path(path).name.rpartition("-")[0], writer._df))
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", write_and_note)
+        yield stored
+
+
 def scratch_names(spark: SparkSession, prefix: str) -> set[str]:
     """The present scratch folders whose names start with ``prefix``."""
     names = storage.list_names(spark, f"{shared_folder(spark)}/reelwise")
