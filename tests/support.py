@@ -107,17 +107,29 @@ def shuffled_rows(rows: DataFrame) -> int:
     return _shuffled(rows, "shuffleRecordsWritten")
 
 
+def shuffled_columns(rows: DataFrame) -> list[set[str]]:
+    """Compute ``rows``, and return the columns of each of their shuffles that isn't empty."""
+    return [
+        set(exchange.schema().fieldNames())
+        for exchange in _exchanges(rows)
+        if exchange.metrics().apply("shuffleRecordsWritten").value()
+    ]
+
+
 def _shuffled(rows: DataFrame, metric: str) -> int:
+    return sum(exchange.metrics().apply(metric).value() for exchange in _exchanges(rows))
+
+
+def _exchanges(rows: DataFrame) -> Iterator:
     rows.collect()
-    total, plans = 0, [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    plans = [rows._jdf.queryExecution().executedPlan().executedPlan()]
     while plans:
         plan = plans.pop()
         name, children = plan.nodeName(), plan.children()
         if name == "Exchange":
-            total += plan.metrics().apply(metric).value()
+            yield plan
         plans += [plan.plan()] if name.endswith("QueryStage") else []
         plans += [children.apply(place) for place in range(children.size())]
-    return total
 
 
 @contextmanager

@@ -10,6 +10,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     noting_stored_tables,
+    shuffled_columns,
     shuffled_rows,
     without_broadcasts,
     write_tables,
@@ -51,3 +52,9 @@ def test_ids_that_a_sieve_mistakes_for_unwanted_ones_are_kept(spark, monkeypatch
     with without_broadcasts(spark):
         kept = joins.without_ids(table, unwanted)
         assert_same_rows(kept, table.join(unwanted, "id", "left_anti"))
+
+
+def test_fallback_means_are_not_shuffled_with_each_request(spark, clubs_dir):
+    result, stored = run_checked(spark, "predict_with_fallback", clubs_dir)
+    assert not any({"user_id", "movie_mean"} <= columns for columns in shuffled_columns(result))
+    assert sum(reads(rows, "test_ratings") for _, rows in stored) == 1
