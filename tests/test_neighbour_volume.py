@@ -58,3 +58,8 @@ def test_fallback_means_are_not_shuffled_with_each_request(spark, clubs_dir):
     result, stored = run_checked(spark, "predict_with_fallback", clubs_dir)
     assert not any({"user_id", "movie_mean"} <= columns for columns in shuffled_columns(result))
     assert sum(reads(rows, "test_ratings") for _, rows in stored) == 1
+
+
+def test_a_blend_does_not_shuffle_the_baseline_with_each_rating(spark, clubs_dir):
+    result, _ = run_checked(spark, "blend_predictors", clubs_dir)
+    assert not any({"rating", "movie_deviation"} <= columns for columns in shuffled_columns(result))
