@@ -1,7 +1,7 @@
 """What the neighbour queries shuffle and store when no table can be broadcast."""
 
 from reelwise.models.neighbours import NeighbourModel
-from reelwise.operators import joins
+from reelwise.operators import hubs, joins
 from reelwise.operators.deviations import Tastes
 from reelwise.sources.tables import read_ratings
 from tests.odd_tables import club_tables
@@ -63,3 +63,12 @@ def test_fallback_means_are_not_shuffled_with_each_request(spark, clubs_dir):
 def test_a_blend_does_not_shuffle_the_baseline_with_each_rating(spark, clubs_dir):
     result, _ = run_checked(spark, "blend_predictors", clubs_dir)
     assert not any({"rating", "movie_deviation"} <= columns for columns in shuffled_columns(result))
+
+
+def test_entries_get_their_hub_profile_and_their_seat_in_one_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(hubs, "MIN_HUB_VECTORS", 40)
+    tables = club_tables()
+    guest = [(-1, movie, movie % 5 + 1.0) for movie, _ in tables["movies"][10:]]
+    data_dir = write_tables(tmp_path, ratings=tables["ratings"] + guest)
+    result, _ = run_checked(spark, "similar_movies", data_dir)
+    assert sum("hub_0" in columns for columns in shuffled_columns(result)) == 1
