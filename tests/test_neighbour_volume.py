@@ -72,3 +72,8 @@ def test_entries_get_their_hub_profile_and_their_seat_in_one_shuffle(spark, tmp_
     data_dir = write_tables(tmp_path, ratings=tables["ratings"] + guest)
     result, _ = run_checked(spark, "similar_movies", data_dir)
     assert sum("hub_0" in columns for columns in shuffled_columns(result)) == 1
+
+
+def test_ranking_quality_groups_the_held_out_ratings_once(spark, clubs_dir):
+    result, stored = run_checked(spark, "knn_ranking_quality", clubs_dir)
+    assert sum(reads(rows, "test_ratings") for _, rows in [*stored, ("result", result)]) == 1
