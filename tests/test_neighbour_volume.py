@@ -3,6 +3,7 @@
 from reelwise.models.neighbours import NeighbourModel
 from reelwise.operators import hubs, joins
 from reelwise.operators.deviations import Tastes
+from reelwise.operators.seating import BENCH
 from reelwise.sources.tables import read_ratings
 from tests.odd_tables import club_tables
 from tests.support import (
@@ -77,3 +78,9 @@ def test_entries_get_their_hub_profile_and_their_seat_in_one_shuffle(spark, tmp_
 def test_ranking_quality_groups_the_held_out_ratings_once(spark, clubs_dir):
     result, stored = run_checked(spark, "knn_ranking_quality", clubs_dir)
     assert sum(reads(rows, "test_ratings") for _, rows in [*stored, ("result", result)]) == 1
+
+
+def test_requests_take_no_shuffle_of_their_own_to_find_their_bench(spark, clubs_dir):
+    result, _ = run_checked(spark, "predict_knn", clubs_dir)
+    of_requests = [columns for columns in shuffled_columns(result) if {"id", "movie_id"} <= columns]
+    assert [BENCH in columns for columns in of_requests] == [True]
