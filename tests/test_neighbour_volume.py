@@ -84,3 +84,9 @@ def test_requests_take_no_shuffle_of_their_own_to_find_their_bench(spark, clubs_
     result, _ = run_checked(spark, "predict_knn", clubs_dir)
     of_requests = [columns for columns in shuffled_columns(result) if {"id", "movie_id"} <= columns]
     assert [BENCH in columns for columns in of_requests] == [True]
+
+
+def test_a_cosine_search_does_not_shuffle_the_sizes_of_its_vectors(spark, clubs_dir):
+    result, _ = run_checked(spark, "prediction_calibration", clubs_dir)
+    shuffled = set().union(*shuffled_columns(result))
+    assert "weight" in shuffled and "size" not in shuffled
