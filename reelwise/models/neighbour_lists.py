@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.scale import PREDICTION_DECIMALS, predicted_rating, rounded
 from reelwise.models.neighbours import NeighbourModel
-from reelwise.operators.joins import attach, look_up, rows_matching, sieved, without_ids
+from reelwise.operators.joins import attach, rows_matching, sieved, without_ids
 from reelwise.operators.products import MAX_TERMS_IN_ONE_TASK
-from reelwise.operators.ranking import top_n
 from reelwise.operators.shortlists import (
     LIST_LENGTH,
     best_of_catalogue,
@@ -45,15 +44,12 @@ def recommend(
     voters = without_ids(as_voters(model.tastes.ratings), materialize(unlisted, "ids"))
     voters = materialize(voters, "voters")
     anchor_votes = as_voters(model.tastes.ratings.where(f"n_movies > {CATCH_ALL_MIN_MOVIES}"))
-    links = model.neighbours.where("sim <> 0").select("user_id", "neighbour_id", "sim")
-    askers = materialize(_with_anchors(model, links, catalogue, users), "askers")
     seating = model.tastes.seating if users is None else Seating(model.tastes.user_vectors(users))
+    askers = _askers(model, users)
     booked = askers if fits_broadcast(voters) else seating.booked(askers, "user_id")
-
-    # A link to oneself brings one's own movies into the tally, where they are struck out.
-    own_links = askers.selectExpr("user_id", "user_id AS neighbour_id", "0D AS sim")
-    expanded = booked.join(links.union(own_links), "user_id")
-    expanded = materialize(expanded.where("neighbour_id IS DISTINCT FROM anchor_id"), "links")
+    expanded = materialize(_expanded_links(model, booked, catalogue), "links")
+    askers = expanded.where("neighbour_id = user_id")
+    askers = askers.select("user_id", "user_mean", "anchor_id", "anchor_sim")
     voted = materialize(_best_voted(expanded, voters, anchor_votes, seating, n), "voted-lists")
 
     # Without an anchor, the other movies get the mean and can't enter a list that ends above it.
@@ -68,25 +64,36 @@ def recommend(
     return lists.select("user_id", "rank", "movie_id", "prediction")
 
 
-def _with_anchors(
-    model: NeighbourModel, links: DataFrame, catalogue: DataFrame, users: DataFrame | None
-) -> DataFrame:
-    """``user_id, user_mean, anchor_id, anchor_sim, is_small`` of the users who get a list."""
+def _askers(model: NeighbourModel, users: DataFrame | None) -> DataFrame:
+    """``user_id, user_mean, is_small`` of the users who get a list."""
+    is_small = f"n_movies <= {CATCH_ALL_MIN_MOVIES} AS is_small"
+    everyone = model.tastes.users.selectExpr("user_id", "user_mean", is_small)
+    return everyone if users is None else everyone.join(users, "user_id", "left_semi")
+
+
+def _expanded_links(model: NeighbourModel, askers: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """``askers`` with their ``anchor_id, anchor_sim`` and each other ``neighbour_id, sim``.
+
+    A link to oneself brings one's own movies into the tally, where they are struck out.
+    """
     share = catalogue.select(F.count("*") * CATCH_ALL_MIN_CATALOGUE_SHARE).scalar()
     is_catch_all = F.col("n_movies") > F.greatest(share, F.lit(CATCH_ALL_MIN_MOVIES))
     everyone = model.tastes.users
     catch_alls = everyone.where(is_catch_all).selectExpr("user_id AS neighbour_id", "n_movies")
     catch_alls = materialize(catch_alls, "catch-alls")
-    largest_first = [F.desc("n_movies"), "neighbour_id"]
-    to_catch_alls = look_up(links, catch_alls, "neighbour_id", how="inner")
-    anchors = top_n(to_catch_alls, ["user_id"], largest_first, 1)
-    askers = everyone if users is None else everyone.join(users, "user_id", "left_semi")
-    return askers.join(anchors.drop("n_movies"), "user_id", "left").selectExpr(
-        "user_id",
-        "user_mean",
-        "neighbour_id AS anchor_id",
-        "sim AS anchor_sim",
-        f"n_movies <= {CATCH_ALL_MIN_MOVIES} AS is_small",
+    # A look-up that can't broadcast reads the lists twice.
+    lists = model.lists() if fits_broadcast(catch_alls) else model.neighbours
+    links = lists.where("sim <> 0").select("user_id", "neighbour_id", "sim")
+    own_links = askers.selectExpr("user_id", "user_id AS neighbour_id", "0D AS sim")
+    links = attach(links, neighbour_id=catch_alls).unionByName(own_links, allowMissingColumns=True)
+    # A user has at most k + 1 links, which bounds this window.
+    largest_first = "IF(n_movies IS NULL, NULL, struct(-n_movies AS place, neighbour_id, sim))"
+    return (
+        askers.join(links, "user_id")
+        .withColumn("anchor", F.expr(f"min({largest_first}) OVER (PARTITION BY user_id)"))
+        .selectExpr("*", "anchor.neighbour_id AS anchor_id", "anchor.sim AS anchor_sim")
+        .where("neighbour_id IS DISTINCT FROM anchor_id")
+        .drop("anchor", "n_movies")
     )
 
 

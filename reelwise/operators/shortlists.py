@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.scale import best_prediction_first
-from reelwise.operators.joins import attach, look_up, rows_matching
+from reelwise.operators.joins import attach, look_up, rows_matching, sieved
 from reelwise.operators.ranking import top_n
 from reelwise.operators.tiles import tiled_join
 from reelwise.sizing import task_count
@@ -55,9 +55,11 @@ def best_of_catalogue(
         .where("bar IS NULL OR high > bar OR (high = bar AND movie_id <= bar_id)")
         .drop("band", "depth", "bar", "bar_id", "low", "high")
     )
-    candidates = tiled_join(readers, materialize(contenders, "shortlists"), "shortlist")
+    contenders = materialize(contenders, "shortlists")
+    candidates = tiled_join(readers, contenders, "shortlist")
     scored = candidates.select("user_id", "movie_id", prediction.alias("prediction"))
-    eligible = scored.join(excluded, ["user_id", "movie_id"], "left_anti")
+    struck_out = sieved(excluded, contenders, "movie_id")
+    eligible = scored.join(struck_out, ["user_id", "movie_id"], "left_anti")
     return best_per_user(eligible, n).select("user_id", "rank", "movie_id", "prediction")
 
 
@@ -65,7 +67,8 @@ def _with_depth(
     users: DataFrame, chart: DataFrame, excluded: DataFrame, depths: list[int]
 ) -> DataFrame:
     """``users`` with the first ``depth`` that leaves them enough eligible movies, else null."""
-    charted = rows_matching(excluded, chart.select("movie_id")).distinct()
+    movies = chart.select("movie_id")
+    charted = rows_matching(sieved(excluded, movies, "movie_id"), movies).distinct()
     banded = look_up(charted, users.select("user_id", "band"), "user_id", distributed_like=excluded)
     enough = " ".join(
         f"WHEN count_if(rank <= {depth}) <= {spare} THEN {depth}"

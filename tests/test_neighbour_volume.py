@@ -1,10 +1,14 @@
 """What the neighbour queries shuffle and store when no table can be broadcast."""
 
+from pyspark.sql import functions as F
+
+from reelwise.models.neighbour_lists import recommend
 from reelwise.models.neighbours import NeighbourModel
 from reelwise.operators import hubs, joins
 from reelwise.operators.deviations import Tastes
 from reelwise.operators.seating import BENCH
-from reelwise.sources.tables import read_ratings
+from reelwise.operators.shortlists import best_of_catalogue
+from reelwise.sources.tables import read_ratings, read_table
 from tests.odd_tables import club_tables
 from tests.support import (
     QUERIES,
@@ -90,3 +94,24 @@ def test_a_cosine_search_does_not_shuffle_the_sizes_of_its_vectors(spark, clubs_
     result, _ = run_checked(spark, "prediction_calibration", clubs_dir)
     shuffled = set().union(*shuffled_columns(result))
     assert "weight" in shuffled and "size" not in shuffled
+
+
+def test_the_recommender_stores_its_links_once(spark, clubs_dir):
+    model = NeighbourModel.fit(Tastes.fit(read_ratings(spark, clubs_dir)), 30)
+    with noting_stored_tables() as stored:
+        recommend(model, read_table(spark, clubs_dir, "movies"))
+    assert sum(rows.count() for _, rows in stored if "sim" in rows.columns) < 1.5 * 30 * 480
+
+
+def test_ratings_of_movies_on_no_shortlist_are_not_shuffled(spark):
+    bounds = spark.range(5_000).selectExpr(
+        "id % 1 AS band", "id AS movie_id", "-id AS low", "-id AS high"
+    )
+    users = spark.range(10).selectExpr("id AS user_id", "id % 1 AS band")
+    seen = spark.range(5_000).selectExpr("id % 10 AS user_id", "id AS movie_id")
+    with without_broadcasts(spark):
+        lists = best_of_catalogue(users, bounds, seen, -F.col("movie_id"), 1)
+        assert shuffled_rows(lists) < 500
+    assert {row.user_id: row.movie_id for row in lists.collect()} == {
+        user: int(user == 0) for user in range(10)
+    }
