@@ -115,3 +115,8 @@ def test_ratings_of_movies_on_no_shortlist_are_not_shuffled(spark):
     assert {row.user_id: row.movie_id for row in lists.collect()} == {
         user: int(user == 0) for user in range(10)
     }
+
+
+def test_exported_lists_are_not_stored_as_rows_first(spark, clubs_dir):
+    _, stored = run_checked(spark, "neighbour_lists", clubs_dir)
+    assert not any("neighbour_id" in rows.columns for _, rows in stored)
