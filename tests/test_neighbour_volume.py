@@ -120,3 +120,8 @@ def test_ratings_of_movies_on_no_shortlist_are_not_shuffled(spark):
 def test_exported_lists_are_not_stored_as_rows_first(spark, clubs_dir):
     _, stored = run_checked(spark, "neighbour_lists", clubs_dir)
     assert not any("neighbour_id" in rows.columns for _, rows in stored)
+
+
+def test_influence_is_summed_without_storing_the_links(spark, clubs_dir):
+    _, stored = run_checked(spark, "neighbour_influence", clubs_dir)
+    assert not any("neighbour_id" in rows.columns for _, rows in stored)
